@@ -1,0 +1,14 @@
+"""Keeping costly columns from being computed twice."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def evaluated_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, with the named columns computed once per row even if they are filtered on later.
+
+    Spark pushes a filter below a projection by copying the expressions into it, so a parser would run once for the
+    filter and again for the result. Columns that come out of a one-row generator are never copied like that.
+    """
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline(F.array(F.struct(*columns))))
