@@ -42,7 +42,9 @@ def parse_iso_date(text: Column) -> Column:
 
 
 def _read_as(text: Column, date_format: str, shape: str) -> Column:
-    return F.when(text.rlike(rf"\A{shape}\z"), F.try_to_date(text, date_format))
+    # Spark parses a date as a moment. Marking it as UTC keeps it out of the gaps in the session's time zone.
+    moment = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{date_format}X"))
+    return F.when(text.rlike(rf"\A{shape}\z"), utc_day(moment))
 
 
 def archive_date_text(day: Column) -> Column:

@@ -3,10 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Where the exports lie in the store, how they end, and the name of the text archive that lies among them.
+# Where the exports lie in the store, how they end, and the names of the text archive and manifest among them.
 EXPORT_PREFIX = "historical/"
 EXPORT_SUFFIXES = ("csv", "xlsx", "xls")
 TEXT_ARCHIVE_NAME = "complete_data.csv"
+TEXT_MANIFEST_NAME = ".processed_manifest.json"
 
 
 def base_name(path: Column) -> Column:

@@ -1,7 +1,7 @@
 """Consolidation: fold new and changed export files into the archive, and note them in the manifest.
 
-The archive is published before the manifest. A stop between the two only means that the same files are read again,
-and folding them in a second time changes nothing.
+The manifest is published last, after the archive and the quarantine. A stop before it only means that the same files
+are read again, and folding them in a second time changes nothing.
 """
 
 import logging
@@ -14,15 +14,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.paths import EXPORT_PREFIX
+from closebook.functions.paths import EXPORT_PREFIX, TEXT_ARCHIVE_NAME, TEXT_MANIFEST_NAME
 from closebook.operators import cleaning, inventory
-from closebook.operators.dedupe import fold_into_archive
+from closebook.operators.dedupe import fold_into_archive, most_traded
 from closebook.reports.codes import unknown_code_counts
 from closebook.schema import ARCHIVE, KEY, LISTING, MANIFEST
 from closebook.session import cached, no_rows, run_together
 from closebook.sources import export_files
-from closebook.sources.manifest import read_manifest, write_manifest
-from closebook.sources.object_store import ObjectStore
+from closebook.sources.archive_csv import read_archive_text
+from closebook.sources.manifest import parse_manifest, read_manifest, write_manifest
+from closebook.sources.object_store import FolderStore, ObjectStore
+from closebook.storage import filesystem
 from closebook.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,6 +37,17 @@ class EarlierRuns:
     archive_lines: DataFrame
     manifest: DataFrame
 
+    @classmethod
+    def found_in(cls, store: FolderStore, prefix: str = EXPORT_PREFIX) -> "EarlierRuns | None":
+        """The text archive and JSON manifest that lie beside the exports. Without the archive there is nothing."""
+        spark, archive_path = store.spark, f"{store.root}/{prefix}{TEXT_ARCHIVE_NAME}"
+        if not filesystem.exists(spark, archive_path):
+            return None
+        manifest_key = prefix + TEXT_MANIFEST_NAME
+        documents = store.fetch(store.listing(manifest_key).where(F.col("object_key") == manifest_key))
+        entries = parse_manifest(documents.select(F.col("file_bytes").cast("string").alias("value")))
+        return cls(read_archive_text(spark, archive_path), entries)
+
 
 @dataclass(frozen=True)
 class FileCounts:
@@ -73,17 +86,18 @@ def consolidate(
     inherited = None if archive.exists() or earlier is None else cleaning.ARCHIVED_RULES.clean(earlier.archive_lines)
     manifest = earlier.manifest if earlier and not warehouse.manifest.exists() else read_manifest(warehouse.manifest)
 
-    with take_in(store, prefix, manifest) as intake:
+    def update_archive(incoming: DataFrame) -> None:
+        periods = archive.periods_of(incoming) if inherited is None else None
+        with archive.rewriting(periods) as change:
+            change.write(fold_into_archive(change.stored if inherited is None else inherited, incoming))
 
-        def publish() -> None:
-            if not intake.counts.taken and inherited is None:
-                return
-            incoming = cleaning.accepted(intake.lines)
-            with archive.rewriting(archive.periods_of(incoming) if inherited is None else None) as change:
-                change.write(fold_into_archive(change.stored if inherited is None else inherited, incoming))
+    with take_in(store, prefix, manifest) as intake:
+        keep_rejects = partial(report_intake, warehouse, intake.lines, known_codes)
+        if intake.counts.taken or inherited is not None:
+            run_together(warehouse.spark, partial(update_archive, cleaning.accepted(intake.lines)), keep_rejects)
             note_files(warehouse, manifest, intake, run_time)
-
-        run_together(warehouse.spark, publish, partial(report_intake, warehouse, intake.lines, known_codes))
+        else:
+            keep_rejects()
     return intake.counts
 
 
@@ -95,15 +109,16 @@ def rebuild(
     run_time: datetime | None = None,
 ) -> FileCounts:
     """Replace the archive and the manifest with what the stored files give, which retracts rows of withdrawn files."""
-    nothing_noted = no_rows(warehouse.spark, MANIFEST)
-    with take_in(store, prefix, nothing_noted) as intake:
 
-        def publish() -> None:
-            with warehouse.archive.rewriting() as change:
-                change.write(fold_into_archive(no_rows(warehouse.spark, ARCHIVE), cleaning.accepted(intake.lines)))
-            note_files(warehouse, nothing_noted, intake, run_time)
+    def replace_archive(incoming: DataFrame) -> None:
+        with warehouse.archive.rewriting() as change:
+            change.write(most_traded(incoming).select(ARCHIVE.names))
 
-        run_together(warehouse.spark, publish, partial(report_intake, warehouse, intake.lines, known_codes))
+    nothing_noted = no_rows(warehouse.spark, MANIFEST)
+    with take_in(store, prefix, nothing_noted) as intake:
+        keep_rejects = partial(report_intake, warehouse, intake.lines, known_codes)
+        run_together(warehouse.spark, partial(replace_archive, cleaning.accepted(intake.lines)), keep_rejects)
+        note_files(warehouse, nothing_noted, intake, run_time)
     return intake.counts
 
 

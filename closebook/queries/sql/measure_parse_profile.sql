@@ -21,4 +21,8 @@ FROM (
     FROM (SELECT DISTINCT * FROM export_rows)
     UNPIVOT INCLUDE NULLS (cell FOR measure IN (COLUMNS('^(year_|prev_|opening_|last_|closing_|price_|total_)')))
 )
+RIGHT JOIN unnest([
+    'year_high', 'year_low', 'prev_closing_vwap', 'opening_price', 'last_transaction_price', 'closing_vwap',
+    'price_change', 'closing_bid', 'closing_offer', 'total_shares_traded', 'total_value_traded'
+]) AS measures(measure) USING (measure)
 GROUP BY measure

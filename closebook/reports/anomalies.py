@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from closebook.functions.codes import clean_code
 from closebook.operators.cleaning import EXPORT_RULES
-from closebook.schema import CLOSE, KEY, LINE_ID, VALUE, VOLUME
+from closebook.operators.columns import evaluated_once
+from closebook.schema import CLOSE, KEY, LINE_ID, TOTAL, VALUE, VOLUME
 from closebook.session import staged
 
 _DAY_PRICES = ["prev_closing_vwap", "opening_price", "last_transaction_price", CLOSE, "closing_bid", "closing_offer"]
@@ -54,18 +55,23 @@ def suspect_lines(export_lines: DataFrame, norms: DataFrame) -> DataFrame:
     lines = lines.withColumns({name: F.coalesce(quarterly[name], F.col("overall")[name]) for name in ("price", "volume")})
 
     price, volume = F.col("price"), F.col("volume")
-    expectations = {name: (price["centre"], price["tolerance"]) for name in _DAY_PRICES}
-    expectations[VOLUME] = (volume["centre"], volume["tolerance"])
-    expectations[VALUE] = (price["centre"] + F.log(VOLUME), price["tolerance"])
-    gaps = {name: (F.log(name) - centre) / tolerance for name, (centre, tolerance) in expectations.items()}
-    # A thin day is ordinary, so a volume is only suspect when it is too high.
-    scores = {name: gap if name == VOLUME else F.abs(gap) for name, gap in gaps.items()}
+    # A thin day is ordinary, so a volume is only suspect when it is too high. The value is then not judged by it.
+    volume_score = (F.log(VOLUME) - volume["centre"]) / volume["tolerance"]
+    trusted_volume = F.when(F.zeroifnull(volume_score) <= 1, F.log(VOLUME))
+    centres = {**dict.fromkeys(_DAY_PRICES, price["centre"]), VALUE: price["centre"] + trusted_volume}
+    scores = {name: F.abs(F.log(name) - centre) / price["tolerance"] for name, centre in centres.items()}
+    centres[VOLUME], scores[VOLUME] = volume["centre"], volume_score
 
     def finding(name: str) -> Column:
-        expected = F.exp(expectations[name][0]).alias("expected")
-        return F.struct(scores[name].alias("score"), F.lit(name).alias("measure"), F.col(name).cast("decimal(20,4)").alias("stated"), expected)
-
-    suspects = lines.where(F.greatest(*scores.values()) > 1).withColumn("worst", F.greatest(*map(finding, scores)))
+        return F.struct(
+            scores[name].alias("score"),
+            F.lit(name).alias("measure"),
+            F.col(name).cast(TOTAL).alias("stated"),
+            F.exp(centres[name]).alias("expected"),
+        )
+
+    scored = evaluated_once(lines.withColumn("highest", F.greatest(*scores.values())), "highest")
+    suspects = scored.where(F.col("highest") > 1).withColumn("worst", F.greatest(*map(finding, scores)))
     return suspects.select(*LINE_ID, *KEY, "worst.measure", "worst.stated", "worst.expected", "worst.score").distinct()
 
 

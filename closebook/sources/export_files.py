@@ -5,6 +5,7 @@ file's bytes are a cell of a DataFrame instead: its header says where each known
 exploded into rows. All of that runs in the JVM; only the unpacking of workbooks is Python.
 """
 
+from codecs import BOM_UTF8
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -24,15 +25,15 @@ MISSING_MARKERS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# The records of a file over this size are dealt out over the cluster before their cells are read.
-LARGE_FILE_BYTES = 4 * 1024 * 1024
+# A file is large if it is more than one core's share of all the files, a share being within these bounds.
+_LEAST_SHARE_BYTES = 4 * 1024**2
+_MOST_SHARE_BYTES = 128 * 1024**2
 
 # A quote opens a quoted cell only at the start of a cell, and only if it is closed. Any other quote is plain text.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _RECORD = rf"(?=[^\r\n])(?:{_QUOTED})?+(?:[^\"\r\n]++|(?<=,){_QUOTED}|\")*+"
 _CELL_AFTER_COMMA = rf",((?:{_QUOTED})?+[^,]*+)"
 _QUOTED_CELL = r'\A"((?:[^"]++|"")*+)"'
-_BYTE_ORDER_MARK = "﻿".encode()
 
 
 def admit_files(files: DataFrame) -> DataFrame:
@@ -44,17 +45,24 @@ def admit_files(files: DataFrame) -> DataFrame:
     return evaluated_once(_opened(files, workbooks=True).drop("text"), "header", "status")
 
 
-def scan_files(files: DataFrame, workbooks: bool = True, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+def scan_files(files: DataFrame, workbooks: bool = True, large_file_bytes: int | None = None) -> DataFrame:
     """Split files into rows of text cells under the canonical column names.
 
     Every file gives one row with `line_no` 0 and null cells, which carries its `status` even if it has no record.
     Accepted files give a further row per record. A row with more cells than the header has null cells and its text in
     `overlong_row`. With `workbooks` off no Python runs, and workbooks count as unreadable.
+
+    A file is normally parsed by the task that reads it. The lines of a file that would hold up its task, or of one over
+    `large_file_bytes`, are dealt out over the cluster first.
     """
-    is_large = F.col("size_bytes") > large_file_bytes
-    small = _lines(files.where(~is_large), workbooks)
-    large = _lines(files.where(is_large), workbooks).repartition("source_file", "line_no")
-    lines = small.unionByName(large)
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    total, largest = files.agg(F.zeroifnull(F.sum("size_bytes")), F.zeroifnull(F.max("size_bytes"))).first()
+    limit = large_file_bytes or min(max(total // cores, _LEAST_SHARE_BYTES), _MOST_SHARE_BYTES)
+    lines = _lines(files.where(F.col("size_bytes") <= limit), workbooks)
+    if largest > limit:
+        tasks = max(cores, total // _MOST_SHARE_BYTES)
+        large = _lines(files.where(F.col("size_bytes") > limit), workbooks)
+        lines = lines.unionByName(large.repartition(tasks, "source_file", "line_no"))
     for columns in _cell_steps():
         lines = lines.withColumns(columns)
     return lines.select("source_file", "etag", "status", "line_no", "overlong_row", *CELLS)
@@ -79,8 +87,8 @@ def rejected_files(scanned: DataFrame) -> DataFrame:
 
 def _opened(files: DataFrame, workbooks: bool) -> DataFrame:
     kind, content = suffix(F.col("object_key")), F.col("file_bytes")
-    has_mark = F.substring(content, 1, len(_BYTE_ORDER_MARK)) == F.lit(_BYTE_ORDER_MARK)
-    unmarked = F.when(has_mark, F.substr(content, F.lit(len(_BYTE_ORDER_MARK) + 1))).otherwise(content)
+    has_mark = F.substring(content, 1, len(BOM_UTF8)) == F.lit(BOM_UTF8)
+    unmarked = F.when(has_mark, F.substr(content, F.lit(len(BOM_UTF8) + 1))).otherwise(content)
     text = F.when(kind == "csv", F.try_validate_utf8(unmarked.cast("string")))
     if workbooks:
         text = text.otherwise(first_sheet_text(F.when(kind == "xlsx", content)))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from closebook.schema import LISTING, OBJECTS
 from closebook.session import staged
+from closebook.storage import filesystem
 
 _ENTRY = "object_key string, is_folder boolean, size_bytes long, modified_micros long"
 _FETCH_BATCH_BYTES = 32 * 1024 * 1024
@@ -44,7 +45,7 @@ class PackedStore:
 
 @dataclass(frozen=True)
 class FolderStore:
-    """Files below a `root`: a mounted path, or an `s3://`, `gs://`, `abfs://` or `hdfs://` address.
+    """Files below a `root`: a mounted path, or an `s3a://`, `gs://`, `abfs://` or `hdfs://` address.
 
     Executors list and read the files through Arrow's file systems. Spark's own file sources would need every wanted
     path in one process, and they hide empty files and names that start with an underscore.
@@ -58,12 +59,15 @@ class FolderStore:
     parallel_levels: int = 2
 
     def listing(self, prefix: str = "") -> DataFrame:
+        if not filesystem.exists(self.spark, self.root):
+            raise FileNotFoundError(f"There is no store at {self.root}")
         entries = self.spark.createDataFrame([(posixpath.dirname(prefix), True, None, None)], _ENTRY).coalesce(1)
+        is_wanted = F.col("object_key").startswith(prefix)
         for _ in range(self.parallel_levels):
-            entries = entries.mapInArrow(partial(_open_folders, self._address, False), _ENTRY)
+            entries = entries.mapInArrow(partial(_open_folders, self._address, False), _ENTRY).where(is_wanted)
             entries = entries.repartition(self.spark.sparkContext.defaultParallelism, "object_key")
         entries = entries.mapInArrow(partial(_open_folders, self._address, True), _ENTRY)
-        files = entries.where(~F.col("is_folder") & F.col("object_key").startswith(prefix)).select(
+        files = entries.where(~F.col("is_folder") & is_wanted).select(
             "object_key",
             F.concat_ws("-", "size_bytes", "modified_micros").alias("etag"),
             "size_bytes",
@@ -80,7 +84,8 @@ class FolderStore:
 
     @property
     def _address(self) -> str:
-        return self.root if ":/" in self.root else str(Path(self.root).absolute())
+        """The root as Arrow spells it."""
+        return self.root.replace("s3a://", "s3://", 1) if ":/" in self.root else Path(self.root).absolute().as_uri()
 
 
 def _open_folders(address: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +96,8 @@ def _open_folders(address: str, recursive: bool, batches: Iterator[pa.RecordBatc
         is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
         yield batch.filter(~is_folder)
         for folder in batch["object_key"].filter(is_folder).to_pylist():
-            found = system.get_file_info(fs.FileSelector((root + folder).rstrip("/"), recursive=recursive))
+            selector = fs.FileSelector((root + folder).rstrip("/"), allow_not_found=True, recursive=recursive)
+            found = system.get_file_info(selector)
             found = [entry for entry in found if entry.type in (fs.FileType.File, fs.FileType.Directory)]
             columns = [
                 [entry.path.removeprefix(root) for entry in found],

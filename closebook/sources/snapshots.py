@@ -2,7 +2,7 @@
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.dates import parse_iso_date, utc_day
@@ -17,6 +17,20 @@ RECORD = "struct<name: string, price: string, change: string, volume: string>"
 _BARE_NUMBER = r'("(?:price|change|volume)"\s*+:\s*+)(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)'
 
 
+def read_payload_files(spark: SparkSession, path: str, provider: str, trade_date: str | None = None) -> DataFrame:
+    """Saved answers of the feed, one per file, as payloads that were captured when the files were last written.
+
+    An answer carries no date. So `trade_date` labels them all, and without it each counts for its day of capture.
+    """
+    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
+        F.xxhash64("_metadata.file_path").alias("payload_id"),
+        F.col("_metadata.file_modification_time").alias("captured_at"),
+        F.lit(trade_date).cast("string").alias("requested_date"),
+        F.lit(provider).alias("provider"),
+        F.col("value").alias("payload"),
+    )
+
+
 def trade_date_of_payload() -> Column:
     """The day that a payload is for: the requested one or, if none was requested, the UTC day of capture."""
     requested = F.col("requested_date")

@@ -5,6 +5,7 @@ import pytest
 
 from closebook.session import create_session
 from closebook.storage.warehouse import Warehouse
+from tests.awkward import write_awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,3 +33,28 @@ def data_root() -> Path:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> Path:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return folder
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> Path:
+    folder = tmp_path_factory.mktemp("empty")
+    write_tables(folder, {})
+    return folder
+
+
+@pytest.fixture(scope="session")
+def sample(data_root) -> Path:
+    return data_root / "sf0.01"
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def folder(request) -> Path:
+    """Each of the landing folders in turn."""
+    return request.getfixturevalue(request.param)
