@@ -5,50 +5,46 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from closebook.functions.text import let, strip
-
-ARCHIVE_DATE_FORMAT = "dd/MM/yyyy"
+from closebook.functions.text import PADDING
 
 _YEAR = r"(?!0000)\d{4}"
 _ISO_DATE = rf"{_YEAR}-\d\d?-\d\d?"
 _SECONDS_PER_DAY = 86_400
 
-# The accepted date formats, each with the shape of the cells that it reads. Spark's parser is slow to fail, so a
-# cell is only handed to the format whose shape it has.
-DATE_FORMATS = {
-    "d/M/yyyy": rf"\d\d?/\d\d?/{_YEAR}",
-    "d-M-yyyy": rf"\d\d?-\d\d?-{_YEAR}",
-    "d.M.yyyy": rf"\d\d?\.\d\d?\.{_YEAR}",
-    "d-MMM-yyyy": rf"\d\d?-[A-Za-z]{{3}}-{_YEAR}",
-    "d/M/yy": r"\d\d?/\d\d?/\d\d",
-    "yyyy-M-d": _ISO_DATE,
-    "yyyy-M-d H:mm:ss": rf"{_ISO_DATE} \d\d?:\d\d:\d\d",
+# The accepted spellings of a date in digits, each with the way to rearrange it into yyyy-M-d.
+DATE_SPELLINGS = {
+    rf"(\d\d?)([/.-])(\d\d?)\2({_YEAR})": "$4-$3-$1",  # d/M/yyyy, d.M.yyyy and d-M-yyyy
+    r"(\d\d?)/(\d\d?)/(\d\d)": "20$3-$2-$1",  # d/M/yy
+    rf"({_ISO_DATE})(?: (?:[01]?\d|2[0-3]):[0-5]\d:[0-5]\d)?": "$1",  # yyyy-M-d and yyyy-M-d H:mm:ss
 }
 
 
-def parse_date(cell: Column, formats: Mapping[str, str] = DATE_FORMATS) -> Column:
-    """The date in a cell, read day first. Null for other shapes and for impossible days or times.
+def parse_date(cell: Column, spellings: Mapping[str, str] = DATE_SPELLINGS) -> Column:
+    """The date in a cell, read day first. Null for other spellings and for impossible days or times.
 
-    The first of `formats` should be the commonest: it is tried before the cell is trimmed.
+    The archive's dd/MM/yyyy and d-MMM-yyyy, with an English month in any case, are read besides `spellings`.
     """
-    usual = _read_as(cell, *next(iter(formats.items())))
-    other = let(strip(cell), lambda text: F.coalesce(*(_read_as(text, *known) for known in formats.items())))
-    return F.coalesce(usual, other)
+    # The archive's spelling is by far the commonest, and cutting it up is cheaper than a replacement.
+    year_month_day = cell.substr(7, 4), cell.substr(4, 2), cell.substr(1, 2)
+    iso = F.when(cell.rlike(rf"\A\d\d/\d\d/{_YEAR}\z"), F.concat_ws("-", *year_month_day))
+    for spelling, rearranged in spellings.items():
+        iso = iso.when(cell.rlike(_padded(spelling)), F.regexp_replace(cell, _padded(spelling), rearranged))
+
+    # Spark's own parser yields a moment. Marking it as UTC keeps it out of the gaps in the session's time zone.
+    named = _padded(rf"(\d\d?-[A-Za-z]{{3}}-{_YEAR})")
+    midnight = F.try_to_timestamp(F.regexp_replace(cell, named, "$1Z"), F.lit("d-MMM-yyyyX"))
+    return F.coalesce(iso.try_cast("date"), F.when(cell.rlike(named), utc_day(midnight)))
 
 
 def parse_iso_date(text: Column) -> Column:
     """The date in text that is exactly `yyyy-M-d`, else null."""
-    return _read_as(text, "yyyy-M-d", _ISO_DATE)
-
-
-def _read_as(text: Column, date_format: str, shape: str) -> Column:
-    # Spark parses a date as a moment. Marking it as UTC keeps it out of the gaps in the session's time zone.
-    moment = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{date_format}X"))
-    return F.when(text.rlike(rf"\A{shape}\z"), utc_day(moment))
+    return F.when(text.rlike(rf"\A{_ISO_DATE}\z"), text.try_cast("date"))
 
 
 def archive_date_text(day: Column) -> Column:
-    return F.date_format(day, ARCHIVE_DATE_FORMAT)
+    """A date as dd/MM/yyyy."""
+    iso = day.cast("string")
+    return F.concat(iso.substr(-2, 2), F.lit("/"), iso.substr(-5, 2), F.lit("/"), F.substring_index(iso, "-", 1))
 
 
 def utc_day(moment: Column) -> Column:
@@ -58,3 +54,7 @@ def utc_day(moment: Column) -> Column:
 
 def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month")
+
+
+def _padded(spelling: str) -> str:
+    return rf"\A{PADDING}{spelling}{PADDING}\z"

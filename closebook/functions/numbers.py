@@ -4,10 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from closebook.functions.text import PADDING, delete, extract
+from closebook.functions.text import PADDING, delete
 from closebook.schema import TOTAL
 
-_PLAIN_NUMBER = r"\A-?+[0-9]++\.?+[0-9]*+\z"
 _MANTISSA = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 
 # Group 1 is what gets cast. It leaves out the two things that a decimal cast cannot cope with: the exponent of a
@@ -30,7 +29,7 @@ def ungrouped(cell: Column) -> Column:
 
 def number_text(cell: Column) -> Column:
     """The number in a cell, as text: ASCII digits with optional sign, point and exponent. Null for anything else."""
-    return F.when(cell.rlike(_PLAIN_NUMBER), cell).when(cell.isNotNull(), extract(cell, _NUMBER_CELL))
+    return F.when(cell.rlike(_NUMBER_CELL), F.regexp_extract(cell, _NUMBER_CELL, 1))
 
 
 def parse_number(cell: Column, data_type: DecimalType) -> Column:

@@ -1,6 +1,4 @@
-"""Trimming, deleting and extracting in text cells."""
-
-from collections.abc import Callable
+"""Trimming and deleting in text cells."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,15 +9,6 @@ PADDING = r"\p{IsWhite_Space}*+"
 _OUTER_SPACE = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` evaluated once, even inside a conditional branch.
-
-    The cleaners use it for their rare, slow paths. It also keeps those paths out of the generated code, which would
-    otherwise grow past the method size that the JVM compiles and slow down every row.
-    """
-    return F.transform(F.array(value), body)[0]
-
-
 def strip(text: Column) -> Column:
     """Take Unicode white space, tabs and no-break spaces included, off both ends."""
     return F.regexp_replace(text, _OUTER_SPACE, "")
@@ -33,8 +22,3 @@ def is_blank(text: Column) -> Column:
 def delete(text: Column, unwanted: str) -> Column:
     """Remove every occurrence of `unwanted`."""
     return F.replace(text, F.lit(unwanted))
-
-
-def extract(text: Column, pattern: str) -> Column:
-    """The first group of `pattern`, or null where it does not match."""
-    return let(F.regexp_extract(text, pattern, 1), lambda found: F.when(found != "", found))

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.types import DecimalType
 
 from closebook.functions.codes import clean_code, export_code
 from closebook.functions.dates import parse_date
+from closebook.functions.evaluation import compiled_apart
 from closebook.functions.numbers import number_text, overflows, ungrouped
 from closebook.operators.columns import evaluated_once
 from closebook.schema import MAX_CODE_LENGTH, MAX_SOURCE_LENGTH, MEASURE_TYPES, MEASURES, PRICE, TOTAL
@@ -66,7 +68,7 @@ def rejected(inspected: DataFrame) -> DataFrame:
 
 
 def slim(inspected: DataFrame) -> DataFrame:
-    """Blank the raw cells of the valid rows. Only rejected rows need theirs, and a cache is half the size without."""
+    """Blank the raw cells of the valid rows. Only rejected rows need theirs, and that halves what is staged."""
     raw = [name for name in ("daily_date", *_cleaned_names(inspected)) if name in inspected.columns]
     return inspected.withColumns({name: F.when(~is_valid(), F.col(name)) for name in raw})
 
@@ -119,12 +121,13 @@ class LineRules:
         # Most lines hold nothing but digits, points, commas and minus signs. One look at the whole line then replaces
         # a pattern match per cell: a cast reads such a cell correctly, and only a long one can overflow.
         is_plain = F.concat_ws("", *MEASURES).rlike(r"\A[-.,0-9]*+\z")
-        return {
+        findings = {
             "trade_date": self.read_date(F.col("daily_date")),
             CLEAN_CODE: self.read_code(F.col("share_code")),
             **{CLEAN + name: self._measure(F.col(name), kind, is_plain) for name, kind in MEASURE_TYPES.items()},
             LARGE_MEASURE: self._any_overflows(PRICE, is_plain) | self._any_overflows(TOTAL, is_plain),
         }
+        return {name: compiled_apart(column) for name, column in findings.items()}
 
     def _number_cell(self, cell: Column) -> Column:
         return ungrouped(cell) if self.thousands_separators else cell
@@ -137,7 +140,7 @@ class LineRules:
     def _any_overflows(self, data_type: DecimalType, is_plain: Column) -> Column:
         cells = [name for name, kind in MEASURE_TYPES.items() if kind == data_type]
         has_long_cell = F.greatest(*map(F.octet_length, cells)) > data_type.precision - data_type.scale
-        found = F.exists(F.array(*cells), lambda cell: overflows(self._number_cell(cell), data_type))
+        found = reduce(or_, (overflows(self._number_cell(F.col(name)), data_type) for name in cells))
         return (~is_plain | has_long_cell) & found
 
 

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.codes import clean_code
+from closebook.functions.evaluation import compiled_apart
 from closebook.functions.numbers import estimated_value, number_text
 from closebook.functions.provenance import feed_source
 from closebook.operators.cleaning import CLEAN, CLEAN_CODE, LARGE_MEASURE, accepted, with_reason
 from closebook.operators.columns import evaluated_once
-from closebook.schema import CHANGE, CLOSE, FEED_MEASURES, MEASURE_TYPES, QUOTE, VALUE, VOLUME
+from closebook.schema import CHANGE, CLOSE, MEASURE_TYPES, QUOTE, TOTAL, VALUE, VOLUME
 from closebook.sources.snapshots import parse_payloads, trade_date_of_payload
 
 # The column that each field of a record stands for.
@@ -20,6 +21,9 @@ RECORD_FIELDS = {"name": "share_code", "price": CLOSE, "change": CHANGE, "volume
 
 _ENVELOPE = ["payload_id", "captured_at", "provider"]
 
+# A price and a change under a million and a volume under ten billion, each with at most four decimals.
+_PLAIN_QUOTE = r"\A-?+\d{1,6}+(?:\.\d{1,4}+)?+ -?+\d{1,6}+(?:\.\d{1,4}+)?+ \d{1,10}+(?:\.\d{1,4}+)?+\z"
+
 
 def inspect_snapshots(payloads: DataFrame) -> DataFrame:
     """One row per record, with its raw fields, their cleaned values and the `reason` why it is not valid, if any.
@@ -36,7 +40,7 @@ def inspect_snapshots(payloads: DataFrame) -> DataFrame:
     )
     for columns in _cleaning_steps():
         records = records.withColumns(columns)
-    return with_reason(records.drop(*map(_text, QUOTE)))
+    return with_reason(records.drop("is_plain", *map(_text, QUOTE)))
 
 
 def valid_records(payloads: DataFrame) -> DataFrame:
@@ -73,15 +77,23 @@ def _text(measure: str) -> str:
 @cache
 def _cleaning_steps() -> list[dict[str, Column]]:
     """The projections that clean a record. Each builds on the columns of the one before."""
+    # Nearly all records hold plain numbers that fit and need no rounding. Their typed values multiply exactly.
+    is_plain = F.col("is_plain")
     texts = {name: F.col(_text(name)) for name in QUOTE}
-    is_stated = {name: text.isNotNull() for name, text in texts.items()}
-    is_stated[VALUE] = is_stated[CLOSE] & is_stated[VOLUME]
-    return [
-        {_text(name): number_text(F.col(name)) for name in QUOTE},
+    values = {name: text.try_cast(MEASURE_TYPES[name]) for name, text in texts.items()}
+    product = (values[CLOSE] * values[VOLUME]).try_cast(TOTAL)
+    estimate = estimated_value(texts[CLOSE], texts[VOLUME])
+
+    is_lost = [texts[name].isNotNull() & values[name].isNull() for name in QUOTE]
+    is_lost.append(texts[CLOSE].isNotNull() & texts[VOLUME].isNotNull() & estimate.isNull())
+    steps = [
+        {"is_plain": F.concat(CLOSE, F.lit(" "), CHANGE, F.lit(" "), VOLUME).rlike(_PLAIN_QUOTE).eqNullSafe(True)},
+        {_text(name): F.when(is_plain, F.col(name)).otherwise(number_text(F.col(name))) for name in QUOTE},
         {
             CLEAN_CODE: clean_code(F.col("share_code")),
-            **{CLEAN + name: text.try_cast(MEASURE_TYPES[name]) for name, text in texts.items()},
-            CLEAN + VALUE: estimated_value(texts[CLOSE], texts[VOLUME]),
+            **{CLEAN + name: value for name, value in values.items()},
+            CLEAN + VALUE: F.when(is_plain, product).otherwise(estimate),
+            LARGE_MEASURE: ~is_plain & reduce(or_, is_lost),
         },
-        {LARGE_MEASURE: reduce(or_, (is_stated[name] & F.col(CLEAN + name).isNull() for name in FEED_MEASURES))},
     ]
+    return [{name: compiled_apart(column) for name, column in step.items()} for step in steps]

@@ -6,7 +6,7 @@ are read again, and folding them in a second time changes nothing.
 
 import logging
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -19,7 +19,7 @@ from closebook.operators import cleaning, inventory
 from closebook.operators.dedupe import fold_into_archive, most_traded
 from closebook.reports.codes import unknown_code_counts
 from closebook.schema import ARCHIVE, KEY, LISTING, MANIFEST
-from closebook.session import cached, no_rows, run_together
+from closebook.session import no_rows, run_together, staging
 from closebook.sources import export_files
 from closebook.sources.archive_csv import read_archive_text
 from closebook.sources.manifest import parse_manifest, read_manifest, write_manifest
@@ -125,16 +125,25 @@ def rebuild(
 @contextmanager
 def take_in(store: ObjectStore, prefix: str, manifest: DataFrame) -> Iterator[Intake]:
     """List the store, and read and inspect, once, the export files whose fingerprint the manifest does not have."""
-    with cached(inventory.detect_changes(inventory.export_files(store.listing(prefix), prefix), manifest)) as listed:
-        by_status = inventory.tally(listed, "status")
-        wanted = listed.where(F.col("status") != inventory.UNCHANGED).select(LISTING.names)
-        scanned = export_files.scan_files(inventory.export_files(store.fetch(wanted), prefix))
-        with cached(cleaning.slim(cleaning.EXPORT_RULES.inspect(scanned))) as lines, cached(_taken(lines)) as taken:
-            files, rows = taken.agg(F.count("*"), F.zeroifnull(F.sum("row_count"))).first()
-            found, unchanged = sum(by_status.values()), by_status.get(inventory.UNCHANGED, 0)
-            counts = FileCounts(found, unchanged, files, found - unchanged - files, rows)
-            log.info("Read the export files under %s: %s", prefix, counts)
-            yield Intake(lines, taken, counts)
+    changes = inventory.detect_changes(inventory.export_files(store.listing(prefix), prefix), manifest)
+    with ExitStack() as stack:
+
+        def kept(rows: DataFrame, purpose: str) -> DataFrame:
+            return stack.enter_context(staging(rows, purpose))
+
+        pending = changes.where(F.col("status") != inventory.UNCHANGED).select(LISTING.names)
+        wanted, by_status = run_together(
+            manifest.sparkSession, partial(kept, pending, "files"), partial(inventory.tally, changes, "status")
+        )
+        scanned = export_files.scan_files(inventory.export_files(store.fetch(wanted), prefix), listing=wanted)
+        lines = kept(cleaning.slim(cleaning.EXPORT_RULES.inspect(scanned)), "lines")
+        taken = kept(_taken(lines), "files")
+
+        files, rows = taken.agg(F.count("*"), F.zeroifnull(F.sum("row_count"))).first()
+        found, unchanged = sum(by_status.values()), by_status.get(inventory.UNCHANGED, 0)
+        counts = FileCounts(found, unchanged, files, found - unchanged - files, rows)
+        log.info("Read the export files under %s: %s", prefix, counts)
+        yield Intake(lines, taken, counts)
 
 
 def note_files(warehouse: Warehouse, manifest: DataFrame, intake: Intake, run_time: datetime | None) -> None:

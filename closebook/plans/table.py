@@ -1,7 +1,7 @@
 """Setting up the fact table, and the guarded ways of writing to it."""
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -11,15 +11,13 @@ from pyspark.sql import functions as F
 
 from closebook.operators.cleaning import is_valid, text_limit_reason
 from closebook.operators.constraints import require_ids_and_keys
-from closebook.operators.merge import action_counts
+from closebook.operators.merge import Upsert, action_counts
 from closebook.schema import TRADING
 from closebook.session import run_together
 from closebook.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-Upsert = Callable[[DataFrame, DataFrame, int, datetime], DataFrame]
-
 # The highest id handed out is published with the table, so that a daily merge need not scan the table to find it.
 _LAST_ID = "last_id"
 
@@ -72,8 +70,8 @@ def merge_rows(
         return MergeCounts()
     with warehouse.trading.rewriting(periods) as change:
         last_id = change.notes.get(_LAST_ID) or warehouse.trading.read().agg(F.max("id")).first()[0] or 0
-        written = change.write(upsert(change.stored, incoming, last_id, run_time or datetime.now(UTC)))
-        outcome = written.agg(F.max("id").alias("last_id"), *action_counts()).first()
+        merged = upsert.apply(change.stored, incoming, last_id, run_time or datetime.now(UTC), change.period)
+        outcome = change.write(merged).agg(F.max("id").alias("last_id"), *action_counts()).first()
         change.notes[_LAST_ID] = max(last_id, outcome.last_id or 0)
     counts = MergeCounts(outcome.inserted, outcome.updated, outcome.blocked)
     log.info("Merged into the fact table: %s", counts)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.queries.jobs import warehouse_on_landed_table
+from closebook.queries.trial import warehouse_on_landed_table, warehouse_sized_for
 from closebook.schema import ARCHIVE
 from closebook.sources.landing import Landing
 from closebook.storage.warehouse import Warehouse
@@ -11,29 +11,32 @@ from closebook.streaming import exports, snapshots
 
 def stream_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """The archive after the export files have been folded in as they arrive."""
-    warehouse = Warehouse.fresh(spark, "stream")
-    exports.archive_files(warehouse, Landing(spark, folder).stream("export_files")).awaitTermination()
+    landing = Landing(spark, folder)
+    warehouse = warehouse_sized_for(landing, "export_files")
+    exports.archive_files(warehouse, landing.stream("export_files")).awaitTermination()
     return warehouse.archive.read()
 
 
 def stream_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The market's daily totals, revised as export lines arrive."""
-    warehouse = Warehouse.fresh(spark, "stream")
-    exports.total_by_day(warehouse, Landing(spark, folder).stream("export_rows")).awaitTermination()
+    landing = Landing(spark, folder)
+    warehouse = warehouse_sized_for(landing, "export_rows")
+    exports.total_by_day(warehouse, landing.stream("export_rows")).awaitTermination()
     return exports.daily_totals_table(warehouse).read()
 
 
 def stream_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table after the snapshots have been merged in as they land."""
     landing = Landing(spark, folder)
-    warehouse = warehouse_on_landed_table(landing, "stream")
+    warehouse = warehouse_on_landed_table(landing)
     snapshots.merge_snapshots(warehouse, landing.stream("snapshot_payloads")).awaitTermination()
     return warehouse.trading.read().select(ARCHIVE.names)
 
 
 def stream_both_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """One table kept current from exports and snapshots, with official lines settling provisional quotes."""
-    landing, warehouse = Landing(spark, folder), Warehouse.fresh(spark, "stream")
+    landing = Landing(spark, folder)
+    warehouse = warehouse_sized_for(landing, "export_rows")
     lines, payloads = landing.stream("export_rows"), landing.stream("snapshot_payloads")
     snapshots.merge_both_feeds(warehouse, lines, payloads).awaitTermination()
     return snapshots.best_known_table(warehouse).read().select(*ARCHIVE.names, "from_feed")

@@ -9,7 +9,7 @@ from closebook.functions.provenance import is_provisional
 from closebook.operators.clustering import fit_centres, nearest_centre
 from closebook.reports.market import total
 from closebook.schema import CLOSE, VALUE, VOLUME
-from closebook.session import cached, staged
+from closebook.session import staged
 
 
 def value_factors(table: DataFrame, test_from: date) -> DataFrame:
@@ -43,10 +43,10 @@ def segment_by_liquidity(table: DataFrame, known_codes: DataFrame, segments: int
     stocks = staged(stocks.join(known_codes, "share_code", "left_semi"), "liquidity")
 
     scaled = _standardised(stocks, ["log_value", "active_share"])
-    with cached(stocks.select(*(column.alias(name) for name, column in scaled.items()))) as points:
-        centres = fit_centres(points, list(scaled), segments)
+    points = stocks.withColumns(scaled)
+    centres = fit_centres(points, list(scaled), segments)
     segment = nearest_centre(list(scaled), centres) if centres else F.lit(0)
-    return stocks.withColumns(scaled).select(*stocks.columns, segment.alias("segment"))
+    return points.select(*stocks.columns, segment.alias("segment"))
 
 
 def _standardised(rows: DataFrame, features: list[str]) -> dict[str, Column]:

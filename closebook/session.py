@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from closebook.storage import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 SETTINGS = {
@@ -52,20 +54,22 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     That cuts their lineage in a way that survives the loss of executors. It also tells Spark their true size, so
     that a join broadcasts them if they are under its threshold and shuffles them otherwise.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. The lineage stays, so a lost executor's share is computed again."""
-    rows.persist()
+def staging(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """As `staged`, for the length of a block. The folder that was made for the rows is removed at its end."""
+    folder = scratch_folder(rows.sparkSession, purpose)
     try:
-        yield rows
+        yield _written(rows, folder)
     finally:
-        rows.unpersist()
+        filesystem.remove_folder(rows.sparkSession, folder)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -11,6 +11,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebook.functions.evaluation import compiled_apart
 from closebook.functions.paths import suffix
 from closebook.functions.text import strip
 from closebook.operators.columns import evaluated_once
@@ -32,8 +33,8 @@ _MOST_SHARE_BYTES = 128 * 1024**2
 # A quote opens a quoted cell only at the start of a cell, and only if it is closed. Any other quote is plain text.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _RECORD = rf"(?=[^\r\n])(?:{_QUOTED})?+(?:[^\"\r\n]++|(?<=,){_QUOTED}|\")*+"
-_CELL_AFTER_COMMA = rf",((?:{_QUOTED})?+[^,]*+)"
-_QUOTED_CELL = r'\A"((?:[^"]++|"")*+)"'
+# Group 1 is the inside of a well-formed quoted cell, or else the whole cell.
+_CELL_AFTER_COMMA = r',"?((?<=")(?:[^"]++|"")*+(?="(?:,|\z))|(?<=,)[^,]*+)'
 
 
 def admit_files(files: DataFrame) -> DataFrame:
@@ -45,7 +46,9 @@ def admit_files(files: DataFrame) -> DataFrame:
     return evaluated_once(_opened(files, workbooks=True).drop("text"), "header", "status")
 
 
-def scan_files(files: DataFrame, workbooks: bool = True, large_file_bytes: int | None = None) -> DataFrame:
+def scan_files(
+    files: DataFrame, workbooks: bool = True, listing: DataFrame | None = None, large_file_bytes: int | None = None
+) -> DataFrame:
     """Split files into rows of text cells under the canonical column names.
 
     Every file gives one row with `line_no` 0 and null cells, which carries its `status` even if it has no record.
@@ -53,10 +56,11 @@ def scan_files(files: DataFrame, workbooks: bool = True, large_file_bytes: int |
     `overlong_row`. With `workbooks` off no Python runs, and workbooks count as unreadable.
 
     A file is normally parsed by the task that reads it. The lines of a file that would hold up its task, or of one over
-    `large_file_bytes`, are dealt out over the cluster first.
+    `large_file_bytes`, are dealt out over the cluster first. The sizes are looked up in `listing`, if that is
+    cheaper than in `files`.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    total, largest = files.agg(F.zeroifnull(F.sum("size_bytes")), F.zeroifnull(F.max("size_bytes"))).first()
+    total, largest = (listing or files).agg(F.zeroifnull(F.sum("size_bytes")), F.zeroifnull(F.max("size_bytes"))).first()
     limit = large_file_bytes or min(max(total // cores, _LEAST_SHARE_BYTES), _MOST_SHARE_BYTES)
     lines = _lines(files.where(F.col("size_bytes") <= limit), workbooks)
     if largest > limit:
@@ -94,7 +98,7 @@ def _opened(files: DataFrame, workbooks: bool) -> DataFrame:
         text = text.otherwise(first_sheet_text(F.when(kind == "xlsx", content)))
 
     first_record = F.col("first_record")
-    names = F.transform(_split(first_record), lambda name: strip(_unquoted(name)))
+    names = F.transform(_split(first_record), lambda name: strip(_unescaped(name)))
     required = F.lit([EXPORT_HEADERS[name] for name in REQUIRED_CELLS])
     status = (
         F.when(~kind.isin("csv", "xlsx"), "unsupported")
@@ -131,21 +135,19 @@ def _lines(files: DataFrame, workbooks: bool) -> DataFrame:
 def _cell_steps() -> list[dict[str, Column]]:
     """The projections that take a `line` to its named cells. Each builds on the columns of the one before."""
     fits = F.size("cells") <= F.col("width")
-    picked = F.transform("positions", lambda position: F.get("cells", position))
-    values = F.transform(F.transform(picked, _unquoted), lambda cell: F.when(~cell.isin(*MISSING_MARKERS), cell))
+    picked = {name: F.when(fits, F.get("cells", F.col("positions")[index])) for index, name in enumerate(CELLS)}
     return [
         {"cells": F.when(F.col("line_no") > 0, _split(F.col("line")))},
-        {"values": F.when(fits, values), "overlong_row": F.when(~fits, F.col("line"))},
-        {name: F.col("values")[index] for index, name in enumerate(CELLS)},
+        {**picked, "overlong_row": F.when(~fits, F.col("line"))},
+        {name: compiled_apart(F.when(~F.col(name).isin(*MISSING_MARKERS), _unescaped(F.col(name)))) for name in CELLS},
     ]
 
 
 def _split(line: Column) -> Column:
-    """A line's cells, still in their quotes."""
+    """A line's cells without the quotes around them. Quotes inside them are still doubled."""
     quote_aware = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL_AFTER_COMMA), 1)
     return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
 
 
-def _unquoted(cell: Column) -> Column:
-    inner = F.replace(F.regexp_replace(cell, _QUOTED_CELL, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"'), inner).otherwise(cell)
+def _unescaped(cell: Column) -> Column:
+    return F.replace(cell, F.lit('""'), F.lit('"'))

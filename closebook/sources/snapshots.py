@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.dates import parse_iso_date, utc_day
-from closebook.functions.text import let
+from closebook.functions.evaluation import let
 
 BAD_DATE = "bad_date"
 BAD_PAYLOAD = "bad_payload"

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any, Literal
 
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from closebook.operators.layout import PERIOD, in_key_ranges, layout_of
 from closebook.session import no_rows
 from closebook.storage import filesystem
 from closebook.storage.published import Published
@@ -17,7 +18,27 @@ from closebook.storage.published import Published
 Grain = Literal["year", "month", "day"]
 
 # A period is named by the start of its ISO dates: 2024, 2024-01 or 2024-01-05.
-_PERIOD_LENGTH = {"year": 4, "month": 7, "day": 10}
+_NAME_LENGTH = {"year": 4, "month": 7, "day": 10}
+_MOST_DAYS = {"year": 366, "month": 31, "day": 1}
+
+
+def grain_for(size_bytes: int) -> Grain:
+    """A grain that suits a few years of data of this size: no tiny files when small, no vast rewrites when large."""
+    return "year" if size_bytes < 1024**3 else "month" if size_bytes < 1024**4 else "day"
+
+
+@dataclass(frozen=True)
+class _State:
+    """What is published: each period's folder, or None for a period that the `adopted` files still serve."""
+
+    grain: Grain
+    folders: dict[str, str | None] = field(default_factory=dict)
+    adopted: str | None = None
+    notes: dict[str, Any] = field(default_factory=dict)
+
+    @property
+    def period(self) -> Column:
+        return F.col("trade_date").cast("string").substr(1, _NAME_LENGTH[self.grain])
 
 
 @dataclass
@@ -25,22 +46,20 @@ class Rewrite:
     """A change in progress. `stored` are the rows being replaced; `notes` are published along with the new ones."""
 
     stored: DataFrame
+    period: Column
     notes: dict[str, Any]
-    _folder: str
-    _period: Column
-    written: DataFrame | None = None
+    folder: str
+    is_written: bool = False
 
     def write(self, rows: DataFrame) -> DataFrame:
         """Write the replacement rows, still unseen by readers, and return them as read back.
 
-        Ranges of period, stock and day spread a large period over many tasks, and put each stock in few row groups,
-        which is what lets a read by stock skip the rest.
+        Rows that are already `in_key_ranges` of `period` are not shuffled again.
         """
-        order = [name for name in ("period", "share_code", "trade_date") if name in ("period", *rows.columns)]
-        laid_out = rows.withColumn("period", self._period).repartitionByRange(*order).sortWithinPartitions(*order)
-        laid_out.write.partitionBy("period").parquet(self._folder)
-        self.written = rows.sparkSession.read.schema(rows.schema).parquet(self._folder).drop("period")
-        return self.written
+        laid_out = rows if PERIOD in rows.columns else in_key_ranges(rows, self.period)
+        laid_out.sortWithinPartitions(layout_of(laid_out)).write.partitionBy(PERIOD).parquet(self.folder)
+        self.is_written = True
+        return rows.sparkSession.read.schema(laid_out.schema).parquet(self.folder).drop(PERIOD)
 
 
 @dataclass(frozen=True)
@@ -58,62 +77,63 @@ class DatedTable(Published):
         """
         if self.exists():
             return False
-        self._publish(1, {"grain": self.grain, "adopted": adopt and filesystem.qualified(self.spark, adopt)})
+        state = _State(self.grain)
+        if adopt:
+            periods = self.periods_of(self._scan(adopt))
+            state = replace(state, folders=dict.fromkeys(periods), adopted=filesystem.qualified(self.spark, adopt))
+        self._publish(1, asdict(state))
         return True
 
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods that `rows` fall in. The calendar bounds their number."""
-        periods = rows.where(F.col("trade_date").isNotNull()).select(self._period(self._latest())).distinct()
-        return sorted(period for (period,) in periods.collect())
+        periods = [period for (period,) in rows.select(self._state().period).distinct().collect()]
+        if None in periods:
+            raise ValueError("A row without a trade date belongs to no period")
+        return sorted(periods)
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The current rows of some or all periods. A table that does not exist is empty."""
-        return self._rows(self._latest(), periods)
+        return self._rows(self._state(), periods)
 
     def read_between(self, first: date, last: date) -> DataFrame:
         """The current rows from `first` to `last`, opening only the folders that can hold them."""
-        content = self._latest()
-        length = _PERIOD_LENGTH[content.get("grain", self.grain)]
-        start, end = first.isoformat()[:length], last.isoformat()[:length]
-        folders = {period: folder for period, folder in content.get("folders", {}).items() if start <= period <= end}
-        return self._rows({**content, "folders": folders}, None).where(F.col("trade_date").between(first, last))
+        state = self._state()
+        start, end = (day.isoformat()[: _NAME_LENGTH[state.grain]] for day in (first, last))
+        rows = self._rows(state, [period for period in state.folders if start <= period <= end])
+        return rows.where(F.col("trade_date").between(first, last))
 
     @contextmanager
     def rewriting(self, periods: Collection[str] | None = None) -> Iterator[Rewrite]:
         """Replace some or all periods. What the block writes is published only if the block ends without an error."""
-        version = self.version()
-        content, folder = self._content(version), self._fresh_folder()
-        change = Rewrite(
-            self._rows(content, periods), dict(content.get("notes", {})), f"{self.root}/{folder}", self._period(content)
-        )
+        version, folder = self.version(), self._fresh_folder()
+        state = self._state(version)
+        change = Rewrite(self._rows(state, periods), state.period, dict(state.notes), f"{self.root}/{folder}")
         yield change
-        if change.written is not None:
-            self._publish(version + 1, {**self._after(content, periods, folder), "notes": change.notes})
-
-    def _after(self, content: dict[str, Any], periods: Collection[str] | None, folder: str) -> dict[str, Any]:
-        names = filesystem.names_in(self.spark, f"{self.root}/{folder}")
-        filled = {name.removeprefix("period="): f"{folder}/{name}" for name in names if name.startswith("period=")}
-        grain = content.get("grain", self.grain)
-        if periods is None:
-            return {"grain": grain, "folders": filled}
-        if strays := filled.keys() - set(periods):
+        if not change.is_written:
+            return
+
+        names = [name for name in filesystem.names_in(self.spark, change.folder) if name.startswith(f"{PERIOD}=")]
+        written = {name.removeprefix(f"{PERIOD}="): f"{folder}/{name}" for name in names}
+        replaced = {*state.folders, *written} if periods is None else set(periods)
+        if strays := written.keys() - replaced:
             raise ValueError(f"Rows fall outside the periods being rewritten: {sorted(strays)}")
-        folders = {**content.get("folders", {}), **dict.fromkeys(periods), **filled}
-        return {**content, "grain": grain, "folders": folders}
-
-    def _latest(self) -> dict[str, Any]:
-        return self._content(self.version())
-
-    def _period(self, content: dict[str, Any]) -> Column:
-        return F.col("trade_date").cast("string").substr(1, _PERIOD_LENGTH[content.get("grain", self.grain)])
-
-    def _rows(self, content: dict[str, Any], periods: Collection[str] | None) -> DataFrame:
-        folders = content.get("folders", {})
-        wanted = folders.keys() if periods is None else set(periods)
-        paths = [f"{self.root}/{folders[period]}" for period in sorted(wanted) if folders.get(period)]
-        rows = self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
-        if not content.get("adopted"):
-            return rows
-        period = self._period(content)
-        still_served = ~period.isin(*folders) if periods is None else period.isin(*sorted(wanted - folders.keys()))
-        return rows.unionByName(self.spark.read.schema(self.schema).parquet(content["adopted"]).where(still_served))
+        kept = {period: old for period, old in state.folders.items() if period not in replaced}
+        self._publish(version + 1, asdict(replace(state, folders=kept | written, notes=change.notes)))
+
+    def _state(self, version: int | None = None) -> _State:
+        content = self._content(self.version() if version is None else version)
+        return _State(**content) if content else _State(self.grain)
+
+    def _scan(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
+
+    def _rows(self, state: _State, periods: Collection[str] | None) -> DataFrame:
+        wanted = sorted(state.folders if periods is None else state.folders.keys() & set(periods))
+        own = self._scan(*(f"{self.root}/{state.folders[period]}" for period in wanted if state.folders[period]))
+        served = [period for period in wanted if not state.folders[period]]
+        if not served:
+            return own
+        # Parquet's statistics can use the range of dates, but not the test of the period's name.
+        first, last = F.lit(served[0]).cast("date"), F.lit(served[-1]).cast("date") + (_MOST_DAYS[state.grain] - 1)
+        is_served = F.col("trade_date").between(first, last) & state.period.isin(served)
+        return own.unionByName(self._scan(state.adopted).where(is_served).select(self.schema.names))

@@ -19,10 +19,8 @@ def exists(spark: SparkSession, location: str) -> bool:
 
 
 def qualified(spark: SparkSession, location: str) -> str:
-    """The full address of something that must exist, so that it means the same from any working directory."""
+    """The full address, which means the same from any working directory."""
     system, path = _locate(spark, location)
-    if not system.exists(path):
-        raise FileNotFoundError(location)
     return system.makeQualified(path).toString()
 
 
@@ -32,6 +30,18 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(path)]
 
 
+def size_of(spark: SparkSession, location: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    system, path = _locate(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder. It is only ever called for one that the same run has just made."""
+    system, path = _locate(spark, folder)
+    system.delete(path, True)
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     system, path = _locate(spark, location)

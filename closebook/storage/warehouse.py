@@ -27,9 +27,9 @@ class Warehouse:
     grain: Grain = "month"
 
     @classmethod
-    def fresh(cls, spark: SparkSession, purpose: str) -> "Warehouse":
+    def fresh(cls, spark: SparkSession, purpose: str, grain: Grain = "month") -> "Warehouse":
         """An empty warehouse in the session's shared folder."""
-        return cls(spark, scratch_folder(spark, purpose))
+        return cls(spark, scratch_folder(spark, purpose), grain)
 
     @property
     def archive(self) -> DatedTable:

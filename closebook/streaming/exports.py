@@ -14,7 +14,7 @@ from closebook.operators.dedupe import fold_into_archive
 from closebook.plans.consolidate import report_intake
 from closebook.reports.market import total
 from closebook.schema import KEY, SUM, TOTAL, VALUE, struct_of
-from closebook.session import cached, run_together
+from closebook.session import run_together, staging
 from closebook.sources.export_files import scan_files
 from closebook.storage.dated_table import DatedTable
 from closebook.storage.warehouse import Warehouse
@@ -31,7 +31,7 @@ def archive_files(
 
     def apply_batch(batch: DataFrame) -> None:
         scanned = scan_files(inventory.export_files(batch, prefix))
-        with cached(cleaning.slim(EXPORT_RULES.inspect(scanned))) as lines:
+        with staging(cleaning.slim(EXPORT_RULES.inspect(scanned)), "lines") as lines:
             valid = cleaning.accepted(lines)
             run_together(
                 batch.sparkSession,
@@ -62,7 +62,7 @@ def total_by_day(warehouse: Warehouse, export_lines: DataFrame, every: str | Non
         )
 
     def apply_batch(batch: DataFrame) -> None:
-        with cached(batch) as values:
+        with staging(batch, "batch") as values:
             if periods := best_values.periods_of(values):
                 fold(daily_totals_table(warehouse), fold(best_values, values, periods, highest), periods, recount)
 

@@ -8,14 +8,14 @@ from pyspark.sql.types import BooleanType, IntegerType, LongType, StructType, Ti
 
 from closebook.operators import cleaning
 from closebook.operators.dedupe import CAPTURE_ORDER, best_known, from_both_feeds, last_written
-from closebook.operators.merge import upsert_provisional
+from closebook.operators.merge import PROVISIONAL
 from closebook.operators.quotes import inspect_snapshots, valid_records
 from closebook.plans.ingest import report_snapshots
 from closebook.plans.table import merge_rows
 from closebook.reports.codes import unknown_code_sightings
 from closebook.reports.feed import feed_health
 from closebook.schema import ARCHIVE, FEED_MEASURES, KEY, struct_of
-from closebook.session import cached, run_together
+from closebook.session import run_together, staging
 from closebook.storage.dated_table import DatedTable
 from closebook.storage.warehouse import Warehouse
 from closebook.streaming.batches import fold, start
@@ -40,13 +40,13 @@ def merge_snapshots(warehouse: Warehouse, payloads: DataFrame, every: str | None
         return last_written(stored.unionByName(captures), CAPTURE_ORDER)
 
     def apply_batch(batch: DataFrame) -> None:
-        with cached(batch) as records:
+        with staging(batch, "batch") as records:
             captures = cleaning.accepted(records).select(_LAST_CAPTURES.names)
             periods = last_captures.periods_of(captures)
             standing = latest(last_captures.read(periods).join(captures, KEY, "left_semi"), captures)
             run_together(
                 batch.sparkSession,
-                lambda: merge_rows(warehouse, upsert_provisional, standing, warehouse.trading.periods_of(captures), None),
+                lambda: merge_rows(warehouse, PROVISIONAL, standing, warehouse.trading.periods_of(captures), None),
                 partial(fold, last_captures, captures, periods, latest),
                 partial(report_snapshots, warehouse, records),
             )
@@ -66,7 +66,7 @@ def merge_both_feeds(
     table = best_known_table(warehouse)
 
     def apply_batch(batch: DataFrame) -> None:
-        with cached(batch) as rows:
+        with staging(batch, "batch") as rows:
             fold(table, rows, table.periods_of(rows), lambda stored, new: best_known(stored.unionByName(new)))
 
     both = from_both_feeds(cleaning.EXPORT_RULES.clean(export_lines), valid_records(payloads))
