@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from functools import cached_property
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,12 @@ from closebook.plans.refresh import refresh
 from closebook.plans.repair import repair_table
 from closebook.plans.table import set_up_table
 from closebook.queries.catalog import all_queries
-from closebook.schema import KNOWN_CODES, OBJECTS, PAYLOADS, TRADING
+from closebook.schema import KNOWN_CODES, PAYLOADS, TRADING
 from closebook.session import create_session
 from closebook.sources.archive_csv import write_archive_csv
 from closebook.sources.database import DatabaseTable
 from closebook.sources.landing import Landing
-from closebook.sources.object_store import FolderStore, ObjectStore, PackedStore
+from closebook.sources.object_store import FolderStore, ObjectStore, open_store
 from closebook.sources.snapshots import read_payload_files
 from closebook.storage.published import PublishedFolder
 from closebook.storage.warehouse import Warehouse
@@ -136,17 +137,14 @@ class Commands:
     def _warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.options.warehouse, self.options.grain)
 
-    @property
+    @cached_property
     def _store(self) -> ObjectStore:
-        if _is_parquet(self.options.store):
-            return PackedStore(self.spark.read.schema(OBJECTS).parquet(self.options.store))
-        return FolderStore(self.spark, self.options.store)
+        return open_store(self.spark, self.options.store)
 
     @property
     def _earlier_runs(self) -> EarlierRuns | None:
-        if _is_parquet(self.options.store) or self._warehouse.manifest.exists():
-            return None
-        return EarlierRuns.found_in(FolderStore(self.spark, self.options.store), self.options.prefix)
+        is_first_run = isinstance(self._store, FolderStore) and not self._warehouse.manifest.exists()
+        return EarlierRuns.found_in(self._store, self.options.prefix) if is_first_run else None
 
     @property
     def _known_codes(self) -> DataFrame | None:

@@ -27,9 +27,14 @@ def ungrouped(cell: Column) -> Column:
     return delete(cell, ",")
 
 
+def is_number(cell: Column) -> Column:
+    """True if the cell, trimmed, is ASCII digits with optional sign, point and exponent."""
+    return cell.rlike(_NUMBER_CELL)
+
+
 def number_text(cell: Column) -> Column:
-    """The number in a cell, as text: ASCII digits with optional sign, point and exponent. Null for anything else."""
-    return F.when(cell.rlike(_NUMBER_CELL), F.regexp_extract(cell, _NUMBER_CELL, 1))
+    """The number in a cell as text that a cast can read, or null if there is none."""
+    return F.when(is_number(cell), F.regexp_extract(cell, _NUMBER_CELL, 1))
 
 
 def parse_number(cell: Column, data_type: DecimalType) -> Column:
@@ -39,7 +44,7 @@ def parse_number(cell: Column, data_type: DecimalType) -> Column:
 
 def overflows(cell: Column, data_type: DecimalType) -> Column:
     """True if the cell is a number that, once rounded, does not fit the type."""
-    return cell.rlike(_NUMBER_CELL) & F.regexp_extract(cell, _NUMBER_CELL, 1).try_cast(data_type).isNull()
+    return is_number(cell) & F.regexp_extract(cell, _NUMBER_CELL, 1).try_cast(data_type).isNull()
 
 
 def estimated_value(price: Column, volume: Column) -> Column:

@@ -1,7 +1,7 @@
 """K-means that gives the same clusters however its input is ordered or partitioned.
 
-The seeds are fixed instead of sampled, and coordinates are summed as decimals, whose addition is exact.
-Each pass is one aggregation, of which only the centres leave the cluster.
+The seeds are fixed instead of sampled, and coordinates are summed as decimals, whose addition is exact. Each pass is
+one aggregation, of which only the centres leave the cluster.
 """
 
 from collections.abc import Sequence
@@ -14,48 +14,67 @@ Centre = tuple[float, ...]
 _EXACT = "decimal(28,18)"
 
 
-def fit_centres(points: DataFrame, features: Sequence[str], clusters: int, max_passes: int = 300) -> list[Centre]:
-    """Centres of standardised `points`, sorted, each with at least one point nearest to it.
+def fit_centres(
+    points: DataFrame, features: Sequence[str], clusters: int, tolerance: float = 0.002, max_passes: int = 300
+) -> list[Centre]:
+    """Centres for standardised `points`, each with at least one point nearest to it, in the order of their means.
 
-    There are fewer than `clusters` only if there are fewer distinct points. `points` is read many times, so it should
-    be cached or staged.
+    It stops once at most the share `tolerance` of the points is nearer to another cluster's mean than to its own. There
+    are fewer than `clusters` centres only if there are fewer distinct points. `points` should be cheap to read again.
     """
     spacing = 2 / max(clusters - 1, 1)
     centres = [(index * spacing - 1,) * len(features) for index in range(clusters)]
+    # The centres whose clusters have `centres` as their means, in the same order.
+    previous = None
     for _ in range(max_passes):
-        means = _means(points, features, centres)
-        if means and len(means) < clusters:
-            means = sorted(means + _farthest_point(points, features, means))
-        if means == centres or not means:
-            return means
-        centres = means
-    return centres
+        means, moved = _one_pass(points, features, centres, previous or centres)
+        if not means:
+            return []
+        if previous and moved <= tolerance:
+            return previous
+        seeds = _farthest_point(points, features, means) if len(means) < clusters else []
+        following = sorted(means + seeds)
+        previous = centres if following == means and len(means) == len(centres) else None
+        centres = following
+    raise RuntimeError(f"The clusters did not settle in {max_passes} passes")
 
 
 def nearest_centre(features: Sequence[str], centres: Sequence[Centre]) -> Column:
     """The index of the centre nearest to a row; the first of them in a tie."""
-    distances = F.array(*(_squared_distance(features, centre) for centre in centres))
+    distances = _squared_distances(features, centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _squared_distance(features: Sequence[str], centre: Centre) -> Column:
-    gaps = [F.col(name) - coordinate for name, coordinate in zip(features, centre)]
-    return sum(gap * gap for gap in gaps)
+def _squared_distances(features: Sequence[str], centres: Sequence[Centre]) -> Column:
+    def squared_distance(centre: Centre) -> Column:
+        gaps = [F.col(name) - coordinate for name, coordinate in zip(features, centre)]
+        return sum(gap * gap for gap in gaps)
 
+    return F.array(*map(squared_distance, centres))
 
-def _means(points: DataFrame, features: Sequence[str], centres: Sequence[Centre]) -> list[Centre]:
-    """The means of the clusters that have points."""
+
+def _one_pass(
+    points: DataFrame, features: Sequence[str], centres: Sequence[Centre], previous: Sequence[Centre]
+) -> tuple[list[Centre], float]:
+    """The means of the clusters that have points, and the share of points that `previous` had put elsewhere."""
 
     def mean(name: str) -> Column:
+        # Kept within the points' range, so that the mean of equal points is exactly that point.
         rounded = F.sum(F.col(name).cast(_EXACT)).cast("double") / F.count("*")
         return F.least(F.greatest(rounded, F.min(name)), F.max(name))
 
-    clusters = points.groupBy(nearest_centre(features, centres)).agg(*map(mean, features))
-    return sorted(tuple(centre) for _, *centre in clusters.collect())
+    assigned = points.withColumn("cluster", nearest_centre(features, centres))
+    has_moved = F.col("cluster") != nearest_centre(features, previous)
+    per_cluster = assigned.groupBy("cluster").agg(
+        F.array(*map(mean, features)).alias("mean"), F.count("*").alias("size"), F.count_if(has_moved).alias("moved")
+    )
+    found = sorted(per_cluster.collect())
+    size = sum(cluster.size for cluster in found)
+    return [tuple(cluster.mean) for cluster in found], sum(cluster.moved / size for cluster in found)
 
 
 def _farthest_point(points: DataFrame, features: Sequence[str], centres: Sequence[Centre]) -> list[Centre]:
     """The point that the centres serve worst, to seed an empty cluster. Nothing if every point is on a centre."""
-    distance = F.array_min(F.array(*(_squared_distance(features, centre) for centre in centres)))
+    distance = F.array_min(_squared_distances(features, centres))
     gap, *point = points.agg(F.max(F.struct(distance, *features))).first()[0]
     return [tuple(point)] if gap > 0 else []

@@ -37,10 +37,11 @@ def _runs(captured: DataFrame, stretch: Column) -> DataFrame:
         .withColumn("is_overwritten", F.lead("payload_id").over(window).eqNullSafe(F.col("payload_id")))
         .where(~F.col("is_overwritten"))
     )
+    whole_stretch = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     starts = captures.withColumns(
         {
             "capture_no": F.row_number().over(window),
-            "past_the_end": F.count("*").over(window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) + 1,
+            "past_the_end": F.count("*").over(whole_stretch) + 1,
             "repeats": F.lag("quote").over(window).eqNullSafe(F.col("quote")),
         }
     ).where(~F.col("repeats"))
@@ -55,7 +56,7 @@ def _runs(captured: DataFrame, stretch: Column) -> DataFrame:
 
 
 def _joined_up(runs: DataFrame) -> DataFrame:
-    """Number runs across stretches, merging those that a boundary split. Only each stretch's two ends meet in a task."""
+    """Number runs across stretches, merging those that a boundary split. Only the stretches' ends meet in a task."""
     runs = runs.withColumnRenamed("revision_no", "run_no")
     is_first, is_last = F.col("run_no") == 1, F.col("valid_to").isNull()
     window = Window.partitionBy(KEY).orderBy("stretch", "run_no")

@@ -1,12 +1,10 @@
-"""Looking back along ordered series, and the market calendar."""
+"""Looking back along ordered series, however long they are."""
 
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from closebook.functions.provenance import is_provisional
-
 # The longest series that is sorted by a single task.
 MAX_SERIES_ROWS = 100_000
 
@@ -43,27 +41,3 @@ def look_back(
     inside = marked.withColumns(dict(columns(cut))).where(~F.col("_opens"))
     seams = marked.where(F.col("_opens") | F.col("_closes")).withColumns(dict(columns(whole))).where("_opens")
     return inside.unionByName(seams).drop("_opens", "_closes")
-
-
-def along_calendar(day: str) -> WindowSpec:
-    """A window over rows already aggregated to one per day or month, so the calendar bounds it and not the data."""
-    return Window.partitionBy(F.lit(0)).orderBy(day)
-
-
-def market_calendar(table: DataFrame) -> DataFrame:
-    """One row per date in the table. It is a market day if it has an official row.
-
-    `market_day_no` counts the market days up to the date, and `previous_market_day` and `next_market_day` are its
-    neighbours among them. With one row per date at most, the result is always small enough to broadcast.
-    """
-    days = table.groupBy("trade_date").agg(F.bool_or(~is_provisional()).alias("is_market_day"))
-    window = along_calendar("trade_date")
-    market_day = F.when(F.col("is_market_day"), F.col("trade_date"))
-    before = (Window.unboundedPreceding, -1)
-    return days.withColumns(
-        {
-            "market_day_no": F.count(market_day).over(window),
-            "previous_market_day": F.max(market_day).over(window.rowsBetween(*before)),
-            "next_market_day": F.min(market_day).over(window.orderBy(F.desc("trade_date")).rowsBetween(*before)),
-        }
-    )

@@ -23,7 +23,7 @@ from closebook.session import no_rows, run_together, staging
 from closebook.sources import export_files
 from closebook.sources.archive_csv import read_archive_text
 from closebook.sources.manifest import parse_manifest, read_manifest, write_manifest
-from closebook.sources.object_store import FolderStore, ObjectStore
+from closebook.sources.object_store import FolderStore, ObjectStore, open_store
 from closebook.storage import filesystem
 from closebook.storage.warehouse import Warehouse
 
@@ -71,13 +71,13 @@ class Intake:
 
 def consolidate(
     warehouse: Warehouse,
-    store: ObjectStore,
+    store: ObjectStore | str,
     prefix: str = EXPORT_PREFIX,
     known_codes: DataFrame | None = None,
     earlier: EarlierRuns | None = None,
     run_time: datetime | None = None,
 ) -> FileCounts:
-    """Fold the new and changed export files under `prefix` into the archive.
+    """Fold the new and changed export files under `prefix` in `store`, which may be a location, into the archive.
 
     Rejected files stay out of the manifest, so the next run tries them again. If no file is taken, neither the archive
     nor the manifest is written, except that an `earlier` text archive is taken over on the first run.
@@ -103,7 +103,7 @@ def consolidate(
 
 def rebuild(
     warehouse: Warehouse,
-    store: ObjectStore,
+    store: ObjectStore | str,
     prefix: str = EXPORT_PREFIX,
     known_codes: DataFrame | None = None,
     run_time: datetime | None = None,
@@ -123,8 +123,10 @@ def rebuild(
 
 
 @contextmanager
-def take_in(store: ObjectStore, prefix: str, manifest: DataFrame) -> Iterator[Intake]:
+def take_in(store: ObjectStore | str, prefix: str, manifest: DataFrame) -> Iterator[Intake]:
     """List the store, and read and inspect, once, the export files whose fingerprint the manifest does not have."""
+    spark = manifest.sparkSession
+    store = open_store(spark, store) if isinstance(store, str) else store
     changes = inventory.detect_changes(inventory.export_files(store.listing(prefix), prefix), manifest)
     with ExitStack() as stack:
 
@@ -133,10 +135,9 @@ def take_in(store: ObjectStore, prefix: str, manifest: DataFrame) -> Iterator[In
 
         pending = changes.where(F.col("status") != inventory.UNCHANGED).select(LISTING.names)
         wanted, by_status = run_together(
-            manifest.sparkSession, partial(kept, pending, "files"), partial(inventory.tally, changes, "status")
+            spark, partial(kept, pending, "files"), partial(inventory.tally, changes, "status")
         )
-        scanned = export_files.scan_files(inventory.export_files(store.fetch(wanted), prefix), listing=wanted)
-        lines = kept(cleaning.slim(cleaning.EXPORT_RULES.inspect(scanned)), "lines")
+        lines = kept(cleaning.slim(cleaning.EXPORT_RULES.inspect(store.scan(wanted))), "lines")
         taken = kept(_taken(lines), "files")
 
         files, rows = taken.agg(F.count("*"), F.zeroifnull(F.sum("row_count"))).first()

@@ -19,7 +19,7 @@ from closebook.storage.warehouse import Warehouse
 
 def refresh(
     warehouse: Warehouse,
-    store: ObjectStore,
+    store: ObjectStore | str,
     payloads: DataFrame,
     prefix: str = EXPORT_PREFIX,
     known_codes: DataFrame | None = None,

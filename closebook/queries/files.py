@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.paths import EXPORT_PREFIX, suffix
 from closebook.operators import inventory
-from closebook.operators.cleaning import ARCHIVED_RULES
+from closebook.operators.cleaning import ARCHIVED_RULES, EXPORT_RULES, LOAD_RULES
 from closebook.plans.consolidate import note_files, run_summary, take_in
 from closebook.queries import RUN_TIME
 from closebook.reports import archive
@@ -63,7 +63,7 @@ def header_drift(spark: SparkSession, folder: str) -> DataFrame:
 def scan_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all CSV exports as one text table. Rows longer than their header are quarantined."""
     files = _fetched(spark, folder).where(suffix(F.col("object_key")) == "csv")
-    scanned = export_files.scan_files(files, workbooks=False)
+    scanned = export_files.scan_evenly(files, workbooks=False)
     Warehouse.fresh(spark, "scan").quarantine("overlong_rows", export_files.overlong_rows(scanned))
     return export_files.records(scanned)
 
@@ -71,7 +71,7 @@ def scan_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
 def scan_workbook_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The records on the first sheet of all workbook exports as one text table. Skipped workbooks are reported."""
     files = _fetched(spark, folder).where(suffix(F.col("object_key")) != "csv")
-    scanned = staged(export_files.scan_files(files), "sheets")
+    scanned = staged(export_files.scan_evenly(files), "sheets")
     Warehouse.fresh(spark, "scan").publish_report("skipped_workbooks", export_files.rejected_files(scanned))
     return export_files.records(scanned)
 
@@ -104,3 +104,14 @@ def orphaned_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The files that the manifest or the archive still relies on but that are gone from the store."""
     tables = map(Landing(spark, folder).read, ("archive_rows", "manifest_entries", "export_files"))
     return archive.missing_sources(*tables)
+
+
+def duplicate_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The export files that are byte-for-byte copies of another, and so cost time without adding a row."""
+    return archive.identical_files(_listed(spark, folder))
+
+
+def rebuild_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The archived stock days that a rebuild from the stored files would drop or lower. Nothing is written."""
+    archived = LOAD_RULES.clean(Landing(spark, folder).read_for_parsing("archive_rows"))
+    return archive.rebuild_differences(archived, EXPORT_RULES.clean(export_files.scan_evenly(_fetched(spark, folder))))

@@ -109,6 +109,16 @@ def residual_dirt(spark: SparkSession, folder: str) -> DataFrame:
     return repair.residual_dirt(_table(spark, folder))
 
 
+def repair_leftovers(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored spellings that no load or snapshot will match even after a repair."""
+    return repair.beyond_repair(_table(spark, folder))
+
+
+def unsettled_provisional_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stock, the provisional rows that later official files have passed over."""
+    return table_audits.passed_over_quotes(_table(spark, folder))
+
+
 def measure_consistency_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The rows whose figures contradict each other."""
     return table_audits.inconsistent_measures(_table(spark, folder))

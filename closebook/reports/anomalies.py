@@ -34,8 +34,9 @@ def learn_norms(table: DataFrame) -> DataFrame:
     """
     quarter = F.trunc("trade_date", "quarter").alias("quarter")
     days = table.select(clean_code(F.col("share_code")).alias("share_code"), quarter, CLOSE, VOLUME)
-    norm = F.struct(_norm(CLOSE, _LEAST_PRICE_FACTOR).alias("price"), _norm(VOLUME, _LEAST_VOLUME_FACTOR).alias("volume"))
-    norms = days.groupingSets([["share_code", "quarter"], ["share_code"]], "share_code", "quarter").agg(norm.alias("norm"))
+    price, volume = _norm(CLOSE, _LEAST_PRICE_FACTOR), _norm(VOLUME, _LEAST_VOLUME_FACTOR)
+    levels = days.groupingSets([["share_code", "quarter"], ["share_code"]], "share_code", "quarter")
+    norms = levels.agg(F.struct(price.alias("price"), volume.alias("volume")).alias("norm"))
     is_overall = F.col("quarter").isNull()
     return norms.groupBy("share_code").agg(
         F.max(F.when(is_overall, F.col("norm"))).alias("overall"),
@@ -52,7 +53,8 @@ def suspect_lines(export_lines: DataFrame, norms: DataFrame) -> DataFrame:
     """
     quarterly = F.try_element_at("by_quarter", F.trunc("trade_date", "quarter"))
     lines = EXPORT_RULES.clean(export_lines).join(staged(norms, "norms"), "share_code")
-    lines = lines.withColumns({name: F.coalesce(quarterly[name], F.col("overall")[name]) for name in ("price", "volume")})
+    overall = F.col("overall")
+    lines = lines.withColumns({name: F.coalesce(quarterly[name], overall[name]) for name in ("price", "volume")})
 
     price, volume = F.col("price"), F.col("volume")
     # A thin day is ordinary, so a volume is only suspect when it is too high. The value is then not judged by it.

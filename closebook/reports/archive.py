@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from closebook.functions.dates import parse_date
 from closebook.operators.cleaning import LOAD_RULES
 from closebook.schema import EXPORT_HEADERS, KEY, VALUE
+from closebook.session import staged
 from closebook.sources.export_files import ACCEPTED
 
 
@@ -51,6 +52,31 @@ def missing_sources(archive_lines: DataFrame, manifest: DataFrame, listing: Data
     ).join(stored, "source_file", "left_anti")
 
 
+def rebuild_differences(archived: DataFrame, offered: DataFrame) -> DataFrame:
+    """The archived keys that a rebuild from the `offered` rows would drop ('retracted') or give a 'lowered' value.
+
+    Those are the rows that only withdrawn or corrected files ever stated, which consolidation keeps for good.
+    """
+    kept = archived.groupBy(KEY).agg(F.max(VALUE).alias("archived_value"))
+    rebuilt = offered.groupBy(KEY).agg(F.max(VALUE).alias("rebuilt_value"), F.count("*").alias("offers"))
+    old, new = F.col("archived_value"), F.col("rebuilt_value")
+    is_lowered = old.isNotNull() & (new.isNull() | (new < old))
+    effect = F.when(F.col("offers").isNull(), "retracted").when(is_lowered, "lowered")
+    return kept.join(rebuilt, KEY, "left").select(*KEY, effect.alias("effect"), old, new).dropna(subset="effect")
+
+
+def identical_files(files: DataFrame) -> DataFrame:
+    """Each non-empty file with the same bytes as another whose key, its `original_key`, is the least of the copies.
+
+    Only hashes are shuffled. Fingerprints would not do, since stores give equal content different ones.
+    """
+    filled = files.where(F.col("size_bytes") > 0)
+    hashed = staged(filled.select("object_key", "size_bytes", F.sha2("file_bytes", 256).alias("sha256")), "hashes")
+    groups = hashed.groupBy("sha256").agg(F.min("object_key").alias("original_key"), F.count("*").alias("files"))
+    copies = hashed.join(groups.where(F.col("files") > 1), "sha256").where(F.col("object_key") != F.col("original_key"))
+    return copies.select("object_key", "original_key", "size_bytes", "sha256")
+
+
 def header_layouts(admitted: DataFrame) -> DataFrame:
     """The header layouts of the accepted files: how often and when each was seen, and how it differs from the usual."""
     known = F.lit(list(EXPORT_HEADERS.values()))

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from closebook.functions.codes import clean_code, export_code, repaired_code
 from closebook.functions.dates import archive_date_text, month_start, parse_date, utc_day
-from closebook.functions.numbers import number_text, ungrouped
+from closebook.functions.numbers import is_number, ungrouped
 from closebook.functions.text import is_blank
 from closebook.operators import cleaning
+from closebook.operators.calendar import with_running_totals
 from closebook.operators.cleaning import CLEAN, CLEAN_CODE, EXPORT_RULES
 from closebook.operators.dedupe import RANKED_MEASURES
-from closebook.operators.series import along_calendar, look_back
+from closebook.operators.series import look_back
 from closebook.reports.market import total
-from closebook.schema import CLOSE, DELIVERY, KEY, LINE_ID, MEASURES, SUM, TOTAL, VALUE
+from closebook.schema import CLOSE, DELIVERY, KEY, LINE_ID, MEASURES, TOTAL, VALUE
 from closebook.session import staged
 
 
@@ -40,26 +41,37 @@ def date_spellings(lines: DataFrame) -> DataFrame:
 
 def measure_profile(lines: DataFrame) -> DataFrame:
     """Per measure, how many cells are blank, unparsable, too large or parsed, and the range and sum of the parsed."""
-    cells = EXPORT_RULES.with_measures(lines.select(*LINE_ID, *MEASURES).distinct())
+    # Dropping the copies would shuffle every cell. Lines are totalled by their number of copies instead, and each total
+    # is divided by that number.
+    repeated = lines.groupBy(LINE_ID).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+    counted = lines.join(staged(repeated, "copies"), LINE_ID, "left").fillna(1, "copies")
 
-    def flaw(measure: str) -> Column:
-        cell = F.col(measure)
-        kind = F.when(is_blank(cell), "blank").when(number_text(ungrouped(cell)).isNull(), "unparsable")
-        return F.when(F.col(CLEAN + measure).isNull(), kind.otherwise("too_large"))
-
-    def profile(measure: str) -> Column:
+    def cell(measure: str) -> Column:
         value = F.col(CLEAN + measure)
-        return F.struct(
-            F.lit(measure).alias("measure"),
-            *(F.count_if(F.col(measure) == kind).alias(kind) for kind in ("blank", "unparsable", "too_large")),
-            F.count(value).alias("parsed"),
-            F.min(value).cast(TOTAL).alias("min_value"),
-            F.max(value).cast(TOTAL).alias("max_value"),
-            total(value).alias("sum_value"),
-        )
-
-    classified = cells.withColumns({measure: flaw(measure) for measure in MEASURES})
-    return classified.agg(F.array(*map(profile, MEASURES)).alias("profiles")).select(F.inline("profiles"))
+        unread = F.when(value.isNull(), F.col(measure))
+        return F.struct(F.lit(measure).alias("measure"), value.cast(TOTAL).alias("value"), unread.alias("unread"))
+
+    value, unread = F.col("value"), F.col("unread")
+    kinds = {
+        "blank": value.isNull() & is_blank(unread),
+        "unparsable": ~is_blank(unread) & ~is_number(ungrouped(unread)),
+        "too_large": is_number(ungrouped(unread)),
+        "parsed": value.isNotNull(),
+    }
+    cells = EXPORT_RULES.with_measures(counted).select("copies", F.inline(F.array(*map(cell, MEASURES))))
+    by_copies = cells.groupBy("measure", "copies").agg(
+        *(F.count_if(is_kind).alias(kind) for kind, is_kind in kinds.items()),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        F.sum(value).alias("sum_value"),
+    )
+    every_measure = lines.sparkSession.range(1).select(F.explode(F.lit(MEASURES)).alias("measure"))
+    return by_copies.unionByName(every_measure, allowMissingColumns=True).groupBy("measure").agg(
+        *(F.zeroifnull(F.sum(F.col(kind) / F.col("copies"))).cast("long").alias(kind) for kind in kinds),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        total(F.col("sum_value") / F.col("copies")).alias("sum_value"),
+    )
 
 
 def line_accounts(lines: DataFrame) -> DataFrame:
@@ -98,7 +110,8 @@ def disagreements(lines: DataFrame) -> DataFrame:
 def overruled_corrections(lines: DataFrame) -> DataFrame:
     """The keys whose latest delivery states a lower traded value, or none, than the one that the archive keeps."""
     newest_first = F.struct(-F.unix_micros("landed_at"), *DELIVERY, *_highest_value_first(), VALUE)
-    keys = EXPORT_RULES.clean(lines).groupBy(KEY).agg(F.max(VALUE).alias("kept_value"), F.min(newest_first).alias("latest"))
+    valid = EXPORT_RULES.clean(lines)
+    keys = valid.groupBy(KEY).agg(F.max(VALUE).alias("kept_value"), F.min(newest_first).alias("latest"))
     kept, latest = F.col("kept_value"), F.col("latest")[VALUE]
     overruled = keys.where(kept.isNotNull() & ~kept.eqNullSafe(latest))
     return overruled.select(*KEY, kept, latest.alias("latest_value"), "latest.source_file", "latest.landed_at")
@@ -118,7 +131,8 @@ def redelivery_changes(lines: DataFrame) -> DataFrame:
     return (
         keys.agg(best_line("old"), best_line("new"))
         .where(~old.eqNullSafe(new))
-        .select(*DELIVERY, *KEY, kind.alias("change_kind"), old[VALUE].alias("old_value"), new[VALUE].alias("new_value"))
+        .withColumns({"change_kind": kind, "old_value": old[VALUE], "new_value": new[VALUE]})
+        .drop("old", "new")
     )
 
 
@@ -153,11 +167,9 @@ def monthly_runs(lines: DataFrame) -> DataFrame:
         F.count_if(is_key).alias("incoming_keys"),
         F.count_if(is_key & ~F.col("is_archived")).alias("inserted"),
         F.count_if(F.col("is_archived") & rises).alias("raised"),
-        F.sum(F.when(rises, value - F.zeroifnull(before))).alias("added_value"),
+        total(F.when(rises, value - F.zeroifnull(before))).alias("added_value"),
     )
-    so_far = along_calendar("run_month")
-    totals = {"archive_keys": F.sum("inserted").over(so_far), "archive_value": F.sum("added_value").over(so_far).cast(SUM)}
-    return runs.withColumns(totals).drop("added_value")
+    return with_running_totals(runs, archive_keys="inserted", archive_value="added_value").drop("added_value")
 
 
 def _spellings(lines: DataFrame, cell: str) -> DataFrame:
@@ -192,5 +204,6 @@ def _comparisons(lines: DataFrame) -> DataFrame:
         lambda window: {"old": F.lag("landed_at").over(window)},
         utc_day(F.col("landed_at")),
     )
-    pairs = deliveries.dropna(subset="old").withColumnRenamed("landed_at", "new").withColumn("compared_at", F.col("new"))
+    pairs = deliveries.dropna(subset="old").withColumnRenamed("landed_at", "new")
+    pairs = pairs.withColumn("compared_at", F.col("new"))
     return pairs.unpivot(["source_file", "compared_at"], ["old", "new"], "side", "landed_at")

@@ -46,7 +46,8 @@ def feed_health(payloads: DataFrame) -> DataFrame:
 def first_records(payloads: DataFrame, count: int = 3) -> DataFrame:
     """The first records of each usable payload that name a stock, numbered by `preview_no`. Nothing is shuffled."""
     named = F.filter("records", lambda record: clean_code(record["name"]) != "")
-    shown = parse_payloads(payloads).select("payload_id", F.posexplode(F.slice(named, 1, count)).alias("index", "record"))
+    first = F.posexplode(F.slice(named, 1, count)).alias("index", "record")
+    shown = parse_payloads(payloads).select("payload_id", first)
     record = F.col("record")
     measures = [
         parse_number(record[field], MEASURE_TYPES[name]).alias(name)

@@ -87,7 +87,8 @@ def rolling_trend(table: DataFrame, days: int = 20, max_series_rows: int = MAX_S
     """Each positive close with its `daily_return` and the mean of the stock's last `days` such closes."""
     # Whole ticks keep the sliding sum exact without decimal arithmetic.
     ticks = F.col("ticks")
-    closes = table.where(F.col(CLOSE) > 0).select(*KEY, CLOSE, (F.col(CLOSE) * _TICKS_PER_UNIT).cast("long").alias("ticks"))
+    closes = table.where(F.col(CLOSE) > 0).select(*KEY, CLOSE)
+    closes = closes.withColumn("ticks", (F.col(CLOSE) * _TICKS_PER_UNIT).cast("long"))
 
     def trend(window: WindowSpec) -> dict[str, Column]:
         previous = F.lag(ticks).over(window)
@@ -97,8 +98,8 @@ def rolling_trend(table: DataFrame, days: int = 20, max_series_rows: int = MAX_S
             f"avg_close_{days}": F.when(F.row_number().over(window) >= days, mean),
         }
 
-    stretch = month_start("trade_date")
-    return look_back(closes, "share_code", "trade_date", max(days - 1, 1), trend, stretch, max_series_rows).drop("ticks")
+    depth, stretch = max(days - 1, 1), month_start("trade_date")
+    return look_back(closes, "share_code", "trade_date", depth, trend, stretch, max_series_rows).drop("ticks")
 
 
 def latest_closes(table: DataFrame, known_codes: DataFrame) -> DataFrame:

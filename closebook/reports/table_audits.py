@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from closebook.functions.codes import clean_code
 from closebook.functions.dates import month_start
 from closebook.functions.provenance import is_provisional
+from closebook.operators.calendar import market_days, prior_market_days
 from closebook.operators.columns import evaluated_once
-from closebook.operators.series import MAX_SERIES_ROWS, look_back, market_calendar
+from closebook.operators.series import MAX_SERIES_ROWS, look_back
+from closebook.reports.market import total
 from closebook.schema import CHANGE, CLOSE, KEY, QUOTE, VALUE, VOLUME
 
 _SATURDAY = 5
@@ -31,8 +33,7 @@ def inconsistent_measures(table: DataFrame) -> DataFrame:
 
 def broken_close_chain(table: DataFrame) -> DataFrame:
     """The rows whose stated previous close differs from the close stored for the previous market day."""
-    prior_dates = market_calendar(table).select("trade_date", F.col("previous_market_day").alias("prior_date"))
-    stated = table.select("id", *KEY, "prev_closing_vwap").join(F.broadcast(prior_dates), "trade_date")
+    stated = table.select("id", *KEY, "prev_closing_vwap").join(F.broadcast(prior_market_days(table)), "trade_date")
     # One close per key even if the table repeats a key, so that the join cannot multiply rows.
     closes = table.groupBy(F.col("trade_date").alias("prior_date"), "share_code").agg(F.max(CLOSE).alias("prior_close"))
     gap = F.col("prev_closing_vwap") - F.col("prior_close")
@@ -45,10 +46,9 @@ def broken_close_chain(table: DataFrame) -> DataFrame:
 
 def missing_runs(table: DataFrame) -> DataFrame:
     """The runs of market days on which a stock, under any spelling, has no row, between two on which it has one."""
-    calendar = market_calendar(table).where("is_market_day")
     rows = evaluated_once(table.select("trade_date", clean_code(F.col("share_code")).alias("share_code")), "share_code")
     # After `distinct` a stock has one row per day at most, which bounds its window.
-    present = rows.where(F.col("share_code") != "").distinct().join(F.broadcast(calendar), "trade_date")
+    present = rows.where(F.col("share_code") != "").distinct().join(F.broadcast(market_days(table)), "trade_date")
     window = Window.partitionBy("share_code").orderBy("market_day_no")
     return present.select(
         "share_code",
@@ -59,7 +59,7 @@ def missing_runs(table: DataFrame) -> DataFrame:
 
 
 def stale_quotes(table: DataFrame, max_series_rows: int = MAX_SERIES_ROWS) -> DataFrame:
-    """The provisional rows with trades that only repeat the stock's preceding row, as on a day the market was closed."""
+    """The provisional rows whose trades only repeat the stock's preceding row, as when the market was closed."""
     rows = table.select("id", *KEY, F.struct(*QUOTE).alias("quote"), VALUE, is_provisional().alias("is_provisional"))
     compared = look_back(
         rows,
@@ -70,5 +70,21 @@ def stale_quotes(table: DataFrame, max_series_rows: int = MAX_SERIES_ROWS) -> Da
         month_start("trade_date"),
         max_series_rows,
     )
-    stale = compared.where(F.col("is_provisional") & (F.col("quote")[VOLUME] > 0) & (F.col("quote") == F.col("earlier")))
+    quote = F.col("quote")
+    stale = compared.where(F.col("is_provisional") & (quote[VOLUME] > 0) & (quote == F.col("earlier")))
     return stale.select("id", *KEY, "repeats_date", (F.weekday("trade_date") >= _SATURDAY).alias("on_weekend"), VALUE)
+
+
+def passed_over_quotes(table: DataFrame) -> DataFrame:
+    """Per stored code, its provisional rows that are older than its latest official row.
+
+    The official files have moved on without them, so waiting will not settle them.
+    """
+    official = table.where(~is_provisional()).groupBy("share_code").agg(F.max("trade_date").alias("official_until"))
+    passed_over = table.where(is_provisional()).join(official, "share_code").where("trade_date < official_until")
+    return passed_over.groupBy("share_code", "official_until").agg(
+        F.count("*").alias("row_count"),
+        F.min("trade_date").alias("first_date"),
+        F.max("trade_date").alias("last_date"),
+        total(VALUE).alias("estimated_value"),
+    )

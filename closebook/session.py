@@ -20,10 +20,14 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python call site of every expression triples the time that it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_MAX_SPREAD = 8
+
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Without `master` it is the one that `spark-submit` names."""
@@ -72,6 +76,14 @@ def _written(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def spread(scanned: DataFrame, *columns: str) -> DataFrame:
+    """Give a scan that has much fewer splits than there are cores more partitions, by hashing `columns`."""
+    splits, cores = scanned.rdd.getNumPartitions(), scanned.sparkSession.sparkContext.defaultParallelism
+    if not 0 < splits * 2 <= cores:
+        return scanned
+    return scanned.repartition(min(cores, splits * _MAX_SPREAD), *columns)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results. Any failure is raised."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -1,0 +1,118 @@
+"""Reading files on executors, whole or in ranges, and cutting a CSV file that is too large for one task into parts.
+
+A line break inside a quoted cell ends no record, so a file cannot be cut at just any line break. Each block of the file
+is surveyed in parallel for its quotes. A running count then tells whether a block starts inside a quoted cell, and so
+which of its line breaks is the first to end a record.
+"""
+
+import posixpath
+import re
+import sys
+from codecs import BOM_UTF8
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType
+
+from closebook.schema import struct_of
+
+_SURVEY = struct_of(quotes=LongType(), even_break=LongType(), odd_break=LongType(), invalid_at=LongType())
+_BATCH_BYTES = 32 * 1024**2
+_LEADING_BLANK_LINES = re.compile(b"(?:%b)?[\r\n]*" % BOM_UTF8)
+_REST_OF_CHARACTER = re.compile(b"[\x80-\xbf]{0,3}")
+
+
+def whole_files(files: DataFrame) -> DataFrame:
+    """Listed files as ranges from `start` to `end`."""
+    zero = F.lit(0).cast("long")
+    return files.withColumns({"header_end": zero, "start": zero, "end": F.col("size_bytes")})
+
+
+def csv_parts(files: DataFrame, address: str, part_bytes: int, tasks: int) -> DataFrame:
+    """Listed CSV files as ranges of whole records, to each of which the bytes up to `header_end` give a header.
+
+    A file with invalid UTF-8 anywhere gives only its first range that holds some, so it is rejected as a whole.
+    """
+    offsets = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(part_bytes))
+    blocks = files.withColumn("offset", F.explode(offsets)).repartition(tasks, "object_key", "offset")
+    blocks = blocks.mapInArrow(partial(_survey_blocks, address, part_bytes), struct_of(blocks.schema, _SURVEY))
+
+    in_file = Window.partitionBy("object_key")
+    in_order, is_first = in_file.orderBy("offset"), F.col("offset") == 0
+    starts_in_quotes = (F.sum("quotes").over(in_order) - F.col("quotes")) % 2 == 1
+    record_start = F.when(starts_in_quotes, F.col("odd_break")).otherwise(F.col("even_break"))
+    # No cell is as long as a block. If a full block seems to lie inside one, a stray quote has upset the count.
+    is_full = F.col("offset") + part_bytes < F.col("size_bytes")
+    any_line_start = F.when(is_full, F.least("even_break", "odd_break"))
+    cuts = blocks.withColumns(
+        {
+            "header_end": F.when(is_first, 0).otherwise(F.zeroifnull(F.first("even_break").over(in_order))),
+            "start": F.when(is_first, 0).otherwise(F.coalesce(record_start, any_line_start)),
+            "invalid_at": F.min("invalid_at").over(in_file),
+        }
+    ).dropna(subset="start")
+    parts = cuts.withColumn("end", F.coalesce(F.lead("start").over(in_order), "size_bytes"))
+    is_wanted = F.coalesce(F.col("invalid_at").between(F.col("start"), F.col("end") - 1), F.lit(True))
+    return parts.where(is_wanted).select(*files.columns, "header_end", "start", "end")
+
+
+def read_ranges(ranges: DataFrame, address: str) -> DataFrame:
+    """Add each range's content, after its header, as `file_bytes`."""
+    return ranges.mapInArrow(partial(_read_ranges, address), struct_of(ranges.schema, file_bytes=BinaryType()))
+
+
+def _survey_blocks(address: str, block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = fs.FileSystem.from_uri(address)
+    for batch in batches:
+        findings = []
+        for key, offset in zip(batch["object_key"].to_pylist(), batch["offset"].to_pylist()):
+            with system.open_input_file(posixpath.join(root, key)) as source:
+                findings.append(_survey(source.read_at(block_bytes + 3, offset), offset, block_bytes))
+        for index, name in enumerate(_SURVEY.names):
+            batch = batch.append_column(name, pa.array([found[index] for found in findings], pa.int64()))
+        yield batch
+
+
+def _survey(content: bytes, offset: int, block_bytes: int) -> tuple[int, int | None, int | None, int | None]:
+    """A block's quotes, its first line starts after an even and an odd number of them, and its first invalid byte.
+
+    `content` runs three bytes past the block, to finish a character that begins in it.
+    """
+    position = 0 if offset else _LEADING_BLANK_LINES.match(content).end()
+    line_starts, quotes = {}, 0
+    while len(line_starts) < 2 and (line_end := content.find(b"\n", position, block_bytes)) >= 0:
+        quotes += content.count(b'"', position, line_end)
+        position = line_end + 1
+        line_starts.setdefault(quotes % 2, offset + position)
+
+    first = _REST_OF_CHARACTER.match(content).end() if offset else 0
+    try:
+        content[first : _REST_OF_CHARACTER.match(content, block_bytes).end()].decode()
+        invalid_at = None
+    except UnicodeDecodeError as error:
+        invalid_at = offset + first + error.start
+    return content.count(b'"', 0, block_bytes), line_starts.get(0), line_starts.get(1), invalid_at
+
+
+def _read_ranges(address: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, root = fs.FileSystem.from_uri(address)
+    for batch in batches:
+        contents, held_bytes = [], 0
+        for done, wanted in enumerate(batch.select(["object_key", "header_end", "start", "end"]).to_pylist(), start=1):
+            with system.open_input_file(posixpath.join(root, wanted["object_key"])) as source:
+                body = source.read_at(wanted["end"] - wanted["start"], wanted["start"])
+                contents.append(source.read_at(wanted["header_end"], 0) + body)
+            held_bytes += len(contents[-1])
+            if held_bytes >= _BATCH_BYTES or done == len(batch):
+                listed = batch.slice(done - len(contents), len(contents))
+                yield listed.append_column("file_bytes", pa.array(contents, pa.binary()))
+                contents, held_bytes = [], 0
+
+
+# The functions above travel with their tasks, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -20,13 +20,15 @@ from closebook.sources.workbooks import first_sheet_text
 
 ACCEPTED = "accepted"
 
+_PLACE = ["source_file", "etag", "start", "line_no"]
+
 # Cells that mean "no value", quoted or not. They are the default missing-value markers of pandas.
 MISSING_MARKERS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# A file is large if it is more than one core's share of all the files, a share being within these bounds.
+# The bounds on what counts as one core's share of all the files.
 _LEAST_SHARE_BYTES = 4 * 1024**2
 _MOST_SHARE_BYTES = 128 * 1024**2
 
@@ -46,30 +48,34 @@ def admit_files(files: DataFrame) -> DataFrame:
     return evaluated_once(_opened(files, workbooks=True).drop("text"), "header", "status")
 
 
-def scan_files(
-    files: DataFrame, workbooks: bool = True, listing: DataFrame | None = None, large_file_bytes: int | None = None
-) -> DataFrame:
-    """Split files into rows of text cells under the canonical column names.
+def scan_files(files: DataFrame, workbooks: bool = True) -> DataFrame:
+    """Split files into rows of text cells under the canonical column names, each file in the task that holds it.
 
     Every file gives one row with `line_no` 0 and null cells, which carries its `status` even if it has no record.
     Accepted files give a further row per record. A row with more cells than the header has null cells and its text in
-    `overlong_row`. With `workbooks` off no Python runs, and workbooks count as unreadable.
+    `overlong_row`. If a file comes in parts, each counts its lines from its own `start`. With `workbooks` off no Python
+    runs, and workbooks count as unreadable.
+    """
+    return _cells(_lines(files, workbooks))
+
+
+def scan_evenly(
+    files: DataFrame, workbooks: bool = True, listing: DataFrame | None = None, large_file_bytes: int | None = None
+) -> DataFrame:
+    """As `scan_files`, but the lines of a file that would hold up its task are dealt out over the cluster first.
 
-    A file is normally parsed by the task that reads it. The lines of a file that would hold up its task, or of one over
-    `large_file_bytes`, are dealt out over the cluster first. The sizes are looked up in `listing`, if that is
-    cheaper than in `files`.
+    That is a file over `large_file_bytes`, by default one core's share of all. The sizes are looked up in `listing`
+    if that is cheaper than in `files`.
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
-    total, largest = (listing or files).agg(F.zeroifnull(F.sum("size_bytes")), F.zeroifnull(F.max("size_bytes"))).first()
+    size = F.col("size_bytes")
+    total, largest = (listing or files).agg(F.zeroifnull(F.sum(size)), F.zeroifnull(F.max(size))).first()
     limit = large_file_bytes or min(max(total // cores, _LEAST_SHARE_BYTES), _MOST_SHARE_BYTES)
-    lines = _lines(files.where(F.col("size_bytes") <= limit), workbooks)
-    if largest > limit:
-        tasks = max(cores, total // _MOST_SHARE_BYTES)
-        large = _lines(files.where(F.col("size_bytes") > limit), workbooks)
-        lines = lines.unionByName(large.repartition(tasks, "source_file", "line_no"))
-    for columns in _cell_steps():
-        lines = lines.withColumns(columns)
-    return lines.select("source_file", "etag", "status", "line_no", "overlong_row", *CELLS)
+    if largest <= limit:
+        return scan_files(files, workbooks)
+    small, large = _lines(files.where(size <= limit), workbooks), _lines(files.where(size > limit), workbooks)
+    tasks = max(cores, total // _MOST_SHARE_BYTES)
+    return _cells(small.unionByName(large.repartition(tasks, "source_file", "line_no")))
 
 
 def records(scanned: DataFrame) -> DataFrame:
@@ -80,7 +86,7 @@ def records(scanned: DataFrame) -> DataFrame:
 
 def overlong_rows(scanned: DataFrame) -> DataFrame:
     """The scanned rows that had more cells than their header, as they were written."""
-    rows = evaluated_once(scanned.select("source_file", "etag", "line_no", "overlong_row"), "overlong_row")
+    rows = evaluated_once(scanned.select(*_PLACE, "overlong_row"), "overlong_row")
     return rows.where(F.col("overlong_row").isNotNull())
 
 
@@ -123,6 +129,7 @@ def _lines(files: DataFrame, workbooks: bool) -> DataFrame:
     opened = _opened(files, workbooks).select(
         F.col("object_key").alias("source_file"),
         "etag",
+        F.col("start") if "start" in files.columns else F.lit(0).cast("long").alias("start"),
         "status",
         F.size("header").alias("width"),
         F.transform(known_headers, lambda name: F.array_position("header", name).cast("int") - 1).alias("positions"),
@@ -131,6 +138,12 @@ def _lines(files: DataFrame, workbooks: bool) -> DataFrame:
     return opened.select(*opened.columns[:-1], F.posexplode_outer("lines").alias("line_no", "line"))
 
 
+def _cells(lines: DataFrame) -> DataFrame:
+    for columns in _cell_steps():
+        lines = lines.withColumns(columns)
+    return lines.select(*_PLACE, "status", "overlong_row", *CELLS)
+
+
 @cache
 def _cell_steps() -> list[dict[str, Column]]:
     """The projections that take a `line` to its named cells. Each builds on the columns of the one before."""

@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook import schema
-from closebook.sources.object_store import PackedStore
+from closebook.session import spread
+from closebook.sources.object_store import ObjectStore, open_store
 
 TABLES = {
     "export_rows": schema.EXPORT_LINES,
@@ -25,7 +26,6 @@ _SPREAD_BY = {
     "archive_rows": ["line_no"],
     "snapshot_payloads": ["payload_id"],
 }
-_MAX_SPREAD = 8
 
 
 @dataclass(frozen=True)
@@ -45,20 +45,12 @@ class Landing:
         """As `read`, but a table too small to keep half the cores busy is spread over more. Others are not shuffled."""
         return spread(self.read(table), *_SPREAD_BY[table])
 
-    def store(self) -> PackedStore:
+    def store(self) -> ObjectStore:
         """The landed export files as an object store."""
-        return PackedStore(self.read_for_parsing("export_files"))
+        return open_store(self.spark, self.path("export_files"))
 
     def stream(self, table: str, max_bytes_per_batch: int = 64 * 1024**3) -> DataFrame:
         """The table's files as they arrive. A backlog is worked off in batches of about `max_bytes_per_batch`."""
         reader = self.spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", max_bytes_per_batch)
         # A file stream refuses a single file as its path, but takes a pattern that matches one.
         return reader.parquet(f"{self.folder.rstrip('/')}/{{{table}}}.parquet")
-
-
-def spread(scanned: DataFrame, *columns: str) -> DataFrame:
-    """Give a scan that has much fewer splits than there are cores more partitions, by hashing `columns`."""
-    splits, cores = scanned.rdd.getNumPartitions(), scanned.sparkSession.sparkContext.defaultParallelism
-    if not 0 < splits * 2 <= cores:
-        return scanned
-    return scanned.repartition(min(cores, splits * _MAX_SPREAD), *columns)

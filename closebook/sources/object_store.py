@@ -14,12 +14,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.functions.paths import suffix
 from closebook.schema import LISTING, OBJECTS
-from closebook.session import staged
+from closebook.session import spread, staged
+from closebook.sources.byte_ranges import csv_parts, read_ranges, whole_files
+from closebook.sources.export_files import scan_evenly, scan_files
 from closebook.storage import filesystem
 
 _ENTRY = "object_key string, is_folder boolean, size_bytes long, modified_micros long"
-_FETCH_BATCH_BYTES = 32 * 1024 * 1024
 
 
 class ObjectStore(Protocol):
@@ -29,6 +31,9 @@ class ObjectStore(Protocol):
     def fetch(self, wanted: DataFrame) -> DataFrame:
         """The listed objects in `wanted`, with their content as `file_bytes`."""
 
+    def scan(self, wanted: DataFrame) -> DataFrame:
+        """The listed export files in `wanted`, split into rows as by `scan_files`."""
+
 
 @dataclass(frozen=True)
 class PackedStore:
@@ -40,7 +45,10 @@ class PackedStore:
         return self.objects.where(F.col("object_key").startswith(prefix)).select(LISTING.names)
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        return self.objects.join(wanted, "object_key", "left_semi")
+        return self.objects.drop("etag").join(wanted.select("object_key", "etag"), "object_key")
+
+    def scan(self, wanted: DataFrame) -> DataFrame:
+        return scan_evenly(self.fetch(wanted), listing=wanted)
 
 
 @dataclass(frozen=True)
@@ -51,12 +59,14 @@ class FolderStore:
     path in one process, and they hide empty files and names that start with an underscore.
 
     A file's fingerprint is its size and modification time. The top `parallel_levels` of folders are fanned out over
-    the cluster; below them each task walks its own folders.
+    the cluster; below them each task walks its own folders. A CSV file over `part_bytes` is fetched as several
+    rows, each with the header, some whole records and the `start` of those in the file.
     """
 
     spark: SparkSession
     root: str
     parallel_levels: int = 2
+    part_bytes: int = 64 * 1024**2
 
     def listing(self, prefix: str = "") -> DataFrame:
         if not filesystem.exists(self.spark, self.root):
@@ -77,10 +87,19 @@ class FolderStore:
         return staged(files, "listing")
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        total_bytes = wanted.agg(F.sum("size_bytes")).first()[0] or 0
-        tasks = max(self.spark.sparkContext.defaultParallelism, total_bytes // (8 * _FETCH_BATCH_BYTES))
-        dealt = wanted.select(LISTING.names).repartition(tasks, "object_key")
-        return dealt.mapInArrow(partial(_read_files, self._address), OBJECTS)
+        files = wanted.select(LISTING.names)
+        is_cut = suffix(F.col("object_key")).eqNullSafe("csv") & (F.col("size_bytes") > self.part_bytes)
+        total_bytes, any_is_cut = files.agg(F.zeroifnull(F.sum("size_bytes")), F.bool_or(is_cut)).first()
+        tasks = max(self.spark.sparkContext.defaultParallelism, total_bytes // self.part_bytes)
+        ranges = whole_files(files.where(~is_cut))
+        if any_is_cut:
+            ranges = ranges.unionByName(csv_parts(files.where(is_cut), self._address, self.part_bytes, tasks))
+            ranges = staged(ranges, "ranges")
+        sized = ranges.withColumn("size_bytes", F.col("header_end") + F.col("end") - F.col("start"))
+        return read_ranges(sized.repartition(tasks, "object_key", "start"), self._address).drop("header_end", "end")
+
+    def scan(self, wanted: DataFrame) -> DataFrame:
+        return scan_files(self.fetch(wanted))
 
     @property
     def _address(self) -> str:
@@ -88,6 +107,13 @@ class FolderStore:
         return self.root.replace("s3a://", "s3://", 1) if ":/" in self.root else Path(self.root).absolute().as_uri()
 
 
+def open_store(spark: SparkSession, location: str) -> ObjectStore:
+    """The store at a location: packed objects if it ends in `.parquet`, else a folder of files."""
+    if location.rstrip("/").endswith(".parquet"):
+        return PackedStore(spread(spark.read.schema(OBJECTS).parquet(location), "object_key"))
+    return FolderStore(spark, location)
+
+
 def _open_folders(address: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each folder among the entries with what it holds. Files pass through."""
     system, root = fs.FileSystem.from_uri(address)
@@ -108,20 +134,5 @@ def _open_folders(address: str, recursive: bool, batches: Iterator[pa.RecordBatc
             yield pa.record_batch(columns, schema=batch.schema)
 
 
-def _read_files(address: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add each listed file's content, handing it on in batches of bounded size."""
-    system, root = fs.FileSystem.from_uri(address)
-    for batch in batches:
-        contents, held_bytes = [], 0
-        for done, key in enumerate(batch["object_key"].to_pylist(), start=1):
-            with system.open_input_stream(posixpath.join(root, key), compression=None) as source:
-                contents.append(source.readall())
-            held_bytes += len(contents[-1])
-            if held_bytes >= _FETCH_BATCH_BYTES or done == len(batch):
-                listed = batch.slice(done - len(contents), len(contents))
-                yield listed.append_column("file_bytes", pa.array(contents, pa.binary()))
-                contents, held_bytes = [], 0
-
-
 # The functions above travel with their tasks, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

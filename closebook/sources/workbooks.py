@@ -117,7 +117,8 @@ def _elements(book: zipfile.ZipFile, part: str | None, name: str) -> Iterator[El
 
 def _rich_text(item: ElementTree.Element) -> str:
     """The text of a string with its formatted runs joined and its phonetic hints left out."""
-    pieces = (part.text if part.tag.endswith("}t") else part.findtext("{*}t") for part in item if part.tag[-3:] != "rPh")
+    shown = (part for part in item if not part.tag.endswith("}rPh"))
+    pieces = (part.text if part.tag.endswith("}t") else part.findtext("{*}t") for part in shown)
     return "".join(piece or "" for piece in pieces)
 
 

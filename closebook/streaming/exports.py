@@ -15,7 +15,7 @@ from closebook.plans.consolidate import report_intake
 from closebook.reports.market import total
 from closebook.schema import KEY, SUM, TOTAL, VALUE, struct_of
 from closebook.session import run_together, staging
-from closebook.sources.export_files import scan_files
+from closebook.sources.export_files import scan_evenly
 from closebook.storage.dated_table import DatedTable
 from closebook.storage.warehouse import Warehouse
 from closebook.streaming.batches import fold, start
@@ -30,7 +30,7 @@ def archive_files(
     """Fold a stream of arriving objects into the warehouse's archive. Rejected files are noted and skipped."""
 
     def apply_batch(batch: DataFrame) -> None:
-        scanned = scan_files(inventory.export_files(batch, prefix))
+        scanned = scan_evenly(inventory.export_files(batch, prefix))
         with staging(cleaning.slim(EXPORT_RULES.inspect(scanned)), "lines") as lines:
             valid = cleaning.accepted(lines)
             run_together(

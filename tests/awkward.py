@@ -32,8 +32,8 @@ MOMENTS = [
 SOURCES = ["historical/a.csv", "historical/B.csv", "historical/é.csv", "historical/😀.csv", "h" * 100]
 USUAL_NUMBERS = [None, "0", "1", "1.0", "2.5", "-1"]
 ODD_NUMBERS = [
-    "", " ", "-", "nan", "inf", "1,5", "1,234.50", "\xa07.\t", "+.5", "1e3", "2.5E-2", "1.00005", "-0.00005", "(1)", "1_0",
-    "٣", "1.2.3", "99999999.99994", "99999999.99995", "9999999999999999.9999", "1e16", "-1e9", "000000000001",
+    "", " ", "-", "nan", "inf", "1,5", "1,234.50", "\xa07.\t", "+.5", "1e3", "2.5E-2", "1.00005", "-0.00005", "(1)",
+    "1_0", "٣", "1.2.3", "99999999.99994", "99999999.99995", "9999999999999999.9999", "1e16", "-1e9", "000000000001",
 ]
 BAD_DATES = [None, "", "31/02/2024", "01/13/2024", "45321", "2024-01-05 24:00:00", "5/1/202", "Total"]
 BAD_PAYLOADS = [None, "", "null", "{}", '{"name": "AB"}', "[1]", "[null]", "[[]]", '[{"name": "AB"}', "[{}] x", "[],[]"]
@@ -75,7 +75,8 @@ class Maker(random.Random):
         figures = [None, Decimal(0), Decimal(1), Decimal(1), Decimal("2.5"), Decimal("99999999.9999"), Decimal(-1)]
         rows = []
         for row_id, (day, code) in zip(self.sample(range(-50, 5000), len(keys)), keys):
-            source = "api:x" if day.weekday() > 4 else self.choice(["api:x", "API:x", " api:", None, "", " nan", "a.csv"])
+            sources = ["api:x", "API:x", " api:", None, "", " nan", "a.csv"]
+            source = "api:x" if day.weekday() > 4 else self.choice(sources)
             row = {"id": row_id, "trade_date": day, "share_code": code, "source_file": source}
             row |= {measure: self.choice(figures[2:6] if code == "VELQOR" else figures) for measure in MEASURES}
             rows.append(row | {"loaded_at": self.choice([None, *MOMENTS])})
@@ -84,7 +85,8 @@ class Maker(random.Random):
     def snapshot_payloads(self) -> list[dict]:
         def record() -> dict:
             odd = [*ODD_NUMBERS[:-6], True, {"amount": 1}, [1], 1e8, 1e15, 0.00005, 1.23456789]
-            fields = {field: self.rarely(odd, [None, 1, 1, 1, 1, "1.0", 2.5]) for field in ("price", "change", "volume")}
+            usual = [None, 1, 1, 1, 1, "1.0", 2.5]
+            fields = {field: self.rarely(odd, usual) for field in ("price", "change", "volume")}
             fields |= {"name": self.hot([*CODES, None, "X" * 21]), "depth": {"name": "book", "price": 9}}
             return {field: value for field, value in fields.items() if self.random() < 0.95}
 

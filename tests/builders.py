@@ -25,6 +25,7 @@ NOON = datetime(2024, 1, 5, 12, tzinfo=UTC)
 SHORT_HEADER = [EXPORT_HEADERS[name] for name in ("daily_date", "share_code", VALUE)]
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+_PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
@@ -44,7 +45,9 @@ def land(folder: Path, table: str, rows: Sequence[dict]) -> None:
     pq.write_table(arrow(TABLES[table], rows), target / f"part-{len(list(target.iterdir()))}.parquet")
 
 
-def stored(row_id: int | None, code: str | None, value: int | None = None, source: str | None = "a.csv", **more) -> dict:
+def stored(
+    row_id: int | None, code: str | None, value: int | Decimal | None = None, source: str | None = "a.csv", **more
+) -> dict:
     """A fact-table row."""
     return {"id": row_id, "trade_date": DAY, "share_code": code, VALUE: value, "source_file": source, **more}
 
@@ -102,7 +105,7 @@ def workbook_from_xml(rows: str, strings: str = "", settings: str = "") -> bytes
     parts = {
         "xl/workbook.xml": f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">{settings}<sheets>'
         '<sheet name="Prices" sheetId="2" r:id="b"/><sheet name="Notes" sheetId="1" r:id="a"/></sheets></workbook>',
-        "xl/_rels/workbook.xml.rels": '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+        "xl/_rels/workbook.xml.rels": f'<Relationships xmlns="{_PACKAGE}">'
         f'<Relationship Id="a" Type="{_LINKS}/worksheet" Target="worksheets/sheet1.xml"/>'
         f'<Relationship Id="b" Type="{_LINKS}/worksheet" Target="worksheets/sheet2.xml"/></Relationships>',
         "xl/styles.xml": f'<styleSheet xmlns="{_MAIN}"><numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy"/>'

@@ -25,7 +25,8 @@ few_large_examples = settings(max_examples=5, deadline=None, database=None, dera
 def read(spark, function, *columns):
     """The values of a column function over lists of cells."""
     names = [f"cell_{index}" for index in range(len(columns))]
-    cells = frame(spark, struct_of(**dict.fromkeys(names, StringType())), [dict(zip(names, row)) for row in zip(*columns)])
+    rows = [dict(zip(names, row)) for row in zip(*columns)]
+    cells = frame(spark, struct_of(**dict.fromkeys(names, StringType())), rows)
     return [value for (value,) in tuples(cells.select(function(*map(F.col, names)).alias("value")))]
 
 

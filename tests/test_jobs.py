@@ -123,7 +123,8 @@ def test_consolidation_carries_on_from_a_text_archive(warehouse, store, exports)
     (exports / ".processed_manifest.json").write_text(json.dumps({"old.csv": entry}, indent=2))
     consolidate(warehouse, store, earlier=EarlierRuns.found_in(store))
     assert values(warehouse.archive) == {"AA": 5, "bb*": None}
-    assert dict(tuples(read_manifest(warehouse.manifest), "object_key", "row_count")) == {"old.csv": 2, "historical/a.csv": 1}
+    noted = dict(tuples(read_manifest(warehouse.manifest), "object_key", "row_count"))
+    assert noted == {"old.csv": 2, "historical/a.csv": 1}
 
 
 def test_setting_up_again_changes_nothing(spark, warehouse):

@@ -82,7 +82,8 @@ def test_update_manifest(spark, folder):
     for file in pending_files(folder):
         if plain.opened(file)[0] == "accepted":
             keys = set(map(plain.key_of, plain.file_rows(file)))
-            entries[file["object_key"]] = (file["object_key"], file["etag"].strip('"'), len(keys), "2027-01-01T00:00:00")
+            name, etag = file["object_key"], file["etag"].strip('"')
+            entries[name] = (name, etag, len(keys), "2027-01-01T00:00:00")
     assert_same_rows(tuples(files.update_manifest(spark, str(folder))), list(entries.values()))
 
 
@@ -98,6 +99,18 @@ def test_consolidation_run_summary(spark, folder):
     ]
 
 
+def test_rebuild_preview(spark, folder):
+    rebuilt = {plain.key_of(row): row[VALUE] for row in plain.consolidated([], rows_of(export_files(folder)))}
+    expected = []
+    for row in plain.consolidated(plain.archive_rows(plain.landed(folder, "archive_rows")), []):
+        key, old = plain.key_of(row), row[VALUE]
+        if key not in rebuilt:
+            expected.append((*key, "retracted", old, None))
+        elif old is not None and (rebuilt[key] is None or rebuilt[key] < old):
+            expected.append((*key, "lowered", old, rebuilt[key]))
+    assert_same_rows(tuples(files.rebuild_preview(spark, str(folder))), expected)
+
+
 def test_load_history(spark, folder):
     rows = plain.archive_rows(plain.landed(folder, "archive_rows"))
     expected = plain.upserted(plain.landed(folder, "daily_trading"), rows, RUN_TIME)

@@ -17,12 +17,22 @@ from closebook.sources.object_store import FolderStore
 from closebook.sources.snapshots import parse_payloads, read_payload_files
 from closebook.sources.workbooks import sheet_as_csv
 from closebook.storage.published import PublishedFolder
-from tests.builders import DAY, SHORT_HEADER, csv_bytes, frame, payload, stored, stored_object, workbook, workbook_from_xml
+from tests.builders import (
+    DAY,
+    SHORT_HEADER,
+    csv_bytes,
+    frame,
+    payload,
+    stored,
+    stored_object,
+    workbook,
+    workbook_from_xml,
+)
 from tests.compare import bag, tuples
 
 
 def scan(spark, name, content, **options):
-    return export_files.scan_files(frame(spark, OBJECTS, [stored_object(name, content)]), **options)
+    return export_files.scan_evenly(frame(spark, OBJECTS, [stored_object(name, content)]), **options)
 
 
 def cells(scanned):
@@ -93,7 +103,7 @@ def test_a_workbook_that_breaks_halfway_gives_nothing(damage):
 
 def test_a_folder_store_hides_no_file(spark, tmp_path):
     root = tmp_path / "a b%20"
-    contents = {"h/_a.csv": b"1", "h/empty.csv": b"", "h/1/2/3/4/é +%20[x]:.gz": b"22", "h/.dot": b"3", "here.csv": b"4"}
+    contents = {"h/_a.csv": b"1", "h/empty.csv": b"", "h/1/2/3/4/é +%20[x]:.gz": b"22", "h/.a": b"3", "here.csv": b"4"}
     for key, content in contents.items():
         (root / key).parent.mkdir(parents=True, exist_ok=True)
         (root / key).write_bytes(content)
@@ -106,6 +116,23 @@ def test_a_folder_store_hides_no_file(spark, tmp_path):
         FolderStore(spark, str(tmp_path / "mistyped")).listing("h/")
 
 
+@pytest.mark.parametrize("part_bytes", [97, 128, 1000])
+def test_a_csv_file_read_in_parts_gives_the_same_records(spark, tmp_path, part_bytes):
+    rows = [[str(number), 'é"\n😀' * (number % 4), "1,5\r\n"] for number in range(300)]
+    content = b"\xef\xbb\xbf\r\n" + csv_bytes([SHORT_HEADER, *rows]).rstrip()
+    (tmp_path / "good.csv").write_bytes(content)
+    (tmp_path / "invalid.csv").write_bytes(content.replace(b"250", b"\xc3"))
+    (tmp_path / "stray.csv").write_bytes(b'Daily Date,Share Code\n0,5" disk\n' + b"1,A\n" * 1000)
+    store = FolderStore(spark, str(tmp_path), 0, part_bytes)
+    listing = store.listing()
+
+    scanned = store.scan(listing)
+    assert sorted(cells(scanned.where("source_file = 'good.csv'"))) == sorted(cells(scan(spark, "good.csv", content)))
+    assert bag(export_files.records(scanned), "source_file") == {("good.csv",): 300, ("stray.csv",): 1001}
+    assert tuples(export_files.rejected_files(scanned), "object_key", "status") == [("invalid.csv", "unreadable")]
+    assert max(len(part) for (part,) in tuples(store.fetch(listing), "file_bytes")) < 3 * part_bytes
+
+
 def test_bare_json_numbers_keep_all_their_digits(spark):
     text = '[{"name": "\\"price\\": 1", "price": 1.00004999999999999999, "volume" : 9007199254740993.25}]'
     records = valid_records(frame(spark, PAYLOADS, [payload(1, text)]))
@@ -113,7 +140,7 @@ def test_bare_json_numbers_keep_all_their_digits(spark):
 
 
 def test_only_a_whole_array_of_objects_is_usable(spark):
-    unusable = ["[{}]]", "[{}],[]", "[{},]", "[{'name': 'A'}]", '[{"price": 01}]', '[{"price": 1.}]', '["A"]', "[{}, 1]"]
+    unusable = ["[{}]]", "[{}],[]", "[{},]", "[{'name': 'A'}]", '[{"price": 01}]', '[{"price": 1.}]', '["A"]', "[{},1]"]
     usable = ["[]", " [ {} ]\n", '[{"price": NaN}]']
     payloads = frame(spark, PAYLOADS, [payload(0, text) for text in unusable + usable])
     problems = dict(tuples(parse_payloads(payloads), "payload", "problem"))
@@ -147,7 +174,8 @@ def test_a_csv_export_is_chronological_and_replaces_the_last(spark, tmp_path):
     target = PublishedFolder(spark, str(tmp_path / "export"))
     keys = [(date(2024, 2, 1), "A"), (date(2023, 1, 31), "B"), (date(2023, 1, 31), "A")]
     write_archive_csv(frame(spark, TRADING, [stored(9, "OLD")]), target)
-    write_archive_csv(frame(spark, TRADING, [stored(1, code, 1000, None, trade_date=day) for day, code in keys]), target)
+    rows = [stored(1, code, 1000, None, trade_date=day) for day, code in keys]
+    write_archive_csv(frame(spark, TRADING, rows), target)
 
     lines = [text for part in sorted(Path(target.current()).glob("*.csv")) for text in part.read_text().split()[1:]]
     assert lines == [f"{day:%d/%m/%Y},{code},,,,,,,,,,,1000.0000," for day, code in sorted(keys)]
