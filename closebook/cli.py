@@ -73,13 +73,14 @@ class Commands:
         rows = self.spark.read.schema(TRADING).parquet(self.options.rows) if self.options.rows else None
         return "Created the fact table." if set_up_table(self._warehouse, rows) else "The fact table already exists."
 
-    def consolidate(self) -> object:
+    def consolidate(self) -> DataFrame:
         """Fold new and changed export files into the archive."""
-        return consolidate(self._warehouse, self._store, self.options.prefix, self._known_codes, self._earlier_runs)
+        inputs = self._store, self.options.prefix, self._known_codes, self._earlier_runs
+        return consolidate(self._warehouse, *inputs).summary
 
-    def rebuild(self) -> object:
+    def rebuild(self) -> DataFrame:
         """Build the archive and the manifest anew from all export files."""
-        return rebuild(self._warehouse, self._store, self.options.prefix, self._known_codes)
+        return rebuild(self._warehouse, self._store, self.options.prefix, self._known_codes).summary
 
     def load(self) -> object:
         """Load the archive into the fact table."""

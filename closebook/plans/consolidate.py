@@ -18,7 +18,7 @@ from closebook.functions.paths import EXPORT_PREFIX, TEXT_ARCHIVE_NAME, TEXT_MAN
 from closebook.operators import cleaning, inventory
 from closebook.operators.dedupe import fold_into_archive, most_traded
 from closebook.reports.codes import unknown_code_counts
-from closebook.schema import ARCHIVE, KEY, LISTING, MANIFEST
+from closebook.schema import ARCHIVE, LISTING, MANIFEST, MEASURES
 from closebook.session import no_rows, run_together, staging
 from closebook.sources import export_files
 from closebook.sources.archive_csv import read_archive_text
@@ -69,6 +69,14 @@ class Intake:
     counts: FileCounts
 
 
+@dataclass(frozen=True)
+class ConsolidationReport:
+    """A run's `files`, and its one-row `summary`. That reads the whole archive, so it is only computed on demand."""
+
+    files: FileCounts
+    summary: DataFrame
+
+
 def consolidate(
     warehouse: Warehouse,
     store: ObjectStore | str,
@@ -76,29 +84,33 @@ def consolidate(
     known_codes: DataFrame | None = None,
     earlier: EarlierRuns | None = None,
     run_time: datetime | None = None,
-) -> FileCounts:
+) -> ConsolidationReport:
     """Fold the new and changed export files under `prefix` in `store`, which may be a location, into the archive.
 
     Rejected files stay out of the manifest, so the next run tries them again. If no file is taken, neither the archive
     nor the manifest is written, except that an `earlier` text archive is taken over on the first run.
     """
     archive = warehouse.archive
-    inherited = None if archive.exists() or earlier is None else cleaning.ARCHIVED_RULES.clean(earlier.archive_lines)
+    takes_over = earlier is not None and not archive.exists()
+    archived = cleaning.ARCHIVED_RULES.clean(earlier.archive_lines) if takes_over else archive.read()
     manifest = earlier.manifest if earlier and not warehouse.manifest.exists() else read_manifest(warehouse.manifest)
 
     def update_archive(incoming: DataFrame) -> None:
-        periods = archive.periods_of(incoming) if inherited is None else None
-        with archive.rewriting(periods) as change:
-            change.write(fold_into_archive(change.stored if inherited is None else inherited, incoming))
+        with archive.rewriting(None if takes_over else archive.periods_of(incoming)) as change:
+            change.write(fold_into_archive(archived if takes_over else change.stored, incoming))
 
     with take_in(store, prefix, manifest) as intake:
-        keep_rejects = partial(report_intake, warehouse, intake.lines, known_codes)
-        if intake.counts.taken or inherited is not None:
-            run_together(warehouse.spark, partial(update_archive, cleaning.accepted(intake.lines)), keep_rejects)
+        has_news = takes_over or intake.counts.taken > 0
+        steps = [partial(report_intake, warehouse, intake.lines, known_codes)]
+        if has_news:
+            steps.append(partial(update_archive, cleaning.accepted(intake.lines)))
+        if takes_over:
+            set_aside = cleaning.rejected(cleaning.ARCHIVED_RULES.inspect(earlier.archive_lines))
+            steps.append(partial(warehouse.quarantine, "text_archive", set_aside))
+        run_together(warehouse.spark, *steps)
+        if has_news:
             note_files(warehouse, manifest, intake, run_time)
-        else:
-            keep_rejects()
-    return intake.counts
+    return ConsolidationReport(intake.counts, run_summary(intake.counts, archived, archive.read()))
 
 
 def rebuild(
@@ -107,24 +119,28 @@ def rebuild(
     prefix: str = EXPORT_PREFIX,
     known_codes: DataFrame | None = None,
     run_time: datetime | None = None,
-) -> FileCounts:
+) -> ConsolidationReport:
     """Replace the archive and the manifest with what the stored files give, which retracts rows of withdrawn files."""
+    spark, archive = warehouse.spark, warehouse.archive
 
     def replace_archive(incoming: DataFrame) -> None:
-        with warehouse.archive.rewriting() as change:
+        with archive.rewriting() as change:
             change.write(most_traded(incoming).select(ARCHIVE.names))
 
-    nothing_noted = no_rows(warehouse.spark, MANIFEST)
+    nothing_noted = no_rows(spark, MANIFEST)
     with take_in(store, prefix, nothing_noted) as intake:
         keep_rejects = partial(report_intake, warehouse, intake.lines, known_codes)
-        run_together(warehouse.spark, partial(replace_archive, cleaning.accepted(intake.lines)), keep_rejects)
+        run_together(spark, partial(replace_archive, cleaning.accepted(intake.lines)), keep_rejects)
         note_files(warehouse, nothing_noted, intake, run_time)
-    return intake.counts
+    return ConsolidationReport(intake.counts, run_summary(intake.counts, no_rows(spark, ARCHIVE), archive.read()))
 
 
 @contextmanager
-def take_in(store: ObjectStore | str, prefix: str, manifest: DataFrame) -> Iterator[Intake]:
-    """List the store, and read and inspect, once, the export files whose fingerprint the manifest does not have."""
+def take_in(store: ObjectStore | str, prefix: str, manifest: DataFrame, measures: bool = True) -> Iterator[Intake]:
+    """List the store, and read and inspect, once, the export files whose fingerprint the manifest does not have.
+
+    A caller that only counts keys can turn `measures` off, so that they are neither parsed nor kept.
+    """
     spark = manifest.sparkSession
     store = open_store(spark, store) if isinstance(store, str) else store
     changes = inventory.detect_changes(inventory.export_files(store.listing(prefix), prefix), manifest)
@@ -137,7 +153,9 @@ def take_in(store: ObjectStore | str, prefix: str, manifest: DataFrame) -> Itera
         wanted, by_status = run_together(
             spark, partial(kept, pending, "files"), partial(inventory.tally, changes, "status")
         )
-        lines = kept(cleaning.slim(cleaning.EXPORT_RULES.inspect(store.scan(wanted))), "lines")
+        inspected = cleaning.EXPORT_RULES.inspect(store.scan(wanted))
+        unwanted = [] if measures else [*MEASURES, *(cleaning.CLEAN + name for name in MEASURES)]
+        lines = kept(cleaning.slim(inspected.drop(*unwanted)), "lines")
         taken = kept(_taken(lines), "files")
 
         files, rows = taken.agg(F.count("*"), F.zeroifnull(F.sum("row_count"))).first()
@@ -164,12 +182,8 @@ def report_intake(warehouse: Warehouse, lines: DataFrame, known_codes: DataFrame
     run_together(warehouse.spark, *steps)
 
 
-def run_summary(intake: Intake, archived: DataFrame) -> DataFrame:
-    """One row that accounts for folding `intake` into the `archived` rows, and gives the extent of the result."""
-    stored = archived.select(*KEY, F.lit(1).alias("stored"))
-    incoming = cleaning.accepted(intake.lines).select(*KEY, F.lit(0).alias("stored"))
-    keys = stored.unionByName(incoming).groupBy(KEY).agg(F.sum("stored").alias("stored"))
-    counts = intake.counts
+def run_summary(counts: FileCounts, before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row that accounts for a run, given the archive's rows `before` it and its distinct keys `after` it."""
     figures = {
         "files_found": counts.found,
         "files_unchanged": counts.unchanged,
@@ -177,8 +191,8 @@ def run_summary(intake: Intake, archived: DataFrame) -> DataFrame:
         "files_rejected": counts.rejected,
         "incoming_rows": counts.incoming_rows,
     }
-    stored_rows, total_rows = F.zeroifnull(F.sum("stored")), F.count("*")
-    return keys.agg(
+    stored_rows, total_rows = before.agg(F.count("*")).scalar(), F.count("*")
+    return after.agg(
         *(F.lit(figure).cast("long").alias(name) for name, figure in figures.items()),
         stored_rows.alias("stored_rows"),
         (stored_rows + counts.incoming_rows - total_rows).alias("duplicates_removed"),

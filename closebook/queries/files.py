@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from closebook.functions.paths import EXPORT_PREFIX, suffix
 from closebook.operators import inventory
-from closebook.operators.cleaning import ARCHIVED_RULES, EXPORT_RULES, LOAD_RULES
+from closebook.operators.cleaning import ARCHIVED_RULES, EXPORT_RULES, LOAD_RULES, accepted
 from closebook.plans.consolidate import note_files, run_summary, take_in
 from closebook.queries import RUN_TIME
 from closebook.reports import archive
-from closebook.session import staged
+from closebook.schema import KEY
+from closebook.session import staged, staging
 from closebook.sources import export_files
 from closebook.sources.landing import Landing
 from closebook.sources.manifest import read_manifest, write_manifest
@@ -80,7 +81,7 @@ def update_manifest(spark: SparkSession, folder: str, run_time: datetime = RUN_T
     """The manifest after a consolidation run has noted the files that it took in."""
     landing, warehouse = Landing(spark, folder), Warehouse.fresh(spark, "manifest")
     manifest = landing.read("manifest_entries")
-    with take_in(landing.store(), EXPORT_PREFIX, manifest) as intake:
+    with take_in(landing.store(), EXPORT_PREFIX, manifest, measures=False) as intake:
         note_files(warehouse, manifest, intake, run_time)
     return read_manifest(warehouse.manifest)
 
@@ -95,9 +96,13 @@ def manifest_json_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 def consolidation_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row that accounts for a consolidation run: its files, rows and duplicates, and the new archive's extent."""
     landing = Landing(spark, folder)
-    archived = ARCHIVED_RULES.clean(landing.read_for_parsing("archive_rows"))
-    with take_in(landing.store(), EXPORT_PREFIX, landing.read("manifest_entries")) as intake:
-        return Warehouse.fresh(spark, "summary").publish_report("consolidation", run_summary(intake, archived))
+    archived = ARCHIVED_RULES.clean(landing.read_for_parsing("archive_rows")).select(KEY)
+    with (
+        staging(archived, "keys") as before,
+        take_in(landing.store(), EXPORT_PREFIX, landing.read("manifest_entries"), measures=False) as intake,
+    ):
+        summary = run_summary(intake.counts, before, before.unionByName(accepted(intake.lines).select(KEY)).distinct())
+        return Warehouse.fresh(spark, "summary").publish_report("consolidation", summary)
 
 
 def orphaned_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ def stream_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """The archive after the export files have been folded in as they arrive."""
     landing = Landing(spark, folder)
     warehouse = warehouse_sized_for(landing, "export_files")
-    exports.archive_files(warehouse, landing.stream("export_files")).awaitTermination()
+    exports.archive_files(warehouse, landing.backlog("export_files")).awaitTermination()
     return warehouse.archive.read()
 
 
@@ -21,7 +21,7 @@ def stream_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The market's daily totals, revised as export lines arrive."""
     landing = Landing(spark, folder)
     warehouse = warehouse_sized_for(landing, "export_rows")
-    exports.total_by_day(warehouse, landing.stream("export_rows")).awaitTermination()
+    exports.total_by_day(warehouse, landing.backlog("export_rows")).awaitTermination()
     return exports.daily_totals_table(warehouse).read()
 
 
@@ -29,7 +29,7 @@ def stream_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table after the snapshots have been merged in as they land."""
     landing = Landing(spark, folder)
     warehouse = warehouse_on_landed_table(landing)
-    snapshots.merge_snapshots(warehouse, landing.stream("snapshot_payloads")).awaitTermination()
+    snapshots.merge_snapshots(warehouse, landing.backlog("snapshot_payloads")).awaitTermination()
     return warehouse.trading.read().select(ARCHIVE.names)
 
 
@@ -37,7 +37,7 @@ def stream_both_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """One table kept current from exports and snapshots, with official lines settling provisional quotes."""
     landing = Landing(spark, folder)
     warehouse = warehouse_sized_for(landing, "export_rows")
-    lines, payloads = landing.stream("export_rows"), landing.stream("snapshot_payloads")
+    lines, payloads = landing.backlog("export_rows"), landing.backlog("snapshot_payloads")
     snapshots.merge_both_feeds(warehouse, lines, payloads).awaitTermination()
     return snapshots.best_known_table(warehouse).read().select(*ARCHIVE.names, "from_feed")
 
@@ -45,13 +45,13 @@ def stream_both_feeds(spark: SparkSession, folder: str) -> DataFrame:
 def stream_feed_health(spark: SparkSession, folder: str) -> DataFrame:
     """Each provider's payloads, failures and records per day of capture."""
     warehouse = Warehouse.fresh(spark, "stream")
-    snapshots.monitor_feed(warehouse, Landing(spark, folder).stream("snapshot_payloads")).awaitTermination()
+    snapshots.monitor_feed(warehouse, Landing(spark, folder).backlog("snapshot_payloads")).awaitTermination()
     return warehouse.report(snapshots.FEED_HEALTH)
 
 
 def stream_unknown_codes(spark: SparkSession, folder: str) -> DataFrame:
     """The codes in the live feed that are missing from the known list."""
     landing, warehouse = Landing(spark, folder), Warehouse.fresh(spark, "stream")
-    payloads, known_codes = landing.stream("snapshot_payloads"), landing.read("known_codes")
+    payloads, known_codes = landing.backlog("snapshot_payloads"), landing.read("known_codes")
     snapshots.watch_codes(warehouse, payloads, known_codes).awaitTermination()
     return warehouse.report(snapshots.WATCH_LIST)

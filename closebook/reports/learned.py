@@ -51,12 +51,13 @@ def segment_by_liquidity(table: DataFrame, known_codes: DataFrame, segments: int
 
 def _standardised(rows: DataFrame, features: list[str]) -> dict[str, Column]:
     """Each feature scaled to mean 0 and variance 1, or to 0 if it is constant."""
-    moments = rows.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in features)).first()
+    statistics = (F.min, F.max, F.avg, F.stddev_pop)
+    measured = rows.agg(*(F.array(*(statistic(name) for statistic in statistics)) for name in features)).first()
 
-    def scaled(name: str, mean: float | None, deviation: float | None) -> Column:
-        if not deviation:
+    def scaled(name: str, least: float, greatest: float, mean: float, deviation: float) -> Column:
+        if least == greatest:
             return F.lit(0.0)
         # The last digits of a floating-point sum depend on the order of the rows, so they are dropped.
-        return (F.col(name) - float(f"{mean:.10g}")) / float(f"{deviation:.8g}")
+        return (F.col(name) - least) / float(f"{deviation:.6g}") - round((mean - least) / deviation, 3)
 
-    return {f"scaled_{name}": scaled(name, *moment) for name, moment in zip(features, moments)}
+    return {f"scaled_{name}": scaled(name, *figures) for name, figures in zip(features, measured)}

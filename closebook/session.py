@@ -76,12 +76,24 @@ def _written(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def spread(scanned: DataFrame, *columns: str) -> DataFrame:
-    """Give a scan that has much fewer splits than there are cores more partitions, by hashing `columns`."""
-    splits, cores = scanned.rdd.getNumPartitions(), scanned.sparkSession.sparkContext.defaultParallelism
-    if not 0 < splits * 2 <= cores:
-        return scanned
-    return scanned.repartition(min(cores, splits * _MAX_SPREAD), *columns)
+def spread(rows: DataFrame, *columns: str, sized_like: DataFrame | None = None) -> DataFrame:
+    """Hash a scan by `columns` over more partitions, if it has too few splits to keep half the cores busy.
+
+    A stream has no splits to count, so it takes those of the scan `sized_like`.
+    """
+    splits, cores = (sized_like or rows).rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(cores, splits * _MAX_SPREAD), *columns) if 0 < splits * 2 <= cores else rows
+
+
+@contextmanager
+def with_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    original = spark.conf.get(name)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, original)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

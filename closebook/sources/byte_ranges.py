@@ -1,7 +1,7 @@
 """Reading files on executors, whole or in ranges, and cutting a CSV file that is too large for one task into parts.
 
 A line break inside a quoted cell ends no record, so a file cannot be cut at just any line break. Each block of the file
-is surveyed in parallel for its quotes. A running count then tells whether a block starts inside a quoted cell, and so
+has its quotes counted in parallel. A running total then tells whether a block starts inside a quoted cell, and so
 which of its line breaks is the first to end a record.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql.types import BinaryType, LongType
 
 from closebook.schema import struct_of
 
-_SURVEY = struct_of(quotes=LongType(), even_break=LongType(), odd_break=LongType(), invalid_at=LongType())
+_FINDINGS = struct_of(quotes=LongType(), even_break=LongType(), odd_break=LongType(), invalid_at=LongType())
 _BATCH_BYTES = 32 * 1024**2
 _LEADING_BLANK_LINES = re.compile(b"(?:%b)?[\r\n]*" % BOM_UTF8)
 _REST_OF_CHARACTER = re.compile(b"[\x80-\xbf]{0,3}")
@@ -40,7 +40,7 @@ def csv_parts(files: DataFrame, address: str, part_bytes: int, tasks: int) -> Da
     """
     offsets = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(part_bytes))
     blocks = files.withColumn("offset", F.explode(offsets)).repartition(tasks, "object_key", "offset")
-    blocks = blocks.mapInArrow(partial(_survey_blocks, address, part_bytes), struct_of(blocks.schema, _SURVEY))
+    blocks = blocks.mapInArrow(partial(_examine_blocks, address, part_bytes), struct_of(blocks.schema, _FINDINGS))
 
     in_file = Window.partitionBy("object_key")
     in_order, is_first = in_file.orderBy("offset"), F.col("offset") == 0
@@ -66,19 +66,19 @@ def read_ranges(ranges: DataFrame, address: str) -> DataFrame:
     return ranges.mapInArrow(partial(_read_ranges, address), struct_of(ranges.schema, file_bytes=BinaryType()))
 
 
-def _survey_blocks(address: str, block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _examine_blocks(address: str, block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, root = fs.FileSystem.from_uri(address)
     for batch in batches:
         findings = []
         for key, offset in zip(batch["object_key"].to_pylist(), batch["offset"].to_pylist()):
             with system.open_input_file(posixpath.join(root, key)) as source:
-                findings.append(_survey(source.read_at(block_bytes + 3, offset), offset, block_bytes))
-        for index, name in enumerate(_SURVEY.names):
+                findings.append(_examine(source.read_at(block_bytes + 3, offset), offset, block_bytes))
+        for index, name in enumerate(_FINDINGS.names):
             batch = batch.append_column(name, pa.array([found[index] for found in findings], pa.int64()))
         yield batch
 
 
-def _survey(content: bytes, offset: int, block_bytes: int) -> tuple[int, int | None, int | None, int | None]:
+def _examine(content: bytes, offset: int, block_bytes: int) -> tuple[int, int | None, int | None, int | None]:
     """A block's quotes, its first line starts after an even and an odd number of them, and its first invalid byte.
 
     `content` runs three bytes past the block, to finish a character that begins in it.

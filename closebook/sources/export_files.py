@@ -5,6 +5,7 @@ file's bytes are a cell of a DataFrame instead: its header says where each known
 exploded into rows. All of that runs in the JVM; only the unpacking of workbooks is Python.
 """
 
+import math
 from codecs import BOM_UTF8
 from functools import cache
 
@@ -65,11 +66,12 @@ def scan_evenly(
     """As `scan_files`, but the lines of a file that would hold up its task are dealt out over the cluster first.
 
     That is a file over `large_file_bytes`, by default one core's share of all. The sizes are looked up in `listing`
-    if that is cheaper than in `files`.
+    if that is cheaper than in `files`. Those of a stream are unknown, so it is always ready for a large file.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    size = F.col("size_bytes")
-    total, largest = (listing or files).agg(F.zeroifnull(F.sum(size)), F.zeroifnull(F.max(size))).first()
+    cores, size = files.sparkSession.sparkContext.defaultParallelism, F.col("size_bytes")
+    total, largest = 0, math.inf
+    if not files.isStreaming:
+        total, largest = (listing or files).agg(F.zeroifnull(F.sum(size)), F.zeroifnull(F.max(size))).first()
     limit = large_file_bytes or min(max(total // cores, _LEAST_SHARE_BYTES), _MOST_SHARE_BYTES)
     if largest <= limit:
         return scan_files(files, workbooks)

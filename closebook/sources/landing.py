@@ -54,3 +54,7 @@ class Landing:
         reader = self.spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", max_bytes_per_batch)
         # A file stream refuses a single file as its path, but takes a pattern that matches one.
         return reader.parquet(f"{self.folder.rstrip('/')}/{{{table}}}.parquet")
+
+    def backlog(self, table: str) -> DataFrame:
+        """As `stream`, for a run that only works off what has landed. A small backlog is spread over the cores."""
+        return spread(self.stream(table), *_SPREAD_BY[table], sized_like=self.read(table))

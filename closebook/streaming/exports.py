@@ -30,8 +30,7 @@ def archive_files(
     """Fold a stream of arriving objects into the warehouse's archive. Rejected files are noted and skipped."""
 
     def apply_batch(batch: DataFrame) -> None:
-        scanned = scan_evenly(inventory.export_files(batch, prefix))
-        with staging(cleaning.slim(EXPORT_RULES.inspect(scanned)), "lines") as lines:
+        with staging(batch, "batch") as lines:
             valid = cleaning.accepted(lines)
             run_together(
                 batch.sparkSession,
@@ -39,7 +38,8 @@ def archive_files(
                 partial(report_intake, warehouse, lines),
             )
 
-    return start(warehouse, "archive_files", objects, apply_batch, every)
+    inspected = EXPORT_RULES.inspect(scan_evenly(inventory.export_files(objects, prefix)))
+    return start(warehouse, "archive_files", cleaning.slim(inspected), apply_batch, every)
 
 
 def daily_totals_table(warehouse: Warehouse) -> DatedTable:

@@ -15,7 +15,7 @@ from closebook.plans.table import merge_rows
 from closebook.reports.codes import unknown_code_sightings
 from closebook.reports.feed import feed_health
 from closebook.schema import ARCHIVE, FEED_MEASURES, KEY, struct_of
-from closebook.session import run_together, staging
+from closebook.session import run_together, staging, with_setting
 from closebook.storage.dated_table import DatedTable
 from closebook.storage.warehouse import Warehouse
 from closebook.streaming.batches import fold, start
@@ -75,13 +75,19 @@ def merge_both_feeds(
 
 def monitor_feed(warehouse: Warehouse, payloads: DataFrame, every: str | None = None) -> StreamingQuery:
     """Publish the report `FEED_HEALTH` after each batch. Its state is one row per provider and day."""
-    publish = partial(warehouse.publish_report, FEED_HEALTH)
-    return start(warehouse, FEED_HEALTH, feed_health(payloads), publish, every, "complete")
+    return _keep_published(warehouse, FEED_HEALTH, feed_health(payloads), every)
 
 
 def watch_codes(
     warehouse: Warehouse, payloads: DataFrame, known_codes: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Publish the report `WATCH_LIST` after each batch. Its state is one row per unknown code."""
-    publish = partial(warehouse.publish_report, WATCH_LIST)
-    return start(warehouse, WATCH_LIST, unknown_code_sightings(payloads, known_codes), publish, every, "complete")
+    return _keep_published(warehouse, WATCH_LIST, unknown_code_sightings(payloads, known_codes), every)
+
+
+def _keep_published(warehouse: Warehouse, name: str, aggregate: DataFrame, every: str | None) -> StreamingQuery:
+    """Run a streaming aggregate that is small enough for Spark's own state store, and publish it whole."""
+    # Every partition of the state commits a file per batch, and Spark never merges them, so use one per core at most.
+    spark, setting = warehouse.spark, "spark.sql.shuffle.partitions"
+    with with_setting(spark, setting, min(int(spark.conf.get(setting)), spark.sparkContext.defaultParallelism)):
+        return start(warehouse, name, aggregate, partial(warehouse.publish_report, name), every, "complete")

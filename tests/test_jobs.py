@@ -66,12 +66,12 @@ def test_consolidation_takes_only_what_is_new(spark, warehouse, store, exports):
     (exports / "a.csv").write_bytes(export(AA=250, BB=1, HUGE="1e16") + b"1,2,3,4\n")
     (exports / "broken.csv").write_bytes(b"\xff")
     known = frame(spark, KNOWN_CODES, [{"share_code": "AA"}])
-    assert consolidate(warehouse, store, known_codes=known, run_time=NOON) == FileCounts(2, 0, 1, 1, 2)
+    assert consolidate(warehouse, store, known_codes=known, run_time=NOON).files == FileCounts(2, 0, 1, 1, 2)
     assert bag(warehouse.report("unknown_export_codes"), "share_code") == {("BB",): 1, ("HUGE",): 1}
     assert tuples(warehouse.quarantined("export_records"), VALUE, "reason") == [("1e16", "large_measure")]
     assert tuples(warehouse.quarantined("overlong_rows"), "overlong_row") == [("1,2,3,4",)]
 
-    assert consolidate(warehouse, store) == FileCounts(2, 1, 0, 1, 0)
+    assert consolidate(warehouse, store).files == FileCounts(2, 1, 0, 1, 0)
     assert (warehouse.archive.version(), warehouse.manifest.version()) == (1, 1)
     assert tuples(warehouse.quarantined("export_files"), "status") == [("unreadable",)]
 
@@ -91,7 +91,7 @@ def test_consolidation_recovers_from_a_stop_between_its_two_writes(warehouse, st
     with pytest.raises(InterruptedError):
         consolidate(warehouse, store)
     after_the_stop = bag(warehouse.archive.read())
-    assert consolidate(warehouse, store).taken == 1
+    assert consolidate(warehouse, store).files.taken == 1
     assert bag(warehouse.archive.read()) == after_the_stop and len(after_the_stop) == 1
 
 
@@ -118,10 +118,12 @@ def test_a_damaged_manifest_stops_consolidation(spark, warehouse, store, exports
 def test_consolidation_carries_on_from_a_text_archive(warehouse, store, exports):
     assert EarlierRuns.found_in(store) is None
     (exports / "a.csv").write_bytes(export(AA=5))
-    (exports / "complete_data.csv").write_bytes(text_archive(("AA", "2.0"), ("bb*", "nan")))
+    (exports / "complete_data.csv").write_bytes(text_archive(("AA", "2.0"), ("bb*", "nan"), ("", "1.0")))
     entry = {"etag": "x", "rows": 2, "processed_at": "2023-01-01T00:00:00"}
     (exports / ".processed_manifest.json").write_text(json.dumps({"old.csv": entry}, indent=2))
-    consolidate(warehouse, store, earlier=EarlierRuns.found_in(store))
+    summary = consolidate(warehouse, store, earlier=EarlierRuns.found_in(store)).summary
+    assert tuples(summary, "stored_rows", "incoming_rows", "duplicates_removed", "total_rows") == [(2, 1, 1, 2)]
+    assert tuples(warehouse.quarantined("text_archive"), VALUE, "reason") == [("1.0", "no_code")]
     assert values(warehouse.archive) == {"AA": 5, "bb*": None}
     noted = dict(tuples(read_manifest(warehouse.manifest), "object_key", "row_count"))
     assert noted == {"old.csv": 2, "historical/a.csv": 1}

@@ -3,6 +3,7 @@
 import json
 from datetime import date
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -182,3 +183,10 @@ def test_a_csv_export_is_chronological_and_replaces_the_last(spark, tmp_path):
     assert bag(read_archive_csv(spark, target.current()), *KEY) == dict.fromkeys(keys, 1)
     in_order = read_archive_text(spark, target.current()).orderBy("archive_order")
     assert tuples(in_order, "share_code") == [("A",), ("B",), ("A",)]
+
+
+def test_any_text_survives_a_csv_export(spark, tmp_path):
+    texts = ["".join(letters) for letters in product('a \t\r\n",\\#\0\ufeff', repeat=3)]
+    rows = frame(spark, TRADING, [stored(1, text, source=text) for text in texts])
+    folder = write_archive_csv(rows, PublishedFolder(spark, str(tmp_path)))
+    assert bag(read_archive_csv(spark, folder), "share_code", "source_file") == bag(rows, "share_code", "source_file")
