@@ -18,8 +18,8 @@ from closebook.plans.refresh import refresh
 from closebook.plans.repair import repair_table
 from closebook.plans.table import set_up_table
 from closebook.queries.catalog import all_queries
-from closebook.schema import KNOWN_CODES, PAYLOADS, TRADING
-from closebook.session import create_session
+from closebook.schema import KNOWN_CODES, PAYLOADS
+from closebook.session import create_session, file_stream
 from closebook.sources.archive_csv import write_archive_csv
 from closebook.sources.database import DatabaseTable
 from closebook.sources.landing import Landing
@@ -45,7 +45,8 @@ _OPTIONS = {
     "url": {"required": True, "help": "JDBC address of the database"},
     "properties": {"type": Path, "help": "file of name=value lines for the JDBC connection, such as the password"},
     "source": {"required": True, "help": "folder that is mirrored into the store"},
-    "landing": {"required": True, "help": "folder of the landed Parquet tables"},
+    "landing": {"default": ".", "help": "folder of the landed Parquet tables; by default the current one"},
+    "raw-files": {"help": "store, or folder of JSON answers, to watch instead of the landed files or payloads"},
     "target": {"required": True, "help": "folder to publish the export in"},
     "output": {"help": "new folder to write the result to as Parquet, instead of showing its first rows"},
     "every": {"help": "keep running with this time between batches, such as '5 minutes'"},
@@ -70,7 +71,7 @@ class Commands:
 
     def setup(self) -> str:
         """Create the fact table unless it exists."""
-        rows = self.spark.read.schema(TRADING).parquet(self.options.rows) if self.options.rows else None
+        rows = self.spark.read.parquet(self.options.rows) if self.options.rows else None
         return "Created the fact table." if set_up_table(self._warehouse, rows) else "The fact table already exists."
 
     def consolidate(self) -> DataFrame:
@@ -123,11 +124,9 @@ class Commands:
         return inventory.plan_transfers(offered, self._store.listing(self.options.prefix), self.options.prefix)
 
     def stream(self) -> str:
-        """Run a stream over a landing folder."""
-        landing = Landing(self.spark, self.options.landing)
+        """Run a stream over a landing folder, or over raw files as they are saved."""
         start, tables = _STREAMS[self.options.name]
-        inputs = [landing.read(table) if table == "known_codes" else landing.stream(table) for table in tables]
-        start(self._warehouse, *inputs, every=self.options.every).awaitTermination()
+        start(self._warehouse, *map(self._stream_input, tables), every=self.options.every).awaitTermination()
         return "The stream has caught up."
 
     def query(self) -> DataFrame:
@@ -155,7 +154,15 @@ class Commands:
     def _payloads(self, trade_date: str | None = None) -> DataFrame:
         if _is_parquet(self.options.payloads):
             return self.spark.read.schema(PAYLOADS).parquet(self.options.payloads)
-        return read_payload_files(self.spark, self.options.payloads, self.options.provider, trade_date)
+        return read_payload_files(self.spark.read, self.options.payloads, self.options.provider, trade_date)
+
+    def _stream_input(self, table: str) -> DataFrame:
+        landing, raw_files = Landing(self.spark, self.options.landing), self.options.raw_files
+        if raw_files and table == "export_files":
+            return FolderStore(self.spark, raw_files).arrivals(EXPORT_PREFIX)
+        if raw_files and table == "snapshot_payloads":
+            return read_payload_files(file_stream(self.spark), raw_files, self.options.provider)
+        return landing.read(table) if table == "known_codes" else landing.stream(table)
 
 
 def _is_parquet(path: str) -> bool:
@@ -185,7 +192,8 @@ def _parser() -> argparse.ArgumentParser:
     add(Commands.publish, *warehouse, "archive", "url", "properties")
     add(Commands.export, *warehouse, "target")
     add(Commands.reconcile, "source", *store, "output")
-    add(Commands.stream, *warehouse, "landing", "every").add_argument("name", choices=sorted(_STREAMS))
+    stream = add(Commands.stream, *warehouse, "landing", "raw-files", "provider", "every")
+    stream.add_argument("name", choices=sorted(_STREAMS))
     add(Commands.query, "landing", "output").add_argument("name", choices=sorted(all_queries()), metavar="name")
     return parser
 

@@ -1,7 +1,9 @@
-"""Two ways to keep a large expression fast. Neither changes its value."""
+"""Ways to keep a large expression fast. None changes its value."""
 
 from collections.abc import Callable
+from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,3 +20,16 @@ def compiled_apart(column: Column) -> Column:
     in it, cleaning is three times slower. An expression that occurs twice is evaluated once, in a separate method.
     """
     return F.greatest(column, column)
+
+
+def built_once(build: Callable) -> Callable:
+    """Remember the expressions that a function builds, for as long as the Spark context that holds them is current.
+
+    Every node of an expression is a call into the JVM, and the cleaners have thousands of nodes.
+    """
+
+    @lru_cache(maxsize=16)
+    def remembered(_context: SparkContext, *arguments: object) -> object:
+        return build(*arguments)
+
+    return wraps(build)(lambda *arguments: remembered(SparkContext.getOrCreate(), *arguments))

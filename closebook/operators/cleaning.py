@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql.types import DecimalType
 
 from closebook.functions.codes import clean_code, export_code
 from closebook.functions.dates import parse_date
-from closebook.functions.evaluation import compiled_apart
+from closebook.functions.evaluation import built_once, compiled_apart
 from closebook.functions.numbers import number_text, overflows, ungrouped
 from closebook.operators.columns import evaluated_once
 from closebook.schema import MAX_CODE_LENGTH, MAX_SOURCE_LENGTH, MEASURE_TYPES, MEASURES, PRICE, TOTAL
@@ -101,7 +101,7 @@ class LineRules:
 
     def inspect(self, lines: DataFrame) -> DataFrame:
         """Add `trade_date`, the cleaned code and measures, and `reason`. The raw cells stay as they are."""
-        return with_reason(lines.withColumns(self._findings))
+        return with_reason(lines.withColumns(self._findings()))
 
     def clean(self, lines: DataFrame) -> DataFrame:
         """The valid lines, typed. Nothing is deduplicated."""
@@ -109,14 +109,14 @@ class LineRules:
 
     def with_measures(self, lines: DataFrame) -> DataFrame:
         """Add only the cleaned measures."""
-        return lines.withColumns({CLEAN + name: self._findings[CLEAN + name] for name in MEASURES})
+        return lines.withColumns({CLEAN + name: self._findings()[CLEAN + name] for name in MEASURES})
 
     def codes(self, lines: DataFrame, *columns: str) -> DataFrame:
         """The clean `share_code`, and `columns`, of every line that names a stock. No other cell is read."""
         read = lines.select(self.read_code(F.col("share_code")).alias(CLEAN_CODE), *columns)
         return named_codes(evaluated_once(read, CLEAN_CODE), *columns)
 
-    @cached_property
+    @built_once
     def _findings(self) -> dict[str, Column]:
         # Most lines hold nothing but digits, points, commas and minus signs. One look at the whole line then replaces
         # a pattern match per cell: a cast reads such a cell correctly, and only a long one can overflow.

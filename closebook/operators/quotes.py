@@ -1,14 +1,14 @@
 """From the live feed's payloads to typed provisional rows."""
 
 from datetime import date
-from functools import cache, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.codes import clean_code
-from closebook.functions.evaluation import compiled_apart
+from closebook.functions.evaluation import built_once, compiled_apart
 from closebook.functions.numbers import estimated_value, number_text
 from closebook.functions.provenance import feed_source
 from closebook.operators.cleaning import CLEAN, CLEAN_CODE, LARGE_MEASURE, accepted, with_reason
@@ -74,7 +74,7 @@ def _text(measure: str) -> str:
     return f"{measure}_text"
 
 
-@cache
+@built_once
 def _cleaning_steps() -> list[dict[str, Column]]:
     """The projections that clean a record. Each builds on the columns of the one before."""
     # Nearly all records hold plain numbers that fit and need no rounding. Their typed values multiply exactly.

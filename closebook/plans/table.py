@@ -9,10 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.operators.cleaning import is_valid, text_limit_reason
-from closebook.operators.constraints import require_ids_and_keys
+from closebook.operators.constraints import require_ids_and_keys, split_by_size
 from closebook.operators.merge import Upsert, action_counts
-from closebook.schema import TRADING
 from closebook.session import run_together
 from closebook.storage.warehouse import Warehouse
 
@@ -47,16 +45,15 @@ def set_up_table(warehouse: Warehouse, rows: DataFrame | None = None) -> bool:
 def insert_rows(warehouse: Warehouse, rows: DataFrame) -> None:
     """Add complete rows, with their own ids, to the fact table.
 
-    Rows whose code or source is too long go to the quarantine `table_rows`. If any id or key is null or would be
+    Rows whose texts or figures do not fit go to the quarantine `table_rows`. If any id or key is null or would be
     repeated, `ConstraintViolation` is raised and the table stays as it was.
     """
-    checked = rows.select(*(F.col(field.name).cast(field.dataType) for field in TRADING))
-    checked = checked.withColumn("reason", text_limit_reason(F.col("share_code"), F.col("source_file")))
+    fitting, oversized = split_by_size(rows)
     with warehouse.trading.rewriting() as change:
         written, _ = run_together(
             warehouse.spark,
-            partial(change.write, change.stored.unionByName(checked.where(is_valid()).drop("reason"))),
-            partial(warehouse.quarantine, "table_rows", checked.where(~is_valid())),
+            partial(change.write, change.stored.unionByName(fitting)),
+            partial(warehouse.quarantine, "table_rows", oversized),
         )
         require_ids_and_keys(written)
         change.notes.pop(_LAST_ID, None)

@@ -69,7 +69,7 @@ def suspect_lines(export_lines: DataFrame, norms: DataFrame) -> DataFrame:
             scores[name].alias("score"),
             F.lit(name).alias("measure"),
             F.col(name).cast(TOTAL).alias("stated"),
-            F.exp(centres[name]).alias("expected"),
+            F.exp(centres[name]).try_cast(TOTAL).alias("expected"),
         )
 
     scored = evaluated_once(lines.withColumn("highest", F.greatest(*scores.values())), "highest")

@@ -7,12 +7,11 @@ exploded into rows. All of that runs in the JVM; only the unpacking of workbooks
 
 import math
 from codecs import BOM_UTF8
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.evaluation import compiled_apart
+from closebook.functions.evaluation import built_once, compiled_apart
 from closebook.functions.paths import suffix
 from closebook.functions.text import strip
 from closebook.operators.columns import evaluated_once
@@ -146,7 +145,7 @@ def _cells(lines: DataFrame) -> DataFrame:
     return lines.select(*_PLACE, "status", "overlong_row", *CELLS)
 
 
-@cache
+@built_once
 def _cell_steps() -> list[dict[str, Column]]:
     """The projections that take a `line` to its named cells. Each builds on the columns of the one before."""
     fits = F.size("cells") <= F.col("width")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook import schema
-from closebook.session import spread
+from closebook.session import file_stream, spread
 from closebook.sources.object_store import ObjectStore, open_store
 
 TABLES = {
@@ -51,7 +51,7 @@ class Landing:
 
     def stream(self, table: str, max_bytes_per_batch: int = 64 * 1024**3) -> DataFrame:
         """The table's files as they arrive. A backlog is worked off in batches of about `max_bytes_per_batch`."""
-        reader = self.spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", max_bytes_per_batch)
+        reader = file_stream(self.spark).schema(TABLES[table]).option("maxBytesPerTrigger", max_bytes_per_batch)
         # A file stream refuses a single file as its path, but takes a pattern that matches one.
         return reader.parquet(f"{self.folder.rstrip('/')}/{{{table}}}.parquet")
 

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from closebook.functions.paths import suffix
 from closebook.schema import LISTING, OBJECTS
-from closebook.session import spread, staged
+from closebook.session import file_stream, spread, staged
 from closebook.sources.byte_ranges import csv_parts, read_ranges, whole_files
 from closebook.sources.export_files import scan_evenly, scan_files
 from closebook.storage import filesystem
 
 _ENTRY = "object_key string, is_folder boolean, size_bytes long, modified_micros long"
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 class ObjectStore(Protocol):
@@ -101,6 +102,22 @@ class FolderStore:
     def scan(self, wanted: DataFrame) -> DataFrame:
         return scan_files(self.fetch(wanted))
 
+    def arrivals(self, prefix: str = "") -> DataFrame:
+        """The files that appear in the folder of `prefix`, whole, as a stream of objects.
+
+        This is Spark's own file stream. It suits a folder that is only added to: it does not notice a rewritten file,
+        and it skips empty files and names that start with an underscore.
+        """
+        reader = file_stream(self.spark).format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
+        key_start = len(filesystem.qualified(self.spark, self.root).rstrip("/") + "/") + 1
+        return reader.load(f"{self.root}/{posixpath.dirname(prefix)}").select(
+            F.substr("path", F.lit(key_start)).alias("object_key"),
+            F.concat_ws("-", "length", F.unix_micros("modificationTime")).alias("etag"),
+            F.col("length").alias("size_bytes"),
+            F.col("modificationTime").alias("modified_at"),
+            F.col("content").alias("file_bytes"),
+        )
+
     @property
     def _address(self) -> str:
         """The root as Arrow spells it."""

@@ -1,12 +1,11 @@
 """Reading the live feed's landed answers: JSON arrays with one record per stock."""
 
-from functools import cache
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from closebook.functions.dates import parse_iso_date, utc_day
-from closebook.functions.evaluation import let
+from closebook.functions.evaluation import built_once, let
 
 BAD_DATE = "bad_date"
 BAD_PAYLOAD = "bad_payload"
@@ -17,12 +16,15 @@ RECORD = "struct<name: string, price: string, change: string, volume: string>"
 _BARE_NUMBER = r'("(?:price|change|volume)"\s*+:\s*+)(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)'
 
 
-def read_payload_files(spark: SparkSession, path: str, provider: str, trade_date: str | None = None) -> DataFrame:
+def read_payload_files(
+    reader: DataFrameReader | DataStreamReader, path: str, provider: str, trade_date: str | None = None
+) -> DataFrame:
     """Saved answers of the feed, one per file, as payloads that were captured when the files were last written.
 
-    An answer carries no date. So `trade_date` labels them all, and without it each counts for its day of capture.
+    `reader` is a session's `read` or a `file_stream`. An answer carries no date. So `trade_date` labels them all, and
+    without it each counts for its day of capture.
     """
-    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
+    return reader.text(path, wholetext=True, recursiveFileLookup=True).select(
         F.xxhash64("_metadata.file_path").alias("payload_id"),
         F.col("_metadata.file_modification_time").alias("captured_at"),
         F.lit(trade_date).cast("string").alias("requested_date"),
@@ -47,7 +49,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _records() -> Column:
     """The payload's records, or null unless it is exactly one JSON array of objects."""
     # Spark reads a bare number through a double. In quotes it keeps all its digits.

@@ -2,7 +2,7 @@
 
 Overwriting a folder in place loses data if the job stops halfway. So every write goes to a fresh folder under
 `<root>/data`, and a numbered one-line file under `<root>/published` then says which folders are current. Nothing is
-ever deleted: superseded folders are the history, and expiring them is left to the store's retention rules.
+ever deleted: superseded folders are the history, and expiring them is left to whoever owns the store.
 """
 
 import json
@@ -36,6 +36,13 @@ class Published:
             found, missing = (middle, missing) if self._has(middle) else (found, middle)
         return found
 
+    def superseded(self) -> list[str]:
+        """The folders that the current version no longer uses. One that a job is still writing is among them."""
+        data = f"{self.root}/data"
+        names = filesystem.names_in(self.spark, data) if filesystem.exists(self.spark, data) else []
+        current = json.dumps(self._content(self.version()))
+        return [f"{data}/{name}" for name in sorted(names) if f"data/{name}" not in current]
+
     def _has(self, version: int) -> bool:
         return filesystem.exists(self.spark, self._pointer(version))
 

@@ -1,14 +1,16 @@
 """A day in the life of a warehouse, from the command line."""
 
 import json
+import os
+from datetime import timedelta
 
 import pytest
 
 from closebook.cli import main
 from closebook.schema import VALUE
 from closebook.sources.database import embedded_database_url
-from closebook.streaming.snapshots import WATCH_LIST
-from tests.builders import DAY, SHORT_HEADER, csv_bytes, workbook
+from closebook.streaming.snapshots import FEED_HEALTH, WATCH_LIST
+from tests.builders import DAY, NOON, SHORT_HEADER, csv_bytes, workbook
 from tests.compare import tuples
 
 
@@ -25,7 +27,8 @@ def test_the_jobs_in_turn(spark, warehouse, tmp_path, capsys):
     (tmp_path / "known.txt").write_text("AA\nBB\n")
 
     assert "Created" in run("setup")
-    assert "taken=2" in run("consolidate", "--store", tmp_path / "store")
+    _, names, _, figures, _ = run("consolidate", "--store", tmp_path / "store").replace(" ", "").split()
+    assert dict(zip(names.split("|"), figures.split("|"))).items() >= {("files_taken", "2"), ("total_rows", "2")}
     run("ingest", "--payloads", tmp_path / "live.json", "--date", DAY, "--known-codes", tmp_path / "known.txt")
     run("export", "--target", tmp_path / "export")
     assert "inserted=1, updated=1" in run("load", "--archive", tmp_path / "export")
@@ -45,6 +48,23 @@ def test_queries_and_streams_run_by_name(spark, warehouse, awkward, tmp_path):
     assert ("AXC",) in tuples(warehouse.report(WATCH_LIST), "share_code")
 
 
+def test_streams_can_watch_raw_files(warehouse, tmp_path):
+    exports, answers = tmp_path / "a store" / "historical", tmp_path / "answers"
+    exports.mkdir(parents=True)
+    answers.mkdir()
+    for number, saved_at in enumerate((NOON, NOON - timedelta(days=400), NOON - timedelta(days=800))):
+        export, answer = exports / f"é {number}%20.csv", answers / f"{number}.json"
+        export.write_bytes(csv_bytes([SHORT_HEADER, ["05/01/2024", f"S{number}", 1]]))
+        answer.write_text(json.dumps([{"name": "AA"}]))
+        for path in (export, answer):
+            os.utime(path, (saved_at.timestamp(),) * 2)
+        main(["stream", "archive-files", "--warehouse", warehouse.root, "--raw-files", str(exports.parent)])
+        main(["stream", "monitor-feed", "--warehouse", warehouse.root, "--raw-files", str(answers)])
+    sources = sorted(tuples(warehouse.archive.read(), "source_file"))
+    assert sources == [(f"historical/é {number}%20.csv",) for number in range(3)]
+    assert tuples(warehouse.report(FEED_HEALTH), "mapped") == [(1,)] * 3
+
+
 def test_an_invalid_date_is_refused_before_anything_runs():
     with pytest.raises(SystemExit):
         main(["ingest", "--warehouse", "unused", "--payloads", "unused", "--date", "05/01/2024"])

@@ -1,10 +1,12 @@
 """The batch jobs on a warehouse that they keep: what they write, what they report, and how they recover."""
 
 import json
+import math
 from datetime import UTC, date, datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from closebook.operators.constraints import ConstraintViolation
 from closebook.plans.consolidate import EarlierRuns, FileCounts, consolidate, rebuild
@@ -133,7 +135,15 @@ def test_setting_up_again_changes_nothing(spark, warehouse):
     assert set_up_table(warehouse, frame(spark, TRADING, [stored(1, "😀" * 20), stored(2, "X" * 21)]))
     assert not set_up_table(warehouse, frame(spark, TRADING, [stored(3, "BB")]))
     assert tuples(warehouse.trading.read(), "id") == [(1,)]
-    assert tuples(warehouse.quarantined("table_rows"), "id", "reason") == [(2, "long_code")]
+    assert tuples(warehouse.quarantined("table_rows"), "id", "reason") == [("2", "long_code")]
+
+
+def test_floating_point_rows_are_stored_without_nan_or_overflow(spark, warehouse):
+    figures = F.lit([1.5, math.nan, -math.inf, 1e16])
+    rows = frame(spark, TRADING, [stored(index, f"S{index}") for index in range(4)])
+    set_up_table(warehouse, rows.withColumn(VALUE, figures[F.col("id")]))
+    assert values(warehouse.trading) == {"S0": 1.5, "S1": None, "S2": None}
+    assert tuples(warehouse.quarantined("table_rows"), "share_code", "reason") == [("S3", "large_measure")]
 
 
 @pytest.mark.parametrize(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from closebook.operators.quotes import latest_trade_date, valid_records
 from closebook.schema import CLOSE, KEY, MANIFEST, OBJECTS, PAYLOADS, TRADING, VALUE, VOLUME
+from closebook.session import staged
 from closebook.sources import export_files
 from closebook.sources.archive_csv import read_archive_csv, read_archive_text, write_archive_csv
 from closebook.sources.manifest import parse_manifest, read_manifest, write_manifest
@@ -127,7 +128,7 @@ def test_a_csv_file_read_in_parts_gives_the_same_records(spark, tmp_path, part_b
     store = FolderStore(spark, str(tmp_path), 0, part_bytes)
     listing = store.listing()
 
-    scanned = store.scan(listing)
+    scanned = staged(store.scan(listing), "scan")
     assert sorted(cells(scanned.where("source_file = 'good.csv'"))) == sorted(cells(scan(spark, "good.csv", content)))
     assert bag(export_files.records(scanned), "source_file") == {("good.csv",): 300, ("stray.csv",): 1001}
     assert tuples(export_files.rejected_files(scanned), "object_key", "status") == [("invalid.csv", "unreadable")]
@@ -156,7 +157,7 @@ def test_the_latest_trade_date_is_that_of_a_usable_payload(spark):
 
 def test_saved_answers_become_payloads(spark, tmp_path):
     (tmp_path / "live.json").write_text(json.dumps([{"name": "aa", "price": 2, "volume": 3}], indent=2))
-    records = valid_records(read_payload_files(spark, str(tmp_path), "feed.example", "2024-1-5"))
+    records = valid_records(read_payload_files(spark.read, str(tmp_path), "feed.example", "2024-1-5"))
     assert tuples(records, *KEY, VALUE, "source_file") == [(DAY, "AA", 6, "api:feed.example:2024-01-05")]
 
 

@@ -38,6 +38,17 @@ def test_a_reader_keeps_the_version_that_it_started_with(warehouse):
     assert (ids(earlier), ids(warehouse.trading.read())) == ([1, 2], [2])
 
 
+def test_a_folder_is_superseded_once_none_of_its_periods_is_current(warehouse):
+    table = warehouse.trading
+    assert table.superseded() == []
+    rewrite(table, [JANUARY, FEBRUARY])
+    [first_write] = Path(table.root, "data").iterdir()
+    rewrite(table, [FEBRUARY], ["2024-02"])
+    assert table.superseded() == []
+    rewrite(table, [JANUARY], ["2024-01"])
+    assert table.superseded() == [str(first_write)]
+
+
 def test_a_failure_after_the_write_publishes_nothing(spark, warehouse):
     rewrite(warehouse.trading, [JANUARY])
     with pytest.raises(InterruptedError), warehouse.trading.rewriting() as change:
