@@ -13,7 +13,7 @@ from closebook.functions.codes import clean_code, export_code
 from closebook.functions.dates import parse_date
 from closebook.functions.evaluation import built_once, compiled_apart
 from closebook.functions.numbers import number_text, overflows, ungrouped
-from closebook.operators.columns import evaluated_once
+from closebook.operators.tuning import evaluated_once
 from closebook.schema import MAX_CODE_LENGTH, MAX_SOURCE_LENGTH, MEASURE_TYPES, MEASURES, PRICE, TOTAL
 
 NO_CODE = "no_code"

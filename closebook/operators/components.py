@@ -7,6 +7,7 @@ of a component's size, not with the length of its chains, and no task ever holds
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.operators.tuning import join_back
 from closebook.session import staged
 
 
@@ -35,12 +36,13 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's lower end to that end's own least neighbour. Edges always point from higher to lower."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "neighbour")
-    return edges.join(onward, "neighbour", "left").select("node", F.coalesce("least", "neighbour").alias("neighbour"))
+    moved = join_back(edges, onward, ["neighbour"], "left")
+    return moved.select("node", F.coalesce("least", "neighbour").alias("neighbour"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and all its lower neighbours to the least of them."""
-    with_least = edges.join(_least_neighbours(edges), "node")
+    with_least = join_back(edges, _least_neighbours(edges), ["node"])
     moved = F.when(F.col("neighbour") == F.col("least"), F.col("node")).otherwise(F.col("neighbour"))
     return _edges(with_least.select(moved.alias("node"), F.col("least").alias("neighbour")))
 

@@ -12,7 +12,7 @@ from closebook.functions.evaluation import built_once, compiled_apart
 from closebook.functions.numbers import estimated_value, number_text
 from closebook.functions.provenance import feed_source
 from closebook.operators.cleaning import CLEAN, CLEAN_CODE, LARGE_MEASURE, accepted, with_reason
-from closebook.operators.columns import evaluated_once
+from closebook.operators.tuning import evaluated_once
 from closebook.schema import CHANGE, CLOSE, MEASURE_TYPES, QUOTE, TOTAL, VALUE, VOLUME
 from closebook.sources.snapshots import parse_payloads, trade_date_of_payload
 

@@ -1,14 +1,13 @@
 """The history that last-write-wins overwrites: each quote that the feed stood by, and for how long."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.operators.dedupe import CAPTURE_ORDER
-from closebook.operators.series import MAX_SERIES_ROWS, has_long_series
+from closebook.operators.series import MAX_SERIES_ROWS, has_long_series, in_stretches
 from closebook.schema import KEY, QUOTE
 from closebook.session import staged
 
-_STRETCH_SECONDS = 60
 _STRETCH = [*KEY, "stretch"]
 
 
@@ -16,24 +15,23 @@ def quote_revisions(records: DataFrame, max_series_rows: int = MAX_SERIES_ROWS)
     """One row per run of equal consecutive quotes for a key, from the feed's valid records.
 
     A payload's last record for a key is one capture. Each run has its `revision_no`, its number of `captures`, and the
-    times `valid_from` and `valid_to`. If any key was captured too often for one task, the runs are found minute by
-    minute and then joined up.
+    times `valid_from` and `valid_to`. If any key was captured too often for one task, the runs are found stretch by
+    stretch and then joined up.
     """
     captured = staged(records.select(*KEY, *CAPTURE_ORDER, *QUOTE), "captures")
-    if has_long_series(captured, F.struct(*KEY), max_series_rows):
-        minute = F.floor(F.unix_seconds("captured_at") / _STRETCH_SECONDS)
-        revisions = _joined_up(staged(_runs(captured, minute), "runs"))
+    if has_long_series(captured, KEY, max_series_rows):
+        revisions = _joined_up(staged(_runs(in_stretches(captured, [*KEY, "captured_at", "payload_id"])), "runs"))
     else:
-        revisions = _runs(captured, F.lit(0))
+        revisions = _runs(captured.withColumn("stretch", F.lit(0)))
     revision_no = F.col("revision_no").cast("int")
     return revisions.select(*KEY, revision_no, "quote.*", F.col("captures").cast("long"), "valid_from", "valid_to")
 
 
-def _runs(captured: DataFrame, stretch: Column) -> DataFrame:
-    """The runs of each key within each `stretch` of time, numbered from 1. A stretch's last run has no `valid_to`."""
+def _runs(captured: DataFrame) -> DataFrame:
+    """The runs of each key within each `stretch`, numbered from 1. A stretch's last run has no `valid_to`."""
     window = Window.partitionBy(_STRETCH).orderBy(CAPTURE_ORDER)
     captures = (
-        captured.withColumns({"stretch": stretch, "quote": F.struct(*QUOTE)})
+        captured.withColumn("quote", F.struct(*QUOTE))
         .withColumn("is_overwritten", F.lead("payload_id").over(window).eqNullSafe(F.col("payload_id")))
         .where(~F.col("is_overwritten"))
     )

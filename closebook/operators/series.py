@@ -1,43 +1,52 @@
 """Looking back along ordered series, however long they are."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from closebook.session import staged
+
 # The longest series that is sorted by a single task.
-MAX_SERIES_ROWS = 100_000
+MAX_SERIES_ROWS = 50_000
 
 
-def has_long_series(rows: DataFrame, series: Column | str, max_rows: int = MAX_SERIES_ROWS) -> bool:
-    """Whether any value of `series` has more than `max_rows` rows."""
+def has_long_series(rows: DataFrame, series: list[str], max_rows: int) -> bool:
+    """Whether any value of the columns `series` has more than `max_rows` rows."""
     longest = rows.groupBy(series).count().agg(F.max("count")).first()[0]
     return (longest or 0) > max_rows
 
 
+def in_stretches(rows: DataFrame, order: list[str]) -> DataFrame:
+    """Add a `stretch` number that rises with `order` and gives each shuffle partition an equal share of the rows.
+
+    The cuts come from a sample, so the result is written down and every later step sees the same ones.
+    """
+    stretches = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return staged(rows.repartitionByRange(stretches, *order).withColumn("stretch", F.spark_partition_id()), "stretches")
+
+
 def look_back(
     rows: DataFrame,
     series: str,
     order: str,
     depth: int,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
-    stretch: Column,
+    columns: Callable[[WindowSpec], dict[str, Column]],
     max_rows: int = MAX_SERIES_ROWS,
 ) -> DataFrame:
     """Add window `columns` that see at most `depth` preceding rows of their series.
 
-    If a series is longer than `max_rows`, all are cut wherever `stretch`, which must rise with `order`, changes. Only
-    the first `depth` rows of a stretch need anything from outside it, so they alone are computed again, in a series
-    thinned to the rows at the ends of each stretch.
+    If a series is longer than `max_rows`, the rows are cut into stretches. Only the first `depth` rows of a stretch
+    need anything from outside it, so they alone are computed again, in a series thinned to the ends of its stretches.
     """
     whole = Window.partitionBy(series).orderBy(order)
-    if not has_long_series(rows, series, max_rows):
-        return rows.withColumns(dict(columns(whole)))
+    if not has_long_series(rows, [series], max_rows):
+        return rows.withColumns(columns(whole))
 
-    cut = Window.partitionBy(series, stretch).orderBy(order)
-    marked = rows.withColumns(
-        {"_opens": F.row_number().over(cut) <= depth, "_closes": F.lead(order, depth).over(cut).isNull()}
+    cut = Window.partitionBy(series, "stretch").orderBy(order)
+    marked = in_stretches(rows, [series, order]).withColumns(
+        {"opens": F.row_number().over(cut) <= depth, "closes": F.lead(order, depth).over(cut).isNull()}
     )
-    inside = marked.withColumns(dict(columns(cut))).where(~F.col("_opens"))
-    seams = marked.where(F.col("_opens") | F.col("_closes")).withColumns(dict(columns(whole))).where("_opens")
-    return inside.unionByName(seams).drop("_opens", "_closes")
+    inside = marked.withColumns(columns(cut)).where(~F.col("opens"))
+    seams = marked.where(F.col("opens") | F.col("closes")).withColumns(columns(whole)).where("opens")
+    return inside.unionByName(seams).drop("stretch", "opens", "closes")

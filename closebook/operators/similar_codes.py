@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.operators.components import connected_components
+from closebook.operators.tuning import join_back
 from closebook.session import staged
 
 _KNOWN_IS_LONGER = 0
@@ -15,8 +16,7 @@ _KNOWN_IS_SHORTER = -1
 
 
 def suggest_known_codes(unknown: DataFrame, known: DataFrame) -> DataFrame:
-    """Add to each unknown `share_code` its `candidate_count` of known codes one edit away, and the least of them as
-    `suggestion`.
+    """Add to each unknown code its `candidate_count` of known codes one edit away, and the least as `suggestion`.
 
     The known codes are counted per signature before the join. A pair of codes shares one signature at most, so the
     counts add up exactly and a crowded signature costs one row.
@@ -50,7 +50,7 @@ def alias_groups(seen: DataFrame, known: DataFrame) -> DataFrame:
 
     members = connected_components(_links(codes)).toDF("share_code", "group_code")
     sizes = members.groupBy("group_code").agg(F.count("*").alias("group_size"))
-    grouped = members.join(sizes, "group_code").join(codes, "share_code")
+    grouped = join_back(members, sizes, ["group_code"]).join(codes, "share_code")
     return grouped.select("share_code", "is_known", "group_code", "group_size")
 
 
@@ -60,7 +60,7 @@ def _links(codes: DataFrame) -> DataFrame:
 
     # Codes that share a deletion are all one replacement apart, so tying each to one unknown member connects them.
     hubs = shortened.where(~F.col("is_known")).groupBy("position", "rest").agg(F.min("share_code").alias("other"))
-    replaced = shortened.join(hubs, ["position", "rest"])
+    replaced = join_back(shortened, hubs, ["position", "rest"])
 
     shorter = codes.select(F.col("share_code").alias("other"), F.col("is_known").alias("other_is_known"))
     deleted = shortened.join(shorter, F.col("rest") == F.col("other"))

@@ -1,4 +1,4 @@
-"""Keeping costly columns from being computed twice."""
+"""Two rewrites that change no result, but keep Spark from a slow plan."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,3 +12,12 @@ def evaluated_once(rows: DataFrame, *columns: str) -> DataFrame:
     """
     others = [name for name in rows.columns if name not in columns]
     return rows.select(*others, F.inline(F.array(F.struct(*columns))))
+
+
+def join_back(rows: DataFrame, per_group: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate with one row per group, in a way that lets Spark split a hot group over many tasks.
+
+    Spark only splits a skewed join if both sides come straight from a shuffle, and it would reuse the aggregate's
+    partitioning instead. So the aggregate, which is the small side, gets fresh key columns and a shuffle of its own.
+    """
+    return rows.join(evaluated_once(per_group, *on), on, how)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.codes import clean_code
 from closebook.operators.cleaning import EXPORT_RULES
-from closebook.operators.columns import evaluated_once
+from closebook.operators.tuning import evaluated_once
 from closebook.schema import CLOSE, KEY, LINE_ID, TOTAL, VALUE, VOLUME
 from closebook.session import staged
 
@@ -74,7 +74,8 @@ def suspect_lines(export_lines: DataFrame, norms: DataFrame) -> DataFrame:
 
     scored = evaluated_once(lines.withColumn("highest", F.greatest(*scores.values())), "highest")
     suspects = scored.where(F.col("highest") > 1).withColumn("worst", F.greatest(*map(finding, scores)))
-    return suspects.select(*LINE_ID, *KEY, "worst.measure", "worst.stated", "worst.expected", "worst.score").distinct()
+    findings = suspects.select(*LINE_ID, *KEY, "worst.measure", "worst.stated", "worst.expected", "worst.score")
+    return findings.dropDuplicates(LINE_ID)
 
 
 def _norm(measure: str, least_factor: float) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.dates import parse_date
 from closebook.operators.cleaning import LOAD_RULES
+from closebook.operators.tuning import join_back
 from closebook.schema import EXPORT_HEADERS, KEY, VALUE
 from closebook.session import staged
 from closebook.sources.export_files import ACCEPTED
@@ -73,7 +74,8 @@ def identical_files(files: DataFrame) -> DataFrame:
     filled = files.where(F.col("size_bytes") > 0)
     hashed = staged(filled.select("object_key", "size_bytes", F.sha2("file_bytes", 256).alias("sha256")), "hashes")
     groups = hashed.groupBy("sha256").agg(F.min("object_key").alias("original_key"), F.count("*").alias("files"))
-    copies = hashed.join(groups.where(F.col("files") > 1), "sha256").where(F.col("object_key") != F.col("original_key"))
+    alike = join_back(hashed, groups.where(F.col("files") > 1), ["sha256"])
+    copies = alike.where(F.col("object_key") != F.col("original_key"))
     return copies.select("object_key", "original_key", "size_bytes", "sha256")
 
 

@@ -9,20 +9,19 @@ from closebook.operators.cleaning import EXPORT_RULES, LOAD_RULES, named_codes
 from closebook.operators.quotes import codes_of_payloads
 from closebook.schema import LINE_ID
 
-
-def not_known(rows: DataFrame, known_codes: DataFrame) -> DataFrame:
-    """The rows whose `share_code` is not on the list. The list grows with the market, so no broadcast is forced."""
-    return rows.join(known_codes, "share_code", "left_anti")
+# The known list grows with the market. Up to this many codes, a few tens of megabytes, it may be broadcast.
+MAX_BROADCAST_CODES = 500_000
 
 
 def unknown_code_counts(inspected: DataFrame, known_codes: DataFrame) -> DataFrame:
     """The `occurrences` of each unknown code among inspected lines or records, valid or not."""
-    return not_known(_occurrences(named_codes(inspected)), known_codes)
+    return _not_known(_occurrences(named_codes(inspected)), known_codes)
 
 
 def unknown_export_codes(export_lines: DataFrame, known_codes: DataFrame) -> DataFrame:
     """The `occurrences` of each unknown code among raw export lines. A line handed over twice counts once."""
-    return _occurrences(not_known(EXPORT_RULES.codes(export_lines, *LINE_ID), known_codes).distinct())
+    lines = _thinned(EXPORT_RULES.codes(export_lines, *LINE_ID), known_codes)
+    return _not_known(_occurrences(lines.distinct()), known_codes)
 
 
 def unknown_codes_by_origin(
@@ -31,8 +30,8 @@ def unknown_codes_by_origin(
     """The `occurrences` of each unknown code per `origin`: 'export', 'archive' or 'snapshot'."""
     origins = {
         "export": unknown_export_codes(export_lines, known_codes),
-        "archive": not_known(_occurrences(LOAD_RULES.codes(archive_lines)), known_codes),
-        "snapshot": not_known(_occurrences(codes_of_payloads(payloads)), known_codes),
+        "archive": _not_known(_occurrences(LOAD_RULES.codes(archive_lines)), known_codes),
+        "snapshot": _not_known(_occurrences(codes_of_payloads(payloads)), known_codes),
     }
     labelled = (codes.select(F.lit(origin).alias("origin"), "*") for origin, codes in origins.items())
     return reduce(DataFrame.unionByName, labelled)
@@ -40,12 +39,25 @@ def unknown_codes_by_origin(
 
 def unknown_code_sightings(payloads: DataFrame, known_codes: DataFrame) -> DataFrame:
     """When the feed first and last named each unknown code, and in how many `payloads`. Works on a stream too."""
-    sightings = not_known(codes_of_payloads(payloads, once_per_payload=True), known_codes)
-    return sightings.groupBy("share_code").agg(
+    sightings = _thinned(codes_of_payloads(payloads, once_per_payload=True), known_codes)
+    codes = sightings.groupBy("share_code").agg(
         F.min("captured_at").alias("first_seen"),
         F.max("captured_at").alias("last_seen"),
         F.count("*").alias("payloads"),
     )
+    return _not_known(codes, known_codes)
+
+
+def _not_known(per_code: DataFrame, known_codes: DataFrame) -> DataFrame:
+    """The unknown codes among rows already aggregated to one per code, so that no hot code reaches the join."""
+    return per_code.join(known_codes, "share_code", "left_anti")
+
+
+def _thinned(rows: DataFrame, known_codes: DataFrame) -> DataFrame:
+    """Drop the rows of known codes before they are shuffled, if the list is short enough to broadcast."""
+    if known_codes.count() > MAX_BROADCAST_CODES:
+        return rows
+    return rows.join(F.broadcast(known_codes), "share_code", "left_anti")
 
 
 def _occurrences(rows: DataFrame) -> DataFrame:

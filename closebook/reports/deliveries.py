@@ -3,7 +3,7 @@
 Some lines are handed over twice. Such copies share `LINE_ID`, and they count once in every report here.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from closebook.functions.codes import clean_code, export_code, repaired_code
@@ -196,14 +196,11 @@ def _highest_value_first() -> list[Column]:
 
 def _comparisons(lines: DataFrame) -> DataFrame:
     """For each delivery, the comparisons that it is the 'old' or 'new' `side` of, named by the newer one's time."""
-    deliveries = look_back(
-        lines.select(DELIVERY).distinct(),
-        "source_file",
-        "landed_at",
-        1,
-        lambda window: {"old": F.lag("landed_at").over(window)},
-        utc_day(F.col("landed_at")),
-    )
+
+    def earlier(window: WindowSpec) -> dict[str, Column]:
+        return {"old": F.lag("landed_at").over(window)}
+
+    deliveries = look_back(lines.select(DELIVERY).distinct(), "source_file", "landed_at", 1, earlier)
     pairs = deliveries.dropna(subset="old").withColumnRenamed("landed_at", "new")
     pairs = pairs.withColumn("compared_at", F.col("new"))
     return pairs.unpivot(["source_file", "compared_at"], ["old", "new"], "side", "landed_at")

@@ -98,8 +98,7 @@ def rolling_trend(table: DataFrame, days: int = 20, max_series_rows: int = MAX_S
             f"avg_close_{days}": F.when(F.row_number().over(window) >= days, mean),
         }
 
-    depth, stretch = max(days - 1, 1), month_start("trade_date")
-    return look_back(closes, "share_code", "trade_date", depth, trend, stretch, max_series_rows).drop("ticks")
+    return look_back(closes, "share_code", "trade_date", max(days - 1, 1), trend, max_series_rows).drop("ticks")
 
 
 def latest_closes(table: DataFrame, known_codes: DataFrame) -> DataFrame:

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.codes import clean_code
-from closebook.functions.dates import month_start
 from closebook.functions.provenance import is_provisional
 from closebook.operators.calendar import market_days, prior_market_days
-from closebook.operators.columns import evaluated_once
 from closebook.operators.series import MAX_SERIES_ROWS, look_back
+from closebook.operators.tuning import evaluated_once, join_back
 from closebook.reports.market import total
 from closebook.schema import CHANGE, CLOSE, KEY, QUOTE, VALUE, VOLUME
 
@@ -38,7 +37,7 @@ def broken_close_chain(table: DataFrame) -> DataFrame:
     closes = table.groupBy(F.col("trade_date").alias("prior_date"), "share_code").agg(F.max(CLOSE).alias("prior_close"))
     gap = F.col("prev_closing_vwap") - F.col("prior_close")
     return (
-        stated.join(closes, ["prior_date", "share_code"])
+        join_back(stated, closes, ["prior_date", "share_code"])
         .where(gap != 0)
         .select("id", *KEY, "prev_closing_vwap", "prior_date", "prior_close", gap.alias("close_gap"))
     )
@@ -67,7 +66,6 @@ def stale_quotes(table: DataFrame, max_series_rows: int = MAX_SERIES_ROWS) -> Da
         "trade_date",
         1,
         lambda window: {"repeats_date": F.lag("trade_date").over(window), "earlier": F.lag("quote").over(window)},
-        month_start("trade_date"),
         max_series_rows,
     )
     quote = F.col("quote")
@@ -81,9 +79,10 @@ def passed_over_quotes(table: DataFrame) -> DataFrame:
     The official files have moved on without them, so waiting will not settle them.
     """
     official = table.where(~is_provisional()).groupBy("share_code").agg(F.max("trade_date").alias("official_until"))
-    passed_over = table.where(is_provisional()).join(official, "share_code").where("trade_date < official_until")
+    days = table.where(is_provisional()).groupBy(KEY).agg(F.count("*").alias("rows"), F.sum(VALUE).alias(VALUE))
+    passed_over = days.join(official, "share_code").where(F.col("trade_date") < F.col("official_until"))
     return passed_over.groupBy("share_code", "official_until").agg(
-        F.count("*").alias("row_count"),
+        F.sum("rows").alias("row_count"),
         F.min("trade_date").alias("first_date"),
         F.max("trade_date").alias("last_date"),
         total(VALUE).alias("estimated_value"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from closebook.functions.evaluation import built_once, compiled_apart
 from closebook.functions.paths import suffix
 from closebook.functions.text import strip
-from closebook.operators.columns import evaluated_once
+from closebook.operators.tuning import evaluated_once
 from closebook.schema import CELLS, EXPORT_HEADERS, REQUIRED_CELLS
 from closebook.sources.workbooks import first_sheet_text
 

@@ -11,11 +11,14 @@ from closebook.operators import components, similar_codes
 from closebook.operators.merge import with_new_ids
 from closebook.operators.quotes import valid_records
 from closebook.operators.revisions import quote_revisions
+from closebook.operators.tuning import join_back
 from closebook.queries import exports, files, table
 from closebook.queries.catalog import all_queries
+from closebook.reports.codes import unknown_export_codes
 from closebook.reports.market import rolling_trend
 from closebook.reports.table_audits import stale_quotes
 from closebook.schema import KEY, KNOWN_CODES
+from closebook.session import with_setting
 from closebook.sources.landing import Landing
 from tests.builders import frame
 from tests.compare import bag, tuples
@@ -42,6 +45,35 @@ def test_cutting_a_hot_key_changes_no_revision(spark, folder):
     assert bag(quote_revisions(records, max_series_rows=0)) == bag(quote_revisions(records))
 
 
+@pytest.mark.parametrize("name", ["unknown_codes", "stream_unknown_codes"])
+def test_a_known_list_too_long_to_broadcast_changes_no_result(spark, awkward, monkeypatch, name):
+    with_broadcast = bag(all_queries()[name](spark, str(awkward)))
+    monkeypatch.setattr("closebook.reports.codes.MAX_BROADCAST_CODES", 0)
+    with with_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        assert bag(all_queries()[name](spark, str(awkward))) == with_broadcast
+
+
+def test_codes_are_counted_before_they_meet_a_long_known_list(spark, sample, monkeypatch):
+    monkeypatch.setattr("closebook.reports.codes.MAX_BROADCAST_CODES", 0)
+    landing = Landing(spark, str(sample))
+    with with_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        plan = plan_of(unknown_export_codes(landing.read("export_rows"), landing.read("known_codes")))
+    assert plan.index("LeftAnti") < plan.index("HashAggregate")
+
+
+def test_a_hot_group_is_split_when_it_is_joined_to_its_aggregate(spark):
+    rows = spark.range(90_000, numPartitions=6).selectExpr("id", "if(id % 3 = 0, 0, id) AS group")
+    joined = join_back(rows, rows.groupBy("group").count(), ["group"])
+    with (
+        with_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        with_setting(spark, "spark.sql.shuffle.partitions", 32),
+        with_setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k"),
+        with_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k"),
+    ):
+        assert len(joined.collect()) == 90_000
+    assert "skew=true" in plan_of(joined)
+
+
 def test_a_long_chain_is_connected_in_few_passes(spark, monkeypatch):
     passes, staged = [], components.staged
     monkeypatch.setattr(components, "staged", lambda *arguments: passes.append(1) or staged(*arguments))
