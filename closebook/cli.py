@@ -22,6 +22,7 @@ from closebook.schema import KNOWN_CODES, PAYLOADS
 from closebook.session import create_session, file_stream
 from closebook.sources.archive_csv import write_archive_csv
 from closebook.sources.database import DatabaseTable
+from closebook.sources.export_files import ScanOptions
 from closebook.sources.landing import Landing
 from closebook.sources.object_store import FolderStore, ObjectStore, open_store
 from closebook.sources.snapshots import read_payload_files
@@ -36,6 +37,13 @@ _OPTIONS = {
     "grain": {"choices": ["year", "month", "day"], "default": "month", "help": "period by which new tables are split"},
     "store": {"required": True, "help": "root folder of the export files, or a .parquet table of packed files"},
     "prefix": {"default": EXPORT_PREFIX, "help": "start of the export files' keys"},
+    "rename": {
+        "nargs": 2,
+        "action": "append",
+        "default": [],
+        "metavar": ("HEADER", "KNOWN"),
+        "help": "read a renamed header as the known one; may be repeated",
+    },
     "known-codes": {"help": "the advisory list of stocks: text with a code per line, or a .parquet table"},
     "archive": {"help": "archive to read instead of the warehouse's own"},
     "payloads": {"required": True, "help": "saved JSON answers of the feed, or a .parquet table of payloads"},
@@ -139,7 +147,7 @@ class Commands:
 
     @cached_property
     def _store(self) -> ObjectStore:
-        return open_store(self.spark, self.options.store)
+        return open_store(self.spark, self.options.store, ScanOptions(dict(self.options.rename)))
 
     @property
     def _earlier_runs(self) -> EarlierRuns | None:
@@ -180,7 +188,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", **_OPTIONS[option])
         return command
 
-    warehouse, store, feed = ("warehouse", "grain"), ("store", "prefix"), ("payloads", "provider")
+    warehouse, store, feed = ("warehouse", "grain"), ("store", "prefix", "rename"), ("payloads", "provider")
     add(Commands.setup, *warehouse, "rows")
     add(Commands.consolidate, *warehouse, *store, "known-codes")
     add(Commands.rebuild, *warehouse, *store, "known-codes")

@@ -60,7 +60,11 @@ def insert_rows(warehouse: Warehouse, rows: DataFrame) -> None:
 
 
 def merge_rows(
-    warehouse: Warehouse, upsert: Upsert, incoming: DataFrame, periods: Collection[str], run_time: datetime | None
+    warehouse: Warehouse,
+    upsert: Upsert,
+    incoming: DataFrame,
+    periods: Collection[str],
+    run_time: datetime | None = None,
 ) -> MergeCounts:
     """Upsert rows with distinct keys, rewriting only the `periods` that they fall in. Without any, write nothing."""
     if not periods:

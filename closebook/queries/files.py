@@ -64,7 +64,7 @@ def header_drift(spark: SparkSession, folder: str) -> DataFrame:
 def scan_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all CSV exports as one text table. Rows longer than their header are quarantined."""
     files = _fetched(spark, folder).where(suffix(F.col("object_key")) == "csv")
-    scanned = export_files.scan_evenly(files, workbooks=False)
+    scanned = export_files.scan_evenly(files, export_files.ScanOptions(workbooks=False))
     Warehouse.fresh(spark, "scan").quarantine("overlong_rows", export_files.overlong_rows(scanned))
     return export_files.records(scanned)
 

@@ -7,6 +7,8 @@ exploded into rows. All of that runs in the JVM; only the unpacking of workbooks
 
 import math
 from codecs import BOM_UTF8
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,28 +41,45 @@ _RECORD = rf"(?=[^\r\n])(?:{_QUOTED})?+(?:[^\"\r\n]++|(?<=,){_QUOTED}|\")*+"
 _CELL_AFTER_COMMA = r',"?((?<=")(?:[^"]++|"")*+(?="(?:,|\z))|(?<=,)[^,]*+)'
 
 
-def admit_files(files: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class ScanOptions:
+    """How files are read.
+
+    `renamed` maps other spellings of headers to the known headers that they stand for. With `workbooks` off no Python
+    runs, and workbooks count as unreadable.
+    """
+
+    renamed: Mapping[str, str] = field(default_factory=dict)
+    workbooks: bool = True
+
+
+STANDARD = ScanOptions()
+
+
+def admit_files(files: DataFrame, options: ScanOptions = STANDARD) -> DataFrame:
     """Tell for each file whether it can be consolidated.
 
     `files` has `object_key` and `file_bytes`. The bytes are replaced by `header`, the trimmed header names, and by
     `status`: 'unsupported', 'unreadable', 'empty', 'missing_columns' or 'accepted'.
     """
-    return evaluated_once(_opened(files, workbooks=True).drop("text"), "header", "status")
+    return evaluated_once(_opened(files, options).drop("text"), "header", "status")
 
 
-def scan_files(files: DataFrame, workbooks: bool = True) -> DataFrame:
+def scan_files(files: DataFrame, options: ScanOptions = STANDARD) -> DataFrame:
     """Split files into rows of text cells under the canonical column names, each file in the task that holds it.
 
     Every file gives one row with `line_no` 0 and null cells, which carries its `status` even if it has no record.
     Accepted files give a further row per record. A row with more cells than the header has null cells and its text in
-    `overlong_row`. If a file comes in parts, each counts its lines from its own `start`. With `workbooks` off no Python
-    runs, and workbooks count as unreadable.
+    `overlong_row`. If a file comes in parts, each counts its lines from its own `start`.
     """
-    return _cells(_lines(files, workbooks))
+    return _cells(_lines(files, options))
 
 
 def scan_evenly(
-    files: DataFrame, workbooks: bool = True, listing: DataFrame | None = None, large_file_bytes: int | None = None
+    files: DataFrame,
+    options: ScanOptions = STANDARD,
+    listing: DataFrame | None = None,
+    large_file_bytes: int | None = None,
 ) -> DataFrame:
     """As `scan_files`, but the lines of a file that would hold up its task are dealt out over the cluster first.
 
@@ -73,8 +92,8 @@ def scan_evenly(
         total, largest = (listing or files).agg(F.zeroifnull(F.sum(size)), F.zeroifnull(F.max(size))).first()
     limit = large_file_bytes or min(max(total // cores, _LEAST_SHARE_BYTES), _MOST_SHARE_BYTES)
     if largest <= limit:
-        return scan_files(files, workbooks)
-    small, large = _lines(files.where(size <= limit), workbooks), _lines(files.where(size > limit), workbooks)
+        return scan_files(files, options)
+    small, large = _lines(files.where(size <= limit), options), _lines(files.where(size > limit), options)
     tasks = max(cores, total // _MOST_SHARE_BYTES)
     return _cells(small.unionByName(large.repartition(tasks, "source_file", "line_no")))
 
@@ -96,16 +115,19 @@ def rejected_files(scanned: DataFrame) -> DataFrame:
     return scanned.where(F.col("status") != ACCEPTED).select(F.col("source_file").alias("object_key"), "etag", "status")
 
 
-def _opened(files: DataFrame, workbooks: bool) -> DataFrame:
+def _opened(files: DataFrame, options: ScanOptions) -> DataFrame:
     kind, content = suffix(F.col("object_key")), F.col("file_bytes")
     has_mark = F.substring(content, 1, len(BOM_UTF8)) == F.lit(BOM_UTF8)
     unmarked = F.when(has_mark, F.substr(content, F.lit(len(BOM_UTF8) + 1))).otherwise(content)
     text = F.when(kind == "csv", F.try_validate_utf8(unmarked.cast("string")))
-    if workbooks:
+    if options.workbooks:
         text = text.otherwise(first_sheet_text(F.when(kind == "xlsx", content)))
 
     first_record = F.col("first_record")
     names = F.transform(_split(first_record), lambda name: strip(_unescaped(name)))
+    if options.renamed:
+        known = F.map_from_arrays(F.lit(list(options.renamed)), F.lit(list(options.renamed.values())))
+        names = F.transform(names, lambda name: F.coalesce(known[name], name))
     required = F.lit([EXPORT_HEADERS[name] for name in REQUIRED_CELLS])
     status = (
         F.when(~kind.isin("csv", "xlsx"), "unsupported")
@@ -123,11 +145,11 @@ def _opened(files: DataFrame, workbooks: bool) -> DataFrame:
     )
 
 
-def _lines(files: DataFrame, workbooks: bool) -> DataFrame:
+def _lines(files: DataFrame, options: ScanOptions) -> DataFrame:
     """One row per line of text, with the `width` of its file's header and the `positions` of the known columns."""
     known_headers = F.lit(list(EXPORT_HEADERS.values()))
     all_lines = F.regexp_extract_all("text", F.lit(_RECORD), 0)
-    opened = _opened(files, workbooks).select(
+    opened = _opened(files, options).select(
         F.col("object_key").alias("source_file"),
         "etag",
         F.col("start") if "start" in files.columns else F.lit(0).cast("long").alias("start"),

@@ -18,7 +18,7 @@ from closebook.functions.paths import suffix
 from closebook.schema import LISTING, OBJECTS
 from closebook.session import file_stream, spread, staged
 from closebook.sources.byte_ranges import csv_parts, read_ranges, whole_files
-from closebook.sources.export_files import scan_evenly, scan_files
+from closebook.sources.export_files import STANDARD, ScanOptions, scan_evenly, scan_files
 from closebook.storage import filesystem
 
 _ENTRY = "object_key string, is_folder boolean, size_bytes long, modified_micros long"
@@ -41,6 +41,7 @@ class PackedStore:
     """Objects packed into a table, one row each. That is the cheap way to keep very many small files."""
 
     objects: DataFrame
+    options: ScanOptions = STANDARD
 
     def listing(self, prefix: str) -> DataFrame:
         return self.objects.where(F.col("object_key").startswith(prefix)).select(LISTING.names)
@@ -49,7 +50,7 @@ class PackedStore:
         return self.objects.drop("etag").join(wanted.select("object_key", "etag"), "object_key")
 
     def scan(self, wanted: DataFrame) -> DataFrame:
-        return scan_evenly(self.fetch(wanted), listing=wanted)
+        return scan_evenly(self.fetch(wanted), self.options, listing=wanted)
 
 
 @dataclass(frozen=True)
@@ -68,6 +69,7 @@ class FolderStore:
     root: str
     parallel_levels: int = 2
     part_bytes: int = 64 * 1024**2
+    options: ScanOptions = STANDARD
 
     def listing(self, prefix: str = "") -> DataFrame:
         if not filesystem.exists(self.spark, self.root):
@@ -100,7 +102,7 @@ class FolderStore:
         return read_ranges(sized.repartition(tasks, "object_key", "start"), self._address).drop("header_end", "end")
 
     def scan(self, wanted: DataFrame) -> DataFrame:
-        return scan_files(self.fetch(wanted))
+        return scan_files(self.fetch(wanted), self.options)
 
     def arrivals(self, prefix: str = "") -> DataFrame:
         """The files that appear in the folder of `prefix`, whole, as a stream of objects.
@@ -124,11 +126,11 @@ class FolderStore:
         return self.root.replace("s3a://", "s3://", 1) if ":/" in self.root else Path(self.root).absolute().as_uri()
 
 
-def open_store(spark: SparkSession, location: str) -> ObjectStore:
+def open_store(spark: SparkSession, location: str, options: ScanOptions = STANDARD) -> ObjectStore:
     """The store at a location: packed objects if it ends in `.parquet`, else a folder of files."""
     if location.rstrip("/").endswith(".parquet"):
-        return PackedStore(spread(spark.read.schema(OBJECTS).parquet(location), "object_key"))
-    return FolderStore(spark, location)
+        return PackedStore(spread(spark.read.schema(OBJECTS).parquet(location), "object_key"), options)
+    return FolderStore(spark, location, options=options)
 
 
 def _open_folders(address: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ from closebook.plans.consolidate import report_intake
 from closebook.reports.market import total
 from closebook.schema import KEY, SUM, TOTAL, VALUE, struct_of
 from closebook.session import run_together, staging
-from closebook.sources.export_files import scan_evenly
+from closebook.sources.export_files import STANDARD, ScanOptions, scan_evenly
 from closebook.storage.dated_table import DatedTable
 from closebook.storage.warehouse import Warehouse
 from closebook.streaming.batches import fold, start
@@ -25,7 +25,11 @@ _DAILY_TOTALS = struct_of(trade_date=DateType(), stocks=LongType(), traded_stock
 
 
 def archive_files(
-    warehouse: Warehouse, objects: DataFrame, prefix: str = EXPORT_PREFIX, every: str | None = None
+    warehouse: Warehouse,
+    objects: DataFrame,
+    prefix: str = EXPORT_PREFIX,
+    options: ScanOptions = STANDARD,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Fold a stream of arriving objects into the warehouse's archive. Rejected files are noted and skipped."""
 
@@ -38,7 +42,7 @@ def archive_files(
                 partial(report_intake, warehouse, lines),
             )
 
-    inspected = EXPORT_RULES.inspect(scan_evenly(inventory.export_files(objects, prefix)))
+    inspected = EXPORT_RULES.inspect(scan_evenly(inventory.export_files(objects, prefix), options))
     return start(warehouse, "archive_files", cleaning.slim(inspected), apply_batch, every)
 
 

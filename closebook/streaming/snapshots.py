@@ -39,14 +39,17 @@ def merge_snapshots(warehouse: Warehouse, payloads: DataFrame, every: str | None
     def latest(stored: DataFrame, captures: DataFrame) -> DataFrame:
         return last_written(stored.unionByName(captures), CAPTURE_ORDER)
 
+    def update_table(captures: DataFrame, earlier: DataFrame) -> None:
+        standing = latest(earlier.join(captures.select(KEY).distinct(), KEY, "left_semi"), captures)
+        merge_rows(warehouse, PROVISIONAL, standing, warehouse.trading.periods_of(captures))
+
     def apply_batch(batch: DataFrame) -> None:
         with staging(batch, "batch") as records:
             captures = cleaning.accepted(records).select(_LAST_CAPTURES.names)
             periods = last_captures.periods_of(captures)
-            standing = latest(last_captures.read(periods).join(captures, KEY, "left_semi"), captures)
             run_together(
                 batch.sparkSession,
-                lambda: merge_rows(warehouse, PROVISIONAL, standing, warehouse.trading.periods_of(captures), None),
+                partial(update_table, captures, last_captures.read(periods)),
                 partial(fold, last_captures, captures, periods, latest),
                 partial(report_snapshots, warehouse, records),
             )

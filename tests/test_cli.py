@@ -22,12 +22,13 @@ def test_the_jobs_in_turn(spark, warehouse, tmp_path, capsys):
     folder = tmp_path / "store" / "historical" / "2024"
     folder.mkdir(parents=True)
     (folder / "jan.csv").write_bytes(csv_bytes([SHORT_HEADER, ["05/01/2024", "**aa**", "1,000"]]))
-    (folder / "jan.xlsx").write_bytes(workbook([SHORT_HEADER, [DAY, "BB", 20]]))
+    (folder / "jan.xlsx").write_bytes(workbook([["Day", *SHORT_HEADER[1:]], [DAY, "BB", 20]]))
     (tmp_path / "live.json").write_text(json.dumps([{"name": name, "price": 2, "volume": 3} for name in ("AA", "CC")]))
     (tmp_path / "known.txt").write_text("AA\nBB\n")
 
     assert "Created" in run("setup")
-    _, names, _, figures, _ = run("consolidate", "--store", tmp_path / "store").replace(" ", "").split()
+    summary = run("consolidate", "--store", tmp_path / "store", "--rename", "Day", "Daily Date")
+    _, names, _, figures, _ = summary.replace(" ", "").split()
     assert dict(zip(names.split("|"), figures.split("|"))).items() >= {("files_taken", "2"), ("total_rows", "2")}
     run("ingest", "--payloads", tmp_path / "live.json", "--date", DAY, "--known-codes", tmp_path / "known.txt")
     run("export", "--target", tmp_path / "export")

@@ -180,6 +180,14 @@ def test_the_load_overwrites_with_the_last_line_and_can_be_repeated(spark, wareh
     assert bag(warehouse.trading.read()) == bag(loaded)
 
 
+def test_a_key_that_adopted_files_repeat_is_updated_in_all_its_rows(spark, warehouse, tmp_path):
+    frame(spark, TRADING, [stored(1, "AA", 1), stored(2, "AA", 2)]).write.parquet(str(tmp_path / "dump"))
+    warehouse.trading.create(adopt=str(tmp_path / "dump"))
+    (tmp_path / "archive.csv").write_bytes(text_archive(("AA", "7")))
+    load_archive(warehouse, str(tmp_path / "archive.csv"))
+    assert sorted(tuples(warehouse.trading.read(), "id", VALUE)) == [(1, 7), (2, 7)]
+
+
 def test_quotes_replace_only_quotes(spark, warehouse):
     sources = {"FEED": "api:old", "FILE": "a.csv", "NULL": None, "UPPER": "API:old"}
     rows = [stored(index, code, 9, source, year_high=7) for index, (code, source) in enumerate(sources.items())]

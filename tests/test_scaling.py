@@ -24,9 +24,9 @@ from tests.builders import frame
 from tests.compare import bag, tuples
 
 
-def plan_of(rows) -> str:
+def plan_of(rows, mode: str = "formatted") -> str:
     with redirect_stdout(StringIO()) as printed:
-        rows.explain("formatted")
+        rows.explain(mode)
     return printed.getvalue()
 
 
@@ -117,6 +117,13 @@ def test_duplicates_are_dropped_before_the_shuffle_and_cells_parsed_once(spark,
     assert not re.search(r"Condition : .*RLIKE", plan)
 
 
+@pytest.mark.parametrize("name", ["consolidate_export_rows", "quotes_as_of", "rebuild_preview"])
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, sample, name):
+    with with_setting(spark, "spark.sql.adaptive.enabled", False):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(all_queries()[name](spark, str(sample)), "codegen"))
+    assert max(map(int, sizes)) < 8000
+
+
 @pytest.mark.parametrize(
     "name", [name for name, query in all_queries().items() if query.__module__.endswith(("exports", "feed", "table"))]
 )
