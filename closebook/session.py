@@ -55,13 +55,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/closebook/{purpose}-{uuid.uuid4().hex}"
 
 
-def staged(rows: DataFrame, purpose: str) -> DataFrame:
+def staged(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     That cuts their lineage in a way that survives the loss of executors. It also tells Spark their true size, so
     that a join broadcasts them if they are under its threshold and shuffles them otherwise.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+    return _written(rows, scratch_folder(rows.sparkSession, purpose), compression)
 
 
 @contextmanager
@@ -74,8 +74,8 @@ def staging(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         filesystem.remove_folder(rows.sparkSession, folder)
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _written(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -63,3 +63,14 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
     if system.exists(path) or not system.rename(draft, path):
         raise FileExistsError(f"Another run has already written {location}")
+
+
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Rename the files that Spark has just written below `folder`, for a format whose suffix it does not know."""
+    system, path = _locate(spark, folder)
+    files = system.listFiles(path, True)
+    while files.hasNext():
+        file = files.next().getPath()
+        name = file.getName()
+        if name.endswith(old) and not system.rename(file, file.getParent().suffix(f"/{name.removesuffix(old)}{new}")):
+            raise OSError(f"Could not rename {file.toString()}")
