@@ -1,8 +1,7 @@
 """Token ids of whole texts, from a file of the `tokenizers` library."""
 
 import os
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,70 +10,80 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
-from closebook.llm.arrays import lists, slices, split_words
+from closebook.llm.arrays import bounds_of, lists, slices, split_words
 from closebook.storage import filesystem
 
 ID_BYTES = 4
 
-_MAX_REMEMBERED_WORDS = 600_000
-_MAX_REMEMBERED_LENGTH = 64
 _WORDS_PER_CALL = 256
-_PROBE = " It's  12\tsmall (probes),\r\nend of\x0bline\x0c. "
+# Latin-1 letters, which no normalisation changes, with any punctuation after them.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[!-&(-/:;?]*$"
+_PROBE = " It's  12\tSmall (probes),\r\nÉND of\x0bline\x0c. So, it; ends?! Word.*** "
 
 
 def token_ids(spark: SparkSession, text: Column, tokenizer_file: str, end_id: int) -> Column:
     """A text's ids without special tokens and then `end_id`, as little-endian unsigned 32-bit integers."""
     definition = spark.sparkContext.broadcast(filesystem.read_text(spark, tokenizer_file))
-    ending = end_id.to_bytes(ID_BYTES, "little")
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # Spark already runs one task on each core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = _Encoder(definition.value)
-        for texts in batches:
-            yield pa.concat_arrays([encoder.encode(texts[part]) for part in slices(texts)])
+        yield from map(_Encoder(definition.value).encode, batches)
 
-    return F.concat(encode(text), F.lit(ending))
+    return F.concat(encode(text), F.lit(end_id.to_bytes(ID_BYTES, "little")))
 
 
 class _Encoder:
-    """A tokenizer that, if it discards white space, is asked only once about each word.
+    """A tokenizer that is asked as little as possible.
 
-    Such a tokenizer gives a text the ids of its words in turn, and nine words in ten are repeats.
+    One that discards white space gives a text the ids of its words in turn, and nine words in ten are repeats. One that
+    also ignores case and splits off punctuation needs to see fewer still. `encode` is the cheapest of the three ways
+    that gives the tokenizer's own ids for a probe text.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[str, bytes] = {}
-        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        probe = " ".join([_PROBE, *added])
-        self.by_word = self._ids([probe])[0] == list(chain.from_iterable(self._ids(probe.split())))
-        if self.by_word:
+        probe = pa.array([_PROBE, *(token.content for token in self.tokenizer.get_added_tokens_decoder().values())])
+        self.encode = self._whole
+        if _word_by_word(probe, self._whole) == self._whole(probe):
+            folds = _word_by_word(probe, lambda words: self._whole(_folded(words))) == self._whole(probe)
+            self.encode = self._by_folded_word if folds else self._by_word
             # No word holds a line break, so as a token it marks where each word's ids end.
             self.tokenizer.add_tokens([AddedToken("\n", normalized=False)])
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        if not self.by_word:
-            return pa.array([np.array(ids, "<u4").tobytes() for ids in self._ids(texts.to_pylist())], pa.binary())
-        words = split_words(texts)
-        vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        encoded = list(map(self.known.get, vocabulary))
-        new = [number for number, ids in enumerate(encoded) if ids is None]
-        for number, ids in zip(new, self._word_ids([vocabulary[number] for number in new]), strict=True):
-            encoded[number] = ids
-            if len(self.known) < _MAX_REMEMBERED_WORDS and len(vocabulary[number]) <= _MAX_REMEMBERED_LENGTH:
-                self.known[vocabulary[number]] = ids
-        return pc.binary_join(lists(words.bounds, pa.array(encoded, pa.binary()).take(words.codes)), b"")
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _word_ids(self, words: list[str]) -> Iterator[bytes]:
-        line_break = self.tokenizer.token_to_id("\n")
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            ids = np.array(self._ids(["\n".join(words[first : first + _WORDS_PER_CALL]) + "\n"])[0], "<u4")
-            raw, ends = ids.tobytes(), (np.flatnonzero(ids == line_break) * ID_BYTES).tolist()
-            yield from [raw[start + ID_BYTES : end] for start, end in zip([-ID_BYTES, *ends], ends)]
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        return pa.array([self._ids(text.as_py()).tobytes() for text in texts], pa.binary())
+
+    def _by_word(self, texts: pa.Array) -> pa.Array:
+        return _word_by_word(texts, self._single_words)
+
+    def _by_folded_word(self, texts: pa.Array) -> pa.Array:
+        return _word_by_word(texts, lambda words: self._by_word(_folded(words)))
+
+    def _single_words(self, words: pa.Array) -> pa.Array:
+        groups = (words[first : first + _WORDS_PER_CALL] for first in range(0, len(words), _WORDS_PER_CALL))
+        ids = np.concatenate([self._ids("\n".join([*group.to_numpy(zero_copy_only=False), ""])) for group in groups])
+        is_end = ids == self.tokenizer.token_to_id("\n")
+        offsets = np.append(0, np.cumsum(~is_end)[is_end] * ID_BYTES).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(ids[~is_end])])
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+
+def _word_by_word(texts: pa.Array, encode_words: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Encode each distinct word of the texts once, and join the results in the order of each text."""
+    parts = [split_words(texts[part]) for part in slices(texts)]
+    shared = pa.concat_arrays([words.vocabulary for words in parts]).dictionary_encode()
+    ids, firsts = encode_words(shared.dictionary), bounds_of([len(words.vocabulary) for words in parts])
+    in_order = (ids.take(shared.indices[first:].take(words.codes)) for words, first in zip(parts, firsts))
+    return pa.concat_arrays([pc.binary_join(lists(words.bounds, own), b"") for words, own in zip(parts, in_order)])
+
+
+def _folded(words: pa.Array) -> pa.Array:
+    """Plain words in lower case, with a space before their punctuation. Others stay as they are."""
+    spaced = pc.replace_substring_regex(pc.utf8_lower(words), "[!-?]+$", r" \0")
+    return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), spaced, words)
