@@ -10,31 +10,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebook.functions.paths import EXPORT_PREFIX
 from closebook.operators import inventory
-from closebook.plans.consolidate import EarlierRuns, consolidate, rebuild
+from closebook.plans.consolidate import EarlierRuns, consolidate, rebuild, take_over
 from closebook.plans.ingest import ingest_all, ingest_day, trade_date_from
 from closebook.plans.load import load_archive
-from closebook.plans.publish import publish_archive
+from closebook.plans.publish import publish_archive, publish_quotes, repair_database
 from closebook.plans.refresh import refresh
 from closebook.plans.repair import repair_table
+from closebook.plans.serve import REPORTS, serve
 from closebook.plans.table import set_up_table
 from closebook.queries.catalog import all_queries
 from closebook.schema import KNOWN_CODES, PAYLOADS
 from closebook.session import create_session, file_stream
-from closebook.sources.archive_csv import write_archive_csv
+from closebook.sources.archive_csv import CsvArchive
 from closebook.sources.database import DatabaseTable
 from closebook.sources.export_files import ScanOptions
+from closebook.sources.folders import Folder
 from closebook.sources.landing import Landing
-from closebook.sources.object_store import FolderStore, ObjectStore, open_store
+from closebook.sources.object_store import FolderStore, ObjectStore, arrivals, open_store
 from closebook.sources.snapshots import read_payload_files
-from closebook.storage.published import PublishedFolder
 from closebook.storage.warehouse import Warehouse
 from closebook.streaming import exports, snapshots
 
 _SHOWN_ROWS = 50
+_MIRROR_SECONDS = 60
 
 _OPTIONS = {
     "warehouse": {"required": True, "help": "folder of the archive, the manifest and the fact table"},
-    "grain": {"choices": ["year", "month", "day"], "default": "month", "help": "period by which new tables are split"},
+    "grain": {"choices": ["year", "month", "day"], "default": "day", "help": "period by which new tables are split"},
     "store": {"required": True, "help": "root folder of the export files, or a .parquet table of packed files"},
     "prefix": {"default": EXPORT_PREFIX, "help": "start of the export files' keys"},
     "rename": {
@@ -44,18 +46,25 @@ _OPTIONS = {
         "metavar": ("HEADER", "KNOWN"),
         "help": "read a renamed header as the known one; may be repeated",
     },
+    "by-content": {"action": "store_true", "help": "tell changed files by their MD5 digest, not by size and time"},
+    "allow-empty": {"action": "store_true", "help": "empty the archive if there is no usable export file"},
+    "csv-archive": {"help": "path of a CSV archive to keep instead of the warehouse's own"},
+    "view": {"help": "name under which Spark SQL sees the fact table from now on"},
+    "code": {"help": "the stock of a stock history"},
+    "first": {"type": trade_date_from, "help": "first day of a date range"},
+    "last": {"type": trade_date_from, "help": "last day of a date range"},
     "known-codes": {"help": "the advisory list of stocks: text with a code per line, or a .parquet table"},
     "archive": {"help": "archive to read instead of the warehouse's own"},
     "payloads": {"required": True, "help": "saved JSON answers of the feed, or a .parquet table of payloads"},
     "provider": {"default": "feed", "help": "name of the feed that the JSON files came from"},
     "date": {"type": trade_date_from, "help": "trade date as yyyy-M-d; by default today in UTC"},
     "rows": {"help": "Parquet rows to fill a new table with"},
-    "url": {"required": True, "help": "JDBC address of the database"},
+    "url": {"help": "JDBC address of a database whose table is meant instead of the warehouse's"},
     "properties": {"type": Path, "help": "file of name=value lines for the JDBC connection, such as the password"},
     "source": {"required": True, "help": "folder that is mirrored into the store"},
     "landing": {"default": ".", "help": "folder of the landed Parquet tables; by default the current one"},
     "raw-files": {"help": "store, or folder of JSON answers, to watch instead of the landed files or payloads"},
-    "target": {"required": True, "help": "folder to publish the export in"},
+    "target": {"required": True, "help": "path of the CSV archive"},
     "output": {"help": "new folder to write the result to as Parquet, instead of showing its first rows"},
     "every": {"help": "keep running with this time between batches, such as '5 minutes'"},
 }
@@ -80,16 +89,22 @@ class Commands:
     def setup(self) -> str:
         """Create the fact table unless it exists."""
         rows = self.spark.read.parquet(self.options.rows) if self.options.rows else None
-        return "Created the fact table." if set_up_table(self._warehouse, rows) else "The fact table already exists."
+        is_new = set_up_table(self._warehouse, rows)
+        if self.options.view:
+            self._warehouse.trading.expose(self.options.view)
+        return "Created the fact table." if is_new else "The fact table already exists."
 
     def consolidate(self) -> DataFrame:
         """Fold new and changed export files into the archive."""
-        inputs = self._store, self.options.prefix, self._known_codes, self._earlier_runs
-        return consolidate(self._warehouse, *inputs).summary
+        if not self.options.csv_archive and (earlier := self._earlier_runs):
+            take_over(self._warehouse, earlier)
+        inputs = self._store, self.options.prefix, self._known_codes
+        return consolidate(self._warehouse, *inputs, csv_archive=self.options.csv_archive).summary
 
     def rebuild(self) -> DataFrame:
         """Build the archive and the manifest anew from all export files."""
-        return rebuild(self._warehouse, self._store, self.options.prefix, self._known_codes).summary
+        inputs = self._store, self.options.prefix, self._known_codes
+        return rebuild(self._warehouse, *inputs, allow_empty=self.options.allow_empty).summary
 
     def load(self) -> object:
         """Load the archive into the fact table."""
@@ -102,10 +117,14 @@ class Commands:
 
     def backfill(self) -> object:
         """Merge the live quotes of all trade dates into the fact table."""
+        if self.options.url:
+            return publish_quotes(self._warehouse, self._database, self._payloads())
         return ingest_all(self._warehouse, self._payloads(), self._known_codes)
 
     def repair(self) -> DataFrame:
         """Clean the share codes in the fact table."""
+        if self.options.url:
+            return repair_database(self._warehouse, self._database).dirty_spellings
         return repair_table(self._warehouse).dirty_spellings
 
     def refresh(self) -> DataFrame:
@@ -115,16 +134,18 @@ class Commands:
 
     def publish(self) -> DataFrame:
         """Upsert the archive into a relational database."""
-        lines = self.options.properties.read_text().splitlines() if self.options.properties else []
-        properties = dict(line.split("=", 1) for line in lines if line.strip())
-        database = DatabaseTable(self.spark, self.options.url, properties=properties)
-        return publish_archive(self._warehouse, database, self.options.archive)
+        return publish_archive(self._warehouse, self._database, self.options.archive)
 
     def export(self) -> str:
         """Write the archive as CSV."""
         if not self._warehouse.archive.exists():
             raise FileNotFoundError(f"There is no archive in {self.options.warehouse}")
-        return write_archive_csv(self._warehouse.archive.read(), PublishedFolder(self.spark, self.options.target))
+        CsvArchive(self.spark, self.options.target).replace(self._warehouse.archive.read())
+        return self.options.target
+
+    def superseded(self) -> str:
+        """List the warehouse's folders that are no longer used and can be expired."""
+        return "\n".join(self._warehouse.superseded())
 
     def reconcile(self) -> DataFrame:
         """Tell which files of a source folder must be transferred to the store."""
@@ -134,12 +155,37 @@ class Commands:
     def stream(self) -> str:
         """Run a stream over a landing folder, or over raw files as they are saved."""
         start, tables = _STREAMS[self.options.name]
-        start(self._warehouse, *map(self._stream_input, tables), every=self.options.every).awaitTermination()
+        settings = {"prefix": self.options.prefix, "options": self._scan_options} if "export_files" in tables else {}
+        running = start(self._warehouse, *map(self._stream_input, tables), every=self.options.every, **settings)
+        while not running.awaitTermination(_MIRROR_SECONDS):
+            if self.options.raw_files:
+                self._watched_folder.refreshed()
         return "The stream has caught up."
 
     def query(self) -> DataFrame:
-        """Run a query over a landing folder."""
-        return all_queries()[self.options.name](self.spark, self.options.landing)
+        """Run a query over a landing folder, or a report over the fact table that the jobs wrote."""
+        given = {name: value for name in ("code", "first", "last") if (value := getattr(self.options, name))}
+        if self.options.warehouse:
+            return serve(self.spark, self.options.warehouse, self.options.name, **given)
+        if self.options.name not in all_queries():
+            raise ValueError(f"{self.options.name} needs --warehouse")
+        return all_queries()[self.options.name](self.spark, self.options.landing, **given)
+
+    @property
+    def _database(self) -> DatabaseTable:
+        lines = self.options.properties.read_text().splitlines() if self.options.properties else []
+        properties = dict(line.split("=", 1) for line in lines if line.strip())
+        return DatabaseTable(self.spark, self.options.url, properties=properties)
+
+    @property
+    def _scan_options(self) -> ScanOptions:
+        return ScanOptions(dict(self.options.rename))
+
+    @cached_property
+    def _watched_folder(self) -> Folder:
+        mirror = f"{self.options.warehouse}/mirrors/{self.options.name}"
+        prefix = self.options.prefix if self.options.name == "archive-files" else ""
+        return FolderStore(self.spark, self.options.raw_files).watched(mirror, prefix)
 
     @property
     def _warehouse(self) -> Warehouse:
@@ -147,7 +193,7 @@ class Commands:
 
     @cached_property
     def _store(self) -> ObjectStore:
-        return open_store(self.spark, self.options.store, ScanOptions(dict(self.options.rename)))
+        return open_store(self.spark, self.options.store, self._scan_options, self.options.by_content)
 
     @property
     def _earlier_runs(self) -> EarlierRuns | None:
@@ -162,14 +208,15 @@ class Commands:
     def _payloads(self, trade_date: str | None = None) -> DataFrame:
         if _is_parquet(self.options.payloads):
             return self.spark.read.schema(PAYLOADS).parquet(self.options.payloads)
-        return read_payload_files(self.spark.read, self.options.payloads, self.options.provider, trade_date)
+        folder = Folder.as_it_is_now(self.spark, self.options.payloads)
+        return read_payload_files(self.spark.read, folder, self.options.provider, trade_date)
 
     def _stream_input(self, table: str) -> DataFrame:
         landing, raw_files = Landing(self.spark, self.options.landing), self.options.raw_files
         if raw_files and table == "export_files":
-            return FolderStore(self.spark, raw_files).arrivals(EXPORT_PREFIX)
+            return arrivals(self._watched_folder)
         if raw_files and table == "snapshot_payloads":
-            return read_payload_files(file_stream(self.spark), raw_files, self.options.provider)
+            return read_payload_files(file_stream(self.spark), self._watched_folder, self.options.provider)
         return landing.read(table) if table == "known_codes" else landing.stream(table)
 
 
@@ -188,21 +235,26 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", **_OPTIONS[option])
         return command
 
-    warehouse, store, feed = ("warehouse", "grain"), ("store", "prefix", "rename"), ("payloads", "provider")
-    add(Commands.setup, *warehouse, "rows")
-    add(Commands.consolidate, *warehouse, *store, "known-codes")
-    add(Commands.rebuild, *warehouse, *store, "known-codes")
+    warehouse, store = ("warehouse", "grain"), ("store", "prefix", "rename", "by-content")
+    feed, database = ("payloads", "provider"), ("url", "properties")
+    add(Commands.setup, *warehouse, "rows", "view")
+    add(Commands.consolidate, *warehouse, *store, "known-codes", "csv-archive")
+    add(Commands.rebuild, *warehouse, *store, "known-codes", "allow-empty")
     add(Commands.load, *warehouse, "archive", "known-codes")
     add(Commands.ingest, *warehouse, *feed, "date", "known-codes")
-    add(Commands.backfill, *warehouse, *feed, "known-codes")
-    add(Commands.repair, *warehouse)
+    add(Commands.backfill, *warehouse, *feed, "known-codes", *database)
+    add(Commands.repair, *warehouse, *database)
     add(Commands.refresh, *warehouse, *store, *feed, "known-codes")
-    add(Commands.publish, *warehouse, "archive", "url", "properties")
+    publish = add(Commands.publish, *warehouse, "archive", "properties")
+    publish.add_argument("--url", required=True, help="JDBC address of the database")
     add(Commands.export, *warehouse, "target")
+    add(Commands.superseded, *warehouse)
     add(Commands.reconcile, "source", *store, "output")
-    stream = add(Commands.stream, *warehouse, "landing", "raw-files", "provider", "every")
+    stream = add(Commands.stream, *warehouse, "landing", "raw-files", "prefix", "rename", "provider", "every")
     stream.add_argument("name", choices=sorted(_STREAMS))
-    add(Commands.query, "landing", "output").add_argument("name", choices=sorted(all_queries()), metavar="name")
+    query = add(Commands.query, "landing", "output", "code", "first", "last")
+    query.add_argument("--warehouse", help="warehouse folder, or name of its view, to report from instead")
+    query.add_argument("name", choices=sorted({*all_queries(), *REPORTS}), metavar="name")
     return parser
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from closebook.functions.evaluation import let
 from closebook.functions.text import PADDING, delete
 from closebook.schema import TOTAL
 
@@ -20,6 +21,7 @@ _NUMBER_CELL = (
 )
 
 _WHOLE = DecimalType(38, 0)
+_GROUP_DIGITS = 6
 
 
 def ungrouped(cell: Column) -> Column:
@@ -51,21 +53,42 @@ def estimated_value(price: Column, volume: Column) -> Column:
     """Price times volume, both given as `number_text`, rounded once. Null if either is null or it does not fit.
 
     Spark shortens the scale of a wide decimal product, which would round twice. So the digits are multiplied as whole
-    numbers and the point is put back afterwards. That is exact up to 38 digits, more than any two doubles have;
-    longer factors are multiplied at the widest scale that Spark offers.
+    numbers and the point is put back afterwards. That is exact for factors of any length.
     """
     price_digits, price_power = _digits_and_power(price)
     volume_digits, volume_power = _digits_and_power(volume)
-    digits = F.try_multiply(price_digits, volume_digits)
-    exact = F.concat(digits.cast("string"), F.lit("e"), (price_power + volume_power).cast("string"))
-    nearest = F.try_multiply(price.try_cast("decimal(38,30)"), volume.try_cast("decimal(38,22)"))
-    return F.coalesce(exact.try_cast(TOTAL), nearest.try_cast(TOTAL))
+    short = F.try_multiply(price_digits.try_cast(_WHOLE), volume_digits.try_cast(_WHOLE)).cast("string")
+    digits = F.coalesce(short, _long_product(price_digits, volume_digits))
+    return F.concat(digits, F.lit("e"), F.when(digits == "0", 0).otherwise(price_power + volume_power)).try_cast(TOTAL)
+
+
+def _long_product(one: Column, other: Column) -> Column:
+    """Long multiplication of two whole numbers in text, a group of digits at a time."""
+
+    def groups(number: Column) -> Column:
+        backwards = F.regexp_extract_all(F.reverse(number), F.lit(f"[0-9]{{1,{_GROUP_DIGITS}}}"), 0)
+        return F.transform(backwards, lambda group: F.reverse(group).cast("long"))
+
+    def multiplied(factors: Column) -> Column:
+        def add_place(done: Column, place: Column) -> Column:
+            terms = F.transform(factors[0], lambda group, at: group * F.zeroifnull(F.get(factors[1], place - at)))
+            total = F.aggregate(terms, done["carry"], lambda before, term: before + term)
+            group = F.lpad((total % 10**_GROUP_DIGITS).cast("string"), _GROUP_DIGITS, "0")
+            carry = F.call_function("div", total, F.lit(10**_GROUP_DIGITS))
+            return F.struct(carry.alias("carry"), F.concat(group, done["digits"]).alias("digits"))
+
+        start = F.struct(F.lit(0).cast("long").alias("carry"), F.lit("").alias("digits"))
+        return F.aggregate(F.sequence(F.lit(0), F.array_size(F.flatten(factors))), start, add_place)["digits"]
+
+    digits = let(F.array(groups(one), groups(other)), multiplied)
+    sign = F.when(one.startswith("-") != other.startswith("-"), "-").otherwise("")
+    return F.regexp_replace(F.concat(sign, digits), r"\A-?0+\z", "0")
 
 
 def _digits_and_power(number: Column) -> tuple[Column, Column]:
-    """Split a number into a whole number and a power of ten: `1.25e3` gives 125 and 1."""
+    """Split a number into the text of a whole number and a power of ten: `1.25e3` gives 125 and 1."""
     text = F.lower(number)
     mantissa = F.substring_index(text, "e", 1)
     exponent = F.when(text.contains("e"), F.substring_index(text, "e", -1).cast("int")).otherwise(0)
     decimals = F.when(text.contains("."), F.octet_length(F.substring_index(mantissa, ".", -1))).otherwise(0)
-    return delete(mantissa, ".").try_cast(_WHOLE), exponent - decimals
+    return delete(mantissa, "."), exponent - decimals

@@ -14,7 +14,7 @@ from closebook.functions.provenance import feed_source
 from closebook.operators.cleaning import CLEAN, CLEAN_CODE, LARGE_MEASURE, accepted, with_reason
 from closebook.operators.tuning import evaluated_once
 from closebook.schema import CHANGE, CLOSE, MEASURE_TYPES, QUOTE, TOTAL, VALUE, VOLUME
-from closebook.sources.snapshots import parse_payloads, trade_date_of_payload
+from closebook.sources.snapshots import is_payload_of, parse_payloads, trade_date_of_payload
 
 # The column that each field of a record stands for.
 RECORD_FIELDS = {"name": "share_code", "price": CLOSE, "change": CHANGE, "volume": VOLUME}
@@ -67,7 +67,7 @@ def latest_trade_date(payloads: DataFrame) -> date | None:
         return parse_payloads(candidates).agg(F.max(F.when(F.col("problem").isNull(), F.col("trade_date")))).first()[0]
 
     last_day = payloads.agg(F.max(trade_date_of_payload())).first()[0]
-    return latest_usable(payloads.where(trade_date_of_payload() == F.lit(last_day))) or latest_usable(payloads)
+    return last_day and (latest_usable(payloads.where(is_payload_of(last_day))) or latest_usable(payloads))
 
 
 def _text(measure: str) -> str:

@@ -5,9 +5,9 @@ are read again, and folding them in a second time changes nothing.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
 
@@ -19,9 +19,9 @@ from closebook.operators import cleaning, inventory
 from closebook.operators.dedupe import fold_into_archive, most_traded
 from closebook.reports.codes import unknown_code_counts
 from closebook.schema import ARCHIVE, LISTING, MANIFEST, MEASURES
-from closebook.session import no_rows, run_together, staging
+from closebook.session import no_rows, run_together, staged, staging
 from closebook.sources import export_files
-from closebook.sources.archive_csv import read_archive_text
+from closebook.sources.archive_csv import CsvArchive
 from closebook.sources.manifest import parse_manifest, read_manifest, write_manifest
 from closebook.sources.object_store import FolderStore, ObjectStore, open_store
 from closebook.storage import filesystem
@@ -44,9 +44,9 @@ class EarlierRuns:
         if not filesystem.exists(spark, archive_path):
             return None
         manifest_key = prefix + TEXT_MANIFEST_NAME
-        documents = store.fetch(store.listing(manifest_key).where(F.col("object_key") == manifest_key))
+        documents = store.contents(manifest_key).objects.where(F.col("object_key") == manifest_key)
         entries = parse_manifest(documents.select(F.col("file_bytes").cast("string").alias("value")))
-        return cls(read_archive_text(spark, archive_path), entries)
+        return cls(CsvArchive(spark, archive_path).lines(), entries)
 
 
 @dataclass(frozen=True)
@@ -71,10 +71,33 @@ class Intake:
 
 @dataclass(frozen=True)
 class ConsolidationReport:
-    """A run's `files`, and its one-row `summary`. That reads the whole archive, so it is only computed on demand."""
+    """What became of a run's `files`, how to read the archive `after` it, and the rows `before` it if they differ."""
 
     files: FileCounts
-    summary: DataFrame
+    after: Callable[[], DataFrame] = field(repr=False)
+    before: DataFrame | None = field(default=None, repr=False)
+
+    @property
+    def summary(self) -> DataFrame:
+        """One row that accounts for the run. That reads the whole archive, so it is only computed on demand."""
+        after = self.after()
+        return run_summary(self.files, self.before or after, after)
+
+
+def take_over(warehouse: Warehouse, earlier: EarlierRuns) -> bool:
+    """Start the archive and the manifest from what earlier runs left, and tell whether that was still to be done."""
+    if warehouse.manifest.exists():
+        return False
+    if not warehouse.archive.exists():
+        inspected = cleaning.ARCHIVED_RULES.inspect(earlier.archive_lines)
+        with staging(cleaning.slim(inspected), "lines") as lines, warehouse.archive.rewriting() as change:
+            run_together(
+                warehouse.spark,
+                partial(change.write, most_traded(cleaning.accepted(lines).select(ARCHIVE.names))),
+                partial(warehouse.quarantine, "text_archive", cleaning.rejected(lines)),
+            )
+    write_manifest(earlier.manifest, warehouse.manifest)
+    return True
 
 
 def consolidate(
@@ -82,35 +105,25 @@ def consolidate(
     store: ObjectStore | str,
     prefix: str = EXPORT_PREFIX,
     known_codes: DataFrame | None = None,
-    earlier: EarlierRuns | None = None,
     run_time: datetime | None = None,
+    csv_archive: str | None = None,
 ) -> ConsolidationReport:
     """Fold the new and changed export files under `prefix` in `store`, which may be a location, into the archive.
 
-    Rejected files stay out of the manifest, so the next run tries them again. If no file is taken, neither the archive
-    nor the manifest is written, except that an `earlier` text archive is taken over on the first run.
+    That is the warehouse's own, of which only the periods with new lines are rewritten, or the CSV at `csv_archive`.
+    Rejected files stay out of the manifest, so the next run tries them again. A run that takes no file writes nothing.
     """
-    archive = warehouse.archive
-    takes_over = earlier is not None and not archive.exists()
-    archived = cleaning.ARCHIVED_RULES.clean(earlier.archive_lines) if takes_over else archive.read()
-    manifest = earlier.manifest if earlier and not warehouse.manifest.exists() else read_manifest(warehouse.manifest)
-
-    def update_archive(incoming: DataFrame) -> None:
-        with archive.rewriting(None if takes_over else archive.periods_of(incoming)) as change:
-            change.write(fold_into_archive(archived if takes_over else change.stored, incoming))
-
+    spark, manifest = warehouse.spark, read_manifest(warehouse.manifest)
+    csv = csv_archive and CsvArchive(spark, csv_archive)
+    archived = partial(_csv_rows, csv) if csv else warehouse.archive.read
+    fold_in = partial(_fold_into_csv, warehouse, csv) if csv else partial(_fold_into_own, warehouse)
     with take_in(store, prefix, manifest) as intake:
-        has_news = takes_over or intake.counts.taken > 0
-        steps = [partial(report_intake, warehouse, intake.lines, known_codes)]
-        if has_news:
-            steps.append(partial(update_archive, cleaning.accepted(intake.lines)))
-        if takes_over:
-            set_aside = cleaning.rejected(cleaning.ARCHIVED_RULES.inspect(earlier.archive_lines))
-            steps.append(partial(warehouse.quarantine, "text_archive", set_aside))
-        run_together(warehouse.spark, *steps)
-        if has_news:
-            note_files(warehouse, manifest, intake, run_time)
-    return ConsolidationReport(intake.counts, run_summary(intake.counts, archived, archive.read()))
+        if not intake.counts.taken:
+            return ConsolidationReport(intake.counts, archived)
+        keep_rejects = partial(report_intake, warehouse, intake.lines, known_codes)
+        before, _ = run_together(spark, partial(fold_in, cleaning.accepted(intake.lines)), keep_rejects)
+        note_files(warehouse, manifest, intake, run_time)
+    return ConsolidationReport(intake.counts, archived, before)
 
 
 def rebuild(
@@ -119,8 +132,12 @@ def rebuild(
     prefix: str = EXPORT_PREFIX,
     known_codes: DataFrame | None = None,
     run_time: datetime | None = None,
+    allow_empty: bool = False,
 ) -> ConsolidationReport:
-    """Replace the archive and the manifest with what the stored files give, which retracts rows of withdrawn files."""
+    """Replace the archive and the manifest with what the stored files give, which retracts rows of withdrawn files.
+
+    Finding no usable file usually means a mistyped store or prefix, so it only empties an archive with `allow_empty`.
+    """
     spark, archive = warehouse.spark, warehouse.archive
 
     def replace_archive(incoming: DataFrame) -> None:
@@ -129,10 +146,12 @@ def rebuild(
 
     nothing_noted = no_rows(spark, MANIFEST)
     with take_in(store, prefix, nothing_noted) as intake:
+        if not (intake.counts.taken or allow_empty or archive.read().isEmpty()):
+            raise FileNotFoundError(f"There is no usable export file under {prefix}, so the archive stays as it is")
         keep_rejects = partial(report_intake, warehouse, intake.lines, known_codes)
         run_together(spark, partial(replace_archive, cleaning.accepted(intake.lines)), keep_rejects)
         note_files(warehouse, nothing_noted, intake, run_time)
-    return ConsolidationReport(intake.counts, run_summary(intake.counts, no_rows(spark, ARCHIVE), archive.read()))
+    return ConsolidationReport(intake.counts, archive.read, no_rows(spark, ARCHIVE))
 
 
 @contextmanager
@@ -143,17 +162,17 @@ def take_in(store: ObjectStore | str, prefix: str, manifest: DataFrame, measures
     """
     spark = manifest.sparkSession
     store = open_store(spark, store) if isinstance(store, str) else store
-    changes = inventory.detect_changes(inventory.export_files(store.listing(prefix), prefix), manifest)
+    contents = store.contents(prefix)
+    changes = inventory.detect_changes(inventory.export_files(contents.objects.select(LISTING.names), prefix), manifest)
     with ExitStack() as stack:
 
         def kept(rows: DataFrame, purpose: str) -> DataFrame:
             return stack.enter_context(staging(rows, purpose))
 
-        pending = changes.where(F.col("status") != inventory.UNCHANGED).select(LISTING.names)
-        wanted, by_status = run_together(
-            spark, partial(kept, pending, "files"), partial(inventory.tally, changes, "status")
-        )
-        inspected = cleaning.EXPORT_RULES.inspect(store.scan(wanted))
+        listed = kept(changes, "files")
+        by_status = inventory.tally(listed, "status")
+        wanted = listed.where(F.col("status") != inventory.UNCHANGED).select(LISTING.names)
+        inspected = cleaning.EXPORT_RULES.inspect(contents.scan(wanted, inventory.UNCHANGED not in by_status))
         unwanted = [] if measures else [*MEASURES, *(cleaning.CLEAN + name for name in MEASURES)]
         lines = kept(cleaning.slim(inspected.drop(*unwanted)), "lines")
         taken = kept(_taken(lines), "files")
@@ -204,6 +223,30 @@ def run_summary(counts: FileCounts, before: DataFrame, after: DataFrame) -> Data
     )
 
 
+def _fold_into_own(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
+    """Fold lines into the warehouse's archive, and return its rows as they were."""
+    archive = warehouse.archive
+    before = archive.read()
+    with archive.rewriting(archive.periods_of(incoming)) as change:
+        change.write(fold_into_archive(change.stored, incoming))
+    return before
+
+
+def _fold_into_csv(warehouse: Warehouse, archive: CsvArchive, incoming: DataFrame) -> DataFrame:
+    """Fold lines into a CSV archive, and return its rows as they were. Lines that it cannot keep go to quarantine."""
+    before = no_rows(warehouse.spark, ARCHIVE)
+    if archive.current():
+        lines = staged(cleaning.slim(cleaning.ARCHIVED_RULES.inspect(archive.lines())), "lines")
+        warehouse.quarantine("text_archive", cleaning.rejected(lines))
+        before = cleaning.accepted(lines)
+    archive.replace(fold_into_archive(before, incoming))
+    return before
+
+
+def _csv_rows(archive: CsvArchive) -> DataFrame:
+    return cleaning.ARCHIVED_RULES.clean(archive.lines()) if archive.current() else no_rows(archive.spark, ARCHIVE)
+
+
 def _taken(lines: DataFrame) -> DataFrame:
     """The `object_key`, `etag` and number of distinct valid keys of each accepted file."""
     valid_date = F.when(cleaning.is_valid(), F.col("trade_date"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.paths import EXPORT_PREFIX
 from closebook.functions.provenance import is_provisional
-from closebook.plans.consolidate import EarlierRuns, consolidate
+from closebook.plans.consolidate import EarlierRuns, consolidate, take_over
 from closebook.plans.ingest import ingest_all
 from closebook.plans.load import load_archive
 from closebook.plans.repair import repair_table
@@ -33,7 +33,9 @@ def refresh(
     run_time = run_time or datetime.now(UTC)
     set_up_table(warehouse)
     repair_table(warehouse)
-    consolidate(warehouse, store, prefix, known_codes, earlier, run_time)
+    if earlier:
+        take_over(warehouse, earlier)
+    consolidate(warehouse, store, prefix, known_codes, run_time)
     load_archive(warehouse, known_codes=known_codes, run_time=run_time)
     ingest_all(warehouse, payloads, known_codes, run_time)
     return yearly_totals(warehouse.trading.read(), F.count_if(is_provisional()).alias("provisional_rows"))

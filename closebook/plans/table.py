@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from closebook.operators.constraints import require_ids_and_keys, split_by_size
-from closebook.operators.merge import Upsert, action_counts
+from closebook.operators.merge import Upsert, action_counts, blocked_by_period
 from closebook.session import run_together
 from closebook.storage.warehouse import Warehouse
 
@@ -66,14 +66,21 @@ def merge_rows(
     periods: Collection[str],
     run_time: datetime | None = None,
 ) -> MergeCounts:
-    """Upsert rows with distinct keys, rewriting only the `periods` that they fall in. Without any, write nothing."""
-    if not periods:
-        return MergeCounts()
-    with warehouse.trading.rewriting(periods) as change:
-        last_id = change.notes.get(_LAST_ID) or warehouse.trading.read().agg(F.max("id")).first()[0] or 0
-        merged = upsert.apply(change.stored, incoming, last_id, run_time or datetime.now(UTC), change.period)
-        outcome = change.write(merged).agg(F.max("id").alias("last_id"), *action_counts()).first()
-        change.notes[_LAST_ID] = max(last_id, outcome.last_id or 0)
-    counts = MergeCounts(outcome.inserted, outcome.updated, outcome.blocked)
+    """Upsert rows with distinct keys. Of the `periods` that they fall in, only those that change are rewritten."""
+    table, changing, spared = warehouse.trading, list(periods), 0
+    if periods and not upsert.replaces_official:
+        found = blocked_by_period(table.read(periods), incoming, table.period()).collect()
+        changing = [period for period, keys, blocked in found if blocked < keys]
+        spared = sum(blocked for _, keys, blocked in found if blocked == keys)
+    if not changing:
+        return MergeCounts(blocked=spared)
+    with table.rewriting(changing) as change:
+        last_id = change.notes.get(_LAST_ID) or table.read().agg(F.max("id")).first()[0] or 0
+        offers, observed = incoming.where(change.period.isin(changing)), Observation()
+        merged = upsert.apply(change.stored, offers, last_id, run_time or datetime.now(UTC), change.period)
+        change.write(merged.observe(observed, F.max("id").alias("last_id"), *action_counts()).drop("action"))
+        outcome = observed.get
+        change.notes[_LAST_ID] = max(last_id, outcome["last_id"] or 0)
+    counts = MergeCounts(outcome["inserted"], outcome["updated"], outcome["blocked"] + spared)
     log.info("Merged into the fact table: %s", counts)
     return counts

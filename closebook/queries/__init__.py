@@ -9,3 +9,4 @@ from datetime import UTC, datetime
 
 # The clock of the queries that stamp rows, fixed so that their results can be reproduced.
 RUN_TIME = datetime(2027, 1, 1, tzinfo=UTC)
+EARLIER_RUN_TIME = datetime(2026, 12, 31, tzinfo=UTC)

@@ -6,9 +6,8 @@ from closebook.operators.cleaning import LOAD_RULES
 from closebook.reports import archive
 from closebook.schema import ARCHIVE
 from closebook.session import scratch_folder
-from closebook.sources.archive_csv import read_archive_csv, write_archive_csv
+from closebook.sources.archive_csv import CsvArchive
 from closebook.sources.landing import Landing
-from closebook.storage.published import PublishedFolder
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,5 +31,6 @@ def duplicate_archive_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_archive_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table's rows, written in the archive's CSV form and read back."""
-    target = PublishedFolder(spark, scratch_folder(spark, "export"))
-    return read_archive_csv(spark, write_archive_csv(Landing(spark, folder).read("daily_trading"), target))
+    export = CsvArchive(spark, scratch_folder(spark, "export"))
+    export.replace(Landing(spark, folder).read("daily_trading"))
+    return export.read()

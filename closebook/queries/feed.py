@@ -4,12 +4,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closebook.operators import merge, quotes
+from closebook.operators import cleaning, merge, quotes
 from closebook.operators.revisions import quote_revisions
 from closebook.reports import feed
 from closebook.schema import FEED_MEASURES, KEY
+from closebook.session import staged
 from closebook.sources.landing import Landing
-from closebook.sources.snapshots import parse_payloads
 from closebook.storage.warehouse import Warehouse
 
 
@@ -23,10 +23,9 @@ def _export_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def map_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The feed's valid records as typed provisional rows. Unusable payloads are reported."""
-    payloads = _payloads(spark, folder)
-    unusable = quotes.unusable_payloads(parse_payloads(payloads))
-    Warehouse.fresh(spark, "snapshots").publish_report("unusable_payloads", unusable)
-    return quotes.valid_records(payloads).select("payload_id", "record_no", *KEY, *FEED_MEASURES, "source_file")
+    records = staged(cleaning.slim(quotes.inspect_snapshots(_payloads(spark, folder))), "records")
+    Warehouse.fresh(spark, "snapshots").publish_report("unusable_payloads", quotes.unusable_payloads(records))
+    return cleaning.accepted(records).select("payload_id", "record_no", *KEY, *FEED_MEASURES, "source_file")
 
 
 def snapshot_preview(spark: SparkSession, folder: str) -> DataFrame:

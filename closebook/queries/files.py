@@ -1,6 +1,5 @@
 """Queries about the stored export files and the manifest."""
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +18,6 @@ from closebook.sources.landing import Landing
 from closebook.sources.manifest import read_manifest, write_manifest
 from closebook.storage.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def _listed(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.export_files(Landing(spark, folder).read("export_files"))
@@ -30,25 +27,31 @@ def _fetched(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.export_files(Landing(spark, folder).read_for_parsing("export_files"))
 
 
+def _with_counts(files: DataFrame, column: str, reports: Warehouse | None) -> DataFrame:
+    """Compute the files once, and publish their number for each value of a column as the report `files_by_<column>`."""
+    kept = staged(files, "files")
+    counts = kept.groupBy(column).agg(F.count("*").alias("files"))
+    (reports or Warehouse.fresh(files.sparkSession, "files")).publish_report(f"files_by_{column}", counts)
+    return kept
+
+
 def list_export_files(spark: SparkSession, folder: str) -> DataFrame:
     """The export files in the store, with fingerprint and size. No content is read."""
     return inventory.describe_files(_listed(spark, folder))
 
 
-def detect_changed_files(spark: SparkSession, folder: str) -> DataFrame:
+def detect_changed_files(spark: SparkSession, folder: str, reports: Warehouse | None = None) -> DataFrame:
     """Which export files the next consolidation would read, and which it would skip."""
     files = _listed(spark, folder).select("object_key", "etag")
     changes = inventory.detect_changes(files, Landing(spark, folder).read("manifest_entries"))
-    log.info("Export files by status: %s", inventory.tally(changes, "status"))
-    return changes
+    return _with_counts(changes, "status", reports)
 
 
-def reconcile_inventories(spark: SparkSession, folder: str) -> DataFrame:
+def reconcile_inventories(spark: SparkSession, folder: str, reports: Warehouse | None = None) -> DataFrame:
     """Which files of the source folder must be transferred to the store."""
     landing = Landing(spark, folder)
     transfers = inventory.plan_transfers(landing.read("staging_files"), landing.read("export_files"))
-    log.info("Source files by action: %s", inventory.tally(transfers, "action"))
-    return transfers
+    return _with_counts(transfers, "action", reports)
 
 
 def file_admission(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +67,7 @@ def header_drift(spark: SparkSession, folder: str) -> DataFrame:
 def scan_csv_exports(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all CSV exports as one text table. Rows longer than their header are quarantined."""
     files = _fetched(spark, folder).where(suffix(F.col("object_key")) == "csv")
-    scanned = export_files.scan_evenly(files, export_files.ScanOptions(workbooks=False))
+    scanned = staged(export_files.scan_evenly(files, export_files.ScanOptions(workbooks=False)), "records")
     Warehouse.fresh(spark, "scan").quarantine("overlong_rows", export_files.overlong_rows(scanned))
     return export_files.records(scanned)
 

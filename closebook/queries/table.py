@@ -1,6 +1,5 @@
 """Reports, lookups, audits and dry runs over the fact table."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +10,7 @@ from closebook.operators.dedupe import last_written
 from closebook.reports import estimates, learned, market, table_audits
 from closebook.schema import KEY, VALUE
 from closebook.sources.landing import Landing
-
-log = logging.getLogger(__name__)
+from closebook.storage.warehouse import Warehouse
 
 
 def _table(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,10 +21,10 @@ def _known_codes(spark: SparkSession, folder: str) -> DataFrame:
     return Landing(spark, folder).read("known_codes")
 
 
-def yearly_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows, trading days, stocks, volume and value per year."""
+def yearly_summary(spark: SparkSession, folder: str, reports: Warehouse | None = None) -> DataFrame:
+    """Rows, trading days, stocks, volume and value per year. The total of rows is the report `table_size`."""
     table = _table(spark, folder)
-    log.info("The fact table has %d rows", table.count())
+    (reports or Warehouse.fresh(spark, "summary")).publish_report("table_size", table.groupBy().count())
     return market.yearly_totals(table)
 
 

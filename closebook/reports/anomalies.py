@@ -16,7 +16,12 @@ from closebook.operators.tuning import evaluated_once
 from closebook.schema import CLOSE, KEY, LINE_ID, TOTAL, VALUE, VOLUME
 from closebook.session import staged
 
+SUSPECT = "suspect"
+IMPOSSIBLE = "impossible"
+UNJUDGED = "unjudged"
+
 _DAY_PRICES = ["prev_closing_vwap", "opening_price", "last_transaction_price", CLOSE, "closing_bid", "closing_offer"]
+_FIGURES = [*_DAY_PRICES, VOLUME, VALUE]
 
 # A norm rests on at least this many days.
 _MIN_DAYS = 5
@@ -28,15 +33,16 @@ _LEAST_VOLUME_FACTOR = 50.0
 
 
 def learn_norms(table: DataFrame) -> DataFrame:
-    """One row per stock with its normal price and volume, `overall` and `by_quarter`, because prices drift.
+    """One row per stock with its normal price, volume and value, `overall` and `by_quarter`, because they drift.
 
     Each norm has the `centre` and the `tolerance` of the figure's logarithm.
     """
     quarter = F.trunc("trade_date", "quarter").alias("quarter")
-    days = table.select(clean_code(F.col("share_code")).alias("share_code"), quarter, CLOSE, VOLUME)
+    days = table.select(clean_code(F.col("share_code")).alias("share_code"), quarter, CLOSE, VOLUME, VALUE)
     price, volume = _norm(CLOSE, _LEAST_PRICE_FACTOR), _norm(VOLUME, _LEAST_VOLUME_FACTOR)
     levels = days.groupingSets([["share_code", "quarter"], ["share_code"]], "share_code", "quarter")
-    norms = levels.agg(F.struct(price.alias("price"), volume.alias("volume")).alias("norm"))
+    value = _norm(VALUE, _LEAST_VOLUME_FACTOR)
+    norms = levels.agg(F.struct(price.alias("price"), volume.alias("volume"), value.alias("value")).alias("norm"))
     is_overall = F.col("quarter").isNull()
     return norms.groupBy("share_code").agg(
         F.max(F.when(is_overall, F.col("norm"))).alias("overall"),
@@ -45,37 +51,60 @@ def learn_norms(table: DataFrame) -> DataFrame:
 
 
 def suspect_lines(export_lines: DataFrame, norms: DataFrame) -> DataFrame:
-    """The valid export lines with a figure outside its stock's normal range.
+    """The valid export lines that a person should look at, each with a `verdict` and its worst `measure`.
+
+    - `impossible`: a negative figure, or a close of zero.
+    - `suspect`: `stated` is more than one tolerance from `expected`; `score` is that distance.
+    - `unjudged`: a figure that neither history nor the rest of its line can confirm.
 
-    Each comes with its worst `measure`, the `stated` and `expected` figures, and a `score`: the distance between the
-    two in tolerances, so always over 1. The traded value is expected to be the volume at the normal price. Stocks
-    without enough history are not judged.
+    Prices are held against the stock's norm or, without one, against the line's other prices. The value is expected to
+    be the volume at that price, so a heavy day whose figures agree is no mistake. Without a credible volume, the value
+    is held against the stock's usual values.
     """
     quarterly = F.try_element_at("by_quarter", F.trunc("trade_date", "quarter"))
-    lines = EXPORT_RULES.clean(export_lines).join(staged(norms, "norms"), "share_code")
-    overall = F.col("overall")
-    lines = lines.withColumns({name: F.coalesce(quarterly[name], overall[name]) for name in ("price", "volume")})
-
-    price, volume = F.col("price"), F.col("volume")
-    # A thin day is ordinary, so a volume is only suspect when it is too high. The value is then not judged by it.
-    volume_score = (F.log(VOLUME) - volume["centre"]) / volume["tolerance"]
-    trusted_volume = F.when(F.zeroifnull(volume_score) <= 1, F.log(VOLUME))
-    centres = {**dict.fromkeys(_DAY_PRICES, price["centre"]), VALUE: price["centre"] + trusted_volume}
+    lines = EXPORT_RULES.clean(export_lines).join(staged(norms, "norms"), "share_code", "left")
+    learned = {name: F.coalesce(quarterly[name], F.col("overall")[name]) for name in ("price", "volume", "value")}
+    lines = lines.withColumns({**learned, "price": F.coalesce(learned["price"], _price_within_line())})
+
+    price, volume, value = F.col("price"), F.col("volume"), F.col("value")
+    centres = {**dict.fromkeys(_DAY_PRICES, price["centre"]), VALUE: price["centre"] + F.log(VOLUME)}
     scores = {name: F.abs(F.log(name) - centre) / price["tolerance"] for name, centre in centres.items()}
-    centres[VOLUME], scores[VOLUME] = volume["centre"], volume_score
+
+    # A thin day is ordinary, so by their own norms a volume and a value are only suspect when they are too high.
+    def excess(name: str, norm: Column) -> Column:
+        return (F.log(name) - norm["centre"]) / norm["tolerance"]
+
+    agree = scores[VALUE] <= 1
+    by_volume = agree | (scores[VALUE].isNotNull() & (F.zeroifnull(excess(VOLUME, volume)) <= 1))
+    centres[VOLUME], scores[VOLUME] = volume["centre"], F.when(agree, 0.0).otherwise(excess(VOLUME, volume))
+    centres[VALUE] = F.when(by_volume, centres[VALUE]).otherwise(value["centre"])
+    scores[VALUE] = F.when(by_volume, scores[VALUE]).otherwise(excess(VALUE, value))
 
     def finding(name: str) -> Column:
+        figure, score = F.col(name), F.col(f"{name}_score")
+        is_impossible = figure <= 0 if name == CLOSE else figure < 0
         return F.struct(
-            scores[name].alias("score"),
+            F.when(is_impossible, 3).when(score > 1, 2).when((figure > 0) & score.isNull(), 1).alias("gravity"),
+            score.alias("score"),
             F.lit(name).alias("measure"),
-            F.col(name).cast(TOTAL).alias("stated"),
+            figure.cast(TOTAL).alias("stated"),
             F.exp(centres[name]).try_cast(TOTAL).alias("expected"),
         )
 
-    scored = evaluated_once(lines.withColumn("highest", F.greatest(*scores.values())), "highest")
-    suspects = scored.where(F.col("highest") > 1).withColumn("worst", F.greatest(*map(finding, scores)))
-    findings = suspects.select(*LINE_ID, *KEY, "worst.measure", "worst.stated", "worst.expected", "worst.score")
-    return findings.dropDuplicates(LINE_ID)
+    scored = lines.withColumns({f"{name}_score": score for name, score in scores.items()})
+    judged = evaluated_once(scored.select(*LINE_ID, *KEY, F.greatest(*map(finding, _FIGURES)).alias("worst")), "worst")
+    verdict = F.elt("worst.gravity", *map(F.lit, (UNJUDGED, SUSPECT, IMPOSSIBLE))).alias("verdict")
+    findings = judged.where(F.col("worst.gravity").isNotNull())
+    details = ["worst.measure", "worst.stated", "worst.expected", "worst.score"]
+    return findings.select(*LINE_ID, *KEY, *details, verdict).dropDuplicates(LINE_ID)
+
+
+def _price_within_line() -> Column:
+    """A norm from the median of a line's own prices, if it has at least two. Value over volume counts as one."""
+    prices = F.sort_array(F.array(*map(F.log, _DAY_PRICES), F.log(VALUE) - F.log(VOLUME)), asc=False)
+    count = sum(F.get(prices, place).isNotNull().cast("int") for place in range(len(_DAY_PRICES) + 1))
+    median, tolerance = F.get(prices, (count / 2).cast("int")), F.lit(math.log(_LEAST_PRICE_FACTOR))
+    return F.when(count >= 2, F.struct(median.alias("centre"), tolerance.alias("tolerance")))
 
 
 def _norm(measure: str, least_factor: float) -> Column:

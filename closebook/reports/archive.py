@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from closebook.functions.dates import parse_date
 from closebook.operators.cleaning import LOAD_RULES
 from closebook.operators.tuning import join_back
+from closebook.reports.market import total
 from closebook.schema import EXPORT_HEADERS, KEY, VALUE
 from closebook.session import staged
 from closebook.sources.export_files import ACCEPTED
@@ -92,3 +93,10 @@ def header_layouts(admitted: DataFrame) -> DataFrame:
         F.max(missing).alias("missing_headers"),
         F.max(unknown).alias("unknown_headers"),
     )
+
+
+def manifest_with_holdings(manifest: DataFrame, archived: DataFrame) -> DataFrame:
+    """Each manifest entry with the `archived_rows` that its file still supplies, and their `archived_value`."""
+    by_file = archived.groupBy(F.col("source_file").alias("object_key"))
+    holdings = by_file.agg(F.count("*").alias("archived_rows"), total(VALUE).alias("archived_value"))
+    return manifest.join(holdings, "object_key", "left").fillna(0, "archived_rows")

@@ -34,6 +34,18 @@ def yearly_totals(rows: DataFrame, *more_figures: Column) -> DataFrame:
     return years.orderBy("yr")
 
 
+def yearly_stock_figures(table: DataFrame) -> DataFrame:
+    """Each stock's days, provisional rows, first and last day, last close and totals per calendar year `yr`."""
+    return table.groupBy(F.year("trade_date").alias("yr"), "share_code").agg(
+        F.count("*").alias("trading_days"),
+        F.count_if(is_provisional()).alias("provisional_rows"),
+        F.min("trade_date").alias("first_date"),
+        F.max("trade_date").alias("last_date"),
+        F.max_by(CLOSE, "trade_date").alias("last_close"),
+        *_volume_and_value(),
+    )
+
+
 def daily_totals(table: DataFrame) -> DataFrame:
     """Each day's breadth, volume and value. A row without a price change neither advances nor declines."""
     change = F.col(CHANGE)

@@ -96,7 +96,10 @@ def with_setting(spark: SparkSession, name: str, value: object) -> Iterator[None
     try:
         yield
     finally:
-        spark.conf.set(name, original)
+        if original is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, original)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

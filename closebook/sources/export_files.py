@@ -18,6 +18,7 @@ from closebook.functions.paths import suffix
 from closebook.functions.text import strip
 from closebook.operators.tuning import evaluated_once
 from closebook.schema import CELLS, EXPORT_HEADERS, REQUIRED_CELLS
+from closebook.sources.csv_text import RECORD, headers_and_records, split_cells, unescaped
 from closebook.sources.workbooks import first_sheet_text
 
 ACCEPTED = "accepted"
@@ -34,12 +35,6 @@ MISSING_MARKERS = (
 _LEAST_SHARE_BYTES = 4 * 1024**2
 _MOST_SHARE_BYTES = 128 * 1024**2
 
-# A quote opens a quoted cell only at the start of a cell, and only if it is closed. Any other quote is plain text.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_RECORD = rf"(?=[^\r\n])(?:{_QUOTED})?+(?:[^\"\r\n]++|(?<=,){_QUOTED}|\")*+"
-# Group 1 is the inside of a well-formed quoted cell, or else the whole cell.
-_CELL_AFTER_COMMA = r',"?((?<=")(?:[^"]++|"")*+(?="(?:,|\z))|(?<=,)[^,]*+)'
-
 
 @dataclass(frozen=True)
 class ScanOptions:
@@ -70,7 +65,7 @@ def scan_files(files: DataFrame, options: ScanOptions = STANDARD) -> DataFrame:
 
     Every file gives one row with `line_no` 0 and null cells, which carries its `status` even if it has no record.
     Accepted files give a further row per record. A row with more cells than the header has null cells and its text in
-    `overlong_row`. If a file comes in parts, each counts its lines from its own `start`.
+    `overlong_row`.
     """
     return _cells(_lines(files, options))
 
@@ -98,6 +93,16 @@ def scan_evenly(
     return _cells(small.unionByName(large.repartition(tasks, "source_file", "line_no")))
 
 
+def scan_long_files(lines: DataFrame, listing: DataFrame, options: ScanOptions = STANDARD) -> DataFrame:
+    """As `scan_files`, for a few listed CSV files that come as `text_lines`. Lines count from their split's `start`."""
+    headers, body = headers_and_records(lines)
+    files = headers.select("object_key", F.when(F.col("is_utf8"), F.col("header").cast("binary")).alias("file_bytes"))
+    heads = _lines(files.join(listing.select("object_key", "etag"), "object_key"), options)
+    layouts = heads.where(F.col("status") == ACCEPTED).drop("start", "line_no", "line")
+    rest = body.withColumnRenamed("object_key", "source_file").join(F.broadcast(layouts), "source_file")
+    return _cells(heads.unionByName(rest.drop("part")))
+
+
 def records(scanned: DataFrame) -> DataFrame:
     """The records among scanned rows, as `source_file` and the cells."""
     settled = evaluated_once(scanned, "overlong_row")
@@ -124,7 +129,7 @@ def _opened(files: DataFrame, options: ScanOptions) -> DataFrame:
         text = text.otherwise(first_sheet_text(F.when(kind == "xlsx", content)))
 
     first_record = F.col("first_record")
-    names = F.transform(_split(first_record), lambda name: strip(_unescaped(name)))
+    names = F.transform(split_cells(first_record), lambda name: strip(unescaped(name)))
     if options.renamed:
         known = F.map_from_arrays(F.lit(list(options.renamed)), F.lit(list(options.renamed.values())))
         names = F.transform(names, lambda name: F.coalesce(known[name], name))
@@ -138,7 +143,7 @@ def _opened(files: DataFrame, options: ScanOptions) -> DataFrame:
     )
     return (
         files.withColumn("text", text)
-        .withColumn("first_record", F.regexp_extract("text", _RECORD, 0))
+        .withColumn("first_record", F.regexp_extract("text", RECORD, 0))
         .withColumn("header", F.when(first_record != "", names))
         .withColumn("status", status)
         .drop("file_bytes", "first_record")
@@ -148,11 +153,11 @@ def _opened(files: DataFrame, options: ScanOptions) -> DataFrame:
 def _lines(files: DataFrame, options: ScanOptions) -> DataFrame:
     """One row per line of text, with the `width` of its file's header and the `positions` of the known columns."""
     known_headers = F.lit(list(EXPORT_HEADERS.values()))
-    all_lines = F.regexp_extract_all("text", F.lit(_RECORD), 0)
+    all_lines = F.regexp_extract_all("text", F.lit(RECORD), 0)
     opened = _opened(files, options).select(
         F.col("object_key").alias("source_file"),
         "etag",
-        F.col("start") if "start" in files.columns else F.lit(0).cast("long").alias("start"),
+        F.lit(0).cast("long").alias("start"),
         "status",
         F.size("header").alias("width"),
         F.transform(known_headers, lambda name: F.array_position("header", name).cast("int") - 1).alias("positions"),
@@ -173,17 +178,7 @@ def _cell_steps() -> list[dict[str, Column]]:
     fits = F.size("cells") <= F.col("width")
     picked = {name: F.when(fits, F.get("cells", F.col("positions")[index])) for index, name in enumerate(CELLS)}
     return [
-        {"cells": F.when(F.col("line_no") > 0, _split(F.col("line")))},
+        {"cells": F.when(F.col("line_no") > 0, split_cells(F.col("line")))},
         {**picked, "overlong_row": F.when(~fits, F.col("line"))},
-        {name: compiled_apart(F.when(~F.col(name).isin(*MISSING_MARKERS), _unescaped(F.col(name)))) for name in CELLS},
+        {name: compiled_apart(F.when(~F.col(name).isin(*MISSING_MARKERS), unescaped(F.col(name)))) for name in CELLS},
     ]
-
-
-def _split(line: Column) -> Column:
-    """A line's cells without the quotes around them. Quotes inside them are still doubled."""
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CELL_AFTER_COMMA), 1)
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
-
-
-def _unescaped(cell: Column) -> Column:
-    return F.replace(cell, F.lit('""'), F.lit('"'))

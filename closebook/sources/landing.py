@@ -11,6 +11,7 @@ from closebook.sources.object_store import ObjectStore, open_store
 TABLES = {
     "export_rows": schema.EXPORT_LINES,
     "export_files": schema.OBJECTS,
+    "later_export_files": schema.OBJECTS,
     "manifest_entries": schema.MANIFEST,
     "staging_files": schema.STAGING_LISTING,
     "archive_rows": schema.ARCHIVE_LINES,
@@ -45,9 +46,9 @@ class Landing:
         """As `read`, but a table too small to keep half the cores busy is spread over more. Others are not shuffled."""
         return spread(self.read(table), *_SPREAD_BY[table])
 
-    def store(self) -> ObjectStore:
+    def store(self, table: str = "export_files") -> ObjectStore:
         """The landed export files as an object store."""
-        return open_store(self.spark, self.path("export_files"))
+        return open_store(self.spark, self.path(table))
 
     def stream(self, table: str, max_bytes_per_batch: int = 64 * 1024**3) -> DataFrame:
         """The table's files as they arrive. A backlog is worked off in batches of about `max_bytes_per_batch`."""

@@ -1,157 +1,155 @@
-"""The stores that export files are found in. Each can be listed without reading any content."""
+"""The stores that export files are found in: a table of packed files, or a folder of real ones."""
 
 import posixpath
-import sys
-from collections.abc import Iterator
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from functools import partial
-from pathlib import Path
-from typing import Protocol
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from closebook.functions.paths import suffix
+from closebook.operators.inventory import export_files
 from closebook.schema import LISTING, OBJECTS
-from closebook.session import file_stream, spread, staged
-from closebook.sources.byte_ranges import csv_parts, read_ranges, whole_files
-from closebook.sources.export_files import STANDARD, ScanOptions, scan_evenly, scan_files
+from closebook.session import file_stream, no_rows, spread
+from closebook.sources.csv_text import text_lines
+from closebook.sources.export_files import STANDARD, ScanOptions, scan_evenly, scan_long_files
+from closebook.sources.folders import Folder
 from closebook.storage import filesystem
 
-_ENTRY = "object_key string, is_folder boolean, size_bytes long, modified_micros long"
+MAX_BROADCAST_FILES = 1_000_000
+
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+_MAX_CELL_BYTES = 2**31 - 1
+
+
+@dataclass(frozen=True)
+class Contents:
+    """The `objects` that a store held under a prefix when a run began. No content is read until it is used."""
+
+    objects: DataFrame
+    options: ScanOptions = STANDARD
+
+    def scan(self, wanted: DataFrame, all_wanted: bool = False) -> DataFrame:
+        """The export files listed in `wanted`, split into rows as by `scan_files`. `all_wanted` saves choosing them."""
+        files = export_files(self.objects, "")
+        chosen = files if all_wanted else _chosen(files, wanted)
+        return scan_evenly(spread(chosen, "object_key", sized_like=self.objects), self.options, listing=wanted)
+
 
+@dataclass(frozen=True, kw_only=True)
+class _FolderContents(Contents):
+    folder: Folder
+    whole_bytes: int
 
-class ObjectStore(Protocol):
-    def listing(self, prefix: str) -> DataFrame:
-        """`object_key`, `etag`, `size_bytes` and `modified_at` of every object whose key starts with `prefix`."""
+    def scan(self, wanted: DataFrame, all_wanted: bool = False) -> DataFrame:
+        is_long = suffix(F.col("object_key")).eqNullSafe("csv") & (F.col("size_bytes") > self.whole_bytes)
+        rows = Contents(self.objects.where(~is_long), self.options).scan(wanted.where(~is_long), all_wanted)
+        if keys := [key for (key,) in wanted.where(is_long).select("object_key").collect()]:
+            lines = self.folder.read(partial(text_lines, self.folder.spark)).where(F.col("object_key").isin(keys))
+            return rows.unionByName(scan_long_files(lines, wanted, self.options))
+        return rows
 
-    def fetch(self, wanted: DataFrame) -> DataFrame:
-        """The listed objects in `wanted`, with their content as `file_bytes`."""
 
-    def scan(self, wanted: DataFrame) -> DataFrame:
-        """The listed export files in `wanted`, split into rows as by `scan_files`."""
+class ObjectStore(ABC):
+    @abstractmethod
+    def contents(self, prefix: str = "") -> Contents:
+        """The objects whose key starts with `prefix`."""
+
+    def listing(self, prefix: str = "") -> DataFrame:
+        """Their `object_key`, `etag`, `size_bytes` and `modified_at`."""
+        return self.contents(prefix).objects.select(LISTING.names)
 
 
 @dataclass(frozen=True)
-class PackedStore:
+class PackedStore(ObjectStore):
     """Objects packed into a table, one row each. That is the cheap way to keep very many small files."""
 
     objects: DataFrame
     options: ScanOptions = STANDARD
 
-    def listing(self, prefix: str) -> DataFrame:
-        return self.objects.where(F.col("object_key").startswith(prefix)).select(LISTING.names)
-
-    def fetch(self, wanted: DataFrame) -> DataFrame:
-        return self.objects.drop("etag").join(wanted.select("object_key", "etag"), "object_key")
-
-    def scan(self, wanted: DataFrame) -> DataFrame:
-        return scan_evenly(self.fetch(wanted), self.options, listing=wanted)
+    def contents(self, prefix: str = "") -> Contents:
+        return Contents(self.objects.where(F.col("object_key").startswith(prefix)), self.options)
 
 
 @dataclass(frozen=True)
-class FolderStore:
-    """Files below a `root`: a mounted path, or an `s3a://`, `gs://`, `abfs://` or `hdfs://` address.
+class FolderStore(ObjectStore):
+    """Files below a `root` in any file system that Spark can read.
 
-    Executors list and read the files through Arrow's file systems. Spark's own file sources would need every wanted
-    path in one process, and they hide empty files and names that start with an underscore.
+    A file's fingerprint is its size and modification time, which costs nothing. With `by_content` it is the MD5 digest
+    of its bytes, as in the ETag of an object store: that notices any edit and ignores a mere rewrite, but every run
+    reads every file. A file of 2 GB or more cannot be digested and keeps the first kind.
 
-    A file's fingerprint is its size and modification time. The top `parallel_levels` of folders are fanned out over
-    the cluster; below them each task walks its own folders. A CSV file over `part_bytes` is fetched as several
-    rows, each with the header, some whole records and the `start` of those in the file.
+    A CSV file over `whole_bytes` is read in splits by many tasks, by the same rules and with the same result.
     """
 
     spark: SparkSession
     root: str
-    parallel_levels: int = 2
-    part_bytes: int = 64 * 1024**2
+    by_content: bool = False
+    whole_bytes: int = 64 * 1024**2
     options: ScanOptions = STANDARD
 
-    def listing(self, prefix: str = "") -> DataFrame:
+    def contents(self, prefix: str = "") -> Contents:
         if not filesystem.exists(self.spark, self.root):
             raise FileNotFoundError(f"There is no store at {self.root}")
-        entries = self.spark.createDataFrame([(posixpath.dirname(prefix), True, None, None)], _ENTRY).coalesce(1)
-        is_wanted = F.col("object_key").startswith(prefix)
-        for _ in range(self.parallel_levels):
-            entries = entries.mapInArrow(partial(_open_folders, self._address, False), _ENTRY).where(is_wanted)
-            entries = entries.repartition(self.spark.sparkContext.defaultParallelism, "object_key")
-        entries = entries.mapInArrow(partial(_open_folders, self._address, True), _ENTRY)
-        files = entries.where(~F.col("is_folder") & is_wanted).select(
-            "object_key",
-            F.concat_ws("-", "size_bytes", "modified_micros").alias("etag"),
-            "size_bytes",
-            F.timestamp_micros("modified_micros").alias("modified_at"),
-        )
-        # Written down, so that every step of a run, and every retried task, sees the same files.
-        return staged(files, "listing")
-
-    def fetch(self, wanted: DataFrame) -> DataFrame:
-        files = wanted.select(LISTING.names)
-        is_cut = suffix(F.col("object_key")).eqNullSafe("csv") & (F.col("size_bytes") > self.part_bytes)
-        total_bytes, any_is_cut = files.agg(F.zeroifnull(F.sum("size_bytes")), F.bool_or(is_cut)).first()
-        tasks = max(self.spark.sparkContext.defaultParallelism, total_bytes // self.part_bytes)
-        ranges = whole_files(files.where(~is_cut))
-        if any_is_cut:
-            ranges = ranges.unionByName(csv_parts(files.where(is_cut), self._address, self.part_bytes, tasks))
-            ranges = staged(ranges, "ranges")
-        sized = ranges.withColumn("size_bytes", F.col("header_end") + F.col("end") - F.col("start"))
-        return read_ranges(sized.repartition(tasks, "object_key", "start"), self._address).drop("header_end", "end")
-
-    def scan(self, wanted: DataFrame) -> DataFrame:
-        return scan_files(self.fetch(wanted), self.options)
-
-    def arrivals(self, prefix: str = "") -> DataFrame:
-        """The files that appear in the folder of `prefix`, whole, as a stream of objects.
-
-        This is Spark's own file stream. It suits a folder that is only added to: it does not notice a rewritten file,
-        and it skips empty files and names that start with an underscore.
-        """
-        reader = file_stream(self.spark).format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
-        key_start = len(filesystem.qualified(self.spark, self.root).rstrip("/") + "/") + 1
-        return reader.load(f"{self.root}/{posixpath.dirname(prefix)}").select(
-            F.substr("path", F.lit(key_start)).alias("object_key"),
-            F.concat_ws("-", "length", F.unix_micros("modificationTime")).alias("etag"),
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").alias("modified_at"),
-            F.col("content").alias("file_bytes"),
-        )
-
-    @property
-    def _address(self) -> str:
-        """The root as Arrow spells it."""
-        return self.root.replace("s3a://", "s3://", 1) if ":/" in self.root else Path(self.root).absolute().as_uri()
-
-
-def open_store(spark: SparkSession, location: str, options: ScanOptions = STANDARD) -> ObjectStore:
+        location, key_prefix = self._folder_of(prefix)
+        if not filesystem.exists(self.spark, location):
+            return Contents(no_rows(self.spark, OBJECTS))
+        folder = Folder.as_it_is_now(self.spark, location, key_prefix)
+        objects = _objects(folder, self.spark.read)
+        if folder.empty_files:
+            listed = self.spark.createDataFrame(folder.empty_files, "object_key string, millis long")
+            empty = {"size_bytes": F.lit(0).cast("long"), "modified_at": F.timestamp_millis("millis")}
+            objects = objects.unionByName(_as_objects(listed.withColumns({**empty, "content": F.lit(b"")})))
+        if self.by_content:
+            fits = F.col("size_bytes") < _MAX_CELL_BYTES
+            objects = objects.where(fits).withColumn("etag", F.md5("file_bytes")).unionByName(objects.where(~fits))
+        objects = objects.where(F.col("object_key").startswith(prefix))
+        return _FolderContents(objects, self.options, folder=folder, whole_bytes=self.whole_bytes)
+
+    def watched(self, mirror: str, prefix: str = "") -> Folder:
+        """The folder of `prefix`, for `arrivals`. `mirror` must last as long as the stream's checkpoint."""
+        location, key_prefix = self._folder_of(prefix)
+        return Folder(self.spark, location, mirror, key_prefix).refreshed()
+
+    def _folder_of(self, prefix: str) -> tuple[str, str]:
+        key_prefix = posixpath.join(posixpath.dirname(prefix), "")
+        return posixpath.join(self.root, key_prefix), key_prefix
+
+
+def open_store(
+    spark: SparkSession, location: str, options: ScanOptions = STANDARD, by_content: bool = False
+) -> ObjectStore:
     """The store at a location: packed objects if it ends in `.parquet`, else a folder of files."""
     if location.rstrip("/").endswith(".parquet"):
-        return PackedStore(spread(spark.read.schema(OBJECTS).parquet(location), "object_key"), options)
-    return FolderStore(spark, location, options=options)
-
-
-def _open_folders(address: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each folder among the entries with what it holds. Files pass through."""
-    system, root = fs.FileSystem.from_uri(address)
-    root = root.rstrip("/") + "/"
-    for batch in batches:
-        is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
-        yield batch.filter(~is_folder)
-        for folder in batch["object_key"].filter(is_folder).to_pylist():
-            selector = fs.FileSelector((root + folder).rstrip("/"), allow_not_found=True, recursive=recursive)
-            found = system.get_file_info(selector)
-            found = [entry for entry in found if entry.type in (fs.FileType.File, fs.FileType.Directory)]
-            columns = [
-                [entry.path.removeprefix(root) for entry in found],
-                [not entry.is_file for entry in found],
-                [entry.size for entry in found],
-                [entry.mtime_ns and entry.mtime_ns // 1000 for entry in found],
-            ]
-            yield pa.record_batch(columns, schema=batch.schema)
-
-
-# The functions above travel with their tasks, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+        return PackedStore(spark.read.schema(OBJECTS).parquet(location), options)
+    return FolderStore(spark, location, by_content, options=options)
+
+
+def arrivals(folder: Folder) -> DataFrame:
+    """The files that appear in a folder, whole, as a stream of objects. It does not notice a rewritten file."""
+    return _objects(folder, file_stream(folder.spark))
+
+
+def _objects(folder: Folder, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    reader = reader.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", True)
+    return _as_objects(folder.read(reader.load))
+
+
+def _as_objects(files: DataFrame) -> DataFrame:
+    etag = F.concat_ws("-", "size_bytes", F.unix_micros("modified_at"))
+    return files.withColumns({"etag": etag, "file_bytes": F.col("content")}).select(OBJECTS.names)
+
+
+def _chosen(files: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `wanted` among the files, chosen in the tasks that read them unless there are too many to broadcast.
+
+    New files tend to be close in name or in time, so the bounds of both go to the scan, which skips what lies outside.
+    """
+    key, micros = F.col("object_key"), F.unix_micros("modified_at")
+    count, *bounds = wanted.agg(F.count("*"), F.min(key), F.max(key), F.min(micros), F.max(micros)).first()
+    earliest, latest = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds[2:])
+    near = files.where(key.between(*map(F.lit, bounds[:2])) & F.col("modified_at").between(earliest, latest))
+    keys = wanted.select(key)
+    return near.join(F.broadcast(keys) if count <= MAX_BROADCAST_FILES else keys, "object_key", "left_semi")

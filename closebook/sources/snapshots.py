@@ -1,11 +1,14 @@
 """Reading the live feed's landed answers: JSON arrays with one record per stock."""
 
+from datetime import UTC, date, datetime, time
+
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from closebook.functions.dates import parse_iso_date, utc_day
 from closebook.functions.evaluation import built_once, let
+from closebook.sources.folders import Folder
 
 BAD_DATE = "bad_date"
 BAD_PAYLOAD = "bad_payload"
@@ -17,16 +20,16 @@ _BARE_NUMBER = r'("(?:price|change|volume)"\s*+:\s*+)(-?+(?:0|[1-9][0-9]*+)(?:\.
 
 
 def read_payload_files(
-    reader: DataFrameReader | DataStreamReader, path: str, provider: str, trade_date: str | None = None
+    reader: DataFrameReader | DataStreamReader, folder: Folder, provider: str, trade_date: str | None = None
 ) -> DataFrame:
     """Saved answers of the feed, one per file, as payloads that were captured when the files were last written.
 
     `reader` is a session's `read` or a `file_stream`. An answer carries no date. So `trade_date` labels them all, and
     without it each counts for its day of capture.
     """
-    return reader.text(path, wholetext=True, recursiveFileLookup=True).select(
-        F.xxhash64("_metadata.file_path").alias("payload_id"),
-        F.col("_metadata.file_modification_time").alias("captured_at"),
+    return folder.read(lambda path: reader.text(path, wholetext=True, recursiveFileLookup=True)).select(
+        F.xxhash64(F.lit(folder.location), "object_key").alias("payload_id"),
+        F.col("modified_at").alias("captured_at"),
         F.lit(trade_date).cast("string").alias("requested_date"),
         F.lit(provider).alias("provider"),
         F.col("value").alias("payload"),
@@ -39,6 +42,14 @@ def trade_date_of_payload() -> Column:
     return F.when(requested.isNull(), utc_day(F.col("captured_at"))).otherwise(parse_iso_date(requested))
 
 
+def is_payload_of(day: date) -> Column:
+    """True if `trade_date_of_payload` is `day`, in a form that lets a Parquet scan skip the other days unread."""
+    requested, captured = F.col("requested_date"), F.col("captured_at")
+    spellings = {f"{day.year:04}-{day.month:0{one}}-{day.day:0{other}}" for one in (1, 2) for other in (1, 2)}
+    first, last = (datetime.combine(day, moment, UTC) for moment in (time.min, time.max))
+    return requested.isin(sorted(spellings)) | (requested.isNull() & captured.between(first, last))
+
+
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Add `trade_date`, `records` and `problem`. An unusable payload has a `problem` and null `records`."""
     problem = F.when(F.col("trade_date").isNull(), BAD_DATE).when(F.col("records").isNull(), BAD_PAYLOAD)
@@ -55,8 +66,14 @@ def _records() -> Column:
     # Spark reads a bare number through a double. In quotes it keeps all its digits.
     exact = F.regexp_replace("payload", _BARE_NUMBER, '$1"$2"')
     # Spark also takes a lone object for an array and ignores whatever follows the first value. Neither gets through
-    # once the payload has to be the first of exactly two arrays.
-    pair = F.from_json(
-        F.concat(F.lit("["), exact, F.lit(",[]]")), f"array<array<{RECORD}>>", {"allowSingleQuotes": "false"}
-    )
-    return let(pair, lambda arrays: F.when((F.size(arrays) == 2) & F.forall(arrays[0], F.isnotnull), arrays[0]))
+    # once the payload has to be the first of exactly two arrays. The second holds the payload's own digest, so the
+    # payload cannot supply it.
+    end_mark = F.md5("payload")
+    wrapped = F.concat(F.lit("["), exact, F.lit(',[{"name":"'), end_mark, F.lit('"}]]'))
+    pair = F.from_json(wrapped, f"array<array<{RECORD}>>", {"allowSingleQuotes": "false"})
+
+    def first_if_whole(arrays: Column) -> Column:
+        is_whole = (F.size(arrays) == 2) & (F.get(F.get(arrays, 1), 0)["name"] == end_mark)
+        return F.when(is_whole & F.forall(F.get(arrays, 0), F.isnotnull), arrays[0])
+
+    return let(pair, first_if_whole)

@@ -24,7 +24,7 @@ _MOST_DAYS = {"year": 366, "month": 31, "day": 1}
 
 def grain_for(size_bytes: int) -> Grain:
     """A grain that suits a few years of data of this size: no tiny files when small, no vast rewrites when large."""
-    return "year" if size_bytes < 1024**3 else "month" if size_bytes < 1024**4 else "day"
+    return "year" if size_bytes < 256 * 1024**2 else "month" if size_bytes < 8 * 1024**3 else "day"
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,7 @@ class _State:
     folders: dict[str, str | None] = field(default_factory=dict)
     adopted: str | None = None
     notes: dict[str, Any] = field(default_factory=dict)
+    view: str | None = None
 
     @property
     def period(self) -> Column:
@@ -67,7 +68,7 @@ class DatedTable(Published):
     """A table of `schema`, which includes `trade_date`. `grain` applies when it is first published and then stays."""
 
     schema: StructType
-    grain: Grain = "month"
+    grain: Grain = "day"
 
     def create(self, adopt: str | None = None) -> bool:
         """Create the table unless it exists, and tell whether it was created.
@@ -84,9 +85,22 @@ class DatedTable(Published):
         self._publish(1, asdict(state))
         return True
 
+    def expose(self, view: str) -> None:
+        """Name the table in Spark's catalog, as a view of exactly the current rows that every later write redefines."""
+        self.create()
+        version = self.version()
+        state = self._state(version)
+        if state.view != view:
+            self._publish(version + 1, asdict(state := replace(state, view=view)))
+        self._define_view(state)
+
+    def period(self) -> Column:
+        """The name of a row's period."""
+        return self._state().period
+
     def periods_of(self, rows: DataFrame) -> list[str]:
         """The periods that `rows` fall in. The calendar bounds their number."""
-        periods = [period for (period,) in rows.select(self._state().period).distinct().collect()]
+        periods = [period for (period,) in rows.select(self.period()).distinct().collect()]
         if None in periods:
             raise ValueError("A row without a trade date belongs to no period")
         return sorted(periods)
@@ -118,7 +132,26 @@ class DatedTable(Published):
         if strays := written.keys() - replaced:
             raise ValueError(f"Rows fall outside the periods being rewritten: {sorted(strays)}")
         kept = {period: old for period, old in state.folders.items() if period not in replaced}
-        self._publish(version + 1, asdict(replace(state, folders=kept | written, notes=change.notes)))
+        state = replace(state, folders=kept | written, notes=change.notes)
+        self._publish(version + 1, asdict(state))
+        if state.view:
+            self._define_view(state)
+
+    def _define_view(self, state: _State) -> None:
+        """The view is plain SQL over Parquet folders, so reading it needs nothing of this library."""
+
+        def rows_in(pattern: str) -> str:
+            return f"SELECT {', '.join(self.schema.names)} FROM parquet.`{pattern.replace('`', '``')}`"
+
+        typed = ", ".join(f"CAST(NULL AS {column.dataType.simpleString()}) AS {column.name}" for column in self.schema)
+        parts = [f"SELECT {typed} WHERE false"]
+        if folders := ",".join(filter(None, state.folders.values())):
+            root = filesystem.as_pattern(filesystem.qualified(self.spark, self.root))
+            parts.append(rows_in(f"{root}/{{{folders}}}"))
+        if served := ", ".join(f"'{period}'" for period, folder in state.folders.items() if not folder):
+            period = f"left(CAST(trade_date AS STRING), {_NAME_LENGTH[state.grain]})"
+            parts.append(f"{rows_in(filesystem.as_pattern(state.adopted))} WHERE {period} IN ({served})")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {state.view} AS {' UNION ALL '.join(parts)}")
 
     def _state(self, version: int | None = None) -> _State:
         content = self._content(self.version() if version is None else version)

@@ -3,8 +3,11 @@
 Only "not found" is ever read as absence. Any other failure, such as a denied or timed-out request, is raised.
 """
 
+import re
 import uuid
+from collections.abc import Iterator
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -24,6 +27,57 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def path_part(spark: SparkSession, location: str) -> str:
+    """The absolute path, without the file system's scheme and host."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toUri().getPath()
+
+
+def as_pattern(location: str) -> str:
+    """The pattern that matches just this location. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
+def files_below(spark: SparkSession, location: str) -> Iterator[tuple[str, JavaObject]]:
+    """The relative path and the Hadoop status of every file at or below a location, one folder at a time."""
+    system, path = _locate(spark, location)
+    folders = [("", path)]
+    while folders:
+        prefix, folder = folders.pop()
+        for status in system.listStatus(folder):
+            child = status.getPath()
+            if status.isDirectory():
+                folders.append((f"{prefix}{child.getName()}/", child))
+            else:
+                yield prefix + child.getName(), status
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    system, path = _locate(spark, folder)
+    system.mkdirs(path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. Raises `FileExistsError` rather than replace anything."""
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise FileExistsError(f"Could not move {source} to {target}")
+
+
+def copy_if_absent(spark: SparkSession, status: JavaObject, target: str) -> None:
+    """Make a copy of a listed file, with its modification time, appear whole at `target`, unless one is there."""
+    system, path = _locate(spark, target)
+    if system.exists(path):
+        return
+    settings, source = spark._jsc.hadoopConfiguration(), status.getPath()
+    draft = path.getParent().suffix(f"/.{uuid.uuid4().hex}.draft")
+    files = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    files.copy(source.getFileSystem(settings), source, system, draft, False, settings)
+    system.setTimes(draft, status.getModificationTime(), -1)
+    move(spark, draft.toString(), target)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's direct children."""
     system, path = _locate(spark, folder)

@@ -8,8 +8,9 @@ from pyspark.sql.types import StructType
 
 from closebook.schema import ARCHIVE, TRADING
 from closebook.session import scratch_folder
+from closebook.storage import filesystem
 from closebook.storage.dated_table import DatedTable, Grain
-from closebook.storage.published import PublishedFolder
+from closebook.storage.published import Published, PublishedFolder
 
 log = logging.getLogger(__name__)
 
@@ -18,16 +19,16 @@ log = logging.getLogger(__name__)
 class Warehouse:
     """The archive, the manifest and the fact table under one `root`, with the jobs' quarantine and reports.
 
-    `grain` is the period by which new tables are split. A merge rewrites whole periods, so choose "day" once a month
-    of data is more than a daily job should rewrite.
+    `grain` is the period by which new tables are split. A merge rewrites the periods that it changes, so a coarser
+    grain only suits a table so small that its daily files would be tiny.
     """
 
     spark: SparkSession
     root: str
-    grain: Grain = "month"
+    grain: Grain = "day"
 
     @classmethod
-    def fresh(cls, spark: SparkSession, purpose: str, grain: Grain = "month") -> "Warehouse":
+    def fresh(cls, spark: SparkSession, purpose: str, grain: Grain = "day") -> "Warehouse":
         """An empty warehouse in the session's shared folder."""
         return cls(spark, scratch_folder(spark, purpose), grain)
 
@@ -49,6 +50,12 @@ class Warehouse:
     def table(self, name: str, schema: StructType) -> DatedTable:
         return DatedTable(self.spark, f"{self.root}/{name}", schema, self.grain)
 
+    def superseded(self) -> list[str]:
+        """The folders of all tables and reports that no current version uses. Remove them only while no job runs."""
+        parents = [folder for folder in (self.root, f"{self.root}/reports") if filesystem.exists(self.spark, folder)]
+        roots = [f"{parent}/{name}" for parent in parents for name in sorted(filesystem.names_in(self.spark, parent))]
+        return [folder for root in roots for folder in Published(self.spark, root).superseded()]
+
     def stream_checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
 

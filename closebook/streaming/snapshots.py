@@ -4,17 +4,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StructType, TimestampType
+from pyspark.sql.types import BooleanType
 
 from closebook.operators import cleaning
-from closebook.operators.dedupe import CAPTURE_ORDER, best_known, from_both_feeds, last_written
-from closebook.operators.merge import PROVISIONAL
+from closebook.operators.dedupe import best_known, from_both_feeds
 from closebook.operators.quotes import inspect_snapshots, valid_records
-from closebook.plans.ingest import report_snapshots
-from closebook.plans.table import merge_rows
+from closebook.plans.ingest import CAPTURE, merge_captures, report_snapshots
 from closebook.reports.codes import unknown_code_sightings
 from closebook.reports.feed import feed_health
-from closebook.schema import ARCHIVE, FEED_MEASURES, KEY, struct_of
+from closebook.schema import ARCHIVE, struct_of
 from closebook.session import run_together, staging, with_setting
 from closebook.storage.dated_table import DatedTable
 from closebook.storage.warehouse import Warehouse
@@ -23,34 +21,17 @@ from closebook.streaming.batches import fold, start
 FEED_HEALTH = "feed_health"
 WATCH_LIST = "watch_list"
 
-_CAPTURE = struct_of(captured_at=TimestampType(), payload_id=LongType(), record_no=IntegerType())
-_LAST_CAPTURES = struct_of(StructType([ARCHIVE[name] for name in (*KEY, *FEED_MEASURES, "source_file")]), _CAPTURE)
-_BEST_KNOWN = struct_of(ARCHIVE, _CAPTURE, from_feed=BooleanType())
+_BEST_KNOWN = struct_of(ARCHIVE, CAPTURE, from_feed=BooleanType())
 
 
 def merge_snapshots(warehouse: Warehouse, payloads: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Merge a stream of payloads into the fact table as provisional rows.
-
-    The fact table does not say when a quote was captured. A table of each key's last capture does, so that a payload
-    that lands late cannot displace a newer quote.
-    """
-    last_captures = warehouse.table("last_captures", _LAST_CAPTURES)
-
-    def latest(stored: DataFrame, captures: DataFrame) -> DataFrame:
-        return last_written(stored.unionByName(captures), CAPTURE_ORDER)
-
-    def update_table(captures: DataFrame, earlier: DataFrame) -> None:
-        standing = latest(earlier.join(captures.select(KEY).distinct(), KEY, "left_semi"), captures)
-        merge_rows(warehouse, PROVISIONAL, standing, warehouse.trading.periods_of(captures))
+    """Merge a stream of payloads into the fact table as provisional rows. A late one never displaces a newer quote."""
 
     def apply_batch(batch: DataFrame) -> None:
         with staging(batch, "batch") as records:
-            captures = cleaning.accepted(records).select(_LAST_CAPTURES.names)
-            periods = last_captures.periods_of(captures)
             run_together(
                 batch.sparkSession,
-                partial(update_table, captures, last_captures.read(periods)),
-                partial(fold, last_captures, captures, periods, latest),
+                partial(merge_captures, warehouse, cleaning.accepted(records)),
                 partial(report_snapshots, warehouse, records),
             )
 

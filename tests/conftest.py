@@ -32,7 +32,7 @@ def data_root() -> Path:
 
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    return Warehouse(spark, str(tmp_path / "warehouse"), "month")
 
 
 @pytest.fixture(scope="session")

@@ -205,6 +205,22 @@ def consolidated(archived: list[dict], incoming: list[dict]) -> list[dict]:
     return sorted(best.values(), key=key_of)
 
 
+def after_runs(archive: list[dict], manifest: list[dict], *stores: list[dict]) -> tuple[list[dict], list[dict]]:
+    """The archive and the manifest after consolidating two states of the store on consecutive days."""
+    entries = {entry["object_key"]: entry for entry in manifest}
+    for files, run_time in zip(stores, ("2026-12-31T00:00:00", "2027-01-01T00:00:00")):
+        taken = [
+            (file, file_rows(file)) for file in pending(files, [*entries.values()]) if opened(file)[0] == "accepted"
+        ]
+        archive = consolidated(archive, [row for _, rows in taken for row in rows])
+        for file, rows in taken:
+            noted = {
+                "etag": file["etag"].strip('"'), "row_count": len(set(map(key_of, rows))), "processed_at": run_time
+            }
+            entries[file["object_key"]] = {"object_key": file["object_key"], **noted}
+    return archive, [*entries.values()]
+
+
 def is_provisional(row: dict) -> bool:
     return (row["source_file"] or "").startswith("api:")
 

@@ -37,6 +37,8 @@ def test_the_jobs_in_turn(spark, warehouse, tmp_path, capsys):
     assert "1020.0000" in run("publish", "--url", embedded_database_url(spark))
     assert dict(tuples(warehouse.trading.read(), "share_code", VALUE)) == {"AA": 1000, "BB": 20, "CC": 6}
     assert tuples(warehouse.report("unknown_feed_codes"), "share_code") == [("CC",)]
+    assert "20.0000" in run("query", "stock_history", "--code", "BB")
+    assert "/daily_trading/data/" in run("superseded")
 
     main(["reconcile", "--source", str(folder.parent), "--store", str(tmp_path / "store")])
     assert capsys.readouterr().out.count("skip") == 2
@@ -53,8 +55,9 @@ def test_streams_can_watch_raw_files(warehouse, tmp_path):
     exports, answers = tmp_path / "a store" / "historical", tmp_path / "answers"
     exports.mkdir(parents=True)
     answers.mkdir()
+    names = ["A +.csv", "_b.csv", "é %20.csv"]
     for number, saved_at in enumerate((NOON, NOON - timedelta(days=400), NOON - timedelta(days=800))):
-        export, answer = exports / f"é {number}%20.csv", answers / f"{number}.json"
+        export, answer = exports / names[number], answers / f"{names[number]}.json"
         export.write_bytes(csv_bytes([SHORT_HEADER, ["05/01/2024", f"S{number}", 1]]))
         answer.write_text(json.dumps([{"name": "AA"}]))
         for path in (export, answer):
@@ -62,7 +65,7 @@ def test_streams_can_watch_raw_files(warehouse, tmp_path):
         main(["stream", "archive-files", "--warehouse", warehouse.root, "--raw-files", str(exports.parent)])
         main(["stream", "monitor-feed", "--warehouse", warehouse.root, "--raw-files", str(answers)])
     sources = sorted(tuples(warehouse.archive.read(), "source_file"))
-    assert sources == [(f"historical/é {number}%20.csv",) for number in range(3)]
+    assert sources == [(f"historical/{name}",) for name in names]
     assert tuples(warehouse.report(FEED_HEALTH), "mapped") == [(1,)] * 3
 
 

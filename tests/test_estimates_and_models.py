@@ -127,6 +127,43 @@ def test_slipped_figures_are_found_on_held_out_days(spark):
     assert sum(slipped[line_no] == measure for line_no, measure in hits) >= 0.95 * len(hits)
 
 
+def test_no_figure_goes_unjudged_in_silence(spark):
+    usual = {CLOSE: 10, VOLUME: 1000}
+    history = [stored(day, "AA", 10_000 + day, trade_date=date(2024, 1, day), **usual) for day in range(1, 20)]
+    cases = [
+        ("AA", "9,000,000,000", {CLOSE: "10"}, (VALUE, "suspect")),
+        ("AA", "9,000,000,000", {VOLUME: "0"}, (VALUE, "suspect")),
+        ("AA", "10000", {CLOSE: "0", VOLUME: "1000"}, (CLOSE, "impossible")),
+        ("AA", "10000", {CLOSE: "-10", VOLUME: "1000"}, (CLOSE, "impossible")),
+        ("AA", "9,000,000", {CLOSE: "10", VOLUME: "900,000"}, None),
+        ("NEW", "5000", {CLOSE: "5", "opening_price": "5", VOLUME: "10"}, (VALUE, "suspect")),
+        ("NEW", "50", {CLOSE: "5", VOLUME: "10"}, None),
+        ("NEW", "50", {}, (VALUE, "unjudged")),
+    ]
+    lines = [line(number, code, value, **cells) for number, (code, value, cells, _) in enumerate(cases)]
+    found = anomalies.suspect_lines(
+        frame(spark, EXPORT_LINES, lines), anomalies.learn_norms(frame(spark, TRADING, history))
+    )
+    expected = [(number, *case[-1]) for number, case in enumerate(cases) if case[-1]]
+    assert sorted(tuples(found, "line_no", "measure", "verdict")) == expected
+
+
+def test_slips_planted_in_the_sample_s_own_lines_are_found(spark, sample):
+    landing = Landing(spark, str(sample))
+    rows = {tuple(map(row.get, LINE_ID)): (row, plain.export_row(row)) for row in plain.landed(sample, "export_rows")}
+    traded = [(row, typed) for row, typed in rows.values() if typed and typed[VALUE] and typed[VOLUME] and typed[CLOSE]]
+    # Each line gets one slip that is made up for the test.
+    slips = [(VALUE, 100, {}), (CLOSE, 10, {}), (CLOSE, -1, {}), (VOLUME, 1000, {}), (VALUE, 10**6, {VOLUME: None})]
+    planted = [
+        {**row, measure: str(typed[measure] * factor), **blanks}
+        for (row, typed), (measure, factor, blanks) in zip(traded, slips * len(traded))
+    ]
+    found = anomalies.suspect_lines(
+        frame(spark, EXPORT_LINES, planted), anomalies.learn_norms(landing.read("daily_trading"))
+    )
+    assert found.where("verdict != 'unjudged'").count() >= 0.95 * len(planted)
+
+
 def test_few_sample_lines_are_suspect(spark, sample):
     suspects = bag(exports.learned_quote_anomalies(spark, str(sample)), *LINE_ID)
     assert set(suspects.values()) == {1}

@@ -105,6 +105,11 @@ def test_the_estimate_is_rounded_once(spark):
         ("+.5E1", "7."): Decimal(35),
         ("1e-20", "5e15"): Decimal("0.0001"),
         ("1." + "0" * 40, "2." + "0" * 40): Decimal(2),
+        ("0.00004999999999999999999999", "1.00000000000000000000"): Decimal(0),
+        ("0.0000" + "4" + "9" * 60, "1." + "0" * 70 + "1"): Decimal(0),
+        ("-0.0000" + "4" + "9" * 60, "1." + "0" * 50 + "1"): Decimal("-0.0001"),
+        ("3." + "3" * 45, "-" + "9" * 45 + "e-40"): Decimal("-333333.3333"),
+        ("0", "9" * 50 + "e99"): Decimal(0),
         ("10000000", "1000000000"): None,
         ("1", None): None,
         ("1,000", "1"): None,

@@ -2,25 +2,33 @@
 
 import json
 import math
+import os
 from datetime import UTC, date, datetime
+from hashlib import md5
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from closebook.operators import repair
 from closebook.operators.constraints import ConstraintViolation
-from closebook.plans.consolidate import EarlierRuns, FileCounts, consolidate, rebuild
+from closebook.plans.consolidate import EarlierRuns, FileCounts, consolidate, rebuild, take_over
 from closebook.plans.ingest import IngestReport, ingest_all, ingest_day
 from closebook.plans.load import load_archive
 from closebook.plans.refresh import refresh
 from closebook.plans.repair import repair_table
+from closebook.plans.serve import serve
 from closebook.plans.table import MergeCounts, insert_rows, set_up_table
 from closebook.schema import KNOWN_CODES, MEASURES, PAYLOADS, TRADING, VALUE
+from closebook.sources.archive_csv import CsvArchive
+from closebook.sources.landing import Landing
 from closebook.sources.manifest import read_manifest
 from closebook.sources.object_store import FolderStore
 from closebook.storage import filesystem
 from closebook.storage.warehouse import Warehouse
-from tests.builders import NOON, SHORT_HEADER, csv_bytes, frame, payload, stored
+from closebook.streaming.snapshots import merge_snapshots
+from tests.builders import DAY, NOON, SHORT_HEADER, csv_bytes, frame, land, payload, stored
 from tests.compare import bag, tuples
 
 LATER = datetime(2024, 2, 1, tzinfo=UTC)
@@ -35,7 +43,7 @@ def exports(tmp_path):
 
 @pytest.fixture
 def store(spark, exports):
-    return FolderStore(spark, str(exports.parent), parallel_levels=0)
+    return FolderStore(spark, str(exports.parent))
 
 
 def export(**values):
@@ -51,6 +59,10 @@ def values(table):
     return dict(tuples(table.read(), "share_code", VALUE))
 
 
+def files_in(folder):
+    return set(Path(folder).rglob("*"))
+
+
 def stop_before_publishing(monkeypatch, name):
     """Make the next publication of the warehouse's `name` fail, once."""
     create_text = filesystem.create_text
@@ -73,7 +85,9 @@ def test_consolidation_takes_only_what_is_new(spark, warehouse, store, exports):
     assert tuples(warehouse.quarantined("export_records"), VALUE, "reason") == [("1e16", "large_measure")]
     assert tuples(warehouse.quarantined("overlong_rows"), "overlong_row") == [("1,2,3,4",)]
 
-    assert consolidate(warehouse, store).files == FileCounts(2, 1, 0, 1, 0)
+    written = files_in(warehouse.root)
+    assert consolidate(warehouse, store, known_codes=known).files == FileCounts(2, 1, 0, 1, 0)
+    assert files_in(warehouse.root) == written
     assert (warehouse.archive.version(), warehouse.manifest.version()) == (1, 1)
     assert tuples(warehouse.quarantined("export_files"), "status") == [("unreadable",)]
 
@@ -85,6 +99,44 @@ def test_consolidation_takes_only_what_is_new(spark, warehouse, store, exports):
 
     rebuild(warehouse, store)
     assert values(warehouse.archive) == {"AA": 200, "CC": 3}
+    with pytest.raises(FileNotFoundError, match="no usable export"):
+        rebuild(warehouse, store, "mistyped/")
+    assert len(values(warehouse.archive)) == read_manifest(warehouse.manifest).count() == 2
+    rebuild(warehouse, store, "mistyped/", allow_empty=True)
+    assert values(warehouse.archive) == {}
+
+
+def test_a_content_fingerprint_sees_edits_and_ignores_rewrites(spark, warehouse, exports):
+    store = FolderStore(spark, str(exports.parent), by_content=True)
+    for run, (value, counts) in enumerate([(1, FileCounts(2, 0, 2, 0, 2)), (2, FileCounts(2, 1, 1, 0, 1))]):
+        for name, content, seconds in (("_edited.csv", export(AA=value), 9), ("same.csv", export(BB=1), 9 + run)):
+            (exports / name).write_bytes(content)
+            os.utime(exports / name, (seconds, seconds))
+        assert consolidate(warehouse, store).files == counts
+    assert values(warehouse.archive) == {"AA": 2, "BB": 1}
+    assert (md5(export(AA=2)).hexdigest(),) in tuples(read_manifest(warehouse.manifest), "etag")
+
+
+def test_a_csv_archive_keeps_its_path_and_survives_a_stop_between_its_moves(
+    spark, warehouse, store, exports, monkeypatch
+):
+    path, move = exports / "complete_data.csv", filesystem.move
+    path.write_bytes(text_archive(("AA", "2.0"), ("OLD", "1.0")))
+    (exports / "a.csv").write_bytes(export(AA=5))
+
+    def move_once(*arguments):
+        move(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(filesystem, "move", move_once)
+        consolidate(warehouse, store, csv_archive=str(path))
+    assert not path.exists() and not warehouse.manifest.exists()
+    consolidate(warehouse, store, csv_archive=str(path))
+    assert tuples(CsvArchive(spark, str(path)).read(), "share_code", VALUE) == [("AA", 5), ("OLD", 1)]
+    written = files_in(exports)
+    assert tuples(consolidate(warehouse, store, csv_archive=str(path)).summary, "total_rows") == [(2,)]
+    assert files_in(exports) == written
 
 
 def test_consolidation_recovers_from_a_stop_between_its_two_writes(warehouse, store, exports, monkeypatch):
@@ -123,7 +175,9 @@ def test_consolidation_carries_on_from_a_text_archive(warehouse, store, exports)
     (exports / "complete_data.csv").write_bytes(text_archive(("AA", "2.0"), ("bb*", "nan"), ("", "1.0")))
     entry = {"etag": "x", "rows": 2, "processed_at": "2023-01-01T00:00:00"}
     (exports / ".processed_manifest.json").write_text(json.dumps({"old.csv": entry}, indent=2))
-    summary = consolidate(warehouse, store, earlier=EarlierRuns.found_in(store)).summary
+    earlier = EarlierRuns.found_in(store)
+    assert take_over(warehouse, earlier) and not take_over(warehouse, earlier)
+    summary = consolidate(warehouse, store).summary
     assert tuples(summary, "stored_rows", "incoming_rows", "duplicates_removed", "total_rows") == [(2, 1, 1, 2)]
     assert tuples(warehouse.quarantined("text_archive"), VALUE, "reason") == [("1.0", "no_code")]
     assert values(warehouse.archive) == {"AA": 5, "bb*": None}
@@ -180,6 +234,59 @@ def test_the_load_overwrites_with_the_last_line_and_can_be_repeated(spark, wareh
     assert bag(warehouse.trading.read()) == bag(loaded)
 
 
+def test_a_csv_archive_is_loaded_by_header_name_and_by_its_quotes(warehouse, tmp_path):
+    header = f"share_code,date,{VALUE},source_file\n"
+    lines = '"AA\n",05/01/2024,7,"a, ""b"".csv"\nBB,05/01/2024,1,234.5,y.csv\nCC,05/01/2024,3,nan\nDD,05/01/2024\n'
+    (tmp_path / "archive.csv").write_text(header + lines)
+    load_archive(warehouse, str(tmp_path / "archive.csv"))
+    loaded = sorted(tuples(warehouse.trading.read(), "share_code", VALUE, "source_file"))
+    assert loaded == [("AA", 7, 'a, "b".csv'), ("CC", 3, "nan"), ("DD", None, None)]
+    assert tuples(warehouse.quarantined("overlong_archive_lines"), "overlong_row") == [("BB,05/01/2024,1,234.5,y.csv",)]
+
+
+def test_plain_sql_sees_exactly_the_current_rows(spark, warehouse, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        serve(spark, warehouse.root, "yearly_summary")
+    rows = [stored(1, "AA", 1, "api:old"), stored(2, "AA", 2, trade_date=date(2023, 5, 5))]
+    frame(spark, TRADING, rows).write.parquet(str(tmp_path / "dump"))
+    warehouse.trading.create(adopt=str(tmp_path / "dump"))
+    warehouse.trading.expose("served_rows")
+    for number, day in enumerate(["2024-1-5", "2024-1-5", "2024-2-1"]):
+        quote = payload(number, [{"name": "AA", "price": number, "volume": 10}], requested_date=day)
+        ingest_all(warehouse, frame(spark, PAYLOADS, [quote]))
+        seen = spark.sql("SELECT * FROM served_rows")
+        assert seen.schema.simpleString() == TRADING.simpleString() and bag(seen) == bag(warehouse.trading.read())
+    assert spark.read.parquet(*warehouse.trading.read(["2024-02"]).inputFiles()).columns == TRADING.names
+    assert tuples(serve(spark, "served_rows", "yearly_summary"), "yr", "value") == [(2023, 2), (2024, 30)]
+    assert tuples(serve(spark, warehouse.root, "date_range_slice", first=DAY, last=DAY), "id", VALUE) == [(1, 10)]
+
+
+def test_quotes_rewrite_only_the_days_that_they_change(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    rows = [stored(day, "AA", trade_date=date(2024, 1, day)) for day in (4, 5, 6)]
+    set_up_table(warehouse, frame(spark, TRADING, rows))
+    before, blocked = files_in(warehouse.trading.root), payload(1, [{"name": "AA"}])
+    assert ingest_all(warehouse, frame(spark, PAYLOADS, [blocked])).merged == MergeCounts(blocked=1)
+    assert files_in(warehouse.trading.root) == before
+
+    landed = frame(spark, PAYLOADS, [blocked, payload(2, [{"name": "BB"}], requested_date="2024-1-6")])
+    assert ingest_all(warehouse, landed).merged == MergeCounts(inserted=1, blocked=1)
+    added = files_in(warehouse.trading.root) - before
+    assert {file.parent.name for file in added if file.suffix == ".parquet"} == {"period=2024-01-06"}
+
+
+def test_a_late_streamed_payload_does_not_displace_an_ingested_quote(spark, warehouse, tmp_path):
+    def quote(number, price, captured_at):
+        return payload(
+            number, [{"name": "AA", "price": price, "volume": 1}], captured_at=captured_at, requested_date=str(DAY)
+        )
+
+    ingest_day(warehouse, frame(spark, PAYLOADS, [quote(1, 2, LATER)]), DAY)
+    land(tmp_path, "snapshot_payloads", [quote(2, 1, NOON)])
+    merge_snapshots(warehouse, Landing(spark, str(tmp_path)).stream("snapshot_payloads")).awaitTermination()
+    assert values(warehouse.trading) == {"AA": 2}
+
+
 def test_a_key_that_adopted_files_repeat_is_updated_in_all_its_rows(spark, warehouse, tmp_path):
     frame(spark, TRADING, [stored(1, "AA", 1), stored(2, "AA", 2)]).write.parquet(str(tmp_path / "dump"))
     warehouse.trading.create(adopt=str(tmp_path / "dump"))
@@ -253,7 +360,7 @@ def test_the_repair_keeps_one_survivor(spark, warehouse, rows, survivor):
 
 def test_a_repair_that_would_repeat_a_key_is_not_published(spark, warehouse, monkeypatch):
     set_up_table(warehouse, frame(spark, TRADING, [stored(1, "aa")]))
-    monkeypatch.setattr("closebook.operators.repair.repair_codes", lambda table: table.unionByName(table))
+    monkeypatch.setattr(repair, "repair_codes", lambda table, _period: table.unionByName(table))
     with pytest.raises(ConstraintViolation):
         repair_table(warehouse)
     assert tuples(warehouse.trading.read(), "share_code") == [("aa",)]

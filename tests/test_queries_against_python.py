@@ -2,8 +2,10 @@
 
 from collections import Counter, defaultdict
 
+import pytest
+
 from closebook.queries import RUN_TIME, exports, files, jobs, streams
-from closebook.schema import ARCHIVE, CELLS, EXPORT_HEADERS, LINE_ID, MANIFEST, TRADING, VALUE, VOLUME
+from closebook.schema import ARCHIVE, CELLS, CLOSE, EXPORT_HEADERS, LINE_ID, MANIFEST, TRADING, VALUE, VOLUME
 from tests import plain
 from tests.compare import assert_same_rows, tuples
 
@@ -144,6 +146,47 @@ def test_refresh_end_to_end(spark, folder):
     assert tuples(jobs.refresh_end_to_end(spark, str(folder))) == list(map(summary, years))
 
 
+@pytest.fixture
+def small(data_root):
+    return data_root / "sf0.001"
+
+
+def test_consolidate_two_runs(spark, sample):
+    stores = [plain.landed(sample, name) for name in ("export_files", "later_export_files")]
+    archive, manifest = plain.after_runs(archived_rows(sample), plain.landed(sample, "manifest_entries"), *stores)
+    result = jobs.consolidate_two_runs(spark, str(sample))
+    assert_same_rows(tuples(result.where("dataset = 'archive'"), *ARCHIVE.names), picked(archive, ARCHIVE.names))
+    entries = tuples(result.where("dataset = 'manifest'"), "entry_key", *MANIFEST.names[1:])
+    assert_same_rows(entries, picked(manifest, MANIFEST.names))
+
+
+def test_serve_stored_table(spark, awkward):
+    table = plain.upserted(
+        plain.landed(awkward, "daily_trading"), plain.archive_rows(plain.landed(awkward, "archive_rows")), RUN_TIME
+    )
+    table = plain.upserted(table, plain.feed_rows(plain.landed(awkward, "snapshot_payloads")), RUN_TIME, guarded=True)
+    groups = defaultdict(list)
+    for row in sorted(table, key=plain.key_of):
+        groups[row["trade_date"].year, row["share_code"]].append(row)
+
+    def figures(rows):
+        sums = ([row[name] for row in rows if row[name] is not None] for name in (VOLUME, VALUE))
+        ends = rows[0]["trade_date"], rows[-1]["trade_date"], rows[-1][CLOSE]
+        return len(rows), sum(map(plain.is_provisional, rows)), *ends, *(
+            sum(filled) if filled else None for filled in sums
+        )
+
+    expected = [(*key, *figures(rows)) for key, rows in groups.items()]
+    assert_same_rows(tuples(jobs.serve_stored_table(spark, str(awkward))), expected)
+
+
+def test_the_database_equals_the_fact_table_after_an_ingest_and_after_a_repair(spark, small):
+    table, quotes = plain.landed(small, "daily_trading"), plain.feed_rows(plain.landed(small, "snapshot_payloads"))
+    ingested = plain.upserted(table, quotes, RUN_TIME, guarded=True)
+    assert_same_fact_rows(jobs.ingest_quotes_into_database(spark, str(small)), ingested, small)
+    assert_same_fact_rows(jobs.repair_codes_in_database(spark, str(small)), plain.repaired(table), small)
+
+
 def test_unknown_code_suggestions(spark, folder):
     known = {row["share_code"] for row in plain.landed(folder, "known_codes")}
     lines = set(picked(plain.landed(folder, "export_rows"), ["share_code", *LINE_ID]))

@@ -3,11 +3,13 @@
 import random
 import re
 from contextlib import redirect_stdout
+from datetime import date
 from io import StringIO
 
 import pytest
+from pyspark.sql import functions as F
 
-from closebook.operators import components, similar_codes
+from closebook.operators import components, repair, similar_codes
 from closebook.operators.merge import with_new_ids
 from closebook.operators.quotes import valid_records
 from closebook.operators.revisions import quote_revisions
@@ -18,8 +20,9 @@ from closebook.reports.codes import unknown_export_codes
 from closebook.reports.market import rolling_trend
 from closebook.reports.table_audits import stale_quotes
 from closebook.schema import KEY, KNOWN_CODES
-from closebook.session import with_setting
+from closebook.session import staged, with_setting
 from closebook.sources.landing import Landing
+from closebook.sources.snapshots import is_payload_of
 from tests.builders import frame
 from tests.compare import bag, tuples
 
@@ -99,6 +102,26 @@ def test_new_ids_do_not_depend_on_partitioning(spark, sample):
     assert numbered.where("id > 100").select("id").distinct().count() == keys.count()
 
 
+def test_wanted_files_are_chosen_before_any_content_is_shuffled(spark, sample):
+    store = Landing(spark, str(sample)).store()
+    wanted = staged(store.listing("historical/").orderBy("object_key").limit(2), "wanted")
+    with with_setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        plan = plan_of(store.contents().scan(wanted))
+    below_the_join = plan.split("\n\n")[0].partition("BroadcastHashJoin LeftSemi")[2]
+    assert "Scan parquet" in below_the_join and not re.search(r"\bExchange", below_the_join)
+    assert "LessThanOrEqual(object_key," in plan and "GreaterThanOrEqual(modified_at," in plan
+
+
+def test_a_day_s_payloads_are_chosen_by_the_scan(spark, sample):
+    plan = plan_of(Landing(spark, str(sample)).read("snapshot_payloads").where(is_payload_of(date(2024, 1, 5))))
+    assert re.search(r"PushedFilters: .*In\(requested_date.*GreaterThanOrEqual\(captured_at", plan)
+
+
+def test_the_repair_shuffles_its_rows_once(spark, sample):
+    repaired = repair.repair_codes(Landing(spark, str(sample)).read("daily_trading"), F.year("trade_date"))
+    assert plan_of(repaired, "simple").count("Exchange") == 1
+
+
 def test_lookups_push_their_filters_to_parquet(spark, sample):
     assert "EqualTo(share_code,VELQOR)" in plan_of(table.stock_history(spark, str(sample)))
     assert "GreaterThanOrEqual(trade_date,2025-10-01)" in plan_of(table.date_range_slice(spark, str(sample)))
@@ -107,7 +130,8 @@ def test_lookups_push_their_filters_to_parquet(spark, sample):
 @pytest.mark.parametrize(
     "query", [files.list_export_files, files.detect_changed_files, files.reconcile_inventories, files.orphaned_sources]
 )
-def test_listings_read_no_content(spark, sample, query):
+def test_listings_read_no_content(spark, sample, query, monkeypatch):
+    monkeypatch.setattr(files, "staged", lambda rows, _purpose: rows)
     assert "file_bytes" not in plan_of(query(spark, str(sample)))
 
 

@@ -1,6 +1,7 @@
 """Reading and writing the formats at the edges. Every file here is made up, and the damaged ones on purpose."""
 
 import json
+import random
 from datetime import date
 from decimal import Decimal
 from itertools import product
@@ -11,14 +12,14 @@ from pyspark.sql import functions as F
 
 from closebook.operators.quotes import latest_trade_date, valid_records
 from closebook.schema import CLOSE, KEY, MANIFEST, OBJECTS, PAYLOADS, TRADING, VALUE, VOLUME
-from closebook.session import staged
+from closebook.session import staged, with_setting
 from closebook.sources import export_files
-from closebook.sources.archive_csv import read_archive_csv, read_archive_text, write_archive_csv
+from closebook.sources.archive_csv import CsvArchive
+from closebook.sources.folders import Folder
 from closebook.sources.manifest import parse_manifest, read_manifest, write_manifest
 from closebook.sources.object_store import FolderStore
 from closebook.sources.snapshots import parse_payloads, read_payload_files
 from closebook.sources.workbooks import sheet_as_csv
-from closebook.storage.published import PublishedFolder
 from tests.builders import (
     DAY,
     SHORT_HEADER,
@@ -104,13 +105,13 @@ def test_a_workbook_that_breaks_halfway_gives_nothing(damage):
 
 
 def test_a_folder_store_hides_no_file(spark, tmp_path):
-    root = tmp_path / "a b%20"
-    contents = {"h/_a.csv": b"1", "h/empty.csv": b"", "h/1/2/3/4/é +%20[x]:.gz": b"22", "h/.a": b"3", "here.csv": b"4"}
+    root = tmp_path / "a b%20[1]"
+    contents = {"h/_a.csv": b"1", "h/empty.csv": b"", "h/1/_2/3/é +%20[x].gz": b"22", "h/.a": b"3", "here.csv": b"4"}
     for key, content in contents.items():
         (root / key).parent.mkdir(parents=True, exist_ok=True)
         (root / key).write_bytes(content)
     store = FolderStore(spark, str(root))
-    assert dict(tuples(store.fetch(store.listing()), "object_key", "file_bytes")) == contents
+    assert dict(tuples(store.contents().objects, "object_key", "file_bytes")) == contents
     sizes = {key: len(content) for key, content in contents.items() if key != "here.csv"}
     assert dict(tuples(store.listing("h/"), "object_key", "size_bytes")) == sizes
     assert store.listing("absent/").isEmpty()
@@ -125,14 +126,25 @@ def test_a_csv_file_read_in_parts_gives_the_same_records(spark, tmp_path, part_b
     (tmp_path / "good.csv").write_bytes(content)
     (tmp_path / "invalid.csv").write_bytes(content.replace(b"250", b"\xc3"))
     (tmp_path / "stray.csv").write_bytes(b'Daily Date,Share Code\n0,5" disk\n' + b"1,A\n" * 1000)
-    store = FolderStore(spark, str(tmp_path), 0, part_bytes)
-    listing = store.listing()
-
-    scanned = staged(store.scan(listing), "scan")
-    assert sorted(cells(scanned.where("source_file = 'good.csv'"))) == sorted(cells(scan(spark, "good.csv", content)))
-    assert bag(export_files.records(scanned), "source_file") == {("good.csv",): 300, ("stray.csv",): 1001}
-    assert tuples(export_files.rejected_files(scanned), "object_key", "status") == [("invalid.csv", "unreadable")]
-    assert max(len(part) for (part,) in tuples(store.fetch(listing), "file_bytes")) < 3 * part_bytes
+    pieces = ['5" disk', '"', '""', ",", ",", "a", "\n", "\n", "\r\n", "\r", '"two\nlines"']
+    for name, ending in (("mixed.csv", ""), ("unclosed.csv", '"\n1,"open\n2,""\n3,C')):
+        noise = "".join(random.Random(part_bytes).choices(pieces, k=1500))
+        (tmp_path / name).write_bytes(f"Daily Date,Share Code\n{noise}{ending}".encode())
+
+    def scanned_with(whole_bytes):
+        store = FolderStore(spark, str(tmp_path), whole_bytes=whole_bytes)
+        return staged(store.contents().scan(store.listing()), "scan")
+
+    whole = scanned_with(10**9)
+    with (
+        with_setting(spark, "spark.sql.files.maxPartitionBytes", part_bytes),
+        with_setting(spark, "spark.sql.files.maxPartitionNum", 8),
+    ):
+        split = scanned_with(0)
+    assert bag(split.drop("start", "line_no")) == bag(whole.drop("start", "line_no"))
+    assert bag(export_files.records(split), "source_file").items() >= {(("good.csv",), 300), (("stray.csv",), 1001)}
+    assert tuples(export_files.rejected_files(split), "object_key", "status") == [("invalid.csv", "unreadable")]
+    assert split.select("start").distinct().count() > 3
 
 
 def test_bare_json_numbers_keep_all_their_digits(spark):
@@ -143,6 +155,7 @@ def test_bare_json_numbers_keep_all_their_digits(spark):
 
 def test_only_a_whole_array_of_objects_is_usable(spark):
     unusable = ["[{}]]", "[{}],[]", "[{},]", "[{'name': 'A'}]", '[{"price": 01}]', '[{"price": 1.}]', '["A"]', "[{},1]"]
+    unusable += ['[{"name":"A","price":1,"volume":2}],[]] junk', '[{}],[{"name":""}]]', "]", ""]
     usable = ["[]", " [ {} ]\n", '[{"price": NaN}]']
     payloads = frame(spark, PAYLOADS, [payload(0, text) for text in unusable + usable])
     problems = dict(tuples(parse_payloads(payloads), "payload", "problem"))
@@ -156,8 +169,9 @@ def test_the_latest_trade_date_is_that_of_a_usable_payload(spark):
 
 
 def test_saved_answers_become_payloads(spark, tmp_path):
-    (tmp_path / "live.json").write_text(json.dumps([{"name": "aa", "price": 2, "volume": 3}], indent=2))
-    records = valid_records(read_payload_files(spark.read, str(tmp_path), "feed.example", "2024-1-5"))
+    (tmp_path / "_live.json").write_text(json.dumps([{"name": "aa", "price": 2, "volume": 3}], indent=2))
+    folder = Folder.as_it_is_now(spark, str(tmp_path))
+    records = valid_records(read_payload_files(spark.read, folder, "feed.example", "2024-1-5"))
     assert tuples(records, *KEY, VALUE, "source_file") == [(DAY, "AA", 6, "api:feed.example:2024-01-05")]
 
 
@@ -173,21 +187,23 @@ def test_the_manifest_is_json_keyed_by_file(spark, warehouse):
 
 
 def test_a_csv_export_is_chronological_and_replaces_the_last(spark, tmp_path):
-    target = PublishedFolder(spark, str(tmp_path / "export"))
+    target = CsvArchive(spark, str(tmp_path / "export"))
     keys = [(date(2024, 2, 1), "A"), (date(2023, 1, 31), "B"), (date(2023, 1, 31), "A")]
-    write_archive_csv(frame(spark, TRADING, [stored(9, "OLD")]), target)
+    target.replace(frame(spark, TRADING, [stored(9, "OLD")]))
     rows = [stored(1, code, 1000, None, trade_date=day) for day, code in keys]
-    write_archive_csv(frame(spark, TRADING, rows), target)
+    target.replace(frame(spark, TRADING, rows))
 
-    lines = [text for part in sorted(Path(target.current()).glob("*.csv")) for text in part.read_text().split()[1:]]
+    lines = [text for part in sorted(Path(target.path).glob("*.csv")) for text in part.read_text().split()[1:]]
     assert lines == [f"{day:%d/%m/%Y},{code},,,,,,,,,,,1000.0000," for day, code in sorted(keys)]
-    assert bag(read_archive_csv(spark, target.current()), *KEY) == dict.fromkeys(keys, 1)
-    in_order = read_archive_text(spark, target.current()).orderBy("archive_order")
+    assert bag(target.read(), *KEY) == dict.fromkeys(keys, 1)
+    in_order = target.lines().orderBy("archive_order")
     assert tuples(in_order, "share_code") == [("A",), ("B",), ("A",)]
 
 
 def test_any_text_survives_a_csv_export(spark, tmp_path):
     texts = ["".join(letters) for letters in product('a \t\r\n",\\#\0\ufeff', repeat=3)]
     rows = frame(spark, TRADING, [stored(1, text, source=text) for text in texts])
-    folder = write_archive_csv(rows, PublishedFolder(spark, str(tmp_path)))
-    assert bag(read_archive_csv(spark, folder), "share_code", "source_file") == bag(rows, "share_code", "source_file")
+    archive = CsvArchive(spark, str(tmp_path / "archive.csv"))
+    archive.replace(rows)
+    for read_back in (archive.read(), archive.lines()):
+        assert bag(read_back, "share_code", "source_file") == bag(rows, "share_code", "source_file")
