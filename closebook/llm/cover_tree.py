@@ -139,6 +139,8 @@ def exact_neighbours(
     def usable(rows: DataFrame) -> DataFrame:
         typed = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{kind}>")).dropna()
         # Nulls carry through the sum, and Spark orders NaN above every number.
-        return typed.where(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x) < largest)
+        return typed.where(
+            F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x) < largest
+        )
 
     return search_shards(usable(queries), usable(vectors), DualTreeSearch, k, shard_size, exclude_own)

@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 _TOLERANCE = 1e-7
-# Every basis is a feasible plan, so a search that stalls can be ended. It normally needs under ten pivots for each size.
+# Every basis is a feasible plan, so a search that stalls can be ended.
 _MAX_PIVOTS_PER_SIZE = 200
 
 

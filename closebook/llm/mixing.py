@@ -65,7 +65,9 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     name, shards, party, shard, quota, start = (
         spare_name(docs, column) for column in ("name", "shards", "party", "shard", "quota", "start")
     )
-    listed = [(source, at, min(-(-counts[source] // recipe.shard_docs), _MAX_SHARDS)) for at, source in enumerate(sources)]
+    listed = [
+        (source, at, min(-(-counts[source] // recipe.shard_docs), _MAX_SHARDS)) for at, source in enumerate(sources)
+    ]
     register = docs.sparkSession.createDataFrame(listed, f"{name} string, {party} int, {shards} int")
     draw = F.xxhash64(F.lit(recipe.seed), "doc_id")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
@@ -119,7 +121,9 @@ def _quotas(shards: DataFrame, weights: list[float], recipe: Recipe) -> DataFram
 
     seats = sainte_lague(np.array(weights, float), round(sum(targets) / block), most_blocks(np.array(sizes, np.int64)))
     parties = shards.sparkSession.createDataFrame(
-        list(zip(range(len(sizes)), sizes, targets, seats.tolist())), "party int, source_size long, target double, blocks long"
+        list(
+            zip(range(len(sizes)), sizes, targets, seats.tolist())
+        ), "party int, source_size long, target double, blocks long"
     )
     with_seats = shards.join(F.broadcast(parties), "party")
     words = F.col("words")

@@ -43,7 +43,9 @@ def default_tokenizer() -> str:
 
 
 def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
-    return train_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels").where(~held_out()))
+    return train_toxicity(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "labels").where(~held_out())
+    )
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +84,9 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
         return F.filter("secrets", lambda found: found["kind"].isin(*kinds))
 
     def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        return F.array_join(
+            F.transform(secrets, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ","
+        )
 
     return scanned.select(
         "doc_id",
@@ -103,7 +107,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that the training mix takes of each document."""
-    return plan_mix(read_table(spark, folder, "documents"), RECIPE).select("doc_id", "size", "source_size", "target", "taken")
+    return plan_mix(read_table(spark, folder, "documents"), RECIPE).select(
+        "doc_id", "size", "source_size", "target", "taken"
+    )
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

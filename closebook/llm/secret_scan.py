@@ -98,7 +98,9 @@ def labelled_samples(docs: DataFrame, max_docs: int = 300) -> DataFrame:
         F.concat_ws("-", joined("words", "/"), F.right(number, F.lit(4)), number),
     ]
     alphanumeric = F.translate("base64", "+/", "")
-    keys = ["hex", F.upper("hex"), "base64", F.translate("base64", "+/", "-_"), F.upper(alphanumeric), F.lower(alphanumeric)]
+    keys = [
+        "hex", F.upper("hex"), "base64", F.translate("base64", "+/", "-_"), F.upper(alphanumeric), F.lower(alphanumeric)
+    ]
 
     def one_of(forms: list) -> Column:
         return F.elt((F.crc32("words") % len(forms) + 1).cast("int"), *forms)
@@ -182,7 +184,9 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         stride = F.call_function("shiftleft", F.lit(1), level)
         return F.transform(totals, lambda total, at: combine(total, F.coalesce(F.get(totals, at - stride), F.lit(0))))
 
-    return let(values, lambda given: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(given) + 1).cast("int")), given, widened))
+    return let(
+        values, lambda given: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(given) + 1).cast("int")), given, widened)
+    )
 
 
 def _findings(text: Column, kind: str, pattern: str, secret_length: Callable[[Column], Column]) -> Column:

@@ -63,7 +63,9 @@ def search_shards(
                 parts.append((np.full(len(rows), query_ids[query]), vector_ids[rows], scores))
         return pa.table([np.concatenate(column) for column in zip(*parts)], ["query_id", "vec_id", "score"])
 
-    cells = dealt(vectors, "shard", shards, "block", blocks).unionByName(dealt(queries, "block", blocks, "shard", shards))
+    cells = dealt(vectors, "shard", shards, "block", blocks).unionByName(
+        dealt(queries, "block", blocks, "shard", shards)
+    )
     found = cells.groupBy("dimensions", "shard", "block").applyInArrow(
         answer, f"query_id long, vec_id long, score {score_type}"
     )

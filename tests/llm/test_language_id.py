@@ -77,5 +77,7 @@ def test_a_model_that_learned_nothing_determines_nothing(spark):
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample):
-    judged = document_languages(spark, str(sample)).where("held_out").join(read_table(spark, str(sample), "documents"), "doc_id")
+    judged = document_languages(spark, str(sample)).where("held_out").join(
+        read_table(spark, str(sample), "documents"), "doc_id"
+    )
     assert judged.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] >= 0.98

@@ -38,7 +38,8 @@ def test_an_excess_is_shared_again_until_no_cap_is_passed():
 def docs(spark):
     """Sources of 400, 8,000, 1,200 and 2,400 words, in code point order with null last."""
     sources = ["Z"] * 10 + ["a"] * 200 + ["é"] * 30 + [None] * 60
-    rows = [(key, "\n".join(f"{key}.{at}" for at in range(17 + 46 * (key % 2))), None, name) for key, name in enumerate(sources)]
+    texts = ["\n".join(f"{key}.{at}" for at in range(17 + 46 * (key % 2))) for key in range(len(sources))]
+    rows = [(key, texts[key], None, name) for key, name in enumerate(sources)]
     random.Random(0).shuffle(rows)
     return documents(spark, rows)
 

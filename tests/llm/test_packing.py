@@ -80,7 +80,8 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     pieces = [(0, 3, [4]), (0, 0, [1, 2, 3]), (1, 0, [5, 6, 7])]
     rows = [(sequence, offset, len(ids), np.array(ids, "<u4").tobytes()) for sequence, offset, ids in pieces]
     table = spark.createDataFrame(rows, "sequence_id long, offset long, length long, ids binary")
-    found = [(row.offsets, np.frombuffer(row.ids, "<u4").tolist()) for row in sorted(assemble_sequences(table, 9, 8).collect())]
+    sequences = sorted(assemble_sequences(table, 9, 8).collect())
+    found = [(row.offsets, np.frombuffer(row.ids, "<u4").tolist()) for row in sequences]
     assert found == [([0, 3], [1, 2, 3, 4]), ([0], [5, 6, 7, 9, 9, 9, 9, 9])]
 
 

@@ -16,7 +16,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
     rows = [(key, text, "xx", "abc"[key % 3]) for key, text in texts.items()]
     docs = with_clashing_columns(documents(spark, [*rows, rows[3], (300, None), (301, ""), (None, "no id")]))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    spark.createDataFrame([(key, int(key % 4 == 0)) for key in range(100)], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(key, int(key % 4 == 0)) for key in range(100)], LABELS).write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
 
     after, given = {}, docs.dtypes
     for name, stage in corpus_pipeline.STAGES:
@@ -35,7 +37,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
     assert words("mixing") == round(1.5 * words("secret_scan"))
     assert all(row.n_chars == len(row.text) for row in [masked, *after["mixing"]])
-    assert Counter(row.doc_id for row in after["packing"] if row.start == 0) == Counter(row.doc_id for row in after["mixing"])
+    assert Counter(row.doc_id for row in after["packing"] if row.start == 0) == Counter(
+        row.doc_id for row in after["mixing"]
+    )
 
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):

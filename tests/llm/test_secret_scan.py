@@ -48,7 +48,8 @@ def untrained(spark):
 
 def test_patterns_match_brute_force(spark, untrained):
     rng = random.Random(0)
-    parts = ["Token", "API_key", "paſſword", "=", " : ", '"', "abc.1234", "x", "AKIA", "ABCDEF123456", HEX, HEX[1:], "😀é", "\n"]
+    parts = ["Token", "API_key", "paſſword", "=", " : ", '"', "abc.1234", "x"]
+    parts += ["AKIA", "ABCDEF123456", HEX, HEX[1:], "😀é", "\n"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(600)]
     texts += [None, "token=token =abcdefgh", f"é {HEX} " * 20_000]
     scanned = find_secrets(with_clashing_columns(documents(spark, [(None, text) for text in texts])), untrained)

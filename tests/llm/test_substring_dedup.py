@@ -28,7 +28,9 @@ def brute_force(rows, window):
 
 def check(spark, rows, window):
     found = remove_repeated_passages(documents(spark, rows), window).collect()
-    shown = [(row.doc_id, row.n_words, tuple(map(tuple, row.removed)), tuple(re.findall(WORD, row.text))) for row in found]
+    shown = [
+        (row.doc_id, row.n_words, tuple(map(tuple, row.removed)), tuple(re.findall(WORD, row.text))) for row in found
+    ]
     assert Counter(shown) == Counter(brute_force(rows, window))
     assert all(row.n_removed == sum(end - start for start, end in row.removed) for row in found)
 
@@ -49,12 +51,16 @@ def test_a_common_passage_and_a_very_long_text(spark):
 
 
 def test_white_space_and_odd_rows(spark):
-    rows = [(1, "a b c a b"), (1, "a b c a b"), (2, " x\n\na\tb  y\r\nb c"), (3, None), (4, ""), (None, "a b"), (5, "a b")]
+    rows = [
+        (1, "a b c a b"), (1, "a b c a b"), (2, " x\n\na\tb  y\r\nb c"), (3, None), (4, ""), (None, "a b"), (5, "a b")
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     found = remove_repeated_passages(docs, 2)
     assert found.orderBy("doc_id").select("text", "n_words", "n_removed", "cut", "repeated").collect() == [
         (*row, "extra", "extra")
-        for row in [("a b", 2, 0), *[("a b c a b", 5, 0)] * 2, (" x\n\ny\r\n", 6, 4), (None, 0, 0), ("", 0, 0), ("", 2, 2)]
+        for row in [
+            ("a b", 2, 0), *[("a b c a b", 5, 0)] * 2, (" x\n\ny\r\n", 6, 4), (None, 0, 0), ("", 0, 0), ("", 2, 2)
+        ]
     ]
     assert found.columns == [*docs.columns, "n_words", "n_removed", "removed"]
     assert remove_repeated_passages(documents(spark, [])).isEmpty()

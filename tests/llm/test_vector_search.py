@@ -16,7 +16,9 @@ def brute_force(queries, vectors, k):
     """(query_id, rank, vec_id, score) from lists of (id, vector)."""
     found = []
     for query_id, query in queries:
-        scored = [(-np.dot(query, other), key) for key, other in vectors if key != query_id and len(other) == len(query)]
+        scored = [
+            (-np.dot(query, other), key) for key, other in vectors if key != query_id and len(other) == len(query)
+        ]
         found += [(query_id, rank, key, -loss) for rank, (loss, key) in enumerate(sorted(scored)[:k], 1)]
     return found
 
@@ -78,12 +80,16 @@ def test_forest_recall_on_vectors_of_unequal_length(spark):
     vectors = table(spark, rows)
     found = approximate_neighbours(vectors.where("vec_id % 20 = 0"), vectors, 10, shard_size=600).collect()
     assert recall(found, brute_force(rows[::20], rows, 10)) >= 0.95
-    assert [row.score for row in found] == pytest.approx([np.dot(rows[row[0]][1], rows[row[2]][1]) for row in found], 1e-12)
+    assert [row.score for row in found] == pytest.approx(
+        [np.dot(rows[row[0]][1], rows[row[2]][1]) for row in found], 1e-12
+    )
 
 
 def test_forest_recall_on_the_sample(spark, sample):
     rows = read_table(spark, str(sample), "embeddings").select("vec_id", "embedding").collect()
-    exact, found = brute_force([row for row in rows if row[0] % 20 == 0], rows, 20), forest_neighbours(spark, str(sample))
+    exact, found = brute_force(
+        [row for row in rows if row[0] % 20 == 0], rows, 20
+    ), forest_neighbours(spark, str(sample))
     assert recall(found.collect(), exact) >= 0.95
 
 

@@ -66,13 +66,19 @@ def test_round_trip_with_revisits_and_odd_rows(spark, tmp_path):
 
     def expected(page_id, _url, html):
         payload, copy = (html or "").encode(), page_id in (1, 3)
-        return page_id, "revisit" if copy else "response", len(payload), hashlib.sha1(payload).hexdigest(), 7 if copy else None
+        return page_id, "revisit" if copy else "response", len(
+            payload
+        ), hashlib.sha1(payload).hexdigest(), 7 if copy else None
 
-    assert Counter(map(tuple, resolve_revisits(entries).drop("url").collect())) == Counter(expected(*row) for row in rows)
+    assert Counter(map(tuple, resolve_revisits(entries).drop("url").collect())) == Counter(
+        expected(*row) for row in rows
+    )
     stored = entries.where("page_id in (1, 7)").orderBy("page_id").select("url", "payload").collect()
     assert stored == [("http://a/%0D%0A%C3%A9", b""), ("about:blank", large.encode())]
     files = list((tmp_path / "out").rglob("part*.warc.gz"))
-    assert len(files) > 1 and sum(gzip.decompress(file.read_bytes()).count(b"WARC-Type:") for file in files) == len(rows)
+    assert len(files) > 1 and sum(
+        gzip.decompress(file.read_bytes()).count(b"WARC-Type:") for file in files
+    ) == len(rows)
 
 
 def test_a_damaged_file_is_salvaged_and_its_gaps_are_reported(spark, tmp_path):
