@@ -53,7 +53,7 @@ def write_warc(
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     with staging(large, "digests") as digests:
         originals = digests.groupBy("sha1").agg(F.max("page_id").alias("original"))
-        copies = join_back(digests, originals, ["sha1"]).where(F.col("page_id") < F.col("original")).distinct()
+        copies = join_back(digests.distinct(), originals, ["sha1"]).where(F.col("page_id") < F.col("original"))
         # Joining by page, not by payload alone, spreads any number of equal payloads evenly.
         with staging(copies, "revisits") as revisits:
             planned = rows.join(revisits, ["page_id", "sha1"], "left")
@@ -71,8 +71,8 @@ def read_warc(spark: SparkSession, location: str, payloads: bool = True) -> Data
     too. `payload_digest` is the one that the record states, while `payload_bytes` and `payload_sha1` are measured.
     Without `payloads` the `payload` column is null, which saves moving it.
 
-    Archives may be plain or gzipped, and each is held in memory by the task that reads it. A damaged member is lost as a
-    whole, so little can be saved from a file that was gzipped in one piece. Empty files give no rows.
+    Archives may be plain or gzipped, and each is held in memory by the task that reads it. A damaged member is lost as
+    a whole, so little can be saved from a file that was gzipped in one piece. Empty files give no rows.
     """
     schema = StructType.fromDDL(_ENTRY)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
@@ -96,7 +96,9 @@ def _record_id(page_id: int | None, sha1: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id}:{sha1}').urn}>"
 
 
-def _page_record(date: str, page_id: int | None, url: str | None, payload: bytes, sha1: str, original: int | None) -> bytes:
+def _page_record(
+    date: str, page_id: int | None, url: str | None, payload: bytes, sha1: str, original: int | None
+) -> bytes:
     is_revisit = original is not None
     headers = {
         "WARC-Type": "revisit" if is_revisit else "response",
