@@ -75,8 +75,8 @@ def _repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(size // _TEXT_BYTES_PER_BUCKET, 3 * partitions)
     blocks = texts.mapInArrow(partial(_window_blocks, window, buckets), _BLOCK)
-    repeats = blocks.groupBy("bucket").applyInArrow(_count_bucket, "doc_id long, hashes array<long>")
-    return repeats.groupBy("doc_id").agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
+    repeats = blocks.groupBy("bucket").applyInArrow(_count_bucket, "doc_id long, hash long")
+    return repeats.groupBy("doc_id").agg(F.collect_list("hash").alias("hashes"))
 
 
 def _windows(words: Words, word_hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -154,11 +154,8 @@ def _count_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         hashes, doc_ids = np.append(known_hashes, new_hashes[~settled]), np.append(known_ids, new_ids[~settled])
         earliest, later = _earliest_and_later(hashes, doc_ids)
         known_hashes, known_ids = hashes[earliest], doc_ids[earliest]
-
-        hashes, doc_ids = np.append(hashes[later], new_hashes[settled]), np.append(doc_ids[later], new_ids[settled])
-        order = np.argsort(doc_ids)
-        runs = run_bounds(doc_ids[order])
-        yield pa.record_batch({"doc_id": doc_ids[order[runs[:-1]]], "hashes": lists(runs, hashes[order])})
+        yield pa.record_batch({"doc_id": doc_ids[later], "hash": hashes[later]})
+        yield pa.record_batch({"doc_id": new_ids[settled], "hash": new_hashes[settled]})
 
 
 def _cut(texts: pa.Array, repeated: pa.ListArray, window: int) -> pa.StructArray:
