@@ -2,7 +2,7 @@
 
 After Bawa et al., "LSH Forest" (2005). A tree is a sorted array of bit strings, one random hyperplane for each bit, so
 the vectors that share a prefix are a range. A query descends to its longest match in any tree, and all trees then
-ascend together, a bit at a time. The ascent ends as in Aumüller et al., "PUFFINN" (2019): when a vector as near as the
+ascend together to shorter ones. The ascent ends as in Aumüller et al., "PUFFINN" (2019): when a vector as near as the
 k-th found would have been met with the wanted probability. Hard queries therefore look further than easy ones.
 
 One added coordinate gives all vectors the same length, which turns inner products into angles (Neyshabur and Srebro,
@@ -16,11 +16,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.arrays import ranges, tally
+from closebook.llm.arrays import ranges
 from closebook.llm.vector_search import all_finite, best_of, search_shards
 
 _BITS = 48
 _MAX_TREES = 1 << 14
+_ROWS_IN_CACHE = 512
 
 
 class PrefixForest:
@@ -32,7 +33,8 @@ class PrefixForest:
         self.planes = np.random.default_rng(seed).standard_normal((trees, vectors.shape[1] + 1, _BITS), np.float32)
         lengths = np.hypot.reduce(vectors, axis=1, initial=0)
         self.longest = lengths.max()
-        keys = self._keys(np.column_stack([vectors / self.longest, np.sqrt(1 - (lengths / self.longest) ** 2)]))
+        self.coarse = (vectors / self.longest).astype(np.float32)
+        keys = self._keys(np.column_stack([self.coarse, np.sqrt(1 - (lengths / self.longest) ** 2)]))
         # A key that belongs to no tree stands at each end.
         self.rows = np.pad(np.argsort(keys, axis=1).astype(np.int32).ravel(), 1)
         keys.sort(axis=1)
@@ -60,26 +62,41 @@ class PrefixForest:
     ) -> tuple[np.ndarray, np.ndarray]:
         seen = np.zeros(len(self.vectors), bool)
         rows, scores = np.zeros(0, np.int32), np.zeros(0)
+        direction = (query / length).astype(np.float32)
         low = high = np.searchsorted(self.keys, keys)
         while True:
-            # The keys next to the ranges read so far tell how many bits must be given up to reach another vector.
-            dropped = int(np.minimum(self.keys[low - 1] ^ keys, self.keys[high] ^ keys).min()).bit_length()
-            if dropped > _BITS:
+            # The keys next to the ranges read so far tell the longest prefix that any other vector shares.
+            depth = _BITS - int(np.minimum(self.keys[low - 1] ^ keys, self.keys[high] ^ keys).min()).bit_length()
+            cosine = scores[-1] / length / self.longest if len(rows) == k else -1.0
+            needed = _depth_needed(cosine, len(keys), recall)
+            if depth < needed:
                 return rows, scores
-            if len(rows) == k:
-                same_bit = 1 - math.acos(min(max(scores[-1] / length / self.longest, -1), 1)) / math.pi
-                if (1 - same_bit ** (_BITS - dropped + 1)) ** len(keys) <= 1 - recall:
-                    return rows, scores
+            # Better finds lengthen the prefix that is needed, so each step goes only half of the way there.
+            dropped = _BITS - (depth + needed + 1) // 2
             prefixes = keys >> dropped
             wide_low, wide_high = np.searchsorted(self.keys, [prefixes << dropped, prefixes + 1 << dropped])
-            met = self.rows[ranges(np.append(wide_low, high), np.append(low - wide_low, wide_high - high))]
-            new, _ = tally(met[~seen[met]])
-            seen[new] = True
+            met = seen.copy()
+            added = ranges(np.append(wide_low, high), np.append(low - wide_low, wide_high - high))
+            met.put(self.rows.take(added), True)
+            new, seen = np.flatnonzero(met != seen), met
             self.scored += len(new)
+            new = self._may_reach(new, direction, cosine)
             products = np.einsum("ij,j->i", self.vectors.take(new, axis=0), query)
             rows, scores = best_of(np.append(rows, new), np.append(scores, products), k)
             low, high = wide_low, wide_high
 
+    def _may_reach(self, rows: np.ndarray, direction: np.ndarray, cosine: float) -> np.ndarray:
+        """The rows that single precision, with room for its rounding, does not show to be further off than `cosine`."""
+        parts = (rows[start : start + _ROWS_IN_CACHE] for start in range(0, len(rows) + 1, _ROWS_IN_CACHE))
+        cosines = np.concatenate([self.coarse.take(part, axis=0) @ direction for part in parts])
+        return rows[cosines >= cosine - (len(direction) + 4) * np.finfo(np.float32).eps]
+
+
+def _depth_needed(cosine: float, trees: int, recall: float) -> int:
+    """The longest prefix that a vector at this angle shares with the query in some tree, with probability `recall`."""
+    same_bit = 1 - math.acos(min(max(cosine, -1 + 1e-9), 1 - 1e-9)) / math.pi
+    return min(int(math.log(1 - (1 - recall) ** (1 / trees), same_bit)), _BITS)
+
 
 def approximate_neighbours(
     queries: DataFrame,
