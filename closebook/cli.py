@@ -197,7 +197,8 @@ class Commands:
 
     @property
     def _earlier_runs(self) -> EarlierRuns | None:
-        is_first_run = isinstance(self._store, FolderStore) and not self._warehouse.manifest.exists()
+        is_set_up = self._warehouse.archive.exists() and self._warehouse.manifest.exists()
+        is_first_run = isinstance(self._store, FolderStore) and not is_set_up
         return EarlierRuns.found_in(self._store, self.options.prefix) if is_first_run else None
 
     @property

@@ -86,18 +86,22 @@ class ConsolidationReport:
 
 def take_over(warehouse: Warehouse, earlier: EarlierRuns) -> bool:
     """Start the archive and the manifest from what earlier runs left, and tell whether that was still to be done."""
-    if warehouse.manifest.exists():
-        return False
-    if not warehouse.archive.exists():
-        inspected = cleaning.ARCHIVED_RULES.inspect(earlier.archive_lines)
-        with staging(cleaning.slim(inspected), "lines") as lines, warehouse.archive.rewriting() as change:
+
+    def start_archive() -> None:
+        lines = cleaning.ARCHIVED_RULES.inspect(earlier.archive_lines)
+        with warehouse.archive.rewriting() as change:
             run_together(
                 warehouse.spark,
                 partial(change.write, most_traded(cleaning.accepted(lines).select(ARCHIVE.names))),
                 partial(warehouse.quarantine, "text_archive", cleaning.rejected(lines)),
             )
-    write_manifest(earlier.manifest, warehouse.manifest)
-    return True
+
+    steps = [] if warehouse.archive.exists() else [start_archive]
+    if not warehouse.manifest.exists():
+        steps.append(partial(write_manifest, earlier.manifest, warehouse.manifest))
+    if steps:
+        run_together(warehouse.spark, *steps)
+    return bool(steps)
 
 
 def consolidate(

@@ -93,7 +93,8 @@ def test_measure_parse_profile(run):
 
 
 def test_repair_conflicts(run):
-    rows = [stored(1, "AA", 0), stored(2, "aa"), stored(3, "A*A", -1), stored(4, "b", 1), stored(5, "B*", 1), on_day(9, 6, "aa")]
+    rows = [stored(1, "AA", 0), stored(2, "aa"), stored(3, "A*A", -1)]
+    rows += [stored(4, "b", 1), stored(5, "B*", 1), on_day(9, 6, "aa")]
     expected = [(2, DAY, "aa", None, 1, "AA", 0, 1), (3, DAY, "A*A", -1, 1, "AA", 0, 3)]
     assert_same_rows(run(table.repair_conflicts, daily_trading=rows), expected)
 
