@@ -80,8 +80,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
         sketches = stored(texts.mapInArrow(partial(_sketches, similarity), schema))
         named = sketches.select("doc_id", "fingerprint").dropna()
         firsts = named.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-        later = join_back(named, firsts, ["fingerprint"]).where(F.col("doc_id") != F.col("first"))
-        copies = broadcast_if_few(stored(later.distinct()))
+        later = join_back(named.distinct(), firsts, ["fingerprint"]).where(F.col("doc_id") != F.col("first"))
+        copies = broadcast_if_few(stored(later))
 
         representatives = sketches.dropna(subset=named.columns).join(copies, named.columns, "left_anti")
         members = stored(_circles(stored(_bucket_members(representatives, similarity.spare_buckets()))))
@@ -93,7 +93,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
         if not further.isEmpty():
             classes = connected_components(classes.union(further))
 
-        nodes = sketches.join(copies, named.columns, "left").select("doc_id", F.coalesce("first", "doc_id").alias("node"))
+        nodes = sketches.join(copies, named.columns, "left").select(
+            "doc_id", F.coalesce("first", "doc_id").alias("node")
+        )
         labelled = join_back(nodes, classes, ["node"], "left")
         return staged(labelled.select("doc_id", F.coalesce("component", "node").alias("class_id")), "classes")
 
@@ -132,7 +134,9 @@ def _bucket_members(sketches: DataFrame, spare: int) -> DataFrame:
     entries = sketches.select(F.explode("keys").alias("key"), "doc_id", "size")
     crowds = entries.groupBy("key").agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
     by_document = join_back(entries, crowds, ["key"]).groupBy("doc_id")
-    ranked = by_document.agg(F.sort_array(F.collect_set(F.struct("crowd", "key"))).alias("all"), F.max("size").alias("size"))
+    ranked = by_document.agg(
+        F.sort_array(F.collect_set(F.struct("crowd", "key"))).alias("all"), F.max("size").alias("size")
+    )
     kept = F.slice(F.col("all.key"), 1, F.greatest(F.size("all") - spare, F.lit(0)))
     return ranked.select(F.explode(kept).alias("key"), "doc_id", "size")
 
