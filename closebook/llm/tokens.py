@@ -16,6 +16,7 @@ from closebook.storage import filesystem
 ID_BYTES = 4
 
 _WORDS_PER_CALL = 256
+_TEXT_BYTES_AT_ONCE = 20 << 20
 # Latin-1 letters, which no normalisation changes, with any punctuation after them.
 _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[!-&(-/:;?]*$"
 _PROBE = " It's  12\tSmall (probes),\r\nÉND of\x0bline\x0c. So, it; ends?! Word.*** "
@@ -38,8 +39,9 @@ class _Encoder:
     """A tokenizer that is asked as little as possible.
 
     One that discards white space gives a text the ids of its words in turn, and nine words in ten are repeats. One that
-    also ignores case and splits off punctuation needs to see fewer still. `encode` is the cheapest of the three ways
-    that gives the tokenizer's own ids for a probe text.
+    also ignores case and splits off punctuation needs to see fewer still. `encode` takes the cheapest of the three
+    ways that gives the tokenizer's own ids for a probe text. It keeps flags, not bound methods: those would form a
+    reference cycle, which leaves the tokenizer in memory long after its task.
     """
 
     def __init__(self, definition: str):
@@ -47,13 +49,21 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         probe = pa.array([_PROBE, *(token.content for token in self.tokenizer.get_added_tokens_decoder().values())])
-        self.encode = self._whole
-        if _word_by_word(probe, self._whole) == self._whole(probe):
-            folds = _word_by_word(probe, lambda words: self._whole(_folded(words))) == self._whole(probe)
-            self.encode = self._by_folded_word if folds else self._by_word
+        self.drops_space = _word_by_word(probe, self._whole) == self._whole(probe)
+        self.folds = _word_by_word(probe, lambda words: self._whole(_folded(words))) == self._whole(probe)
+        if self.drops_space:
             # No word holds a line break, so as a token it marks where each word's ids end.
             self.tokenizer.add_tokens([AddedToken("\n", normalized=False)])
 
+    def encode(self, texts: pa.Array) -> pa.Array:
+        way = (self._by_folded_word if self.folds else self._by_word) if self.drops_space else self._whole
+        encoded = []
+        for part in slices(texts, _TEXT_BYTES_AT_ONCE):
+            encoded.append(way(texts[part]))
+            # Spark keeps this process for later tasks, which should not inherit the vocabulary's working memory.
+            pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(encoded)
+
     def _whole(self, texts: pa.Array) -> pa.Array:
         return pa.array([self._ids(text.as_py()).tobytes() for text in texts], pa.binary())
 
