@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from closebook.llm.apportionment import capped_shares, sainte_lague
 from closebook.llm.frames import BLANK, WORD, group_sizes, spare_name
+from closebook.llm.lookups import lookup_table
 from closebook.session import staged, staging
 
 MAX_SOURCES = 100_000
@@ -68,7 +69,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     listed = [
         (source, at, min(-(-counts[source] // recipe.shard_docs), _MAX_SHARDS)) for at, source in enumerate(sources)
     ]
-    register = docs.sparkSession.createDataFrame(listed, f"{name} string, {party} int, {shards} int")
+    register = lookup_table(docs.sparkSession, listed, f"{name} string, {party} int, {shards} int")
     draw = F.xxhash64(F.lit(recipe.seed), "doc_id")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = docs.join(F.broadcast(register), F.col("source").eqNullSafe(F.col(name)))
@@ -120,11 +121,8 @@ def _quotas(shards: DataFrame, weights: list[float], recipe: Recipe) -> DataFram
         return rows.drop_columns("blocks").append_column("blocks", pa.array(blocks))
 
     seats = sainte_lague(np.array(weights, float), round(sum(targets) / block), most_blocks(np.array(sizes, np.int64)))
-    parties = shards.sparkSession.createDataFrame(
-        list(
-            zip(range(len(sizes)), sizes, targets, seats.tolist())
-        ), "party int, source_size long, target double, blocks long"
-    )
+    listed = zip(range(len(sizes)), sizes, targets, seats.tolist())
+    parties = lookup_table(shards.sparkSession, listed, "party int, source_size long, target double, blocks long")
     with_seats = shards.join(F.broadcast(parties), "party")
     words = F.col("words")
     first_block = F.pmod(F.xxhash64(F.lit(recipe.seed), "party", "shard"), F.greatest(F.ceil(words / block), F.lit(1)))

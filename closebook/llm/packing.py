@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from closebook.llm.cutting_stock import Layout, plan_layouts
 from closebook.llm.frames import whole_text
+from closebook.llm.lookups import lookup_table
 from closebook.llm.tokens import ID_BYTES, token_ids
 from closebook.session import staged
 
@@ -44,7 +45,8 @@ def pack_documents(
 
     histogram = dict(pieces.groupBy("length").count().collect())
     # There are a few layouts for each length, so this table is bounded by the capacity.
-    runs = spark.createDataFrame(
+    runs = lookup_table(
+        spark,
         _runs(plan_layouts(histogram, capacity), capacity, max_padding),
         "length long, first_rank long, count long, first_position long, stride long",
     )
@@ -91,7 +93,7 @@ def _cut(pieces: DataFrame, capacity: int) -> DataFrame:
 def _ranked(pieces: DataFrame, histogram: dict[int, int]) -> DataFrame:
     """Number the pieces of each length from 0, in an order that does not depend on how they are stored."""
     lane_counts = [(length, min(-(-count // _LANE_PIECES), _MAX_LANES)) for length, count in histogram.items()]
-    lanes = pieces.sparkSession.createDataFrame(lane_counts, "length long, lanes long")
+    lanes = lookup_table(pieces.sparkSession, lane_counts, "length long, lanes long")
     draw = F.xxhash64("doc_id", "start")
     dealt = pieces.join(F.broadcast(lanes), "length").withColumn("lane", F.pmod(draw, F.col("lanes")))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
