@@ -63,17 +63,18 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """
     counts = group_sizes(docs, "source", MAX_SOURCES)
     sources = sorted(counts, key=lambda source: (source is None, source))
-    name, shards, party, shard, quota, start = (
-        spare_name(docs, column) for column in ("name", "shards", "party", "shard", "quota", "start")
+    name, shards, party, draw, shard, quota, start = (
+        spare_name(docs, column) for column in ("name", "shards", "party", "draw", "shard", "quota", "start")
     )
     listed = [
         (source, at, min(-(-counts[source] // recipe.shard_docs), _MAX_SHARDS)) for at, source in enumerate(sources)
     ]
     register = lookup_table(docs.sparkSession, listed, f"{name} string, {party} int, {shards} int")
-    draw = F.xxhash64(F.lit(recipe.seed), "doc_id")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = docs.join(F.broadcast(register), F.col("source").eqNullSafe(F.col(name)))
-    sized = sized.withColumns({shard: F.pmod(draw, F.col(shards)), "size": size}).drop(name, shards)
+    # With the text in the draw, rows that share an id or have none are spread and ordered like any others.
+    sized = sized.withColumn(draw, F.xxhash64(F.lit(recipe.seed), "doc_id", "text"))
+    sized = sized.withColumns({shard: F.pmod(draw, shards), "size": size}).drop(name, shards)
 
     totals = sized.groupBy(F.col(party).alias("party"), F.col(shard).alias("shard")).agg(F.sum("size").alias("words"))
     with staging(totals, "shards") as stored:
@@ -85,7 +86,7 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     columns = {column: F.col(quota)[column] for column in ("source_size", "target")}
     planned = placed.withColumns({**columns, "passages": _passages(F.col(start), F.col("size"), F.col(quota))})
     taken = F.aggregate("passages", F.lit(0).cast("long"), lambda total, part: total + part["end"] - part["start"])
-    return planned.withColumn("taken", taken).drop(party, shard, quota, start)
+    return planned.withColumn("taken", taken).drop(party, draw, shard, quota, start)
 
 
 def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:

@@ -10,8 +10,8 @@ SYLLABLES = "ba ke li mo nu ra se ti vo zu an en".split()
 
 # Names that the operators use for working columns or for results, and two that need quoting.
 CLASHING = (
-    "bucket count cut fingerprint hashes ids key label languages leader length length_before name node party position "
-    "quota rank repeated row rows secrets shard shards size start stays taken target toxicity words a.b odd`name"
+    "bucket count cut draw fingerprint hashes ids key label languages leader length length_before name node party "
+    "position quota rank repeated row rows secrets shard shards size start stays taken target toxicity words a.b odd`name"
 ).split()
 
 

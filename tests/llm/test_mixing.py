@@ -74,3 +74,13 @@ def test_odd_rows(spark):
     assert plan.select("size", "taken", "shard").collect() == [(*pair, "extra") for pair in sizes]
     assert Counter(mix_sources(docs, everything).collect()) == Counter(docs.collect()[2:] * 2)
     assert mix_sources(docs.limit(0), RECIPE).isEmpty() and plan_mix(docs.limit(1), RECIPE).first().taken == 0
+
+
+@pytest.mark.parametrize("shared_id", [None, 7])
+def test_texts_that_share_an_id_are_spread_over_shards_and_mixed_alike_in_any_order(spark, shared_id):
+    rows = [(shared_id, " ".join(f"{key}.{at}" for at in range(37))) for key in range(400)]
+    recipe = replace(RECIPE, budget=0.5)
+    forward, backward = (plan_mix(documents(spark, given), recipe).collect() for given in (rows, rows[::-1]))
+    assert {row.text: row.passages for row in forward} == {row.text: row.passages for row in backward}
+    # A single shard could cut only two documents.
+    assert sum(0 < row.taken < row.size for row in forward) > 2
