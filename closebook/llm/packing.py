@@ -34,14 +34,17 @@ def pack_documents(
     where a sequence is full. With `max_padding=1` that never happens.
 
     Each document ends in `end_id`, so a null or empty text is that one token. Repeated rows and rows with a null
-    `doc_id` are packed like any other. Other columns are not carried along.
+    `doc_id` are packed like any other. Other columns are not carried along. The same rows give the same sequences,
+    however they are laid out.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     spark = docs.sparkSession
     tokens = docs.select("doc_id", token_ids(spark, whole_text(), tokenizer_file, end_id).alias("ids"))
     whole = tokens.withColumns({"doc_tokens": _length("ids"), "start": F.lit(0).cast("long")})
-    pieces = staged(_cut(whole.withColumn("position", F.col("start")), capacity).drop("position"), "pieces", "zstd")
+    cut = _cut(whole.withColumn("position", F.col("start")), capacity).drop("position")
+    # With the tokens in the draw, pieces that share an id or have none are spread and ordered like any others.
+    pieces = staged(cut.withColumn("draw", F.xxhash64("doc_id", "start", "ids")), "pieces", "zstd")
 
     histogram = dict(pieces.groupBy("length").count().collect())
     # There are a few layouts for each length, so this table is bounded by the capacity.
@@ -91,14 +94,13 @@ def _cut(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def _ranked(pieces: DataFrame, histogram: dict[int, int]) -> DataFrame:
-    """Number the pieces of each length from 0, in an order that does not depend on how they are stored."""
+    """Number the pieces of each length from 0, in an order that their `draw` decides."""
     lane_counts = [(length, min(-(-count // _LANE_PIECES), _MAX_LANES)) for length, count in histogram.items()]
     lanes = lookup_table(pieces.sparkSession, lane_counts, "length long, lanes long")
-    draw = F.xxhash64("doc_id", "start")
-    dealt = pieces.join(F.broadcast(lanes), "length").withColumn("lane", F.pmod(draw, F.col("lanes")))
+    dealt = pieces.join(F.broadcast(lanes), "length").withColumn("lane", F.pmod("draw", "lanes"))
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     offsets = dealt.groupBy("length", "lane").count().select("length", "lane", earlier.alias("earlier"))
-    within = F.row_number().over(Window.partitionBy("length", "lane").orderBy(draw, "doc_id", "start", "doc_tokens"))
+    within = F.row_number().over(Window.partitionBy("length", "lane").orderBy("draw", "doc_id", "start", "doc_tokens"))
     return dealt.join(offsets, ["length", "lane"]).withColumn("rank", F.col("earlier") + within - 1)
 
 

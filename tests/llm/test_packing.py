@@ -85,6 +85,13 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     assert found == [([0, 3], [1, 2, 3, 4]), ([0], [5, 6, 7, 9, 9, 9, 9, 9])]
 
 
+@pytest.mark.parametrize("shared_id", [None, 7])
+def test_texts_that_share_an_id_are_placed_alike_in_any_order(spark, shared_id):
+    rows = [(shared_id, " ".join(str(number))) for number in range(100, 700)]
+    forward, backward = (pack_documents(documents(spark, given), vocabulary(), 1, 16) for given in (rows, rows[::-1]))
+    assert Counter(forward.collect()) == Counter(backward.collect())
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack_documents(documents(spark, []), vocabulary(), 1).isEmpty()
 
