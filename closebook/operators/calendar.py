@@ -19,11 +19,16 @@ def market_days(table: DataFrame) -> DataFrame:
 
 
 def prior_market_days(table: DataFrame) -> DataFrame:
-    """Every day up to the table's last, as `trade_date`, with the latest market day before it as `prior_date`."""
-    until = F.coalesce("next_market_day", table.agg(F.max("trade_date")).scalar())
-    spans = market_days(table).select(F.col("trade_date").alias("prior_date"), until.alias("until"))
-    steps = spans.select("prior_date", F.explode(F.sequence(F.lit(0), F.datediff("until", "prior_date"))).alias("step"))
-    return steps.where(F.col("step") > 0).select(F.date_add("prior_date", "step").alias("trade_date"), "prior_date")
+    """Each `trade_date` of the table that follows a market day, with the latest such day as `prior_date`."""
+    days = table.dropna(subset="trade_date").groupBy("trade_date").agg(F.bool_or(~is_provisional()).alias("is_open"))
+    ordered = days.agg(F.sort_array(F.collect_list(F.struct("trade_date", "is_open"))).alias("all"))
+    open_places = F.array_compact(F.transform("all.is_open", lambda is_open, place: F.when(is_open, place)))
+    listed = ordered.select(F.col("all.trade_date").alias("days"), open_places.alias("places"))
+    place, until = F.col("place"), F.coalesce(F.get("places", F.col("number") + 1), F.size("days") - 1)
+    return listed.select("*", F.posexplode("places").alias("number", "place")).select(
+        F.explode(F.slice("days", place + 2, until - place)).alias("trade_date"),
+        F.get("days", place).alias("prior_date"),
+    )
 
 
 def with_running_totals(periods: DataFrame, **totals: str) -> DataFrame:

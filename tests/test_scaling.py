@@ -9,7 +9,9 @@ from io import StringIO
 import pytest
 from pyspark.sql import functions as F
 
+from closebook.functions.provenance import FEED_PREFIX
 from closebook.operators import components, repair, similar_codes
+from closebook.operators.calendar import prior_market_days
 from closebook.operators.merge import with_new_ids
 from closebook.operators.quotes import valid_records
 from closebook.operators.revisions import quote_revisions
@@ -19,11 +21,11 @@ from closebook.queries.catalog import all_queries
 from closebook.reports.codes import unknown_export_codes
 from closebook.reports.market import rolling_trend
 from closebook.reports.table_audits import stale_quotes
-from closebook.schema import KEY, KNOWN_CODES
+from closebook.schema import KEY, KNOWN_CODES, TRADING
 from closebook.session import staged, with_setting
 from closebook.sources.landing import Landing
 from closebook.sources.snapshots import is_payload_of
-from tests.builders import frame
+from tests.builders import frame, stored
 from tests.compare import bag, tuples
 
 
@@ -95,6 +97,17 @@ def test_thousands_of_mutual_neighbours_need_no_pairs(spark):
     assert bag(similar_codes.alias_groups(unknown, known), "group_code", "group_size") == {(crowd[0], 20_000): 20_000}
 
 
+def test_a_mistyped_year_does_not_inflate_the_calendar(spark):
+    early, friday, saturday, sunday, monday = (date(2024, 1, day) for day in (4, 5, 6, 7, 8))
+    mistyped, quoted = date(9024, 1, 9), f"{FEED_PREFIX}test"
+    rows = [stored(None, "AA", trade_date=day) for day in (friday, monday, None)]
+    rows += [stored(None, "BB", source=quoted, trade_date=day) for day in (early, friday, saturday, sunday, mistyped)]
+    days = frame(spark, TRADING, rows)
+    expected = [(saturday, friday), (sunday, friday), (monday, friday), (mistyped, monday)]
+    assert sorted(tuples(prior_market_days(days).limit(100))) == expected
+    assert prior_market_days(days.where("share_code = 'BB'")).isEmpty()
+
+
 def test_new_ids_do_not_depend_on_partitioning(spark, sample):
     keys = Landing(spark, str(sample)).read("daily_trading").select(KEY)
     numbered = with_new_ids(keys, 100)
