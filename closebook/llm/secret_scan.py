@@ -91,15 +91,15 @@ def labelled_samples(docs: DataFrame, max_docs: int = 300) -> DataFrame:
 
     number = F.crc32("hex").cast("string")
     identifiers = [
-        *(joined(F.lower("words"), separator) for separator in ("", "_", "-", "/")),
-        *(joined(F.initcap("words"), separator) for separator in ("", "-")),
-        joined(F.upper("words"), "_"),
+        *(joined(_lower("words"), separator) for separator in ("", "_", "-", "/")),
+        *(joined(_capitalised("words"), separator) for separator in ("", "-")),
+        joined(_upper("words"), "_"),
         F.concat(joined("words", "_"), F.right(number, F.lit(2))),
         F.concat_ws("-", joined("words", "/"), F.right(number, F.lit(4)), number),
     ]
     alphanumeric = F.translate("base64", "+/", "")
     keys = [
-        "hex", F.upper("hex"), "base64", F.translate("base64", "+/", "-_"), F.upper(alphanumeric), F.lower(alphanumeric)
+        "hex", _upper("hex"), "base64", F.translate("base64", "+/", "-_"), _upper(alphanumeric), _lower(alphanumeric)
     ]
 
     def one_of(forms: list) -> Column:
@@ -154,6 +154,22 @@ def mask_secrets(docs: DataFrame, model: RandomnessModel, placeholder: str = "[S
     return docs.withColumn("text", let(_all_findings(model), masked))
 
 
+def _lower(token: Column | str) -> Column:
+    """Tokens are ASCII. Spark's own case functions would first build tables for all of Unicode in each executor."""
+    return F.translate(token, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _upper(token: Column | str) -> Column:
+    return F.translate(token, string.ascii_lowercase, string.ascii_uppercase)
+
+
+def _capitalised(words: Column | str) -> Column:
+    def capital(word: Column) -> Column:
+        return F.concat(_upper(F.substring(word, 1, 1)), _lower(F.substr(word, F.lit(2))))
+
+    return F.array_join(F.transform(F.split(words, " "), capital), " ")
+
+
 def _all_findings(model: RandomnessModel) -> Column:
     def assigned_value(match: Column) -> Column:
         return let(F.length(F.regexp_extract(match, _ASSIGNMENT, 2)), lambda size: F.when(size >= _MIN_ASSIGNED, size))
