@@ -1,6 +1,7 @@
 """Token ids of whole texts, from a file of the `tokenizers` library."""
 
 import os
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,6 +20,7 @@ _WORDS_PER_CALL = 256
 _TEXT_BYTES_AT_ONCE = 20 << 20
 # Latin-1 letters, which no normalisation changes, with any punctuation after them.
 _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[!-&(-/:;?]*$"
+_SMALL_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 _PROBE = " It's  12\tSmall (probes),\r\nÉND of\x0bline\x0c. So, it; ends?! Word.*** "
 
 
@@ -42,6 +44,9 @@ class _Encoder:
     also ignores case and splits off punctuation needs to see fewer still. `encode` takes the cheapest of the three
     ways that gives the tokenizer's own ids for a probe text. It keeps flags, not bound methods: those would form a
     reference cycle, which leaves the tokenizer in memory long after its task.
+
+    Most of the time for a word goes into normalising and splitting it. If those steps leave words of small letters
+    whole, such words go straight to the tokenizer's model.
     """
 
     def __init__(self, definition: str):
@@ -51,6 +56,9 @@ class _Encoder:
         probe = pa.array([_PROBE, *(token.content for token in self.tokenizer.get_added_tokens_decoder().values())])
         self.drops_space = _word_by_word(probe, self._whole) == self._whole(probe)
         self.folds = _word_by_word(probe, lambda words: self._whole(_folded(words))) == self._whole(probe)
+        self.spelling = _spelling(self.tokenizer)
+        words = pa.array([*_SMALL_LETTERS, _SMALL_LETTERS * 4, _SMALL_LETTERS[::-1], "the", "bookkeepers", "zzzzzzzz"])
+        self.keeps_small_words = bool(self.spelling) and self._by_model(words) == self._whole(words)
         if self.drops_space:
             # No word holds a line break, so as a token it marks where each word's ids end.
             self.tokenizer.add_tokens([AddedToken("\n", normalized=False)])
@@ -74,16 +82,44 @@ class _Encoder:
         return _word_by_word(texts, lambda words: self._by_word(_folded(words)))
 
     def _single_words(self, words: pa.Array) -> pa.Array:
+        if not self.keeps_small_words:
+            return self._by_all_steps(words)
+        is_small = pc.match_substring_regex(words, f"^[{_SMALL_LETTERS}]+$").to_numpy(zero_copy_only=False)
+        ways = (self._by_model, is_small), (self._by_all_steps, ~is_small)
+        encoded = pa.concat_arrays([way(words.filter(chosen)) for way, chosen in ways if chosen.any()])
+        return encoded.take(np.where(is_small, np.cumsum(is_small), is_small.sum() + np.cumsum(~is_small)) - 1)
+
+    def _by_model(self, words: pa.Array) -> pa.Array:
+        tokenize, ids, bounds = self.tokenizer.model.tokenize, array("I"), array("q", [0])
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            for word in words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False):
+                ids.fromlist([token.id for token in tokenize(word.translate(self.spelling))])
+                bounds.append(len(ids))
+        return _id_lists(np.asarray(bounds), np.asarray(ids, "<u4"))
+
+    def _by_all_steps(self, words: pa.Array) -> pa.Array:
         groups = (words[first : first + _WORDS_PER_CALL] for first in range(0, len(words), _WORDS_PER_CALL))
         ids = np.concatenate([self._ids("\n".join([*group.to_numpy(zero_copy_only=False), ""])) for group in groups])
         is_end = ids == self.tokenizer.token_to_id("\n")
-        offsets = np.append(0, np.cumsum(~is_end)[is_end] * ID_BYTES).astype(np.int32)
-        return pa.Array.from_buffers(pa.binary(), len(words), [None, pa.py_buffer(offsets), pa.py_buffer(ids[~is_end])])
+        return _id_lists(np.append(0, np.cumsum(~is_end)[is_end]), ids[~is_end])
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
 
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How each small letter reaches the model. Empty if nothing splits words, or an added token may lie within one."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    if splitter is None or any(token.content.isalpha() for token in added):
+        return {}
+    return {ord(letter): "".join(part for part, _ in splitter.pre_tokenize_str(letter)) for letter in _SMALL_LETTERS}
+
+
+def _id_lists(bounds: np.ndarray, ids: np.ndarray) -> pa.Array:
+    offsets = (bounds * ID_BYTES).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+
+
 def _word_by_word(texts: pa.Array, encode_words: Callable[[pa.Array], pa.Array]) -> pa.Array:
     """Encode each distinct word of the texts once, and join the results in the order of each text."""
     parts = [split_words(texts[part]) for part in slices(texts)]

@@ -1,13 +1,21 @@
-"""What all streams share: starting one, and folding a batch into a table."""
+"""What all streams share: starting one, staging a batch, and folding it into a table."""
 
-from collections.abc import Callable, Collection
+import math
+from collections.abc import Callable, Collection, Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from closebook.session import staging, with_setting
 from closebook.storage.dated_table import DatedTable
 from closebook.storage.warehouse import Warehouse
 
+ROWS_PER_TASK = 500_000
+# About what that many rows take in a shuffle.
+_SHUFFLE_BYTES_PER_TASK = 32 * 1024**2
+
 
 def start(
     warehouse: Warehouse,
@@ -31,6 +39,24 @@ def start(
     )
 
 
+@contextmanager
+def staging_batch(batch: DataFrame) -> Iterator[DataFrame]:
+    """Stage a batch for the length of a block, in which a larger batch means more tasks instead of larger ones.
+
+    A task sorts all the rows that it reads, and they take some twenty times their size in Parquet. So files are cut by
+    rows, and each gets a task of its own. The settings are those of the stream's private copy of the session.
+    """
+    spark, partitions = batch.sparkSession, "spark.sql.shuffle.partitions"
+    with (
+        with_setting(spark, "spark.sql.files.maxRecordsPerFile", ROWS_PER_TASK),
+        staging(batch, "batch") as rows,
+        with_setting(spark, "spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes")),
+        with_setting(spark, partitions, max(int(spark.conf.get(partitions)), math.ceil(rows.count() / ROWS_PER_TASK))),
+        with_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", _SHUFFLE_BYTES_PER_TASK),
+    ):
+        yield rows
+
+
 def fold(
     table: DatedTable,
     rows: DataFrame,
@@ -40,5 +66,6 @@ def fold(
     """Replace the `periods` that `rows` fall in by `combine(stored, rows)` and return that. Without any, do nothing."""
     if not periods:
         return None
-    with table.rewriting(periods) as change:
+    # In the session of `rows`, the stored side and the shuffles are split like the batch.
+    with replace(table, spark=rows.sparkSession).rewriting(periods) as change:
         return change.write(combine(change.stored, rows))

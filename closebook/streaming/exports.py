@@ -14,11 +14,11 @@ from closebook.operators.dedupe import fold_into_archive
 from closebook.plans.consolidate import report_intake
 from closebook.reports.market import total
 from closebook.schema import KEY, SUM, TOTAL, VALUE, struct_of
-from closebook.session import run_together, staging
+from closebook.session import run_together
 from closebook.sources.export_files import STANDARD, ScanOptions, scan_evenly
 from closebook.storage.dated_table import DatedTable
 from closebook.storage.warehouse import Warehouse
-from closebook.streaming.batches import fold, start
+from closebook.streaming.batches import fold, staging_batch, start
 
 _BEST_VALUES = struct_of(trade_date=DateType(), share_code=StringType(), value=TOTAL)
 _DAILY_TOTALS = struct_of(trade_date=DateType(), stocks=LongType(), traded_stocks=LongType(), value=SUM)
@@ -34,7 +34,7 @@ def archive_files(
     """Fold a stream of arriving objects into the warehouse's archive. Rejected files are noted and skipped."""
 
     def apply_batch(batch: DataFrame) -> None:
-        with staging(batch, "batch") as lines:
+        with staging_batch(batch) as lines:
             valid = cleaning.accepted(lines)
             run_together(
                 batch.sparkSession,
@@ -66,7 +66,7 @@ def total_by_day(warehouse: Warehouse, export_lines: DataFrame, every: str | Non
         )
 
     def apply_batch(batch: DataFrame) -> None:
-        with staging(batch, "batch") as values:
+        with staging_batch(batch) as values:
             if periods := best_values.periods_of(values):
                 fold(daily_totals_table(warehouse), fold(best_values, values, periods, highest), periods, recount)
 

@@ -13,10 +13,10 @@ from closebook.plans.ingest import CAPTURE, merge_captures, report_snapshots
 from closebook.reports.codes import unknown_code_sightings
 from closebook.reports.feed import feed_health
 from closebook.schema import ARCHIVE, struct_of
-from closebook.session import run_together, staging, with_setting
+from closebook.session import run_together, with_setting
 from closebook.storage.dated_table import DatedTable
 from closebook.storage.warehouse import Warehouse
-from closebook.streaming.batches import fold, start
+from closebook.streaming.batches import fold, staging_batch, start
 
 FEED_HEALTH = "feed_health"
 WATCH_LIST = "watch_list"
@@ -28,7 +28,7 @@ def merge_snapshots(warehouse: Warehouse, payloads: DataFrame, every: str | None
     """Merge a stream of payloads into the fact table as provisional rows. A late one never displaces a newer quote."""
 
     def apply_batch(batch: DataFrame) -> None:
-        with staging(batch, "batch") as records:
+        with staging_batch(batch) as records:
             run_together(
                 batch.sparkSession,
                 partial(merge_captures, warehouse, cleaning.accepted(records)),
@@ -50,7 +50,7 @@ def merge_both_feeds(
     table = best_known_table(warehouse)
 
     def apply_batch(batch: DataFrame) -> None:
-        with staging(batch, "batch") as rows:
+        with staging_batch(batch) as rows:
             fold(table, rows, table.periods_of(rows), lambda stored, new: best_known(stored.unionByName(new)))
 
     both = from_both_feeds(cleaning.EXPORT_RULES.clean(export_lines), valid_records(payloads))

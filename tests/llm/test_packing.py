@@ -3,6 +3,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 from closebook.llm.cutting_stock import plan_layouts, solve_relaxation
 from closebook.llm.packing import assemble_sequences, pack_documents
 from closebook.llm.queries import packed_pieces
+from closebook.llm.tokens import _Encoder
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
 ODD_TEXTS = [None, "", " \n", "It's  ΟΔΟΣ é ́x İ\xa0a b\x1cc 😀 12", "a<|endoftext|>b <|startoftext|>"]
@@ -69,6 +71,20 @@ def test_every_id_lies_in_one_piece(spark, name):
     assert sum(fills) >= 0.995 * 128 * (len(fills) - 1)
 
 
+@pytest.mark.parametrize("added", [[], ["ab"]])
+def test_small_words_go_straight_to_the_model_and_keep_their_ids(added):
+    rng, tokenizer = random.Random(0), Tokenizer.from_file(vocabulary())
+    tokenizer.add_tokens(added)
+    # Made-up words, of small letters alone and mixed with other characters.
+    alphabets = ["abehnrstzßéñÿ  ", "abehnstéÉA'.7\u0301\xa0 \n"]
+    texts = ["".join(rng.choices(letters, k=300)) for letters in alphabets for _ in range(100)] + ODD_TEXTS[1:]
+    encoder = _Encoder(tokenizer.to_str())
+    assert encoder.keeps_small_words == (not added)
+    for batch in (texts, ["small words"], ["12 !"], [""]):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(batch)).to_pylist()]
+        assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in batch]
+
+
 @pytest.mark.parametrize(("max_padding", "sequences"), [(0, 36), (1, 64)])
 def test_lengths_that_do_not_combine_are_cut_only_if_padding_is_limited(spark, max_padding, sequences):
     rows = [(key, "word " * 8) for key in range(64)]

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebook.functions.provenance import FEED_PREFIX
-from closebook.operators import components, repair, similar_codes
+from closebook.operators import cleaning, components, repair, similar_codes
 from closebook.operators.calendar import prior_market_days
 from closebook.operators.merge import with_new_ids
 from closebook.operators.quotes import valid_records
@@ -23,6 +23,7 @@ from closebook.reports.market import rolling_trend
 from closebook.reports.table_audits import stale_quotes
 from closebook.schema import KEY, KNOWN_CODES, TRADING
 from closebook.session import staged, with_setting
+from closebook.sources.archive_csv import CsvArchive
 from closebook.sources.landing import Landing
 from closebook.sources.snapshots import is_payload_of
 from tests.builders import frame, stored
@@ -161,6 +162,16 @@ def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, sample
     assert max(map(int, sizes)) < 8000
 
 
+def test_a_csv_archive_is_cleaned_in_compiled_code_and_without_sorting_for_its_header(spark, tmp_path):
+    (tmp_path / "archive.csv").write_bytes(b"\r\n\n\rshare_code,date\rA,05/01/2024\nB,05/01/2024\n")
+    with with_setting(spark, "spark.sql.adaptive.enabled", False):
+        lines = cleaning.slim(cleaning.LOAD_RULES.inspect(CsvArchive(spark, str(tmp_path / "archive.csv")).lines()))
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(lines, "codegen"))
+    assert max(map(int, sizes)) < 8000
+    assert "SortAggregate" not in plan_of(lines)
+    assert tuples(cleaning.accepted(lines).orderBy("archive_order"), "share_code") == [("A",), ("B",)]
+
+
 @pytest.mark.parametrize(
     "name", [name for name, query in all_queries().items() if query.__module__.endswith(("exports", "feed", "table"))]
 )

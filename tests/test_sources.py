@@ -119,6 +119,25 @@ def test_a_folder_store_hides_no_file(spark, tmp_path):
         FolderStore(spark, str(tmp_path / "mistyped")).listing("h/")
 
 
+@pytest.mark.parametrize("by_content", [False, True])
+def test_tasks_find_in_a_mounted_folder_what_spark_readers_do(spark, tmp_path, monkeypatch, by_content):
+    short, long = (b"Daily Date,Share Code\n" + b"1,A\n" * rows for rows in (1, 50))
+    contents = {"h/a.csv": short, "h/_b/é %20.csv": short, "h/_b/long.csv": long, "h/c/d/empty.csv": b""}
+    for key, content in {**contents, "h/.gone.csv.crc": b"0", "other/a.csv": short}.items():
+        (tmp_path / key).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / key).write_bytes(content)
+
+    def listed_and_scanned(options):
+        store = FolderStore(spark, str(tmp_path), by_content, whole_bytes=100, options=options)
+        listing = store.listing("h/")
+        return bag(listing), bag(store.contents("h/").scan(listing).drop("line_no"))
+
+    expected = listed_and_scanned(export_files.ScanOptions(workbooks=False))
+    monkeypatch.setattr("closebook.storage.filesystem.files_below", lambda *_: pytest.fail("Walked outside the tasks"))
+    assert listed_and_scanned(export_files.STANDARD) == expected
+    assert {key for key, *_ in expected[0]} == set(contents)
+
+
 @pytest.mark.parametrize("part_bytes", [97, 128, 1000])
 def test_a_csv_file_read_in_parts_gives_the_same_records(spark, tmp_path, part_bytes):
     rows = [[str(number), 'é"\n😀' * (number % 4), "1,5\r\n"] for number in range(300)]

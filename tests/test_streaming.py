@@ -4,13 +4,15 @@ import random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from closebook.operators.dedupe import best_known
 from closebook.queries import jobs, sql
 from closebook.sources.landing import Landing
 from closebook.streaming import exports, snapshots
 from closebook.streaming.batches import start
 from tests import plain
-from tests.builders import land
+from tests.builders import land, line, payload
 from tests.compare import assert_same_table, duckdb_over
 
 
@@ -87,6 +89,24 @@ def test_merge_both_feeds(warehouse, run_in_pieces, assert_result):
     assert_result(snapshots.best_known_table(warehouse).read(), "stream_both_feeds")
 
 
+def test_no_task_sorts_more_than_its_share_of_a_large_batch(spark, warehouse, tmp_path, monkeypatch):
+    land(tmp_path, "export_rows", [line(number, f"S{number % 30}", str(number)) for number in range(600)])
+    land(tmp_path, "snapshot_payloads", [payload(1, [])])
+    shares, settings = [], spark.conf.getAll
+
+    def counted(rows):
+        shares.extend(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+        return best_known(rows)
+
+    monkeypatch.setattr("closebook.streaming.batches.ROWS_PER_TASK", 50, raising=False)
+    monkeypatch.setattr(snapshots, "best_known", counted)
+    streams = map(Landing(spark, str(tmp_path)).stream, ("export_rows", "snapshot_payloads"))
+    snapshots.merge_both_feeds(warehouse, *streams).awaitTermination()
+    assert sum(shares) == 600 and max(shares) <= 50
+    assert snapshots.best_known_table(warehouse).read().count() == 30
+    assert spark.conf.getAll == settings
+
+
 def test_monitor_feed(warehouse, run_in_pieces, assert_result):
     run_in_pieces(lambda payloads: snapshots.monitor_feed(warehouse, payloads), "snapshot_payloads")
     assert_result(warehouse.report(snapshots.FEED_HEALTH), "stream_feed_health")
