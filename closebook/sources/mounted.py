@@ -88,9 +88,10 @@ def file_digest(root: str) -> Column:
 
 
 def _dealt(keys: DataFrame, count: int, size_bytes: int = 0) -> DataFrame:
+    """Every core gets the same number of tasks, so that none is idle while the last ones run."""
     cores = keys.sparkSession.sparkContext.defaultParallelism
-    shares = math.ceil((size_bytes + count * _OPEN_BYTES) / _TASK_BYTES)
-    return keys.repartition(max(min(max(shares, cores), count), 1), "object_key")
+    per_core = math.ceil((size_bytes + count * _OPEN_BYTES) / (_TASK_BYTES * cores))
+    return keys.repartition(max(min(per_core * cores, count), 1), "object_key")
 
 
 def _for_each_key(keys: DataFrame, rows_of: Callable[[str], Iterator[dict]], schema: str) -> DataFrame:

@@ -17,6 +17,7 @@ from closebook.sources import export_files
 from closebook.sources.archive_csv import CsvArchive
 from closebook.sources.folders import Folder
 from closebook.sources.manifest import parse_manifest, read_manifest, write_manifest
+from closebook.sources.mounted import in_even_shares
 from closebook.sources.object_store import FolderStore
 from closebook.sources.snapshots import parse_payloads, read_payload_files
 from closebook.sources.workbooks import sheet_as_csv
@@ -138,6 +139,13 @@ def test_tasks_find_in_a_mounted_folder_what_spark_readers_do(spark, tmp_path, m
     assert {key for key, *_ in expected[0]} == set(contents)
 
 
+def test_listed_files_give_every_core_the_same_number_of_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    listing = [(f"h/{number}.csv", 1024**2) for number in range(70 * cores)]
+    files = spark.createDataFrame(listing, "object_key string, size_bytes long")
+    assert in_even_shares(files).rdd.getNumPartitions() == 2 * cores
+
+
 @pytest.mark.parametrize("part_bytes", [97, 128, 1000])
 def test_a_csv_file_read_in_parts_gives_the_same_records(spark, tmp_path, part_bytes):
     rows = [[str(number), 'é"\n😀' * (number % 4), "1,5\r\n"] for number in range(300)]
