@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -46,12 +46,12 @@ def staging_batch(batch: DataFrame) -> Iterator[DataFrame]:
     A task sorts all the rows that it reads, and they take some twenty times their size in Parquet. So files are cut by
     rows, and each gets a task of its own. The settings are those of the stream's private copy of the session.
     """
-    spark, partitions = batch.sparkSession, "spark.sql.shuffle.partitions"
+    spark = batch.sparkSession
     with (
         with_setting(spark, "spark.sql.files.maxRecordsPerFile", ROWS_PER_TASK),
         staging(batch, "batch") as rows,
         with_setting(spark, "spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes")),
-        with_setting(spark, partitions, max(int(spark.conf.get(partitions)), math.ceil(rows.count() / ROWS_PER_TASK))),
+        _enough_partitions(rows),
         with_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", _SHUFFLE_BYTES_PER_TASK),
     ):
         yield rows
@@ -67,5 +67,14 @@ def fold(
     if not periods:
         return None
     # In the session of `rows`, the stored side and the shuffles are split like the batch.
-    with replace(table, spark=rows.sparkSession).rewriting(periods) as change:
+    with (
+        replace(table, spark=rows.sparkSession).rewriting(periods) as change,
+        _enough_partitions(rows.select().union(change.stored.select())),
+    ):
         return change.write(combine(change.stored, rows))
+
+
+def _enough_partitions(rows: DataFrame) -> AbstractContextManager[None]:
+    """For the length of a block, shuffles have at least one partition for every `ROWS_PER_TASK` of these rows."""
+    spark, setting = rows.sparkSession, "spark.sql.shuffle.partitions"
+    return with_setting(spark, setting, max(int(spark.conf.get(setting)), math.ceil(rows.count() / ROWS_PER_TASK)))

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from closebook.operators.dedupe import best_known
 from closebook.queries import jobs, sql
+from closebook.schema import TRADING
 from closebook.sources.landing import Landing
 from closebook.streaming import exports, snapshots
-from closebook.streaming.batches import start
+from closebook.streaming.batches import fold, start
 from tests import plain
-from tests.builders import land, line, payload
+from tests.builders import frame, land, line, payload, stored
 from tests.compare import assert_same_table, duckdb_over
 
 
@@ -107,6 +108,21 @@ def test_no_task_sorts_more_than_its_share_of_a_large_batch(spark, warehouse, tm
     assert spark.conf.getAll == settings
 
 
+def test_a_small_batch_into_a_large_table_is_shuffled_over_enough_tasks(spark, warehouse, monkeypatch):
+    table, partitions = warehouse.trading, []
+    with table.rewriting() as change:
+        change.write(frame(spark, TRADING, [stored(number, f"S{number}") for number in range(600)]))
+
+    def appended(held, new):
+        partitions.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return held.unionByName(new)
+
+    monkeypatch.setattr("closebook.streaming.batches.ROWS_PER_TASK", 50)
+    batch = frame(spark, TRADING, [stored(600, "NEW")])
+    fold(table, batch, table.periods_of(batch), appended)
+    assert partitions == [13] and table.read().count() == 601
+
+
 def test_monitor_feed(warehouse, run_in_pieces, assert_result):
     run_in_pieces(lambda payloads: snapshots.monitor_feed(warehouse, payloads), "snapshot_payloads")
     assert_result(warehouse.report(snapshots.FEED_HEALTH), "stream_feed_health")
