@@ -19,7 +19,7 @@ from closebook.operators import cleaning, inventory
 from closebook.operators.dedupe import fold_into_archive, most_traded
 from closebook.reports.codes import unknown_code_counts
 from closebook.schema import ARCHIVE, LISTING, MANIFEST, MEASURES
-from closebook.session import no_rows, run_together, staged, staging
+from closebook.session import no_rows, run_together, short_scan_tasks, staged, staging
 from closebook.sources import export_files
 from closebook.sources.archive_csv import CsvArchive
 from closebook.sources.manifest import parse_manifest, read_manifest, write_manifest
@@ -240,7 +240,8 @@ def _fold_into_csv(warehouse: Warehouse, archive: CsvArchive, incoming: DataFram
     """Fold lines into a CSV archive, and return its rows as they were. Lines that it cannot keep go to quarantine."""
     before = no_rows(warehouse.spark, ARCHIVE)
     if archive.current():
-        lines = staged(cleaning.slim(cleaning.ARCHIVED_RULES.inspect(archive.lines())), "lines")
+        with short_scan_tasks(warehouse.spark):
+            lines = staged(cleaning.slim(cleaning.ARCHIVED_RULES.inspect(archive.lines())), "lines", dictionary=False)
         warehouse.quarantine("text_archive", cleaning.rejected(lines))
         before = cleaning.accepted(lines)
     archive.replace(fold_into_archive(before, incoming))

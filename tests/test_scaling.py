@@ -4,7 +4,9 @@ import random
 import re
 from contextlib import redirect_stdout
 from datetime import date
+from decimal import Decimal
 from io import StringIO
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,18 +14,21 @@ from pyspark.sql import functions as F
 from closebook.functions.provenance import FEED_PREFIX
 from closebook.operators import cleaning, components, repair, similar_codes
 from closebook.operators.calendar import prior_market_days
-from closebook.operators.merge import with_new_ids
+from closebook.operators.dedupe import fold_into_archive, most_traded
+from closebook.operators.merge import OFFICIAL, with_new_ids
 from closebook.operators.quotes import valid_records
 from closebook.operators.revisions import quote_revisions
 from closebook.operators.tuning import join_back
-from closebook.queries import exports, files, table
+from closebook.plans.load import inspect_archive, rows_to_load
+from closebook.queries import RUN_TIME, exports, files, table
 from closebook.queries.catalog import all_queries
 from closebook.reports.codes import unknown_export_codes
 from closebook.reports.market import rolling_trend
 from closebook.reports.table_audits import stale_quotes
-from closebook.schema import KEY, KNOWN_CODES, TRADING
+from closebook.schema import ARCHIVE, KEY, KNOWN_CODES, TRADING
 from closebook.session import staged, with_setting
 from closebook.sources.archive_csv import CsvArchive
+from closebook.sources.csv_text import headers_and_records, text_lines
 from closebook.sources.landing import Landing
 from closebook.sources.snapshots import is_payload_of
 from tests.builders import frame, stored
@@ -172,6 +177,50 @@ def test_a_csv_archive_is_cleaned_in_compiled_code_and_without_sorting_for_its_h
     assert tuples(cleaning.accepted(lines).orderBy("archive_order"), "share_code") == [("A",), ("B",)]
 
 
+def csv_parts(spark, folder):
+    return headers_and_records(text_lines(spark, str(folder)).withColumn("object_key", F.col("_metadata.file_name")))
+
+
+def test_plain_csv_headers_take_no_pass_of_their_own(spark, tmp_path):
+    for name, content in {"a.csv": b"\n\r\na,b\r1,2\n\na,b\n", "b.csv": b'b,a\r\n"3,4",5\r\n'}.items():
+        (tmp_path / name).write_bytes(content)
+    headers, records = csv_parts(spark, tmp_path)
+    assert sorted(tuples(headers)) == [("a.csv", "a,b", True), ("b.csv", "b,a", True)]
+    assert sorted(tuples(records, "object_key", "line")) == [("a.csv", "1,2"), ("a.csv", "a,b"), ("b.csv", '"3,4",5')]
+    assert not re.search("Scan text|ExistingRDD", plan_of(headers))
+
+
+def test_very_long_and_wrapped_csv_headers_stay_whole(spark, tmp_path):
+    expected = {"long.csv": "a," * 50_000, "wrapped.csv": 'a,"b\nc"', "plain.csv": "a,é😀"}
+    for name, header in expected.items():
+        (tmp_path / name).write_bytes(f"{header}\n1,2\n".encode())
+    (tmp_path / "blank.csv").write_bytes(b"\n\r\n")
+    headers, records = csv_parts(spark, tmp_path)
+    assert sorted(tuples(headers, "object_key", "header")) == sorted(expected.items())
+    assert bag(records, "object_key", "line") == {(name, "1,2"): 1 for name in expected}
+
+
+def test_measures_cross_the_shuffles_of_a_fold_and_a_load_as_one_value(spark, awkward):
+    landing = Landing(spark, str(awkward))
+    rows = landing.read("daily_trading")
+    offers = rows_to_load(staged(inspect_archive(spark, landing.path("archive_rows")), "lines"))
+    for result in (fold_into_archive(rows, rows), OFFICIAL.apply(rows, offers, 0, RUN_TIME, F.year("trade_date"))):
+        shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(result))
+        assert shuffled and not any("closing_bid" in columns for columns in shuffled)
+
+
+def test_a_fold_breaks_ties_by_each_measure_in_turn_with_nulls_last(spark):
+    figures = list(product([None, Decimal(-1), Decimal(2)], repeat=3))
+    names, day = ("year_high", "closing_bid", "total_shares_traded"), date(2024, 1, 5)
+    rivals = [
+        {"trade_date": day, "share_code": str(number), **dict(zip(names, values))}
+        for number, pair in enumerate(combinations(figures, 2))
+        for values in pair
+    ]
+    rows = frame(spark, ARCHIVE, rivals)
+    assert bag(fold_into_archive(rows.limit(0), rows)) == bag(most_traded(rows))
+
+
 @pytest.mark.parametrize(
     "name", [name for name, query in all_queries().items() if query.__module__.endswith(("exports", "feed", "table"))]
 )
